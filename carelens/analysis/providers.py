@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.functions import named
-from carelens.functions.bands import BROAD_WAIT_BANDS
+from carelens.functions.bands import BROAD_WAIT_BANDS, CONTINUITY_BANDS
 from carelens.functions.measures import NO_SHOW_MEASURES, measures, rolled_up, rolled_up_measure
 from carelens.functions.ratios import ratio
 from carelens.operators.lookups import join_lookup
@@ -62,3 +62,26 @@ def provider_adjusted_no_show(spark: SparkSession, source_dir: str, as_of: date
         .agg(*rolled_up("appt_count", "no_show_count"), *named(expected_no_shows="sum(appt_count * stratum_rate)"))
         .select("*", *named(observed_to_expected=ratio("no_show_count", "expected_no_shows")))
     )
+
+
+def no_show_by_continuity(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, min_appointments: int = 3
+) -> DataFrame:
+    """Whether patients who keep to one provider miss fewer visits.
+
+    A patient's continuity is the percentage, rounded down, of their appointments that are with the
+    provider they see most. `mean_no_show_rate` weighs patients alike, so that a placeholder patient
+    with a great many visits counts only once.
+    """
+    visits = kpi_visits(read_inputs(spark, source_dir), as_of)
+    patients = (
+        visits.groupBy("patient_id", "provider_id")
+        .agg(*measures("appt_count", "no_show_count"))
+        .groupBy("patient_id")
+        .agg(*rolled_up(*NO_SHOW_MEASURES), *named(continuity="100 * max(appt_count) div sum(appt_count)"))
+    )
+    return (
+        patients.where(f"appt_count >= {min_appointments}")
+        .groupBy(*named(continuity_band=CONTINUITY_BANDS.label("continuity")))
+        .agg(*named(patient_count="count(*)"), *rolled_up(*NO_SHOW_MEASURES), *named(mean_no_show_rate="avg(no_show_rate)"))
+    )

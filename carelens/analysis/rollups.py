@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from carelens.functions import named
-from carelens.functions.dates import date_literal, month_start, periods
-from carelens.functions.measures import CORE_KPIS, OUTCOME_RATES, PATIENT_COUNT, TOTALS, measures, rolled_up
+from carelens.functions.dates import date_literal, month_start, periods, week_start
+from carelens.functions.measures import CORE_KPIS, NO_SHOW_MEASURES, OUTCOME_RATES, TOTALS, measures, rolled_up
 from carelens.functions.ratios import ratio
 from carelens.operators.sketches import merged_estimate, sketch
 from carelens.plans.calendar import DEFAULT_AS_OF, Calendar
-from carelens.plans.visits import kpi_visits
+from carelens.plans.visits import WAS_DUE, kpi_visits
 from carelens.schemas import Table
 from carelens.sources.extract import read_inputs
 from carelens.warehouse.layout import Warehouse
@@ -51,18 +51,22 @@ def kpi_cube(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF)
 
     A column that is summed over reads '(all)'. `rollup_code` has one bit per such column, which
     tells a subtotal from a value that happens to be spelled that way.
+
+    A distinct count under a cube would shuffle each patient's rows eight times. Instead, each
+    patient is marked once in every group they belong to. Marks add up, so only the finest cells
+    are cubed.
     """
-    per_patient = (
-        kpi_visits(read_inputs(spark, source_dir), as_of, *_CUBE_AXES)
-        .groupBy(*_CUBE_AXES, "patient_id")
-        .agg(*measures(*TOTALS))
-    )
-    cube = per_patient.cube(*_CUBE_AXES).agg(
-        *named(rollup_code="CAST(grouping_id() AS int)", patient_count=PATIENT_COUNT),
-        *rolled_up("appt_count", *OUTCOME_RATES),
+    marks = [f"is_first_{code}" for code in range(2 ** len(_CUBE_AXES))]
+    totals = ("appt_count", "completed_count", "no_show_count", "cancel_count")
+    visits = kpi_visits(read_inputs(spark, source_dir), as_of, *_CUBE_AXES)
+    marked = _mark_first_rows(visits.groupBy(*_CUBE_AXES, "patient_id").agg(*measures(*totals)))
+    cells = marked.groupBy(*_CUBE_AXES).agg(*rolled_up(*totals), *named(**{name: f"count_if({name})" for name in marks}))
+    patients = f"array({', '.join(f'sum({name})' for name in marks)})"
+    cube = cells.cube(*_CUBE_AXES).agg(
+        *named(rollup_code="CAST(grouping_id() AS int)", patients=patients), *rolled_up("appt_count", *OUTCOME_RATES)
     )
     labels = (f"coalesce({axis}, '(all)') AS {axis}" for axis in _CUBE_AXES)
-    return cube.selectExpr("rollup_code", *labels, "appt_count", "patient_count", *OUTCOME_RATES)
+    return cube.selectExpr("rollup_code", *labels, "appt_count", "patients[rollup_code] AS patient_count", *OUTCOME_RATES)
 
 
 def rolling_no_show_rate(
@@ -95,6 +99,51 @@ def rolling_no_show_rate(
     )
 
 
+def no_show_control_chart(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, baseline_weeks: int = 26, limit: float = 3.0
+) -> DataFrame:
+    """Flag the weeks in which a clinic's no-show rate moved more than chance explains.
+
+    Each week, from Monday, is set against the clinic's own rate in the weeks before. `z_score` is
+    the two-proportion test statistic, so a small clinic needs a larger move to be flagged. Only
+    attended and missed visits count, so open bookings do not dilute the latest weeks.
+    """
+    weekly = (
+        kpi_visits(read_inputs(spark, source_dir), as_of)
+        .where(WAS_DUE)
+        .groupBy("clinic_id", *named(week_start=week_start("appointment_date")))
+        .agg(*measures(*NO_SHOW_MEASURES))
+    )
+    frame = f"RANGE BETWEEN {7 * baseline_weeks} PRECEDING AND 1 PRECEDING"
+    earlier = f"OVER (PARTITION BY clinic_id ORDER BY unix_date(week_start) {frame})"
+    pooled = "((no_show_count + earlier_no_shows) / (appt_count + earlier_count))"
+    standard_error = f"sqrt({pooled} * (1 - {pooled}) * (1 / appt_count + 1 / earlier_count))"
+    return (
+        weekly.select("*", *named(earlier_count=f"sum(appt_count) {earlier}", earlier_no_shows=f"sum(no_show_count) {earlier}"))
+        .selectExpr("*", "earlier_no_shows / earlier_count AS baseline_rate")
+        .selectExpr("*", f"{ratio('no_show_rate - baseline_rate', standard_error)} AS z_score")
+        .selectExpr(*weekly.columns, "baseline_rate", "z_score", f"coalesce(abs(z_score) > {limit}D, false) AS is_unusual")
+    )
+
+
+def _mark_first_rows(patient_cells: DataFrame) -> DataFrame:
+    """Add `is_first_0` to `is_first_7`: whether a row is its patient's first in the group of that rollup code.
+
+    Every subset of three axes starts one of their three rotations, so three sorts serve all eight.
+    A patient has at most one row per cell, so the cube's size bounds each window.
+    """
+    previous, marks = {}, {"is_first_0": "true"}
+    for turn in range(len(_CUBE_AXES)):
+        order, before = _CUBE_AXES[turn:] + _CUBE_AXES[:turn], f"before_{turn}"
+        window = f"PARTITION BY patient_id ORDER BY {', '.join(order)}"
+        previous[before] = f"lag(struct({', '.join(order[:-1])})) OVER ({window})"
+        for size in range(len(order)):
+            code = int("".join("0" if axis in order[:size] else "1" for axis in _CUBE_AXES), base=2)
+            changes = (f"{before}.{axis} != {axis}" for axis in order[:size])
+            marks[f"is_first_{code}"] = " OR ".join([f"{before} IS NULL", *changes])
+    return patient_cells.select("*", *named(**previous)).select("*", *named(**marks))
+
+
 def _by_clinic_month(visits: DataFrame, **aggregates: str) -> DataFrame:
     return visits.groupBy("clinic_id", *named(month_start=month_start("appointment_date"))).agg(*named(**aggregates))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.functions import named
+from carelens.functions.bands import NOTICE_BANDS
 from carelens.functions.dates import clock_text, timeline_second, timeline_timestamp
 from carelens.functions.ratios import ratio
 from carelens.operators.intervals import daily_peaks, overlap_counts, with_gaps
@@ -91,5 +92,31 @@ def duration_against_default(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def freed_slot_refill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often the time freed by a cancellation or reschedule is taken by another patient, by notice given.
+
+    Notice is the days from recording the call-off to the visit. The time counts as refilled if the
+    provider has a slot that starts at the same moment.
+    """
+    appointments = read_source(spark, source_dir, APPOINTMENTS)
+    start = ["provider_id", "appointment_date", "start_second"]
+    visits = shared_visits(appointments, *start, "clinic_id", "duration_mins")
+    taken = visits.where(IS_SLOT).selectExpr(*start, "true AS is_refilled").distinct()
+    freed = visits.where("duration_mins > 0 AND (is_canceled OR is_rescheduled)")
+    notice = NOTICE_BANDS.label("datediff(appointment_date, CAST(created_at AS date))")
+    return (
+        join_lookup(freed, taken, start, "left", keys_like=compact_versions(appointments))
+        .groupBy("clinic_id", *named(notice=notice))
+        .agg(
+            *named(
+                freed_count="count(*)",
+                refilled_count="count(is_refilled)",
+                refill_rate="count(is_refilled) / count(*)",
+                lost_mins="sum(IF(is_refilled, 0, duration_mins))",
+            )
+        )
+    )
+
+
 def _with_bounds(rows: DataFrame, start: str) -> DataFrame:
     return rows.selectExpr("*", f"CAST({start} AS bigint) AS opens", f"{start} + duration_mins * 60L AS closes")

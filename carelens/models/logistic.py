@@ -1,8 +1,8 @@
-"""Logistic regression on named SQL terms, fitted by MLlib and applied as a plain expression."""
+"""Logistic regression on counted cells, fitted by MLlib and applied as a plain expression."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -15,26 +15,30 @@ INTERCEPT = "intercept"
 
 
 def fit_logistic(
-    rows: DataFrame, terms: Mapping[str, str], outcome: str, *, penalty: float, tolerance: float, weight: str = "1"
+    cells: DataFrame, terms: Sequence[str], outcome: str, *, penalty: float, tolerance: float
 ) -> dict[str, float]:
-    """The intercept and the coefficient of each term. Both outcomes must occur in `rows`.
+    """The intercept and the coefficient of each column in `terms`. Both outcomes must occur.
 
-    The fit minimises the weighted mean of the negative log-likelihood plus `penalty` times half the
-    sum of the squared coefficients. Terms are not rescaled, and the intercept is not penalised.
+    Each cell stands for `count` rows that agree on the terms and the outcome. The fit is that of
+    all the rows, but the optimiser iterates only over the cells. It minimises the mean negative
+    log-likelihood plus `penalty` times half the sum of the squared coefficients. Terms are not
+    rescaled, and the intercept is not penalised.
     """
-    values = ", ".join(f"CAST({formula} AS double)" for formula in terms.values())
-    examples = rows.select(
-        array_to_vector(F.expr(f"array({values})")).alias("features"),
-        *named(label=f"CAST({outcome} AS double)", weight=f"CAST({weight} AS double)"),
-    )
+    values = F.expr(f"array({', '.join(f'CAST({term} AS double)' for term in terms)})")
+    examples = cells.select(array_to_vector(values).alias("features"), *named(label=f"CAST({outcome} AS int)"), "count")
     model = LogisticRegression(
-        family="binomial", weightCol="weight", regParam=penalty, standardization=False, tol=tolerance, maxIter=500
+        family="binomial", weightCol="count", regParam=penalty, standardization=False, tol=tolerance, maxIter=500
     ).fit(examples)
     return {INTERCEPT: model.intercept, **dict(zip(terms, model.coefficients.toArray().tolist(), strict=True))}
 
 
-def probability(terms: Mapping[str, str], coefficients: Mapping[str, float]) -> str:
-    """The SQL expression for the probability that a fitted model gives a row."""
+def log_odds(terms: Mapping[str, str], coefficients: Mapping[str, float]) -> str:
+    """The SQL expression for a row's log-odds, given the formula and the coefficient of each term."""
     formulas = {INTERCEPT: "1", **terms}
-    log_odds = " + ".join(f"{value!r}D * CAST({formulas[term]} AS double)" for term, value in coefficients.items())
-    return f"1 / (1 + exp(-({log_odds})))"
+    return " + ".join(f"{value!r}D * CAST({formulas[term]} AS double)" for term, value in coefficients.items())
+
+
+def coefficient_rows(coefficients: Mapping[str, float]) -> str:
+    """A SQL generator of one (term, coefficient) row each."""
+    pairs = ", ".join(f"'{term}', {value!r}D" for term, value in coefficients.items())
+    return f"explode(map({pairs})) AS (term, coefficient)"

@@ -24,8 +24,6 @@ TIMING_TERMS = {
 def odds_ratios(visits: DataFrame) -> DataFrame:
     """One row per term of a logistic regression of no-shows on timing; none unless both outcomes occur.
 
-    Visits that agree on every term are counted first. The fit then iterates over a few thousand
-    weighted rows, whatever the size of the table, and its result is that of fitting every visit.
     Each coefficient has a standard normal prior, which keeps it finite on sparse data.
     """
     cells = materialize(visits.where(WAS_DUE).groupBy("is_no_show", *named(**TIMING_TERMS)).count())
@@ -33,10 +31,9 @@ def odds_ratios(visits: DataFrame) -> DataFrame:
     appt_count, has_both_outcomes = totals.first()
     coefficients = {INTERCEPT: 0.0}
     if has_both_outcomes:
-        terms = {name: name for name in TIMING_TERMS}
-        coefficients = fit_logistic(cells, terms, "is_no_show", weight="count", penalty=1 / appt_count, tolerance=1e-14)
-    ratios = ", ".join(f"'{term}', exp({value!r}D)" for term, value in coefficients.items())
-    return totals.where("has_both_outcomes").selectExpr(f"explode(map({ratios})) AS (term, odds_ratio)", "appt_count")
+        coefficients = fit_logistic(cells, list(TIMING_TERMS), "is_no_show", penalty=1 / appt_count, tolerance=1e-14)
+    fitted = totals.where("has_both_outcomes").selectExpr(coefficient_rows(coefficients), "appt_count")
+    return fitted.selectExpr("term", "exp(coefficient) AS odds_ratio", "appt_count")
 
 
 def no_show_odds_ratios(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,36 +1,36 @@
 """The risk that a booked patient does not come.
 
-The model is a logistic regression on the booking's timing, the patient's age, the season, and the
-track records of the patient, the provider and the clinic. It never looks at the status of a visit
-that it scores.
+A logistic regression on the booking's timing, the patient's age and the season gives a first
+estimate. The track records of the clinic, the provider and the patient then shift its log-odds in
+turn. Training takes a fixed, small number of passes over the history, and the status of a visit
+that is being scored is never looked at.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.functions import named
 from carelens.functions.bands import AGE_BANDS, OLDEST_AGE
 from carelens.functions.dates import age_in_years, date_literal
-from carelens.models.logistic import INTERCEPT, fit_logistic, probability
+from carelens.models.logistic import INTERCEPT, coefficient_rows, fit_logistic, log_odds
 from carelens.models.odds import TIMING_TERMS
 from carelens.operators.lookups import join_lookup
 from carelens.plans.calendar import DEFAULT_AS_OF, Calendar
-from carelens.plans.star import CLINIC, PATIENT, PROVIDER, Dimension
 from carelens.plans.visits import WAS_DUE, known_visits
 from carelens.schemas import Table
-from carelens.session import materialize, run_together
+from carelens.session import materialize, staged
 from carelens.sources.extract import Inputs, read_inputs
 from carelens.sources.layer import Layer
 from carelens.warehouse.layout import Warehouse
 
 DEFAULT_HOLDOUT_START = date(2025, 12, 1)
 
-RISK_COEFFICIENTS = Table("coefficients", {"term": "string", "coefficient": "double", "base_rate": "double"})
+RISK_COEFFICIENTS = Table("coefficients", {"term": "string", "coefficient": "double"})
 UPCOMING_RISKS = Table(
     "upcoming_risks",
     {
@@ -45,11 +45,20 @@ UPCOMING_RISKS = Table(
     },
 )
 
-# Whose track record counts, and how many visits it takes to weigh as much as the network's rate.
-_RECORDS = ((PATIENT, 12), (PROVIDER, 100), (CLINIC, 200))
-# The precision of each coefficient's prior. It matters only when there is little history.
-_PRIOR_PRECISION = 10.0
-_YEAR_ANGLE = "2 * pi() * dayofyear(appointment_date) / 365.25D"
+# Every term takes few values, so visits fall into a bounded number of cells and the fit runs on those.
+RISK_TERMS = {
+    **TIMING_TERMS,
+    "log_wait": f"rint(4 * {TIMING_TERMS['log_wait']}) / 4",
+    "booked_after_visit": "wait_days < 0",
+    "season_sine": "sin(pi() * month(appointment_date) / 6)",
+    "season_cosine": "cos(pi() * month(appointment_date) / 6)",
+    **{f"age_band_{index}": f"age_band = {index}" for index in range(len(AGE_BANDS.labels))},
+}
+
+# Whose track record counts, broadest first, and the number of visits at which it is half believed.
+RECORD_PRIORS = {"clinic_id": 200, "provider_id": 100, "patient_id": 12}
+
+_RISK = "1 / (1 + exp(-log_odds))"
 
 
 def risk_inputs(inputs: Inputs, condition: str) -> DataFrame:
@@ -62,33 +71,29 @@ def risk_inputs(inputs: Inputs, condition: str) -> DataFrame:
 
 
 def train_risk_model(model: Layer, history: DataFrame) -> None:
-    """Fit the model to attended and missed visits, and save it in a layer with the track records it needs.
-
-    A history that lacks either outcome gives every booking the same, smoothed rate.
-    """
-    due, missed = history.selectExpr("count(*)", "count_if(is_no_show)").first()
-    base_rate = (missed + 0.5) / (due + 5)
-    run_together(model.spark, (partial(_save_record, model, history, dimension) for dimension, _ in _RECORDS))
-
-    coefficients = {INTERCEPT: math.log(base_rate / (1 - base_rate))}
-    if 0 < missed < due:
-        terms = _terms(base_rate, without_own_visit=True)
-        examples = _with_records(model, history)
-        coefficients = fit_logistic(examples, terms, "is_no_show", penalty=_PRIOR_PRECISION / due, tolerance=1e-4)
-    pairs = ", ".join(f"'{term}', {value!r}D" for term, value in coefficients.items())
-    saved = f"SELECT explode(map({pairs})) AS (term, coefficient), {base_rate!r}D AS base_rate"
-    model.replace(RISK_COEFFICIENTS, model.spark.sql(saved))
+    """Fit the model to attended and missed visits, and save its coefficients and track records in a layer."""
+    coefficients = _fit_coefficients(history)
+    model.replace(RISK_COEFFICIENTS, model.spark.sql(f"SELECT {coefficient_rows(coefficients)}"))
+    learned: list[str] = []
+    for whose, prior_visits in RECORD_PRIORS.items():
+        records = (
+            _with_log_odds(model, history, coefficients, learned)
+            .groupBy(whose)
+            .agg(*named(due="count(*)", missed="count_if(is_no_show)", expected=f"avg({_RISK})"))
+            .selectExpr("*", f"(missed + {prior_visits} * expected) / (due + {prior_visits}) AS believed")
+        )
+        shift = "ln(believed) - log1p(-believed) - ln(expected) + log1p(-expected) AS shift"
+        model.replace(_record_table(whose), records.selectExpr(whose, shift))
+        learned.append(whose)
     model.publish()
 
 
 def score_risk(model: Layer, visits: DataFrame) -> DataFrame:
     """Add the `risk` that the saved model gives each visit."""
-    saved = model.read(RISK_COEFFICIENTS).collect()
-    if not saved:
+    coefficients = dict(model.read(RISK_COEFFICIENTS).collect())
+    if not coefficients:
         raise FileNotFoundError(f"No risk model has been saved in {model.path}.")
-    terms = _terms(saved[0].base_rate, without_own_visit=False)
-    risk = probability(terms, {row.term: row.coefficient for row in saved})
-    return _with_records(model, visits).selectExpr(*visits.columns, f"{risk} AS risk")
+    return _with_log_odds(model, visits, coefficients, RECORD_PRIORS).selectExpr(*visits.columns, f"{_RISK} AS risk")
 
 
 def score_upcoming(model: Layer, inputs: Inputs, as_of: date) -> DataFrame:
@@ -126,36 +131,25 @@ def upcoming_no_show_forecast(
     return by_day.agg(*named(booked_count="count(*)", expected_no_shows="sum(risk)"))
 
 
-def _terms(base_rate: float, without_own_visit: bool) -> dict[str, str]:
-    """The model's terms. In training, a visit is taken out of the records so that it cannot predict itself."""
-    terms = {
-        **TIMING_TERMS,
-        "booked_after_visit": "wait_days < 0",
-        "season_sine": f"sin({_YEAR_ANGLE})",
-        "season_cosine": f"cos({_YEAR_ANGLE})",
-        **{f"age {label}": f"age_band = {index}" for index, label in enumerate(AGE_BANDS.labels)},
-    }
-    for dimension, prior_visits in _RECORDS:
-        due, missed = (f"coalesce({dimension.subject}_{count}, 0)" for count in ("due", "missed"))
-        if without_own_visit:
-            due, missed = f"{due} - 1", f"{missed} - CAST(is_no_show AS int)"
-        smoothed_rate = f"({missed} + {prior_visits * base_rate!r}D) / ({due} + {prior_visits})"
-        terms[f"{dimension.subject}_record"] = f"ln({smoothed_rate} / {base_rate!r}D)"
-    return terms
+def _fit_coefficients(history: DataFrame) -> dict[str, float]:
+    """The regression, with a prior that matters only on little history. Without both outcomes, a flat rate."""
+    with staged(history.groupBy("is_no_show", *named(**RISK_TERMS)).count()) as cells:
+        outcomes = dict(cells.groupBy("is_no_show").sum("count").collect())
+        missed, attended = outcomes.get(True, 0), outcomes.get(False, 0)
+        if not (missed and attended):
+            return {INTERCEPT: math.log((missed + 0.5) / (attended + 4.5))}
+        return fit_logistic(cells, list(RISK_TERMS), "is_no_show", penalty=10 / (missed + attended), tolerance=1e-5)
 
 
-def _record_table(dimension: Dimension) -> Table:
-    subject = dimension.subject
-    return Table(f"{subject}_records", dict.fromkeys((dimension.id, f"{subject}_due", f"{subject}_missed"), "bigint"))
+def _record_table(whose: str) -> Table:
+    return Table(f"records_by_{whose}", {whose: "bigint", "shift": "double"})
 
 
-def _save_record(model: Layer, history: DataFrame, dimension: Dimension) -> None:
-    counts = {f"{dimension.subject}_due": "count(*)", f"{dimension.subject}_missed": "count_if(is_no_show)"}
-    model.replace(_record_table(dimension), history.groupBy(dimension.id).agg(*named(**counts)))
-
-
-def _with_records(model: Layer, visits: DataFrame) -> DataFrame:
-    rows = visits
-    for dimension, _ in _RECORDS:
-        rows = join_lookup(rows, model.read(_record_table(dimension)), dimension.id, "left", keys_like=visits)
+def _with_log_odds(
+    model: Layer, visits: DataFrame, coefficients: Mapping[str, float], records: Iterable[str]
+) -> DataFrame:
+    rows = visits.selectExpr("*", f"{log_odds(RISK_TERMS, coefficients)} AS log_odds")
+    for whose in records:
+        matched = join_lookup(rows, model.read(_record_table(whose)), whose, "left", keys_like=visits)
+        rows = matched.selectExpr(*visits.columns, "log_odds + coalesce(shift, 0) AS log_odds")
     return rows

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.operators.sizes import estimated_bytes, fits_broadcast
 from carelens.session import shuffle_partitions
 
 # A key outside the busiest 256 holds at most about 1/256 of the rows.
@@ -15,17 +16,6 @@ _PROBE_BYTES = 2**19
 _LEAST_PROBE_FRACTION = 1e-4
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of `rows`, which starts from the size of their files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

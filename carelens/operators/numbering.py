@@ -79,4 +79,6 @@ def _number_in_buckets(
 ) -> DataFrame:
     bucket = [*groups, "_bucket"]
     within = F.row_number().over(Window.partitionBy(*bucket).orderBy(*order))
-    return bucketed.join(offsets, bucket).withColumn("_position", F.col("_before") + within)
+    # Without groups there is one offset per bucket, a number that the session fixes and the data does not.
+    lookup = offsets if groups else F.broadcast(offsets)
+    return bucketed.join(lookup, bucket).withColumn("_position", F.col("_before") + within)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -43,14 +43,13 @@ def count_violations(rows: DataFrame, table: Table) -> int:
     return table.conform(rows).selectExpr(total).first()[0]
 
 
-def repeated_keys(rows: DataFrame, column: str) -> DataFrame:
-    """Each `key_value` of `column` that occurs more than once, with its `row_count`."""
-    repeats = rows.groupBy(column).count().where("count > 1")
-    return repeats.selectExpr(f"'{column}' AS column_name", f"{column} AS key_value", "count AS row_count")
+def repeated_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each `key_value` that occurs more than once in one of `columns`, with its `column_name` and `count`."""
+    keys = rows.unpivot([], list(columns), "column_name", "key_value")
+    return keys.groupBy("column_name", "key_value").count().where("count > 1")
 
 
 def require_unique(rows: DataFrame, table: Table) -> None:
     """Refuse the load if a value repeats in any of the table's unique columns."""
-    repeat = reduce(DataFrame.union, (repeated_keys(rows, column) for column in table.unique)).first()
-    if repeat:
-        raise LoadRefused(f"{table.name} has {repeat.row_count} rows with {repeat.column_name} {repeat.key_value}.")
+    for column, value, count in repeated_keys(rows, table.unique).take(1):
+        raise LoadRefused(f"{table.name} would have {count} rows with {column} {value}.")

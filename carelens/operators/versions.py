@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions import named
-from carelens.session import cached
+from carelens.session import staged
 
 
 def latest(rows: DataFrame, key: str, *, order: str = "created_at", whole_row: bool = False) -> DataFrame:
@@ -46,14 +46,14 @@ class Changes:
 
 
 def matching_rows(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose `keys` occur in a delivery, which should be cached and free of repeats.
+    """The stored rows whose `keys` occur in a delivery, which should be staged and free of repeats.
 
     The delivery's range of the first key goes to the Parquet reader, which skips what lies outside
-    it. Finding that range also fills the cache, so Spark knows the delivery's true size and
-    broadcasts a small one instead of shuffling the stored table.
+    it. Spark broadcasts a delivery whose files are small, and then the stored table is not shuffled.
     """
-    least, greatest = delivery.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
-    in_range = stored.where(F.col(keys[0]).between(least, greatest))
+    least, greatest = delivery.selectExpr(f"CAST(min({keys[0]}) AS string)", f"CAST(max({keys[0]}) AS string)").first()
+    kind = delivery.schema[keys[0]].dataType
+    in_range = stored.where(F.col(keys[0]).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind)))
     return in_range.join(delivery.selectExpr(*keys), list(keys), "semi")
 
 
@@ -62,12 +62,12 @@ def changes_from(stored: DataFrame, offered: DataFrame, key: str) -> Iterator[Ch
     """Compare offered rows with stored ones, each side having one row per `key` and the same columns.
 
     The later `created_at` wins, and the offered row wins a tie. Stale rows and exact replays are no
-    change, so applying a delivery twice does nothing the second time. The changes stay cached
+    change, so applying a delivery twice does nothing the second time. The changes can be read
     while the block runs.
     """
     as_struct = f"struct({', '.join(stored.columns)})"
-    with cached(offered):
-        old = matching_rows(stored, offered, [key]).selectExpr(key, f"{as_struct} AS old")
-        pairs = offered.selectExpr(key, f"{as_struct} AS new").join(old, key, "left")
-        with cached(pairs.where("old IS NULL OR (new.created_at >= old.created_at AND new != old)")) as changed:
+    with staged(offered.selectExpr(key, f"{as_struct} AS new")) as new:
+        old = matching_rows(stored, new, [key]).selectExpr(key, f"{as_struct} AS old")
+        wins = "old IS NULL OR (new.created_at >= old.created_at AND new != old)"
+        with staged(new.join(old, key, "left").where(wins)) as changed:
             yield Changes(changed.where("old IS NOT NULL").select("old.*"), changed.select("new.*"))

@@ -114,7 +114,7 @@ FACT = Table(
 VERSION_COLUMNS = {name: kind for name, kind in APPOINTMENTS.columns.items() if name != "cancel_reason"}
 
 # Current appointments that are no facts, because the dimension named by `waits_for` lacks their id.
-HELD = Table("held_appointments", {**VERSION_COLUMNS, "waits_for": "string"}, unique=("appointment_id",))
+HELD = Table("held_appointments", {**VERSION_COLUMNS, "waits_for": "string"})
 
 IS_FACT = "waits_for IS NULL"
 IS_HELD = "waits_for IS NOT NULL"
@@ -126,7 +126,7 @@ def current_appointments(appointments: DataFrame) -> DataFrame:
 
 
 def keyed_appointments(appointments: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
-    """Each appointment's latest row with every column of the fact and held tables.
+    """Each appointment's latest row as a fact or as a held row, with nulls in the other table's columns.
 
     `read` supplies the stored dimensions. `waits_for` is null if all four keys were found. It is
     'patient' only if the patient alone is missing.
@@ -136,16 +136,17 @@ def keyed_appointments(appointments: DataFrame, read: Callable[[Table], DataFram
         keys = read(dimension.table).selectExpr(dimension.id, dimension.key)
         rows = join_lookup(rows, keys, dimension.id, "left", keys_like=appointments)
     missing = " ".join(f"WHEN {each.key} IS NULL THEN '{each.subject}'" for each in reversed(DIMENSIONS))
-    return rows.select(
-        "*",
-        *named(
-            date_key=date_key("appointment_date"),
-            booked_date_key=date_key("booked_date"),
-            wait_days=WAIT_DAYS,
-            **status_flags("status"),
-            waits_for=f"CASE {missing} END",
-        ),
+    derived = named(
+        date_key=date_key("appointment_date"),
+        booked_date_key=date_key("booked_date"),
+        wait_days=WAIT_DAYS,
+        **status_flags("status"),
+        waits_for=f"CASE {missing} END",
     )
+    shared = [name for name in FACT.columns if name in HELD.columns]
+    only_facts = (f"IF({IS_FACT}, {name}, NULL) AS {name}" for name in FACT.columns if name not in shared)
+    only_held = (f"IF({IS_HELD}, {name}, NULL) AS {name}" for name in HELD.columns if name not in shared)
+    return rows.select("*", *derived).selectExpr(*shared, *only_facts, *only_held)
 
 
 def with_source_ids(facts: DataFrame, read: Callable[[Table], DataFrame], *attributes: str) -> DataFrame:

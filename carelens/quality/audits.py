@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelens.functions import named
 from carelens.functions.dates import month_start
-from carelens.functions.status import counted_status, meant_status
+from carelens.functions.ratios import ratio
+from carelens.functions.status import NO_SHOW, counted_status, has_status, meant_status
 from carelens.operators.lookups import join_lookup
 from carelens.operators.versions import latest
 from carelens.plans.calendar import DEFAULT_AS_OF, Calendar
@@ -116,6 +117,36 @@ def late_row_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return by_clinic.join(late_firsts, "clinic_id", "left").selectExpr("clinic_id", *profile, corrections)
 
 
+def kpi_restatement(spark: SparkSession, source_dir: str, close_days: int = 5) -> DataFrame:
+    """How far each clinic's monthly figures have moved since the month was first reported.
+
+    A month is reported from the rows recorded up to `close_days` after its last day. An appointment
+    was in that report if its latest version by then was dated in the month. All ids count, known or not.
+    """
+    appointments = read_source(spark, source_dir, APPOINTMENTS)
+    reporting_month = month_start(f"date_sub(CAST(created_at AS date), {close_days})")
+    version = f"struct(clinic_id, {month_start('appointment_date')} AS month_start, {has_status('status', NO_SHOW)} AS missed)"
+    # Only an appointment's last version before each close can be reported, so the window holds one row per month.
+    standing = (
+        appointments.groupBy("appointment_id", *named(known_from=reporting_month))
+        .agg(*named(version=f"max_by({version}, created_at)"))
+        .selectExpr(
+            "version.*", "known_from", "lead(known_from) OVER (PARTITION BY appointment_id ORDER BY known_from) AS replaced"
+        )
+    )
+    was_reported = "known_from <= month_start AND (replaced IS NULL OR replaced > month_start)"
+    is_current = "replaced IS NULL"
+    counts = named(
+        reported_count=f"count_if({was_reported})",
+        reported_no_shows=f"count_if({was_reported} AND missed)",
+        current_count=f"count_if({is_current})",
+        current_no_shows=f"count_if({is_current} AND missed)",
+    )
+    drift = f"{ratio('current_no_shows', 'current_count')} - {ratio('reported_no_shows', 'reported_count')}"
+    by_month = standing.where(f"({was_reported}) OR {is_current}").groupBy("clinic_id", "month_start").agg(*counts)
+    return by_month.select("*", *named(no_show_rate_change=drift))
+
+
 def _with_drop_reasons(inputs: Inputs, as_of: date) -> DataFrame:
     calendar = Calendar.around(as_of)
     outside = named(

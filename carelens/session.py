@@ -1,9 +1,8 @@
-"""Session set-up, the shared scratch folder and the two ways in which jobs reuse a result."""
+"""Session set-up, intermediate results in the shared folder, and running steps side by side."""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.sources.files import Folder
+from carelens.sources.files import ScratchFolder
 
 T = TypeVar("T")
 
@@ -25,7 +24,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
@@ -54,32 +52,32 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/carelens-{label}-{uuid.uuid4().hex}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+    """Write `rows` to the shared folder and read them back. The copy lasts until the application ends.
 
     This cuts the lineage in a way that survives lost executors, and it gives Spark the true size
-    of the rows for later broadcast decisions. The copy is removed when the application ends.
+    of the rows for later broadcast decisions.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    Folder(spark, path).discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    copy, folder = _write_copy(rows)
+    folder.remove_at_exit()
+    return copy
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while the block runs; lost partitions are recomputed."""
-    rows.persist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy is removed when the block ends, so a stream leaves none behind."""
+    copy, folder = _write_copy(rows)
     try:
-        yield rows
+        yield copy
     finally:
-        rows.unpersist()
+        folder.remove()
+
+
+def _write_copy(rows: DataFrame) -> tuple[DataFrame, ScratchFolder]:
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, shared_folder(spark))
+    rows.write.parquet(folder.url)
+    return spark.read.schema(rows.schema).parquet(folder.url), folder
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

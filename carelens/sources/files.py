@@ -55,14 +55,25 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"Another job has already written {final.toString()}.")
 
-    def discard_at_exit(self) -> None:
-        """Remove this folder when the application ends. Only for scratch that this run created."""
-        self._files.deleteOnExit(self._root)
-
     def _child(self, name: str) -> Any:
         return self._hadoop_path(self._root, name)
 
 
+class ScratchFolder(Folder):
+    """A folder with a fresh random name. It is this run's own, so it is the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/carelens-step-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._root, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._files.deleteOnExit(self._root)
+
+
 class Journal:
     """A lasting record kept as numbered JSON files, of which the highest number is in force."""
 

@@ -1,8 +1,9 @@
 """Write, check, then publish: how every job stores its Parquet tables.
 
-A write always goes to a new folder, so it cannot damage what readers are using. A release is a
-small JSON file that lists the folders of each table, and publishing one switches all tables of a
-layer at once. Nothing is overwritten or deleted, so a job that fails leaves the last release whole.
+New rows go to a new folder, where they cannot damage what readers are using, and enter their table
+only once its keys are found unique among them. A release is a small JSON file that lists the
+folders of each table, and publishing one switches all tables of a layer at once. Nothing is
+overwritten or deleted, so a job that fails leaves the last release whole.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.dates import month_key
+from carelens.operators.rules import require_unique
 from carelens.schemas import Table
 from carelens.sources.files import Folder, Journal
 
@@ -48,8 +50,7 @@ class Layer:
 
     def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or none if it was never written. Other months' files are not opened."""
-        paths = [f"{self.path}/{folder}" for folder in self.folders(table, months)]
-        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else self.spark.sql(_no_rows(table))
+        return self._scan(table, self.folders(table, months))
 
     def as_sql(self, table: Table) -> str:
         """A query for the table as it stands, which any session can run or store in a view."""
@@ -66,11 +67,18 @@ class Layer:
         """Replace the whole table with `rows`, or only the given months."""
         stored = self.listing.get(table.name, {})
         kept = {} if months is None else {part: stored[part] for part in stored if int(part) not in months}
-        self._add_rows(table, rows, kept)
+        self._adopt(table, self._write(table, table.conform(rows)), kept)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` without touching a stored file."""
-        self._add_rows(table, rows, self.listing.get(table.name, {}))
+        self._adopt(table, self._write(table, table.conform(rows)), self.listing.get(table.name, {}))
+
+    def replace_pair(self, table: Table, other: Table, rows: DataFrame, is_other: str) -> None:
+        """Replace a partitioned table and an unpartitioned `other` in one pass over rows that have the columns of both."""
+        written = self._write(table, rows, f"IF({is_other}, 0, {month_key(table.month_of)})")
+        set_aside = written.pop("0", None)
+        self._adopt(table, written, kept={})
+        self._adopt(other, {_UNPARTITIONED: set_aside} if set_aside else {}, kept={})
 
     def replace_files(self, table: Table, write: Callable[[str], None]) -> None:
         """Replace a table that is not Parquet. `write` is given a new folder to fill."""
@@ -82,16 +90,31 @@ class Layer:
         """Show readers everything written so far, in one step."""
         self._releases.add({"tables": self.listing, "notes": self.notes})
 
-    def _add_rows(self, table: Table, rows: DataFrame, kept: dict[str, list[str]]) -> None:
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's superseded or abandoned writes, for a retention job to expire once no reader needs them."""
+        in_use = {folder.split("/")[1] for name in self.listing for folder in self.folders(Table(name, {}))}
+        written = Folder(self.spark, f"{self.path}/{table.name}").names("*")
+        return [f"{self.path}/{table.name}/{name}" for name in written if name not in in_use]
+
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else self.spark.sql(_no_rows(table))
+
+    def _write(self, table: Table, rows: DataFrame, month: str | None = None) -> dict[str, str]:
+        """Write `rows` to a new folder, and return the relative folder of each month."""
         folder = _new_folder(table)
         path = f"{self.path}/{folder}"
-        if table.month_of:
-            _laid_out(table, table.conform(rows)).write.partitionBy(MONTH_COLUMN).parquet(path)
-            months = Folder(self.spark, path).names(f"{MONTH_COLUMN}=*")
-            written = {name.partition("=")[2]: f"{folder}/{name}" for name in months}
-        else:
-            table.conform(rows).write.parquet(path)
-            written = {_UNPARTITIONED: folder}
+        if not table.month_of:
+            rows.write.parquet(path)
+            return {_UNPARTITIONED: folder}
+        dated = rows.withColumn(MONTH_COLUMN, F.expr(month or month_key(table.month_of)))
+        _laid_out(table, dated).write.partitionBy(MONTH_COLUMN).parquet(path)
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{MONTH_COLUMN}=*")}
+
+    def _adopt(self, table: Table, written: dict[str, str], kept: dict[str, list[str]]) -> None:
+        """Make newly written folders part of the table, unless their rows repeat one of its keys."""
+        if table.unique:
+            require_unique(self._scan(table, written.values()), table)
         self.listing[table.name] = kept | {part: [*kept.get(part, []), new] for part, new in written.items()}
 
 
@@ -104,7 +127,6 @@ def months_in(table: Table, rows: DataFrame) -> list[int] | None:
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """Gather each month into few, even files. A large month or a hot key spans several tasks."""
-    rows = rows.withColumn(MONTH_COLUMN, F.expr(month_key(table.month_of)))
     if not table.cluster_by:
         return rows.hint("rebalance", MONTH_COLUMN).sortWithinPartitions(MONTH_COLUMN, table.month_of)
     order = [MONTH_COLUMN, *table.cluster_by]

@@ -13,7 +13,7 @@ from carelens.plans.calendar import DEFAULT_AS_OF
 from carelens.plans.star import facts_by_source_id
 from carelens.quality.intake import IS_ACCEPTED, IS_REJECTED, judge_lines, store_judged
 from carelens.schemas import APPOINTMENT_LINES, APPOINTMENTS, Table
-from carelens.session import cached, run_together
+from carelens.session import run_together, staged
 from carelens.sources.extract import MAX_BATCH_BYTES, read_inputs, stream_source
 from carelens.sources.layer import Layer
 from carelens.streaming.runner import run_stream
@@ -41,11 +41,12 @@ _VERSION_KEY = ["created_at", "appointment_id"]
 
 def append_unseen(raw: Layer, batch: DataFrame) -> None:
     """Append the versions of appointments that the raw table does not hold yet."""
-    with cached(batch.distinct()) as arrived:
-        if raw.has(APPOINTMENTS):
-            seen = matching_rows(raw.read(APPOINTMENTS).selectExpr(*_VERSION_KEY), arrived, _VERSION_KEY)
-            arrived = arrived.join(seen.distinct(), _VERSION_KEY, "anti")
-        raw.append(APPOINTMENTS, arrived)
+    if not raw.has(APPOINTMENTS):
+        raw.append(APPOINTMENTS, batch.distinct())
+        return
+    with staged(batch.distinct()) as arrived:
+        seen = matching_rows(raw.read(APPOINTMENTS).selectExpr(*_VERSION_KEY), arrived, _VERSION_KEY)
+        raw.append(APPOINTMENTS, arrived.join(seen.distinct(), _VERSION_KEY, "anti"))
 
 
 def take_in_lines(raw: Layer, lines: DataFrame) -> None:
@@ -62,7 +63,7 @@ def take_in_lines(raw: Layer, lines: DataFrame) -> None:
         sums = {name: f"sum({name})" for name in counts}
         return entries.groupBy("file_name").agg(*named(**sums, first_date="min(first_date)", last_date="max(last_date)"))
 
-    with cached(judge_lines(lines, APPOINTMENTS)) as judged:
+    with staged(judge_lines(lines, APPOINTMENTS)) as judged:
         dates = {"first_date": f"min({accepted_date})", "last_date": f"max({accepted_date})"}
         entries = judged.groupBy("file_name").agg(*named(**counts, **dates))
         steps = [partial(store_judged, judged, raw.append), partial(fold_in, raw, DESK_LEDGER, entries, combine)]

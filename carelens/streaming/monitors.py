@@ -17,7 +17,7 @@ from carelens.operators.versions import changes_from, matching_rows
 from carelens.plans.calendar import DEFAULT_AS_OF, Calendar
 from carelens.plans.visits import HAS_UNKNOWN_ID, current_visits, with_unknown_flags
 from carelens.schemas import APPOINTMENTS, Table
-from carelens.session import cached, run_together
+from carelens.session import run_together, staged
 from carelens.sources.extract import Inputs, read_inputs, stream_source
 from carelens.sources.layer import Layer
 from carelens.streaming.runner import run_stream
@@ -140,10 +140,10 @@ def update_alerts(live: Layer, batch: DataFrame, threshold: int, window_days: in
         return counts.groupBy(*day).agg(*named(no_shows="sum(no_shows)")).where("no_shows != 0")
 
     def adjust(changed: DataFrame) -> None:
-        deltas = combine(changed.where("is_no_show").selectExpr(*day, "sign AS no_shows"))
-        fold_in(live, NO_SHOW_DAYS, deltas, combine)
-        with cached(deltas.selectExpr("patient_id").distinct()) as touched:
-            fresh = repeat_alerts(matching_rows(live.read(NO_SHOW_DAYS), touched, ["patient_id"]), threshold, window_days)
+        with staged(combine(changed.where("is_no_show").selectExpr(*day, "sign AS no_shows"))) as deltas:
+            fold_in(live, NO_SHOW_DAYS, deltas, combine)
+            touched = deltas.selectExpr("patient_id")
+            fresh = repeat_alerts(live.read(NO_SHOW_DAYS).join(touched, "patient_id", "semi"), threshold, window_days)
             live.replace(ALERTS, live.read(ALERTS).join(touched, "patient_id", "anti").unionByName(fresh))
 
     track_versions(live, WATCHED_VISITS, current_visits(batch), adjust)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
-from carelens.session import scratch_path
+from carelens.session import shared_folder
 from carelens.sources.files import Folder
 from carelens.sources.layer import Layer
 
@@ -22,7 +24,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = Folder(spark, root or scratch_path(spark, "warehouse")).url
+        self.root = Folder(spark, root or f"{shared_folder(spark)}/carelens-warehouse-{uuid.uuid4().hex}").url
         for name in (RAW, STAGING, MART):
             Folder(spark, f"{self.root}/{name}").create()
 

@@ -12,7 +12,6 @@ from carelens.functions import named
 from carelens.functions.dates import month_start
 from carelens.functions.status import NO_SHOW, has_status
 from carelens.operators.lookups import join_lookup
-from carelens.operators.rules import require_unique
 from carelens.plans.calendar import DEFAULT_AS_OF, Calendar
 from carelens.plans.star import (
     APPT_TYPE,
@@ -22,7 +21,6 @@ from carelens.plans.star import (
     FACT,
     FACT_COLUMNS,
     HELD,
-    IS_FACT,
     IS_HELD,
     PATIENT,
     PROVIDER,
@@ -32,29 +30,23 @@ from carelens.plans.star import (
 )
 from carelens.plans.views import DETAIL_VIEW, KPI_VIEW, detail_rows, kpi_rows
 from carelens.schemas import APPOINTMENTS, LoadRefused, Table
-from carelens.session import cached, run_together
+from carelens.session import run_together
 from carelens.sources.extract import Inputs, read_inputs, read_source
 from carelens.sources.layer import Layer
 from carelens.warehouse.layout import MART, Warehouse
 from carelens.warehouse.views import publish_mart, publish_views, published_view
 
 
-def write_checked(mart: Layer, table: Table, rows: DataFrame) -> None:
-    """Replace a table and check its keys. A repeat raises before the caller can publish."""
-    mart.replace(table, rows)
-    require_unique(mart.read(table), table)
-
-
 def write_calendar(mart: Layer, as_of: date) -> None:
     """Replace the date dimension with the calendar around `as_of`."""
-    write_checked(mart, DIM_DATE, Calendar.around(as_of).dimension_rows(mart.spark))
+    mart.replace(DIM_DATE, Calendar.around(as_of).dimension_rows(mart.spark))
 
 
 def write_dimension(mart: Layer, dimension: Dimension, source_rows: DataFrame) -> None:
     """Replace a dimension, giving out new surrogate keys. Stored facts would point astray, so none may exist."""
     if mart.has(FACT):
         raise LoadRefused(f"Facts use the keys of {dimension.table.name}; rebuild the star schema as a whole.")
-    write_checked(mart, dimension.table, dimension.keyed(source_rows))
+    mart.replace(dimension.table, dimension.keyed(source_rows))
 
 
 def start_mart(mart: Layer, inputs: Inputs, as_of: date) -> None:
@@ -65,11 +57,11 @@ def start_mart(mart: Layer, inputs: Inputs, as_of: date) -> None:
 
 
 def write_facts(mart: Layer, appointments: DataFrame) -> None:
-    """Replace the fact table, keyed by the mart's dimensions, and hold back what names an unknown id."""
-    with cached(keyed_appointments(appointments, mart.read)) as keyed:
-        require_unique(keyed, FACT)
-        writes = [partial(mart.replace, FACT, keyed.where(IS_FACT)), partial(mart.replace, HELD, keyed.where(IS_HELD))]
-        run_together(mart.spark, writes)
+    """Replace the fact table, keyed by the mart's dimensions, and hold back what names an unknown id.
+
+    A repeated appointment id refuses the load before the table is touched.
+    """
+    mart.replace_pair(FACT, HELD, keyed_appointments(appointments, mart.read), IS_HELD)
 
 
 def build_mart(mart: Layer, inputs: Inputs, as_of: date) -> None:
