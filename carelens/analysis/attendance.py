@@ -91,13 +91,11 @@ def frequent_no_show_patients(
         current_visits(read_source(spark, source_dir, APPOINTMENTS))
         .where(past_year.covers("appointment_date"))
         .groupBy("clinic_id", "patient_id")
-        .agg(
-            *measures("appt_count", "no_show_count"),
-            *named(last_no_show_date="max(appointment_date) FILTER (WHERE is_no_show)"),
-        )
+        .agg(*measures("appt_count", "no_show_count", last_no_show_date="max(IF(is_no_show, appointment_date, NULL))"))
         .where(f"no_show_count >= {min_no_shows}")
     )
-    records = latest(read_source(spark, source_dir, PATIENTS).selectExpr("patient_id", "mrn", "created_at"), "patient_id")
+    patients = read_source(spark, source_dir, PATIENTS)
+    records = latest(patients.selectExpr("patient_id", "mrn", "created_at"), "patient_id")
     most_first = "no_show_count DESC, last_no_show_date DESC, patient_id"
     ranked = top_per_group(repeaters.join(records, "patient_id"), "clinic_id", most_first, top, "list_rank")
     return ranked.selectExpr(
@@ -151,7 +149,7 @@ def reschedule_chains(spark: SparkSession, source_dir: str) -> DataFrame:
         visits.groupBy(*day)
         .agg(*named(head="min(struct(start_second, appointment_id, outcome))", starts_chain="max(is_rescheduled)"))
         .selectExpr("*", f"row_number() OVER ({backwards}) AS step")
-        .selectExpr(*day, "starts_chain", "step", f"last({ending}) IGNORE NULLS OVER ({backwards} {_PRECEDING_ROWS}) AS final")
+        .selectExpr("*", f"last({ending}) IGNORE NULLS OVER ({backwards} {_PRECEDING_ROWS}) AS final")
         .where("starts_chain")
     )
     final = outcome_flags("final.outcome")

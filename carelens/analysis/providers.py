@@ -59,7 +59,7 @@ def provider_adjusted_no_show(spark: SparkSession, source_dir: str, as_of: date
     return (
         join_lookup(mix, rates, list(_STRATUM), spread_by="provider_id")
         .groupBy("provider_id")
-        .agg(*rolled_up("appt_count", "no_show_count"), *named(expected_no_shows="sum(appt_count * stratum_rate)"))
+        .agg(*rolled_up("appt_count", "no_show_count", expected_no_shows="sum(appt_count * stratum_rate)"))
         .select("*", *named(observed_to_expected=ratio("no_show_count", "expected_no_shows")))
     )
 
@@ -83,5 +83,5 @@ def no_show_by_continuity(
     return (
         patients.where(f"appt_count >= {min_appointments}")
         .groupBy(*named(continuity_band=CONTINUITY_BANDS.label("continuity")))
-        .agg(*named(patient_count="count(*)"), *rolled_up(*NO_SHOW_MEASURES), *named(mean_no_show_rate="avg(no_show_rate)"))
+        .agg(*named(patient_count="count(*)"), *rolled_up(*NO_SHOW_MEASURES, mean_no_show_rate="avg(no_show_rate)"))
     )

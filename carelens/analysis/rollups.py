@@ -39,8 +39,9 @@ def distinct_patients_approx(
     sketches, so a returning patient counts once and the appointments are not read again.
     """
     completed = kpi_visits(read_inputs(spark, source_dir), as_of).where("is_completed")
+    monthly = _by_clinic_month(completed, visit_count="count(*)", patients=sketch("patient_id"))
     extracts = Warehouse(spark, target).extracts()
-    extracts.replace(MONTHLY_PATIENTS, _by_clinic_month(completed, visit_count="count(*)", patients=sketch("patient_id")))
+    extracts.replace(MONTHLY_PATIENTS, monthly)
     extracts.publish()
     by_period = _by_period(extracts.read(MONTHLY_PATIENTS), "month", "quarter", "year")
     return by_period.agg(*named(visit_count="sum(visit_count)", approx_patients=merged_estimate("patients")))
@@ -60,13 +61,14 @@ def kpi_cube(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF)
     totals = ("appt_count", "completed_count", "no_show_count", "cancel_count")
     visits = kpi_visits(read_inputs(spark, source_dir), as_of, *_CUBE_AXES)
     marked = _mark_first_rows(visits.groupBy(*_CUBE_AXES, "patient_id").agg(*measures(*totals)))
-    cells = marked.groupBy(*_CUBE_AXES).agg(*rolled_up(*totals), *named(**{name: f"count_if({name})" for name in marks}))
+    cells = marked.groupBy(*_CUBE_AXES).agg(*rolled_up(*totals, **{name: f"count_if({name})" for name in marks}))
     patients = f"array({', '.join(f'sum({name})' for name in marks)})"
     cube = cells.cube(*_CUBE_AXES).agg(
         *named(rollup_code="CAST(grouping_id() AS int)", patients=patients), *rolled_up("appt_count", *OUTCOME_RATES)
     )
     labels = (f"coalesce({axis}, '(all)') AS {axis}" for axis in _CUBE_AXES)
-    return cube.selectExpr("rollup_code", *labels, "appt_count", "patients[rollup_code] AS patient_count", *OUTCOME_RATES)
+    patient_count = "patients[rollup_code] AS patient_count"
+    return cube.selectExpr("rollup_code", *labels, "appt_count", patient_count, *OUTCOME_RATES)
 
 
 def rolling_no_show_rate(
@@ -118,11 +120,13 @@ def no_show_control_chart(
     earlier = f"OVER (PARTITION BY clinic_id ORDER BY unix_date(week_start) {frame})"
     pooled = "((no_show_count + earlier_no_shows) / (appt_count + earlier_count))"
     standard_error = f"sqrt({pooled} * (1 - {pooled}) * (1 / appt_count + 1 / earlier_count))"
+    baseline = named(earlier_count=f"sum(appt_count) {earlier}", earlier_no_shows=f"sum(no_show_count) {earlier}")
     return (
-        weekly.select("*", *named(earlier_count=f"sum(appt_count) {earlier}", earlier_no_shows=f"sum(no_show_count) {earlier}"))
+        weekly.select("*", *baseline)
         .selectExpr("*", "earlier_no_shows / earlier_count AS baseline_rate")
         .selectExpr("*", f"{ratio('no_show_rate - baseline_rate', standard_error)} AS z_score")
-        .selectExpr(*weekly.columns, "baseline_rate", "z_score", f"coalesce(abs(z_score) > {limit}D, false) AS is_unusual")
+        .selectExpr("*", f"coalesce(abs(z_score) > {limit}D, false) AS is_unusual")
+        .drop("earlier_count", "earlier_no_shows")
     )
 
 

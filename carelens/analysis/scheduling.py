@@ -66,7 +66,8 @@ def clinic_peak_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most slots under way at once in each clinic on each day, and when that peak is first reached."""
     day = ("clinic_id", "appointment_date")
     peaks = daily_peaks(day_slots(current_visits(read_source(spark, source_dir, APPOINTMENTS))), day)
-    return peaks.selectExpr(*day, "interval_count AS slot_count", "peak_count", f"{clock_text('peak_second')} AS peak_time")
+    figures = named(slot_count="interval_count", peak_count="peak_count", peak_time=clock_text("peak_second"))
+    return peaks.select(*day, *figures)
 
 
 def duration_against_default(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ repeaters AS (
     HAVING no_show_count >= 2
 )
 SELECT clinic_id,
-    (row_number() OVER (PARTITION BY clinic_id ORDER BY no_show_count DESC, last_no_show_date DESC, patient_id))::INTEGER
-        AS list_rank,
+    (row_number() OVER (
+        PARTITION BY clinic_id ORDER BY no_show_count DESC, last_no_show_date DESC, patient_id
+    ))::INTEGER AS list_rank,
     patient_id, mrn, appt_count, no_show_count, last_no_show_date
 FROM repeaters
 QUALIFY list_rank <= 20

@@ -1,7 +1,8 @@
 WITH $loaded, $visits,
 aged AS (
     SELECT patient_id, outcome, lower(rtrim(gender, ' ')) AS gender,
-        year(appointment_date) - year(dob) - (strftime(appointment_date, '%m%d') < strftime(dob, '%m%d'))::INTEGER AS age
+        year(appointment_date) - year(dob)
+            - (strftime(appointment_date, '%m%d') < strftime(dob, '%m%d'))::INTEGER AS age
     FROM detail_visits
 )
 SELECT

@@ -16,6 +16,7 @@ compared AS (
 pooled AS (SELECT *, (no_show_count + earlier_no_shows) / (appt_count + earlier_count) AS rate FROM compared)
 SELECT clinic_id, week_start, appt_count, no_show_count, no_show_count / appt_count AS no_show_rate,
     earlier_no_shows / earlier_count AS baseline_rate,
-    (no_show_rate - baseline_rate) / nullif(sqrt(rate * (1 - rate) * (1 / appt_count + 1 / earlier_count)), 0) AS z_score,
+    (no_show_rate - baseline_rate) / nullif(sqrt(rate * (1 - rate) * (1 / appt_count + 1 / earlier_count)), 0)
+        AS z_score,
     (abs(z_score) > 3) IS TRUE AS is_unusual
 FROM pooled

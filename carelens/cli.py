@@ -12,6 +12,14 @@ from carelens.jobs import all_jobs, summary
 from carelens.session import build_session
 from carelens.sources.sample_data import write_sample_extract
 
+# Options that are unset by default, so that their default explains nothing.
+_OPTION_HELP = {
+    "target": "the warehouse folder; a new trial folder if omitted",
+    "schema": "the catalog schema for the views; dm if omitted, or dm_trial without a target",
+    "every": "keep running and look for new files at this interval, such as '5 minutes'",
+    "landing_dir": "a folder to watch for CSV files",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose help text comes from the jobs' docstrings."""
@@ -47,6 +55,6 @@ def _add_command(commands: Any, run: Callable[..., Any]) -> argparse.ArgumentPar
     for parameter in list(inspect.signature(run).parameters.values())[2:]:
         default = parameter.default
         parse = date.fromisoformat if isinstance(default, date) else str if default is None else type(default)
-        hint = "the warehouse folder; a new trial folder if omitted" if parameter.name == "target" else f"default: {default}"
+        hint = _OPTION_HELP.get(parameter.name, f"default: {default}")
         command.add_argument(f"--{parameter.name.replace('_', '-')}", type=parse, default=default, help=hint)
     return command

@@ -1,6 +1,7 @@
 WITH $loaded, $visits, $kpi_view,
 hundredths AS (
-    SELECT count(*) AS kpi_rows, sum(100 * no_show_rate_pct)::BIGINT AS no_show, sum(100 * cancel_rate_pct)::BIGINT AS cancel,
+    SELECT count(*) AS kpi_rows,
+        sum(100 * no_show_rate_pct)::BIGINT AS no_show, sum(100 * cancel_rate_pct)::BIGINT AS cancel,
         sum(100 * utilization_pct)::BIGINT AS utilization, sum(100 * avg_wait_days)::BIGINT AS waited
     FROM kpi_view
 )

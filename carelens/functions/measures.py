@@ -52,11 +52,11 @@ def rolled_up_measure(name: str) -> str:
     return _SUMMED_TOTALS.get(name) or FIGURES[name].format_map(_SUMMED_TOTALS)
 
 
-def measures(*names: str) -> list[Column]:
-    """Named `measure` columns, for `agg`."""
-    return named(**{name: measure(name) for name in names})
+def measures(*names: str, **others: str) -> list[Column]:
+    """Named `measure` columns for `agg`, followed by any other aggregates."""
+    return named(**{name: measure(name) for name in names}, **others)
 
 
-def rolled_up(*names: str) -> list[Column]:
-    """Named `rolled_up_measure` columns, for `agg`. Rates stay ratios of sums, never means of rates."""
-    return named(**{name: rolled_up_measure(name) for name in names})
+def rolled_up(*names: str, **others: str) -> list[Column]:
+    """Like `measures`, for rows that hold totals. Rates stay ratios of sums, never means of rates."""
+    return named(**{name: rolled_up_measure(name) for name in names}, **others)

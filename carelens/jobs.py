@@ -20,7 +20,7 @@ def all_jobs() -> dict[str, Job]:
     for package in (import_module(f"carelens.{name}") for name in JOB_PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             members = vars(import_module(found.name)).items()
-            jobs.update({name: member for name, member in members if _is_job(member) and member.__module__ == found.name})
+            jobs.update({name: member for name, member in members if _is_job(member, found.name)})
     return jobs
 
 
@@ -29,8 +29,8 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def _is_job(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+def _is_job(member: object, module: str) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module or member.__name__.startswith("_"):
         return False
     signature = inspect.signature(member)
     return list(signature.parameters)[:2] == ["spark", "source_dir"] and signature.return_annotation == "DataFrame"

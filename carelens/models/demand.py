@@ -1,7 +1,7 @@
 """Weekly appointment volume per clinic, forecast top-down.
 
 Single clinics are too noisy to show their own seasons. So the network's volume is forecast from
-the same season a year earlier, and each clinic is given its recent share of it.
+the same season a year earlier, and each clinic is given its typical share of it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ _YEAR_WEEKS = 52
 _SEASON_REACH_WEEKS = 3
 _GROWTH_WEEKS = 13
 _SEASON_WEIGHT = 0.8
-_SHARE_HALF_LIFE_WEEKS = 26
 
 
 def network_forecast(history: Sequence[int], weeks: int) -> list[float]:
@@ -54,13 +53,10 @@ def forecast_weeks(visits: DataFrame, first_monday: date, weeks: int) -> DataFra
     counts = materialize(visits.groupBy("clinic_id", *named(week=week)).count())
     past = counts.where("week < 0")
     totals = dict(past.groupBy("week").sum("count").collect())
-    network = network_forecast([totals.get(week, 0) for week in range(min(totals, default=-1), 0)], weeks)
-
-    weighted_total = sum(count * 2 ** (week / _SHARE_HALF_LIFE_WEEKS) for week, count in totals.items())
-    share = f"try_divide(sum(count * pow(2, week / {_SHARE_HALF_LIFE_WEEKS})), {weighted_total!r}D)"
+    history = [totals.get(week, 0) for week in range(min(totals, default=-1), 0)]
+    network = network_forecast(history, weeks)
     return (
-        past.groupBy("clinic_id")
-        .agg(*named(share=share))
+        _typical_shares(past, history[-_YEAR_WEEKS:])
         .selectExpr("*", f"posexplode(array({', '.join(f'{volume!r}D' for volume in network)})) AS (week, volume)")
         .join(counts.where("week >= 0"), ["clinic_id", "week"], "left")
         .selectExpr(
@@ -72,10 +68,30 @@ def forecast_weeks(visits: DataFrame, first_monday: date, weeks: int) -> DataFra
     )
 
 
-def weekly_demand_forecast(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, weeks: int = 6) -> DataFrame:
+def weekly_demand_forecast(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, weeks: int = 6
+) -> DataFrame:
     """Forecast each clinic's volume for the last full weeks before `as_of`, beside what really happened.
 
     Weeks start on Monday and every status counts. The forecast sees nothing from those weeks on.
     """
     first_monday = as_of - timedelta(days=as_of.weekday(), weeks=weeks)
     return forecast_weeks(kpi_visits(read_inputs(spark, source_dir), as_of), first_monday, weeks)
+
+
+def _typical_shares(past: DataFrame, recent_totals: Sequence[int]) -> DataFrame:
+    """Each clinic's `share` of the network: midway between its mean and its median over recent weeks.
+
+    A clinic that opens only now and then has a mean far above its usual week and a median of zero.
+    The first costs accuracy in most weeks; the second would never plan for the clinic at all.
+    """
+    span = len(recent_totals)
+    totals = f"array({', '.join(f'{total}L' for total in recent_totals)})"
+    open_weeks = f"collect_list(count / try_element_at({totals}, week))"
+    middle = f"(shares[{(span - 1) // 2}] + shares[{span // 2}]) / 2"
+    mean = f"aggregate(shares, 0D, (total, share) -> total + share) / {span}"
+    return (
+        past.groupBy("clinic_id")
+        .agg(*named(shares=f"sort_array({open_weeks} || array_repeat(0D, {span} - size({open_weeks})))"))
+        .selectExpr("clinic_id", f"({mean} + {middle}) / 2 AS share")
+    )

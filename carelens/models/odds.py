@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.functions import named
-from carelens.models.logistic import INTERCEPT, fit_logistic
+from carelens.models.logistic import INTERCEPT, coefficient_rows, fit_logistic
 from carelens.plans.visits import START_HOUR, WAS_DUE, current_visits
 from carelens.schemas import APPOINTMENTS
 from carelens.session import materialize

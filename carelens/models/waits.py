@@ -33,7 +33,8 @@ def fit_median_waits(history: DataFrame) -> DataFrame:
     )
     groups = ("depth", *_LEVELS)
     cumulative = accumulate_counts(at_every_level, groups, "wait_days")
-    return materialize(cumulative.groupBy(*groups).agg(*named(median=percentile("wait_days", 50), bookings="sum(count)")))
+    medians = cumulative.groupBy(*groups).agg(*named(median=percentile("wait_days", 50), bookings="sum(count)"))
+    return materialize(medians)
 
 
 def predict_waits(medians: DataFrame, requests: DataFrame) -> DataFrame:

@@ -80,7 +80,8 @@ def layer_reconciliation(spark: SparkSession, source_dir: str, as_of: date = DEF
 
 def status_spelling_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """List every exact status text in use, and mark those that the KPIs miss, such as 'No Show'."""
-    versions = read_source(spark, source_dir, APPOINTMENTS).select("appointment_id", "clinic_id", "status", "created_at")
+    appointments = read_source(spark, source_dir, APPOINTMENTS)
+    versions = appointments.selectExpr("appointment_id", "clinic_id", "status", "created_at")
     return (
         latest(versions, "appointment_id")
         .groupBy("status")
@@ -123,16 +124,20 @@ def kpi_restatement(spark: SparkSession, source_dir: str, close_days: int = 5) -
     A month is reported from the rows recorded up to `close_days` after its last day. An appointment
     was in that report if its latest version by then was dated in the month. All ids count, known or not.
     """
-    appointments = read_source(spark, source_dir, APPOINTMENTS)
-    reporting_month = month_start(f"date_sub(CAST(created_at AS date), {close_days})")
-    version = f"struct(clinic_id, {month_start('appointment_date')} AS month_start, {has_status('status', NO_SHOW)} AS missed)"
+    versions = read_source(spark, source_dir, APPOINTMENTS).select(
+        "*",
+        *named(
+            month_start=month_start("appointment_date"),
+            missed=has_status("status", NO_SHOW),
+            known_from=month_start(f"date_sub(CAST(created_at AS date), {close_days})"),
+        ),
+    )
     # Only an appointment's last version before each close can be reported, so the window holds one row per month.
+    replaced = "lead(known_from) OVER (PARTITION BY appointment_id ORDER BY known_from) AS replaced"
     standing = (
-        appointments.groupBy("appointment_id", *named(known_from=reporting_month))
-        .agg(*named(version=f"max_by({version}, created_at)"))
-        .selectExpr(
-            "version.*", "known_from", "lead(known_from) OVER (PARTITION BY appointment_id ORDER BY known_from) AS replaced"
-        )
+        versions.groupBy("appointment_id", "known_from")
+        .agg(*named(version="max_by(struct(clinic_id, month_start, missed), created_at)"))
+        .selectExpr("version.*", "known_from", replaced)
     )
     was_reported = "known_from <= month_start AND (replaced IS NULL OR replaced > month_start)"
     is_current = "replaced IS NULL"

@@ -7,7 +7,9 @@ verdicts AS (
     SELECT intake_id, unnest(range(1, 12)) AS position, unnest([
         patient_id IS NULL, mrn IS NULL, dob IS NULL, gender IS NULL, created_at IS NULL,
         length(mrn) > 20, length(gender) > 10, length(zip_code) > 10,
-        patient_id IS NOT NULL AND NOT (patient_id SIMILAR TO '-?[0-9]+' AND try_cast(patient_id AS BIGINT) IS NOT NULL),
+        patient_id IS NOT NULL AND NOT (
+            patient_id SIMILAR TO '-?[0-9]+' AND try_cast(patient_id AS BIGINT) IS NOT NULL
+        ),
         dob IS NOT NULL AND NOT (
             dob SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}' AND dob >= '0001' AND try_cast(dob AS DATE) IS NOT NULL
         ),

@@ -74,7 +74,7 @@ class Layer:
         self._adopt(table, self._write(table, table.conform(rows)), self.listing.get(table.name, {}))
 
     def replace_pair(self, table: Table, other: Table, rows: DataFrame, is_other: str) -> None:
-        """Replace a partitioned table and an unpartitioned `other` in one pass over rows that have the columns of both."""
+        """Replace a partitioned table and an unpartitioned `other` in one pass over rows with both their columns."""
         written = self._write(table, rows, f"IF({is_other}, 0, {month_key(table.month_of)})")
         set_aside = written.pop("0", None)
         self._adopt(table, written, kept={})
@@ -109,7 +109,8 @@ class Layer:
             return {_UNPARTITIONED: folder}
         dated = rows.withColumn(MONTH_COLUMN, F.expr(month or month_key(table.month_of)))
         _laid_out(table, dated).write.partitionBy(MONTH_COLUMN).parquet(path)
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{MONTH_COLUMN}=*")}
+        months = Folder(self.spark, path).names(f"{MONTH_COLUMN}=*")
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in months}
 
     def _adopt(self, table: Table, written: dict[str, str], kept: dict[str, list[str]]) -> None:
         """Make newly written folders part of the table, unless their rows repeat one of its keys."""

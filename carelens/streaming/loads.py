@@ -61,7 +61,8 @@ def take_in_lines(raw: Layer, lines: DataFrame) -> None:
 
     def combine(entries: DataFrame) -> DataFrame:
         sums = {name: f"sum({name})" for name in counts}
-        return entries.groupBy("file_name").agg(*named(**sums, first_date="min(first_date)", last_date="max(last_date)"))
+        totals = named(**sums, first_date="min(first_date)", last_date="max(last_date)")
+        return entries.groupBy("file_name").agg(*totals)
 
     with staged(judge_lines(lines, APPOINTMENTS)) as judged:
         dates = {"first_date": f"min({accepted_date})", "last_date": f"max({accepted_date})"}

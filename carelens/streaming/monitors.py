@@ -13,7 +13,7 @@ from carelens.functions import named
 from carelens.functions.dates import hour_start
 from carelens.functions.measures import TOTALS, rolled_up, rolled_up_measure
 from carelens.functions.status import FLAG_WORDS, has_status
-from carelens.operators.versions import changes_from, matching_rows
+from carelens.operators.versions import changes_from
 from carelens.plans.calendar import DEFAULT_AS_OF, Calendar
 from carelens.plans.visits import HAS_UNKNOWN_ID, current_visits, with_unknown_flags
 from carelens.schemas import APPOINTMENTS, Table
@@ -85,7 +85,7 @@ def update_daily_kpi(live: Layer, inputs: Inputs, as_of: date) -> None:
     day = ("clinic_id", "appointment_date")
 
     def combine(totals: DataFrame) -> DataFrame:
-        figures = [*rolled_up(*TOTALS, "no_show_rate_pct"), *named(avg_wait_days=rolled_up_measure("rounded_wait_days"))]
+        figures = rolled_up(*TOTALS, "no_show_rate_pct", avg_wait_days=rolled_up_measure("rounded_wait_days"))
         return totals.groupBy(*day).agg(*figures).where("appt_count > 0")
 
     def adjust(changed: DataFrame) -> None:

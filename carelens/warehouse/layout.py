@@ -18,13 +18,15 @@ MART = "dm"
 class Warehouse:
     """A root folder with one sub-folder per layer. The three main layers are created if absent.
 
-    Without a `root`, a new folder under the cluster's shared folder is used, which suits trial runs.
-    Each method opens its layer afresh, as last published.
+    Without a `root` this is a trial warehouse: it gets a new folder under the cluster's shared folder,
+    and its views go to a catalog schema of their own, so they cannot displace the real ones. Each
+    method opens its layer afresh, as last published.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None, schema: str | None = None) -> None:
         self.spark = spark
         self.root = Folder(spark, root or f"{shared_folder(spark)}/carelens-warehouse-{uuid.uuid4().hex}").url
+        self.schema = schema or (MART if root else f"{MART}_trial")
         for name in (RAW, STAGING, MART):
             Folder(spark, f"{self.root}/{name}").create()
 

@@ -33,7 +33,7 @@ from carelens.schemas import APPOINTMENTS, LoadRefused, Table
 from carelens.session import run_together
 from carelens.sources.extract import Inputs, read_inputs, read_source
 from carelens.sources.layer import Layer
-from carelens.warehouse.layout import MART, Warehouse
+from carelens.warehouse.layout import Warehouse
 from carelens.warehouse.views import publish_mart, publish_views, published_view
 
 
@@ -130,12 +130,17 @@ def star_schema_build(
 
 
 def publish_mart_views(
-    spark: SparkSession, source_dir: str, target: str | None = None, as_of: date = DEFAULT_AS_OF, schema: str = MART
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    schema: str | None = None,
 ) -> DataFrame:
     """Rebuild the mart, publish both views in the catalog and summarise by month what each one shows."""
-    mart = Warehouse(spark, target).mart()
+    warehouse = Warehouse(spark, target, schema)
+    mart = warehouse.mart()
     build_mart(mart, read_inputs(spark, source_dir), as_of)
-    publish_views(mart, schema)
+    publish_views(mart, warehouse.schema)
 
     def monthly(view: Table, **totals: str) -> DataFrame:
         group = named(view_name=f"'{view.name}'", month_start=month_start("appointment_date"))

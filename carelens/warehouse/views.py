@@ -11,7 +11,6 @@ from carelens.plans.views import DETAIL_VIEW, DETAIL_VIEW_SQL, KPI_VIEW, KPI_VIE
 from carelens.schemas import Table
 from carelens.session import run_together
 from carelens.sources.layer import Layer
-from carelens.warehouse.layout import MART
 
 DIMENSION_TABLES = (DIM_DATE, *(dimension.table for dimension in DIMENSIONS))
 VIEWS = (KPI_VIEW, DETAIL_VIEW)
@@ -27,7 +26,7 @@ def view_rows(mart: Layer, view: Table, facts: DataFrame | None = None) -> DataF
     return mart.spark.sql(_DEFINITIONS[view.name], **tables)
 
 
-def publish_views(mart: Layer, schema: str = MART) -> None:
+def publish_views(mart: Layer, schema: str) -> None:
     """Create or replace both views in a catalog schema. From now on they follow every mart release."""
     mart.notes[_SCHEMA_NOTE] = schema
     publish_mart(mart)

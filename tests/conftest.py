@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from carelens.session import build_session
+from carelens.warehouse.layout import Warehouse
 from tests.odd_rows import odd_tables
 from tests.support import EXTRACT_TABLES, write_extract
 
@@ -46,3 +48,9 @@ def odd_extract(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_extract(tmp_path_factory: pytest.TempPathFactory) -> str:
     """An extract in which no table has a row."""
     return write_extract(tmp_path_factory.mktemp("empty"), **{table.name: [] for table in EXTRACT_TABLES})
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    """A new, empty warehouse."""
+    return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -33,8 +33,14 @@ STATUSES = (
     *["Canceled", "Scheduled"] * 2,
     *("NOSHOW  ", "canceled ", " NoShow", "NoShow\t", "NoShow\n", "No Show", "Cancelled", "re_scheduled", "Annulé", ""),
 )
-REASONS = (None, None, "", "  ", "\t", "No ride", " NO\t\r\n RIDE ", "Patient request", 'Said "no", twice\\', "Fiancé", "x" * 100)
-TIMES = ("00:00:00", "08:00:00", "09:40:00", "09:40:30", "09:59:59", "10:00:00", "12:00:00", "15:59:59", "16:00:00", "23:50:00")
+REASONS = (
+    *(None, None, "", "  ", "\t"),
+    *("No ride", " NO\t\r\n RIDE ", "Patient request", 'Said "no", twice\\', "Fiancé", "x" * 100),
+)
+TIMES = (
+    *("00:00:00", "08:00:00", "09:40:00", "09:40:30", "09:59:59"),
+    *("10:00:00", "12:00:00", "15:59:59", "16:00:00", "23:50:00"),
+)
 DURATIONS = (*[20] * 8, 1, 10, 100, 0, -15, 1440, 5000)
 BIRTH_DATES = (
     date(1900, 1, 1),
@@ -64,7 +70,16 @@ LANDMARKS = (
     date(1969, 12, 31),
 )
 
-GOOD_FIELDS = ("1", "2", "3", "4", "5", "2025-06-01", "2025-06-10", "09:00:00", "20", "Completed", "", "2025-03-09 02:30:00")
+GOOD_LINE = "1,2,3,4,5,2025-06-01,2025-06-10,09:00:00,20,Completed,,2025-03-09 02:30:00"
+GOOD_FIELDS = GOOD_LINE.split(",")
+GOOD_FORM = {
+    "patient_id": "-07",
+    "mrn": "",
+    "dob": "2000-02-29",
+    "gender": "F",
+    "zip_code": "",
+    "created_at": "2025-03-09 02:30:00",
+}
 ODD_NUMBERS = (
     *("-0", "007", "+1", " 1", "1 ", "1.0", "1e3", "-", "٣"),
     *("2147483648", str(LARGEST_ID), str(LARGEST_ID + 1), str(-LARGEST_ID - 1), "0" * 40 + "1"),
@@ -73,7 +88,8 @@ ODD_DATES = ("0000-01-01", "0001-01-01", "1582-10-10", "2024-02-29", "2025-02-29
 ODD_TIMES = ("24:00:00", "23:59:60", "9:00:00", "23:59:59", "09:00", "09:00:00.5")
 ODD_TEXTS = (
     *("", " ", '""', '" "', '""""', '"a,b"', '"a""b"', '"""a"""', 'a"b', '"a"b', '"a', ' "a"', '"a" ', "a,b"),
-    *("a\\", '"a\\"', '"a\\""b"', "#", "null", "\\N", "😀" * 20, "😀" * 21, "x" * 100, "x" * 101, '"' + '""' * 9000 + '"'),
+    *("a\\", '"a\\"', '"a\\""b"', "#", "null", "\\N", "a￿b", "\0", "a\0b", "﻿a", "a b"),
+    *("😀" * 20, "😀" * 21, "x" * 100, "x" * 101, '"' + '""' * 9000 + '"'),
 )
 ODD_STAMPS = (
     *(f"{day} 00:00:00" for day in ODD_DATES),
@@ -153,21 +169,22 @@ def _delivery(draw: random.Random, make, loaded: list[Record], new_ids) -> list[
 def _lines() -> list[Record]:
     """A good record with each field spoiled in turn, and some lines that are no records at all."""
     choices = (*[ODD_NUMBERS] * 5, ODD_DATES, ODD_DATES, ODD_TIMES, ODD_NUMBERS, ODD_TEXTS, ODD_TEXTS, ODD_STAMPS)
-    good = ",".join(GOOD_FIELDS)
-    texts = ["", " ", "appointment_id,patient_id", "appointment_id", good, good, good + ",", good[:30], good.replace(",", ";")]
+    texts = ["", " ", "appointment_id,patient_id", "appointment_id"]
+    texts += [GOOD_LINE, GOOD_LINE, GOOD_LINE + ",", GOOD_LINE[:30], GOOD_LINE.replace(",", ";")]
     for position, values in enumerate(choices):
         for value in (*values, "", '""', f'"{GOOD_FIELDS[position]}"'):
             texts.append(",".join((*GOOD_FIELDS[:position], value, *GOOD_FIELDS[position + 1 :])))
     files = ("", "desk a.csv", "Desk A.csv")
-    lines = [{"line_id": number, "file_name": files[number % 3], "line_text": text} for number, text in enumerate(texts)]
+    lines = [{"line_id": n, "file_name": files[n % 3], "line_text": text} for n, text in enumerate(texts)]
     return [*lines, {"line_id": -1, "file_name": "blank.csv", "line_text": ""}]
 
 
 def _forms() -> list[Record]:
-    good = {"patient_id": "1", "mrn": "T-1", "dob": "1980-05-17", "gender": "F", "zip_code": "", "created_at": GOOD_FIELDS[-1]}
     lengths = ("😀" * 10, "😀" * 11, " " * 20, " " * 21)
     choices = {"patient_id": ODD_NUMBERS, "dob": ODD_DATES, "created_at": ODD_STAMPS}
     spoiled = [
-        {**good, name: value} for name in good for value in (*choices.get(name, lengths), None, "", good[name] + "\n")
+        {**GOOD_FORM, name: value}
+        for name, good in GOOD_FORM.items()
+        for value in (*choices.get(name, lengths), None, "", good + "\n")
     ]
-    return [{"intake_id": 100 - number, **form} for number, form in enumerate([good, good, *spoiled])]
+    return [{"intake_id": 100 - number, **form} for number, form in enumerate([GOOD_FORM, GOOD_FORM, *spoiled])]

@@ -52,7 +52,8 @@ def provider(provider_id: int, name: str = "Team 1", **values: Any) -> Record:
 
 
 def appt_type(appt_type_id: int, name: str = "Check", minutes: int = 20) -> Record:
-    return {"appt_type_id": appt_type_id, "appt_type_name": name, "default_duration_mins": minutes, "created_at": RECORDED}
+    details = {"appt_type_name": name, "default_duration_mins": minutes, "created_at": RECORDED}
+    return {"appt_type_id": appt_type_id, **details}
 
 
 def patient(patient_id: int, **values: Any) -> Record:
@@ -122,7 +123,7 @@ def sorted_rows(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same column names, types and rows, in any order. Doubles may differ by rounding noise."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(sorted_rows(actual), sorted_rows(expected), strict=True):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
@@ -131,14 +132,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def final_plan(rows: DataFrame) -> str:

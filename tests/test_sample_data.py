@@ -1,0 +1,38 @@
+"""The made-up network has the stated ranges and shares, and is reproducible."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+import pytest
+
+from carelens.operators.rules import count_violations
+from carelens.plans.visits import detail_visits
+from carelens.schemas import SOURCE_TABLES
+from carelens.sources.sample_data import STATUS_WEIGHTS, SampleNetwork
+from tests.support import assert_same_rows, settings
+
+NETWORK = SampleNetwork(as_of=date(2030, 6, 1))
+
+
+def test_every_table_is_valid_and_every_visit_reaches_the_detail_view(spark):
+    inputs = NETWORK.inputs(spark)
+    assert [count_violations(inputs[table], table) for table in SOURCE_TABLES] == [0] * 5
+    assert detail_visits(inputs, NETWORK.as_of).count() == NETWORK.appointments
+
+
+def test_ranges_and_shares(spark):
+    visits = NETWORK.inputs(spark).appointments.toArrow().to_pandas()
+    assert set(visits.appointment_date) == {NETWORK.as_of - timedelta(days=back) for back in range(365)}
+    assert set(visits.start_time) == {f"{hour:02d}:{minute:02d}:00" for hour in range(8, 18) for minute in (0, 30)}
+    assert (visits.booked_date <= visits.appointment_date).all()
+    assert (visits.cancel_reason.notna() == visits.status.isin(["Canceled", "Rescheduled"])).all()
+    shares = {status: weight / sum(STATUS_WEIGHTS.values()) for status, weight in STATUS_WEIGHTS.items()}
+    assert visits.status.value_counts(normalize=True).to_dict() == pytest.approx(shares, abs=0.01)
+
+
+def test_rows_depend_on_the_seed_and_not_on_the_partitioning(spark):
+    visits = NETWORK.inputs(spark).appointments.toArrow()
+    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": "3"}):
+        assert_same_rows(NETWORK.inputs(spark).appointments, visits)
+    assert not SampleNetwork(as_of=NETWORK.as_of, seed=2).inputs(spark).appointments.toArrow().equals(visits)
