@@ -9,24 +9,23 @@ from pyspark.sql import DataFrame
 from carelens.functions import named
 
 
-def find_streaks(events: DataFrame, group: str, min_length: int, block_seconds: int = 900) -> DataFrame:
+def find_streaks(events: DataFrame, group: str, min_length: int) -> DataFrame:
     """The longest runs of hits in each group's events, ordered by `second` and then `event_id`.
 
     `events` has the columns `group`, `event_id`, `second` and `is_hit`. The result has one row per
     run: `group`, `first_id`, `first_second`, `last_second`, `length`, and `is_open` if no event
     follows it.
 
-    A group is never sorted whole. Runs are first found within blocks of time. Those with a miss on
-    both sides are settled there, so at most two pieces per block are joined up across the group.
+    The events are cut into ranges of about equal size, so a large group spans many blocks. Runs
+    are first found within each block. Those with a miss on both sides are settled there, which
+    leaves at most two pieces per block to be joined up across the group.
     """
-    singles = events.selectExpr(
-        group,
-        "event_id",
-        "second",
-        f"second div {block_seconds} AS block",
+    singles = events.repartitionByRange(group, "second", "event_id").selectExpr(
+        "*",
+        "spark_partition_id() AS block",
         "NOT is_hit AS follows_miss",
         "CAST(is_hit AS bigint) AS length",
-        "event_id AS first_id",
+        "IF(is_hit, event_id, NULL) AS first_id",
         "IF(is_hit, second, NULL) AS first_second",
         "IF(is_hit, second, NULL) AS last_second",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -67,6 +67,7 @@ PATIENT = Dimension("patient", PATIENTS, "unknown_patient", is_versioned=True)
 
 # In join order. The two that can outgrow a broadcast come first, while the rows are still narrow.
 DIMENSIONS = (PATIENT, PROVIDER, CLINIC, APPT_TYPE)
+ALL_BUT_PATIENT = (PROVIDER, CLINIC, APPT_TYPE)
 ALL_BUT_PROVIDER = (PATIENT, CLINIC, APPT_TYPE)
 
 DIM_DATE = Table(
@@ -149,10 +150,12 @@ def keyed_appointments(appointments: DataFrame, read: Callable[[Table], DataFram
     return rows.select("*", *derived).selectExpr(*shared, *only_facts, *only_held)
 
 
-def with_source_ids(facts: DataFrame, read: Callable[[Table], DataFrame], *attributes: str) -> DataFrame:
-    """Follow the facts' four surrogate keys to the stored dimensions, adding their ids and `attributes`."""
+def with_dimensions(
+    facts: DataFrame, read: Callable[[Table], DataFrame], *attributes: str, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> DataFrame:
+    """Follow the facts' surrogate keys to the stored dimensions, adding their source ids and `attributes`."""
     rows = facts
-    for dimension in DIMENSIONS:
+    for dimension in dimensions:
         wanted = [name for name in attributes if name in dimension.attributes]
         lookup = read(dimension.table).selectExpr(dimension.key, dimension.id, *wanted)
         rows = join_lookup(rows, lookup, dimension.key, keys_like=facts)
@@ -162,4 +165,4 @@ def with_source_ids(facts: DataFrame, read: Callable[[Table], DataFrame], *attri
 def facts_by_source_id(read: Callable[[Table], DataFrame]) -> DataFrame:
     """The stored fact table with the source system's ids in place of the surrogate keys."""
     ids = {dimension.key: dimension.id for dimension in DIMENSIONS}
-    return with_source_ids(read(FACT), read).selectExpr(*(ids.get(name, name) for name in FACT_COLUMNS))
+    return with_dimensions(read(FACT), read).selectExpr(*(ids.get(name, name) for name in FACT_COLUMNS))

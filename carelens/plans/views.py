@@ -10,7 +10,7 @@ from carelens.functions import named
 from carelens.functions.dates import WAIT_DAYS, date_parts
 from carelens.functions.measures import measure
 from carelens.plans.calendar import Calendar
-from carelens.plans.star import APPT_TYPE, CLINIC, DIMENSIONS, PROVIDER, Dimension, current_appointments
+from carelens.plans.star import ALL_BUT_PATIENT, DIMENSIONS, Dimension, current_appointments
 from carelens.plans.visits import keep_known, kpi_visits
 from carelens.schemas import Table
 from carelens.sources.extract import Inputs
@@ -71,11 +71,11 @@ def _star_joins(*dimensions: Dimension) -> str:
     return " ".join(f"JOIN {{{dimension.table.name}}} USING ({dimension.key})" for dimension in dimensions)
 
 
-# Mart tables appear in braces. Both sides of each join are plain scans, so Spark broadcasts a
-# dimension if its files are small enough, and adaptive execution splits hot keys if they are not.
+# For the catalog. Mart tables appear in braces. Both sides of each join are plain scans, so Spark
+# broadcasts a dimension whose files are small enough, and adaptive execution splits hot keys otherwise.
 KPI_VIEW_SQL = f"""
     SELECT {", ".join(KPI_GROUP)}, {", ".join(f"{sql} AS {name}" for name, sql in KPI_MEASURES.items())}
-    FROM {{fact_appointment}} JOIN {{dim_date}} USING (date_key) {_star_joins(PROVIDER, CLINIC, APPT_TYPE)}
+    FROM {{fact_appointment}} JOIN {{dim_date}} USING (date_key) {_star_joins(*ALL_BUT_PATIENT)}
     GROUP BY {", ".join(KPI_GROUP)}
 """
 
@@ -88,10 +88,15 @@ DETAIL_VIEW_SQL = f"""
 """
 
 
+def group_kpis(visits: DataFrame) -> DataFrame:
+    """KPI view rows from visits or facts that carry the `KPI_NAMES`."""
+    groups = visits.groupBy("appointment_date", *KPI_NAMES)
+    return groups.agg(*named(**date_parts("appointment_date"), **KPI_MEASURES)).selectExpr(*KPI_VIEW.columns)
+
+
 def kpi_rows(inputs: Inputs, as_of: date) -> DataFrame:
     """The rows of the KPI view."""
-    groups = kpi_visits(inputs, as_of, *KPI_NAMES).groupBy("appointment_date", *KPI_NAMES)
-    return groups.agg(*named(**date_parts("appointment_date"), **KPI_MEASURES)).selectExpr(*KPI_VIEW.columns)
+    return group_kpis(kpi_visits(inputs, as_of, *KPI_NAMES))
 
 
 def detail_rows(inputs: Inputs, as_of: date) -> DataFrame:

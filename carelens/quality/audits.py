@@ -13,11 +13,13 @@ from carelens.functions.status import NO_SHOW, counted_status, has_status, meant
 from carelens.operators.lookups import join_lookup
 from carelens.operators.versions import latest
 from carelens.plans.calendar import DEFAULT_AS_OF, Calendar
-from carelens.plans.star import APPT_TYPE, CLINIC, DIMENSIONS, PROVIDER
+from carelens.plans.star import ALL_BUT_PATIENT, DIMENSIONS
 from carelens.plans.visits import HAS_UNKNOWN_ID, current_visits, with_unknown_flags
 from carelens.schemas import APPOINTMENTS
 from carelens.sources.extract import Inputs, read_inputs, read_source
 
+_VERSION = "appointment_id, created_at"
+
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the repeated keys of raw patients and appointments, and the fact keys that they would break.
@@ -27,17 +29,16 @@ def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     multiplication and never formed. A `version_count` of 1 means that the rows are plain copies.
     """
     inputs = read_inputs(spark, source_dir)
-    lists = (PROVIDER, CLINIC, APPT_TYPE)
-    patients = inputs.patients.groupBy("patient_id")
+    appointments, patients = inputs.appointments, inputs.patients.groupBy("patient_id")
     patient_keys = patients.agg(*named(row_count="count(*)", version_count="count(DISTINCT created_at)"))
 
     ids = [dimension.id for dimension in DIMENSIONS]
-    versions = inputs.appointments.groupBy("appointment_id", "created_at", *ids).agg(*named(copies="count(*)"))
+    versions = appointments.groupBy("appointment_id", "created_at", *ids).agg(*named(copies="count(*)"))
     patient_rows = patients.agg(*named(patient_rows="count(*)"))
-    matched = join_lookup(versions, patient_rows, "patient_id", "left", keys_like=inputs.appointments)
-    facts = f"IF({' OR '.join(dimension.unknown_flag for dimension in lists)}, NULL, copies * patient_rows)"
+    matched = join_lookup(versions, patient_rows, "patient_id", "left", spread_by=_VERSION, keys_like=appointments)
+    facts = f"IF({' OR '.join(each.unknown_flag for each in ALL_BUT_PATIENT)}, NULL, copies * patient_rows)"
     appointment_keys = (
-        with_unknown_flags(matched, inputs, lists)
+        with_unknown_flags(matched, inputs, ALL_BUT_PATIENT, spread_by=_VERSION)
         .groupBy("appointment_id")
         .agg(*named(raw="sum(copies)", raw_versions="count(*)", facts=f"sum({facts})", fact_versions=f"count({facts})"))
         .selectExpr(
@@ -66,7 +67,7 @@ def layer_reconciliation(spark: SparkSession, source_dir: str, as_of: date = DEF
     """
     inputs = read_inputs(spark, source_dir)
     group = named(clinic_id="clinic_id", month_start=month_start("appointment_date"))
-    raw_counts = {"raw_rows": "count(*)", "distinct_rows": "count(DISTINCT appointment_id, created_at)"}
+    raw_counts = {"raw_rows": "count(*)", "distinct_rows": f"count(DISTINCT {_VERSION})"}
     current_counts = {
         "current_count": "count(*)",
         "fact_count": f"count_if(NOT {HAS_UNKNOWN_ID})",

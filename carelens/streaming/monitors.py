@@ -109,8 +109,9 @@ def update_feed_hours(live: Layer, inputs: Inputs) -> None:
     def combine(counts: DataFrame) -> DataFrame:
         return counts.groupBy("hour_start").agg(*named(**{name: f"sum({name})" for name in _FEED_COUNTS}))
 
-    # Copies of one row all count here, so they are dealt by input split as well as by id.
-    rows = with_unknown_flags(inputs.appointments, inputs, spread_by="appointment_id, spark_partition_id()")
+    # Copies of one row all count here, and only their position in the files tells them apart.
+    placed = inputs.appointments.selectExpr("*", "monotonically_increasing_id() AS position")
+    rows = with_unknown_flags(placed, inputs, spread_by="position")
     hours = rows.groupBy(*named(hour_start=hour_start("created_at"))).agg(*named(**_FEED_COUNTS))
     fold_in(live, FEED_HOURS, hours, combine)
 

@@ -6,24 +6,35 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from carelens.plans.star import DIM_DATE, DIMENSIONS, FACT
-from carelens.plans.views import DETAIL_VIEW, DETAIL_VIEW_SQL, KPI_VIEW, KPI_VIEW_SQL
+from carelens.plans.calendar import Calendar
+from carelens.plans.star import ALL_BUT_PATIENT, DIM_DATE, DIMENSIONS, FACT, with_dimensions
+from carelens.plans.views import DETAIL_VIEW, DETAIL_VIEW_SQL, KPI_VIEW, KPI_VIEW_SQL, group_kpis
 from carelens.schemas import Table
 from carelens.session import run_together
 from carelens.sources.layer import Layer
 
 DIMENSION_TABLES = (DIM_DATE, *(dimension.table for dimension in DIMENSIONS))
-VIEWS = (KPI_VIEW, DETAIL_VIEW)
 
 _DEFINITIONS = {KPI_VIEW.name: KPI_VIEW_SQL, DETAIL_VIEW.name: DETAIL_VIEW_SQL}
 _SCHEMA_NOTE = "view_schema"
 
 
-def view_rows(mart: Layer, view: Table, facts: DataFrame | None = None) -> DataFrame:
-    """The rows of a view over the stored mart, or over only some of its `facts`."""
-    tables = {table.name: mart.read(table) for table in DIMENSION_TABLES}
-    tables[FACT.name] = mart.read(FACT) if facts is None else facts
-    return mart.spark.sql(_DEFINITIONS[view.name], **tables)
+def stored_calendar(mart: Layer) -> Calendar:
+    """The range of the mart's date dimension."""
+    return Calendar(*mart.read(DIM_DATE).selectExpr("min(cal_date)", "max(cal_date)").first())
+
+
+def mart_kpi(mart: Layer, facts: DataFrame | None = None) -> DataFrame:
+    """The KPI view's rows from the stored mart, or from only some of its `facts`."""
+    covered = (mart.read(FACT) if facts is None else facts).where(stored_calendar(mart).covers("appointment_date"))
+    return group_kpis(with_dimensions(covered, mart.read, *KPI_VIEW.columns, dimensions=ALL_BUT_PATIENT))
+
+
+def mart_detail(mart: Layer) -> DataFrame:
+    """The detail view's rows from the stored mart."""
+    facts = mart.read(FACT).selectExpr("*", "date_sub(appointment_date, wait_days) AS booked_date")
+    covered = facts.where(stored_calendar(mart).covers("appointment_date", "booked_date"))
+    return with_dimensions(covered, mart.read, *DETAIL_VIEW.columns).selectExpr(*DETAIL_VIEW.columns)
 
 
 def publish_views(mart: Layer, schema: str) -> None:

@@ -104,8 +104,8 @@ def test_back_to_back_intervals_do_not_raise_the_peak(spark):
     assert sorted_rows(daily_peaks(frame(spark, "day opens closes", spans), ["day"])) == [(1, 5, 2, 35)]
 
 
-@pytest.mark.parametrize("block_seconds", [1, 7, 10_000])
-def test_streaks_do_not_depend_on_where_blocks_are_cut(spark, block_seconds):
+@pytest.mark.parametrize("blocks", [1, 7, 100])
+def test_streaks_do_not_depend_on_where_blocks_are_cut(spark, blocks):
     draw = random.Random(3)
     owners = [draw.choice((0, draw.randrange(30))) for _ in range(900)]
     events = [(owner, draw.randrange(-60, 60), number, draw.random() < 0.7) for number, owner in enumerate(owners)]
@@ -114,8 +114,9 @@ def test_streaks_do_not_depend_on_where_blocks_are_cut(spark, block_seconds):
         runs = [list(run) for _, run in groupby(own, key=lambda event: event[3])]
         streaks = (run for run in runs if run[0][3] and len(run) >= 2)
         expected += [(owner, run[0][2], run[0][1], run[-1][1], len(run), run is runs[-1]) for run in streaks]
-    found = find_streaks(frame(spark, "owner second event_id is_hit", events), "owner", 2, block_seconds)
-    assert sorted_rows(found) == sorted(expected)
+    with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": str(blocks)}):
+        found = find_streaks(frame(spark, "owner second event_id is_hit", events), "owner", min_length=2)
+        assert sorted_rows(found) == sorted(expected)
 
 
 def test_components_of_a_long_chain_a_large_star_and_a_loop(spark):

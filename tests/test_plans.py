@@ -13,8 +13,9 @@ from carelens.analysis.scheduling import freed_slot_refill, provider_double_book
 from carelens.dashboard.cards import core_kpis
 from carelens.dashboard.trends import weekly_no_show_trend
 from carelens.jobs import all_jobs
+from carelens.plans.views import DETAIL_VIEW, KPI_VIEW
 from carelens.warehouse.mart import appointment_kpi, publish_mart_views
-from carelens.warehouse.views import VIEWS, published_view
+from carelens.warehouse.views import published_view
 from tests.support import final_plan, settings
 
 REPORTS = {
@@ -71,6 +72,6 @@ def test_reports_with_several_branches_scan_the_appointments_once(spark, network
 def test_a_date_filter_on_a_published_view_reaches_the_fact_files(spark, odd_extract, warehouse):
     publish_mart_views(spark, odd_extract, warehouse.root, schema="filtered")
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        for view in VIEWS:
+        for view in (KPI_VIEW, DETAIL_VIEW):
             one_day = published_view(warehouse.mart(), view).where("appointment_date = '2025-03-01'")
             assert "EqualTo(appointment_date,2025-03-01)" in final_plan(one_day)
