@@ -58,7 +58,7 @@ def patient_attendance_history(spark: SparkSession, source_dir: str) -> DataFram
         "last_no_show_date": f"max(IF(no_shows > 0, day, NULL)) {before}",
     }
     records = days.select("patient_id", "day", "is_asked_for", *named(**record)).where("is_asked_for")
-    joined = join_lookup(visits, records, ["patient_id", "day"], keys_like=appointments.selectExpr("*", cutoff))
+    joined = join_lookup(visits, records, ["patient_id", "day"], origin=appointments.selectExpr("*", cutoff))
     return joined.selectExpr("appointment_id", "patient_id", *record)
 
 
@@ -119,7 +119,7 @@ def return_after_missed_visit(spark: SparkSession, source_dir: str) -> DataFrame
         .selectExpr(*day, "has_miss", f"last(first_completed) IGNORE NULLS OVER ({later_days}) AS next")
         .where("has_miss")
     )
-    return join_lookup(visits.where(is_missed), returns, day, "left", keys_like=appointments).select(
+    return join_lookup(visits.where(is_missed), returns, day, "left", origin=appointments).select(
         "appointment_id",
         "patient_id",
         *named(
@@ -160,7 +160,7 @@ def reschedule_chains(spark: SparkSession, source_dir: str) -> DataFrame:
         WHEN {final["is_canceled"]} THEN '{CANCELED}'
         ELSE 'other'
     END"""
-    return join_lookup(visits.where("is_rescheduled"), endings, day, "left", keys_like=appointments).select(
+    return join_lookup(visits.where("is_rescheduled"), endings, day, "left", origin=appointments).select(
         "appointment_id",
         *named(
             final_appointment_id="coalesce(final.appointment_id, appointment_id)",

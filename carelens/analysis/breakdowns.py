@@ -54,7 +54,7 @@ def cancel_reason_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
         *named(reason_total="count(*)", cancel_count=f"count_if({has_status('status', CANCELED)})")
     )
     clinics = called_off.groupBy("clinic_id").agg(*named(clinic_total="count(*)"))
-    return join_lookup(reasons, clinics, "clinic_id", spread_by="reason", keys_like=appointments).selectExpr(
+    return join_lookup(reasons, clinics, "clinic_id", spread_by="reason", origin=appointments).selectExpr(
         "clinic_id",
         "reason",
         "cancel_count",

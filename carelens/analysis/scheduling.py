@@ -32,7 +32,7 @@ def provider_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     slots = _with_bounds(visits.where(IS_SLOT), start)
     overlapping = overlap_counts(slots, "provider_id").where("overlap_count > 0")
     all_versions = _with_bounds(compact_versions(appointments), start)
-    return join_lookup(slots, overlapping, ["provider_id", "opens", "closes"], keys_like=all_versions).select(
+    return join_lookup(slots, overlapping, ["provider_id", "opens", "closes"], origin=all_versions).select(
         "appointment_id",
         "provider_id",
         *named(starts_at=timeline_timestamp("opens"), ends_at=timeline_timestamp("closes")),
@@ -78,7 +78,7 @@ def duration_against_default(spark: SparkSession, source_dir: str) -> DataFrame:
     appointments = read_source(spark, source_dir, APPOINTMENTS)
     defaults = read_source(spark, source_dir, APPOINTMENT_TYPES).selectExpr("appt_type_id", "default_duration_mins")
     return (
-        join_lookup(current_visits(appointments), defaults, "appt_type_id", keys_like=appointments)
+        join_lookup(current_visits(appointments), defaults, "appt_type_id", origin=appointments)
         .selectExpr("*", "IF(duration_mins > 0, CAST(duration_mins AS bigint) - default_duration_mins, NULL) AS extra")
         .groupBy("clinic_id", "appt_type_id", "default_duration_mins")
         .agg(
@@ -106,7 +106,7 @@ def freed_slot_refill(spark: SparkSession, source_dir: str) -> DataFrame:
     freed = visits.where("duration_mins > 0 AND (is_canceled OR is_rescheduled)")
     notice = NOTICE_BANDS.label("datediff(appointment_date, CAST(created_at AS date))")
     return (
-        join_lookup(freed, taken, start, "left", keys_like=compact_versions(appointments))
+        join_lookup(freed, taken, start, "left", origin=compact_versions(appointments))
         .groupBy("clinic_id", *named(notice=notice))
         .agg(
             *named(

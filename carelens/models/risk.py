@@ -150,6 +150,6 @@ def _with_log_odds(
 ) -> DataFrame:
     rows = visits.selectExpr("*", f"{log_odds(RISK_TERMS, coefficients)} AS log_odds")
     for whose in records:
-        matched = join_lookup(rows, model.read(_record_table(whose)), whose, "left", keys_like=visits)
+        matched = join_lookup(rows, model.read(_record_table(whose)), whose, "left", origin=visits)
         rows = matched.selectExpr(*visits.columns, "log_odds + coalesce(shift, 0) AS log_odds")
     return rows

@@ -47,7 +47,7 @@ def predict_waits(medians: DataFrame, requests: DataFrame) -> DataFrame:
     step = f"coalesce((median - predicted_days) * bookings / (bookings + {_PRIOR_BOOKINGS}), 0)"
     for depth in range(1, len(_LEVELS) + 1):
         level = medians.where(f"depth = {depth}").selectExpr(*_LEVELS[:depth], "median", "bookings")
-        matched = join_lookup(rows, level, _LEVELS[:depth], "left", keys_like=requests)
+        matched = join_lookup(rows, level, _LEVELS[:depth], "left", origin=requests)
         rows = matched.selectExpr(*requests.columns, f"predicted_days + {step} AS predicted_days")
     return rows
 

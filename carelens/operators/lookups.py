@@ -23,21 +23,20 @@ def join_lookup(
     how: str = "inner",
     *,
     spread_by: str = "appointment_id",
-    keys_like: DataFrame | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a lookup: by broadcast if it is small enough, else with the busiest keys salted.
+    """Join `rows` to a lookup in the way that suits their sizes. The result is that of a plain join.
 
-    Adaptive execution cannot split a hot key when the lookup is itself an aggregate on that key, as
-    most lookups here are. So the rows of the busiest keys are dealt over all shuffle partitions,
-    and only those keys' lookup rows are repeated. The result equals that of a plain join.
+    A small lookup is broadcast. A large one that meets few rows, as in a micro-batch, is cut down to
+    their keys before it is shuffled. If both are large, the busiest keys are salted.
 
     Args:
         how: "inner", "left", "semi" or "anti". Only the last two allow repeated keys in the lookup.
         spread_by: An expression over `rows` that varies among the rows of one key.
-        keys_like: A cheaper DataFrame with about the same mix of keys as `rows`, such as the table
-            they derive from, in which to look for the busiest keys.
+        origin: The table that `rows` derive from, if it is cheaper to scan. It must hold all their keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    origin = rows if origin is None else origin
     only_filters = how in ("semi", "anti")
     if only_filters:
         lookup = lookup.selectExpr(*keys)
@@ -45,15 +44,9 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), keys, how)
     if only_filters:
         lookup = lookup.distinct()
-
-    key_hash = f"xxhash64({', '.join(keys)})"
-    busiest = _most_frequent(rows if keys_like is None else keys_like, key_hash)
-    if not busiest:
-        return rows.join(lookup, keys, how)
-    salts = f"IF({key_hash} IN ({', '.join(map(str, busiest))}), {shuffle_partitions(rows.sparkSession)}, 1)"
-    dealt = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {salts}) AS int) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    if fits_broadcast(origin):
+        return rows.join(lookup.join(F.broadcast(origin.selectExpr(*keys)), keys, "semi"), keys, how)
+    return _salted_join(rows, lookup, keys, how, spread_by, origin)
 
 
 def flag_missing(
@@ -63,11 +56,28 @@ def flag_missing(
     flag: str,
     *,
     spread_by: str = "appointment_id",
-    keys_like: DataFrame | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Add the boolean column `flag`, true where the row's `on` value is absent from the lookup."""
     present = lookup.selectExpr(on).distinct().selectExpr(on, f"false AS {flag}")
-    return join_lookup(rows, present, on, "left", spread_by=spread_by, keys_like=keys_like).fillna({flag: True})
+    return join_lookup(rows, present, on, "left", spread_by=spread_by, origin=origin).fillna({flag: True})
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str, origin: DataFrame
+) -> DataFrame:
+    """Deal the rows of the busiest keys over all shuffle partitions, repeating only those keys' lookup rows.
+
+    Adaptive execution cannot do this when the lookup is itself an aggregate on the key, as most are.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    busiest = _most_frequent(origin, key_hash)
+    if not busiest:
+        return rows.join(lookup, keys, how)
+    salts = f"IF({key_hash} IN ({', '.join(map(str, busiest))}), {shuffle_partitions(rows.sparkSession)}, 1)"
+    dealt = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {salts}) AS int) AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _most_frequent(rows: DataFrame, value: str) -> list[int]:

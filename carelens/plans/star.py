@@ -135,7 +135,7 @@ def keyed_appointments(appointments: DataFrame, read: Callable[[Table], DataFram
     rows = current_appointments(appointments)
     for dimension in DIMENSIONS:
         keys = read(dimension.table).selectExpr(dimension.id, dimension.key)
-        rows = join_lookup(rows, keys, dimension.id, "left", keys_like=appointments)
+        rows = join_lookup(rows, keys, dimension.id, "left", origin=appointments)
     missing = " ".join(f"WHEN {each.key} IS NULL THEN '{each.subject}'" for each in reversed(DIMENSIONS))
     derived = named(
         date_key=date_key("appointment_date"),
@@ -158,7 +158,7 @@ def with_dimensions(
     for dimension in dimensions:
         wanted = [name for name in attributes if name in dimension.attributes]
         lookup = read(dimension.table).selectExpr(dimension.key, dimension.id, *wanted)
-        rows = join_lookup(rows, lookup, dimension.key, keys_like=facts)
+        rows = join_lookup(rows, lookup, dimension.key, origin=facts)
     return rows
 
 

@@ -92,7 +92,7 @@ def keep_known(
         wanted = [name for name in attributes if name in dimension.attributes]
         if wanted:
             lookup = dimension.current(lookup.selectExpr(dimension.id, *wanted, "created_at")).drop("created_at")
-        rows = join_lookup(rows, lookup, dimension.id, "inner" if wanted else "semi", keys_like=inputs.appointments)
+        rows = join_lookup(rows, lookup, dimension.id, "inner" if wanted else "semi", origin=inputs.appointments)
     return rows
 
 
@@ -102,5 +102,5 @@ def with_unknown_flags(
     """Add one flag per dimension to appointment `rows`, true where the id is missing from its table."""
     for dimension in dimensions:
         lookup, flag = inputs[dimension.source], dimension.unknown_flag
-        rows = flag_missing(rows, lookup, dimension.id, flag, spread_by=spread_by, keys_like=inputs.appointments)
+        rows = flag_missing(rows, lookup, dimension.id, flag, spread_by=spread_by, origin=inputs.appointments)
     return rows

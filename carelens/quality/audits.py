@@ -35,7 +35,7 @@ def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     ids = [dimension.id for dimension in DIMENSIONS]
     versions = appointments.groupBy("appointment_id", "created_at", *ids).agg(*named(copies="count(*)"))
     patient_rows = patients.agg(*named(patient_rows="count(*)"))
-    matched = join_lookup(versions, patient_rows, "patient_id", "left", spread_by=_VERSION, keys_like=appointments)
+    matched = join_lookup(versions, patient_rows, "patient_id", "left", spread_by=_VERSION, origin=appointments)
     facts = f"IF({' OR '.join(each.unknown_flag for each in ALL_BUT_PATIENT)}, NULL, copies * patient_rows)"
     appointment_keys = (
         with_unknown_flags(matched, inputs, ALL_BUT_PATIENT, spread_by=_VERSION)

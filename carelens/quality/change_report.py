@@ -47,9 +47,9 @@ def rebuild_change_report(spark: SparkSession, source_dir: str, as_of: date = DE
     inputs = read_inputs(spark, source_dir)
     patient_updates = read_source(spark, source_dir, PATIENT_UPDATES)
     row = f"struct({', '.join(VERSION_COLUMNS)})"
+    versions = _with_delivery(inputs.appointments, read_source(spark, source_dir, APPOINTMENT_UPDATES))
     winners = (
-        _with_delivery(inputs.appointments, read_source(spark, source_dir, APPOINTMENT_UPDATES))
-        .groupBy("appointment_id")
+        versions.groupBy("appointment_id")
         .agg(
             *named(
                 old=f"max_by({row}, created_at) FILTER (WHERE NOT is_delivered)",
@@ -59,7 +59,7 @@ def rebuild_change_report(spark: SparkSession, source_dir: str, as_of: date = DE
         .selectExpr("*", "coalesce(old.patient_id, offered.patient_id) AS patient_id")
     )
     affected = materialize(
-        flag_missing(winners, patient_updates, "patient_id", "patient_unchanged", keys_like=inputs.appointments)
+        flag_missing(winners, patient_updates, "patient_id", "patient_unchanged", origin=versions)
         .where("offered IS NOT NULL OR NOT patient_unchanged")
         .selectExpr("old", "IF(old IS NULL OR offered.created_at >= old.created_at, offered, old) AS new")
     )

@@ -124,7 +124,7 @@ def star_schema_build(
     build_mart(mart, read_inputs(spark, source_dir), as_of)
     facts = mart.read(FACT)
     day_names = mart.read(DIM_DATE).selectExpr("date_key", "day_name")
-    traced = join_lookup(with_dimensions(facts, mart.read, "mrn"), day_names, "date_key", "left", keys_like=facts)
+    traced = join_lookup(with_dimensions(facts, mart.read, "mrn"), day_names, "date_key", "left", origin=facts)
     ids = ("appointment_id", "clinic_id", "provider_id", "appt_type_id", "patient_id")
     return traced.selectExpr(*ids, "mrn", "date_key", "booked_date_key", "wait_days", "day_name")
 

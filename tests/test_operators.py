@@ -55,6 +55,15 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed):
         assert "Broadcast" not in plan(5000)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_large_lookup_is_cut_down_to_the_keys_of_few_rows(spark, how):
+    rows = spark.range(-5, 20).selectExpr("id AS appointment_id", "id div 2 AS key")
+    lookup = spark.range(50_000).selectExpr("id AS key", "id * 2 AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert_same_rows(join_lookup(rows, lookup, "key", how), rows.join(lookup, "key", how))
+        assert "LeftSemi, BuildRight" in final_plan(join_lookup(rows, lookup, "key", how))
+
+
 def test_row_numbers_are_dense_and_ignore_partitioning(spark):
     ids = spark.range(-500, 2500).selectExpr("id * 3000000000000 AS id")
     numbered = sorted_rows(number_rows(ids, "id", "key", after=7))
