@@ -11,6 +11,7 @@ from typing import Any
 from carelens.jobs import all_jobs, summary
 from carelens.session import build_session
 from carelens.sources.sample_data import write_sample_extract
+from carelens.sources.snapshot import write_current_snapshot
 
 # Options that are unset by default, so that their default explains nothing.
 _OPTION_HELP = {
@@ -28,7 +29,8 @@ def build_parser() -> argparse.ArgumentParser:
     for job in all_jobs().values():
         command = _add_command(commands, job)
         command.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
-    _add_command(commands, write_sample_extract)
+    for tool in (write_sample_extract, write_current_snapshot):
+        _add_command(commands, tool)
     return parser
 
 
@@ -51,7 +53,7 @@ def _add_command(commands: Any, run: Callable[..., Any]) -> argparse.ArgumentPar
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     command.set_defaults(run=run)
-    command.add_argument("source_dir", help="the folder of the source extract")
+    command.add_argument("source_dir", help="the folder of the source extract, or catalog:<schema>")
     for parameter in list(inspect.signature(run).parameters.values())[2:]:
         default = parameter.default
         parse = date.fromisoformat if isinstance(default, date) else str if default is None else type(default)

@@ -1,34 +1,33 @@
 """Gap-free row numbers without sending a whole table, or a whole group, to one task.
 
 Rows are cut into ordered buckets and numbered within each. Adding the count of all earlier buckets
-gives the overall number. Only the bucket counts, a few per shuffle partition, meet in one task.
+gives the overall number. The number of buckets follows the session's shuffle width, not the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.session import materialize, shuffle_partitions
 
-_BUCKETS_PER_PARTITION = 32
+_BUCKETS_PER_PARTITION = 8
 
 
 def number_rows(rows: DataFrame, unique_id: str, name: str, after: int = 0) -> DataFrame:
     """Add column `name`, running from `after` + 1 without gaps. The same ids get the same numbers."""
     hashed = _in_hash_buckets(rows, unique_id, seed=0)
-    numbered = _number_in_buckets(hashed, _bucket_offsets(hashed), ["_hash", unique_id])
-    return numbered.selectExpr(f"_position + {after} AS {name}", *rows.columns)
+    return hashed.select(_position(hashed, ["_hash", unique_id], after).alias(name), *rows.columns)
 
 
 def rank_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add column `name` with each row's position, from 1, under an `order` that has no ties."""
     # Range bounds are drawn anew by every evaluation, so the buckets are written down once.
     ranged = materialize(rows.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id()))
-    numbered = _number_in_buckets(ranged, _bucket_offsets(ranged), order)
-    return numbered.selectExpr(*rows.columns, f"_position AS {name}")
+    return ranged.select(*rows.columns, _position(ranged, order).alias(name))
 
 
 def top_per_group(rows: DataFrame, group: str, order: str, count: int, name: str) -> DataFrame:
@@ -44,41 +43,41 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], unique_id: str, on
     """Draw exactly one in `one_in` rows, rounded up, from each stratum, and add their `sample_weight`.
 
     The rows with the least hashes of seed and id are drawn, so row order and partitioning have no
-    effect. Buckets beyond a stratum's quota are dropped before anything is sorted.
+    effect. Buckets beyond a stratum's quota are dropped before their rows are numbered.
     """
     hashed = _in_hash_buckets(rows, unique_id, seed)
-    offsets = _bucket_offsets(hashed, strata).selectExpr("*", f"(_total + {one_in - 1}) div {one_in} AS _quota")
-    numbered = _number_in_buckets(hashed, offsets.where("_before < _quota"), ["_hash", unique_id], strata)
-    return numbered.where("_position <= _quota").selectExpr(*rows.columns, "_total / _quota AS sample_weight")
+    by_stratum = f"PARTITION BY {', '.join(strata)}"
+    needed_buckets = (
+        hashed.groupBy(*strata, "_bucket")
+        .agg(F.count("*").alias("_size"))
+        .selectExpr(
+            "*",
+            f"sum(_size) OVER ({by_stratum} ORDER BY _bucket) - _size AS _before",
+            f"sum(_size) OVER ({by_stratum}) AS _total",
+        )
+        .selectExpr("*", f"(_total + {one_in - 1}) div {one_in} AS _quota")
+        .where("_before < _quota")
+    )
+    position = f"_before + row_number() OVER ({by_stratum}, _bucket ORDER BY _hash, {unique_id})"
+    return (
+        hashed.join(needed_buckets, [*strata, "_bucket"])
+        .selectExpr("*", f"{position} AS _position")
+        .where("_position <= _quota")
+        .selectExpr(*rows.columns, "_total / _quota AS sample_weight")
+    )
 
 
 def _in_hash_buckets(rows: DataFrame, unique_id: str, seed: int) -> DataFrame:
     """Add a hash and its leading bits, so that the overall order does not depend on the bucket count."""
     bits = (_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1).bit_length()
-    id_hash = f"xxhash64({seed}L, {unique_id})"
-    return rows.selectExpr("*", f"{id_hash} AS _hash", f"shiftright({id_hash}, {64 - bits}) AS _bucket")
-
-
-def _bucket_offsets(bucketed: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """For each bucket of each group, the rows in earlier buckets and the rows in the whole group."""
-    by_group = f"PARTITION BY {', '.join(groups)}" if groups else ""
-    return (
-        bucketed.groupBy(*groups, "_bucket")
-        .count()
-        .selectExpr(
-            *groups,
-            "_bucket",
-            f"sum(count) OVER ({by_group} ORDER BY _bucket) - count AS _before",
-            f"sum(count) OVER ({by_group}) AS _total",
-        )
-    )
+    id_hash = f"shiftrightunsigned(xxhash64({seed}L, {unique_id}), 1)"
+    return rows.selectExpr("*", f"{id_hash} AS _hash", f"CAST(shiftright({id_hash}, {63 - bits}) AS int) AS _bucket")
 
 
-def _number_in_buckets(
-    bucketed: DataFrame, offsets: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = ()
-) -> DataFrame:
-    bucket = [*groups, "_bucket"]
-    within = F.row_number().over(Window.partitionBy(*bucket).orderBy(*order))
-    # Without groups there is one offset per bucket, a number that the session fixes and the data does not.
-    lookup = offsets if groups else F.broadcast(offsets)
-    return bucketed.join(lookup, bucket).withColumn("_position", F.col("_before") + within)
+def _position(bucketed: DataFrame, order: Sequence[Column | str], after: int = 0) -> Column:
+    """Each row's overall position. This runs a job that collects one count per bucket."""
+    sizes = dict(bucketed.groupBy("_bucket").count().collect())
+    starts = accumulate((sizes.get(bucket, 0) for bucket in range(max(sizes, default=0))), initial=after)
+    # One text constant stays cheap to plan where thousands of separate constants would not.
+    start = F.expr(f"CAST(split('{','.join(map(str, starts))}', ',') AS array<bigint>)[_bucket]")
+    return start + F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))

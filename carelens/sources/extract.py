@@ -1,4 +1,8 @@
-"""The source extract: a folder with one Parquet file or folder per table, named `<table>.parquet`."""
+"""The source extract that jobs read.
+
+It is either a folder with one Parquet file or folder per table, named `<table>.parquet`, or a schema
+in the Spark catalog, written as `catalog:<schema>`.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelens.schemas import SOURCE_TABLES, Table
 
+CATALOG_PREFIX = "catalog:"
+
 # Bounds a micro-batch when a stream starts on a large backlog.
 MAX_BATCH_BYTES = 256 * 2**30
 
@@ -34,6 +40,8 @@ class Inputs:
 
 def read_source(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
     """One table of the extract, read with its declared schema."""
+    if name := _catalog_name(source_dir, table):
+        return table.conform(spark.table(name))
     return spark.read.schema(table.ddl).parquet(f"{source_dir}/{table.name}.parquet")
 
 
@@ -44,6 +52,13 @@ def read_inputs(spark: SparkSession, source_dir: str) -> Inputs:
 
 def stream_source(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
     """One table of the extract as a stream, to which every new Parquet file adds its rows."""
-    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    if name := _catalog_name(source_dir, table):
+        return table.conform(reader.table(name))
     # A file stream takes only folders and globs; as a glob, the path may also be a single file.
-    return reader.parquet(f"{source_dir}/{{{table.name}.parquet}}")
+    return reader.schema(table.ddl).parquet(f"{source_dir}/{{{table.name}.parquet}}")
+
+
+def _catalog_name(source_dir: str, table: Table) -> str | None:
+    source = str(source_dir)
+    return f"{source.removeprefix(CATALOG_PREFIX)}.{table.name}" if source.startswith(CATALOG_PREFIX) else None

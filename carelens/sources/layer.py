@@ -9,6 +9,7 @@ overwritten or deleted, so a job that fails leaves the last release whole.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,10 +55,15 @@ class Layer:
 
     def as_sql(self, table: Table) -> str:
         """A query for the table as it stands, which any session can run or store in a view."""
-        folders = self.folders(table)
-        if not folders:
-            return _no_rows(table)
-        return f"SELECT {', '.join(table.columns)} FROM parquet.`{self.path}/{{{','.join(folders)}}}`"
+        partitions_by_write = defaultdict(list)
+        for folder in self.folders(table):
+            write, _, month = folder.partition(f"/{MONTH_COLUMN}=")
+            partitions_by_write[write].append(f"{MONTH_COLUMN} = {month}" if month else "true")
+        scans = (
+            f"SELECT {', '.join(table.columns)} FROM parquet.`{self.path}/{write}` WHERE {' OR '.join(partitions)}"
+            for write, partitions in partitions_by_write.items()
+        )
+        return " UNION ALL ".join(scans) or _no_rows(table)
 
     def create(self, table: Table) -> None:
         """Add the table, empty, if it is absent."""
@@ -91,10 +97,18 @@ class Layer:
         self._releases.add({"tables": self.listing, "notes": self.notes})
 
     def unused_folders(self, table: Table) -> list[str]:
-        """The table's superseded or abandoned writes, for a retention job to expire once no reader needs them."""
-        in_use = {folder.split("/")[1] for name in self.listing for folder in self.folders(Table(name, {}))}
-        written = Folder(self.spark, f"{self.path}/{table.name}").names("*")
-        return [f"{self.path}/{table.name}/{name}" for name in written if name not in in_use]
+        """The table's superseded or abandoned folders, for a retention job to expire.
+
+        Older queries may still be reading them, and an unfinished job may be about to publish them.
+        """
+        in_use = {folder for parts in self.listing.values() for folders in parts.values() for folder in folders}
+        written = self._children(table.name, "*")
+        if table.month_of:
+            written = [month for write in written for month in self._children(write, f"{MONTH_COLUMN}=*")]
+        return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
+
+    def _children(self, folder: str, pattern: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names(pattern)]
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -109,8 +123,7 @@ class Layer:
             return {_UNPARTITIONED: folder}
         dated = rows.withColumn(MONTH_COLUMN, F.expr(month or month_key(table.month_of)))
         _laid_out(table, dated).write.partitionBy(MONTH_COLUMN).parquet(path)
-        months = Folder(self.spark, path).names(f"{MONTH_COLUMN}=*")
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in months}
+        return {child.rpartition("=")[2]: child for child in self._children(folder, f"{MONTH_COLUMN}=*")}
 
     def _adopt(self, table: Table, written: dict[str, str], kept: dict[str, list[str]]) -> None:
         """Make newly written folders part of the table, unless their rows repeat one of its keys."""

@@ -79,12 +79,14 @@ def appointment(appointment_id: int, **values: Any) -> Record:
 
 
 def add_file(folder: str | Path, table: Table, rows: Iterable[Record]) -> None:
-    """Add one Parquet file to a table of the extract in `folder`."""
+    """Add one Parquet file to a table of the extract in `folder`. A running stream sees it only whole."""
     table_folder = Path(folder) / f"{table.name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.columns.items()])
     number = len(list(table_folder.iterdir()))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), table_folder / f"part-{number:04d}.parquet")
+    draft = table_folder / ".draft"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), draft)
+    draft.rename(table_folder / f"part-{number:04d}.parquet")
 
 
 def write_extract(folder: Path, **rows: Sequence[Record]) -> str:

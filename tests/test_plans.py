@@ -14,9 +14,11 @@ from carelens.dashboard.cards import core_kpis
 from carelens.dashboard.trends import weekly_no_show_trend
 from carelens.jobs import all_jobs
 from carelens.plans.views import DETAIL_VIEW, KPI_VIEW
+from carelens.sources.snapshot import write_current_snapshot
+from carelens.streaming.loads import stream_raw_append
 from carelens.warehouse.mart import appointment_kpi, publish_mart_views
 from carelens.warehouse.views import published_view
-from tests.support import final_plan, settings
+from tests.support import assert_same_rows, final_plan, settings
 
 REPORTS = {
     name: job
@@ -29,11 +31,8 @@ REPORTS = {
 def test_large_inputs_are_never_paired_broadcast_or_passed_through_python(spark, odd_extract, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = REPORTS[name](spark, odd_extract)._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
-    # Bucket offsets are the one thing whose size the session fixes.
-    assert all("_bucket" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
-    for window, source in re.findall(r"(Window \[.*)\n.*Sort .*\n(.*)", plan):
-        assert "SinglePartition" not in source or "_bucket" in window
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|Broadcast", plan)
+    assert not re.search(r"Window \[.*\n.*Sort .*\n.*SinglePartition", plan)
 
 
 def test_the_kpi_view_shuffles_twice_and_sorts_nothing(spark, network_extract):
@@ -42,6 +41,13 @@ def test_the_kpi_view_shuffles_twice_and_sorts_nothing(spark, network_extract):
     assert "Sort" not in plan
 
 
+def test_reports_on_a_bucketed_snapshot_do_not_shuffle_the_appointments(spark, odd_extract):
+    write_current_snapshot(spark, odd_extract, "bucketed")
+    assert "Exchange hashpartitioning" not in final_plan(core_kpis(spark, "catalog:bucketed"))
+    assert_same_rows(appointment_kpi(spark, "catalog:bucketed"), appointment_kpi(spark, odd_extract))
+    assert_same_rows(stream_raw_append(spark, "catalog:bucketed"), spark.table("bucketed.appointments"))
+
+
 def test_versions_of_one_id_are_reduced_before_the_shuffle(spark, network_extract):
     plan = final_plan(core_kpis(spark, network_extract))
     assert re.search(r"Exchange hashpartitioning\(appointment_id.*\n.*partial_max_by", plan)

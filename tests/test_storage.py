@@ -80,6 +80,7 @@ def test_replacing_months_keeps_the_others_files_and_drops_emptied_ones(spark, o
     assert ids(layer.read(DAYS)) == ids(spark.sql(layer.as_sql(DAYS))) == [1, 3, 3, 4, 4]
     assert layer.read(DAYS, [202501]).inputFiles() == january
     assert len(january) == 1
+    assert [folder[-6:] for folder in layer.unused_folders(DAYS)] == ["202502", "202503"]
 
 
 def test_the_second_of_two_concurrent_writers_is_turned_away(spark, open_layer):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
@@ -16,7 +17,7 @@ from carelens.jobs import all_jobs
 from carelens.quality.intake import DESK_APPOINTMENTS, DESK_QUARANTINE
 from carelens.schemas import APPOINTMENT_LINES, APPOINTMENTS
 from carelens.sources.extract import stream_source
-from carelens.streaming.loads import stream_csv_intake
+from carelens.streaming.loads import stream_csv_intake, stream_raw_append
 from carelens.streaming.runner import run_stream
 from tests.odd_rows import GOOD_LINE, odd_tables
 from tests.support import add_file, appointment, assert_same_rows, run_sql, sorted_rows, write_extract
@@ -62,6 +63,27 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, warehouse, tm
     assert sorted_rows(warehouse.raw().read(APPOINTMENTS), "appointment_id") == [(1,), (2,)]
 
 
+def test_a_stream_with_an_interval_keeps_picking_up_files(spark, warehouse, tmp_path):
+    def wait_for(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while warehouse.raw().read(APPOINTMENTS).count() != count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    source_dir = write_extract(tmp_path / "source", appointments=[appointment(1)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_raw_append, spark, source_dir, warehouse.root, every="1 second")
+        try:
+            wait_for(1)
+            add_file(source_dir, APPOINTMENTS, [appointment(1), appointment(2)])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert sorted_rows(running.result(), "appointment_id") == [(1,), (2,)]
+
+
 def test_files_in_a_landing_folder_are_loaded_once(spark, warehouse, tmp_path):
     # The second record is cut off on purpose for the test.
     landing = tmp_path / "landing"

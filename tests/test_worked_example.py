@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from carelens.dashboard.cards import core_kpis, kpi_cards, no_show_by_provider
+from carelens.dashboard.cards import core_kpis, governed_kpis, kpi_cards, no_show_by_provider
 from carelens.dashboard.heatmap import heatmap_cell_share, heatmap_matrix, no_show_heatmap
 from carelens.dashboard.trends import weekly_no_show_trend
 from carelens.warehouse.mart import appointment_detail, appointment_kpi, fact_appointment
@@ -74,6 +74,11 @@ def test_core_kpis_weigh_appointments(spark, example):
     assert tuple(core_kpis(spark, example).first()) == pytest.approx((7, 3 / 7, 1 / 7, 1 / 7, 50 / 7))
 
 
+def test_the_same_kpis_can_be_had_by_any_detail_column(spark, example):
+    by_provider = governed_kpis(appointment_detail(spark, example), "provider_name")
+    assert sorted_rows(by_provider)[0] == ("Team 1", 3, 1 / 3, 1 / 3, 1 / 3, 8 / 3)
+
+
 def test_cards_weigh_kpi_rows(spark, example):
     cards = kpi_cards(spark, example).first()
     assert cards[:5] == pytest.approx((6, 38.888333, 5.555, 22.221667, 90.611667))
