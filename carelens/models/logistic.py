@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -32,6 +33,27 @@ def fit_logistic(
     return {INTERCEPT: model.intercept, **dict(zip(terms, model.coefficients.toArray().tolist(), strict=True))}
 
 
+def refine_fit(cells: DataFrame, coefficients: Mapping[str, float], outcome: str, penalty: float) -> dict[str, float]:
+    """Improve a `fit_logistic` result by one Newton step, summed over the cells in a single pass.
+
+    MLlib stops about eight digits from the optimum, at a point that varies with the partitioning.
+    The step removes that remainder, for coefficients that are published rather than only applied.
+    """
+    terms = {name: name for name in coefficients if name != INTERCEPT}
+    values = [f"CAST({terms.get(name, 1)} AS double)" for name in coefficients]
+    slopes = (f"sum(count * (fitted - CAST({outcome} AS int)) * {value})" for value in values)
+    curvatures = (f"sum(count * fitted * (1 - fitted) * {a} * {b})" for a in values for b in values)
+    total, gradient, hessian = (
+        cells.selectExpr("*", f"1 / (1 + exp(-({log_odds(terms, coefficients)}))) AS fitted")
+        .selectExpr("sum(count)", f"array({', '.join(slopes)})", f"array({', '.join(curvatures)})")
+        .first()
+    )
+    current = np.array(list(coefficients.values()))
+    prior = np.diag([0.0 if name == INTERCEPT else penalty * total for name in coefficients])
+    step = np.linalg.solve(np.reshape(hessian, prior.shape) + prior, gradient + prior @ current)
+    return dict(zip(coefficients, (current - step).tolist(), strict=True))
+
+
 def log_odds(terms: Mapping[str, str], coefficients: Mapping[str, float]) -> str:
     """The SQL expression for a row's log-odds, given the formula and the coefficient of each term."""
     formulas = {INTERCEPT: "1", **terms}

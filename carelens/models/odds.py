@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.functions import named
-from carelens.models.logistic import INTERCEPT, coefficient_rows, fit_logistic
+from carelens.models.logistic import INTERCEPT, coefficient_rows, fit_logistic, refine_fit
 from carelens.plans.visits import START_HOUR, WAS_DUE, current_visits
 from carelens.schemas import APPOINTMENTS
 from carelens.session import materialize
@@ -31,7 +31,8 @@ def odds_ratios(visits: DataFrame) -> DataFrame:
     appt_count, has_both_outcomes = totals.first()
     coefficients = {INTERCEPT: 0.0}
     if has_both_outcomes:
-        coefficients = fit_logistic(cells, list(TIMING_TERMS), "is_no_show", penalty=1 / appt_count, tolerance=1e-14)
+        rough = fit_logistic(cells, list(TIMING_TERMS), "is_no_show", penalty=1 / appt_count, tolerance=1e-10)
+        coefficients = refine_fit(cells, rough, "is_no_show", penalty=1 / appt_count)
     fitted = totals.where("has_both_outcomes").selectExpr(coefficient_rows(coefficients), "appt_count")
     return fitted.selectExpr("term", "exp(coefficient) AS odds_ratio", "appt_count")
 

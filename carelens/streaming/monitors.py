@@ -157,7 +157,10 @@ def stream_daily_clinic_kpi(
     as_of: date = DEFAULT_AS_OF,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep live KPIs per clinic and day. A newer version of an appointment withdraws the older, however late."""
+    """Keep live KPIs per clinic and day. A newer version of an appointment withdraws the older, however late.
+
+    A version counts if, when it arrives, its ids are known and its date is in the calendar.
+    """
 
     def apply_batch(live: Layer, batch: DataFrame) -> None:
         update_daily_kpi(live, replace(read_inputs(spark, source_dir), appointments=batch), as_of)

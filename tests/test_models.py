@@ -122,7 +122,7 @@ def test_odds_ratios_are_the_penalised_optimum(spark, request, extract):
         curvature = design.T @ (design * (fitted * (1 - fitted))[:, None]) + penalty
         coefficients -= np.linalg.solve(curvature, design.T @ (fitted - outcomes) + penalty @ coefficients)
     ratios = sorted(zip(rows, np.exp(coefficients), strict=True))
-    expected = [(term, pytest.approx(ratio, rel=1e-6), len(rows)) for term, ratio in ratios]
+    expected = [(term, pytest.approx(ratio, rel=1e-11), len(rows)) for term, ratio in ratios]
     assert sorted_rows(no_show_odds_ratios(spark, source_dir)) == expected
 
 
