@@ -94,7 +94,7 @@ def duration_against_default(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def freed_slot_refill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How often the time freed by a cancellation or reschedule is taken by another patient, by notice given.
+    """How often the time freed by a cancellation or reschedule is taken by another booking, by notice given.
 
     Notice is the days from recording the call-off to the visit. The time counts as refilled if the
     provider has a slot that starts at the same moment.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -131,8 +131,8 @@ APPOINTMENTS = Table(
 SOURCE_TABLES = (CLINICS, PROVIDERS, APPOINTMENT_TYPES, PATIENTS, APPOINTMENTS)
 
 # Deliveries that have not been loaded yet.
-APPOINTMENT_UPDATES = Table("appointment_updates", APPOINTMENTS.columns)
-PATIENT_UPDATES = Table("patient_updates", PATIENTS.columns)
+APPOINTMENT_UPDATES = replace(APPOINTMENTS, name="appointment_updates")
+PATIENT_UPDATES = replace(PATIENTS, name="patient_updates")
 
 # Untyped input: CSV lines from outlying desks, and registration forms.
 APPOINTMENT_LINES = Table("appointment_lines", {"line_id": "bigint", "file_name": "string", "line_text": "string"})

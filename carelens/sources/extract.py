@@ -11,7 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.schemas import SOURCE_TABLES, Table
+from carelens.operators.rules import count_violations
+from carelens.schemas import SOURCE_TABLES, LoadRefused, Table
 
 CATALOG_PREFIX = "catalog:"
 
@@ -45,6 +46,14 @@ def read_source(spark: SparkSession, source_dir: str, table: Table) -> DataFrame
     return spark.read.schema(table.ddl).parquet(f"{source_dir}/{table.name}.parquet")
 
 
+def read_delivery(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
+    """A delivery that is about to be loaded. It bypasses staging, so it is refused here if a value breaks a rule."""
+    rows = read_source(spark, source_dir, table)
+    if violations := count_violations(rows, table):
+        raise LoadRefused(f"Values break the schema: {violations} in {table.name}.")
+    return rows
+
+
 def read_inputs(spark: SparkSession, source_dir: str) -> Inputs:
     """The extract's five warehouse tables."""
     return Inputs.read_with(lambda table: read_source(spark, source_dir, table))

@@ -8,6 +8,7 @@ overwritten or deleted, so a job that fails leaves the last release whole.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection
@@ -23,6 +24,8 @@ from carelens.sources.files import Folder, Journal
 MONTH_COLUMN = "month_key"
 _UNPARTITIONED = "all"
 
+_log = logging.getLogger(__name__)
+
 
 class Layer:
     """The tables under one folder as last published, plus whatever this object has written since.
@@ -79,6 +82,11 @@ class Layer:
         """Add `rows` without touching a stored file."""
         self._adopt(table, self._write(table, table.conform(rows)), self.listing.get(table.name, {}))
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many appends have left in small files."""
+        rows = self.read(table)
+        self.replace(table, rows if table.month_of else rows.hint("rebalance"))
+
     def replace_pair(self, table: Table, other: Table, rows: DataFrame, is_other: str) -> None:
         """Replace a partitioned table and an unpartitioned `other` in one pass over rows with both their columns."""
         written = self._write(table, rows, f"IF({is_other}, 0, {month_key(table.month_of)})")
@@ -95,6 +103,7 @@ class Layer:
     def publish(self) -> None:
         """Show readers everything written so far, in one step."""
         self._releases.add({"tables": self.listing, "notes": self.notes})
+        _log.info("Published %s in %s.", ", ".join(sorted(self.listing)), self.path)
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's superseded or abandoned folders, for a retention job to expire.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from carelens.sources.layer import Layer
 
+_log = logging.getLogger(__name__)
+
 
 def run_stream(
     rows: DataFrame,
@@ -30,10 +33,12 @@ def run_stream(
         applied = int(layer.notes.get(position, -1))
         if number < applied:
             raise RuntimeError(f"The checkpoint of {name} is at batch {number}, but its tables are at {applied}.")
-        if number > applied:
-            apply_batch(layer, batch)
-            layer.notes[position] = number
-            publish(layer)
+        if number == applied:
+            _log.info("Stream %s skips batch %d, which was already published.", name, number)
+            return
+        apply_batch(layer, batch)
+        layer.notes[position] = number
+        publish(layer)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{open_layer().path}/_streams/{name}"

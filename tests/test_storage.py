@@ -83,6 +83,14 @@ def test_replacing_months_keeps_the_others_files_and_drops_emptied_ones(spark, o
     assert [folder[-6:] for folder in layer.unused_folders(DAYS)] == ["202502", "202503"]
 
 
+def test_compaction_gathers_appended_files(spark, open_layer):
+    layer = open_layer()
+    for number in (1, 2, 3):
+        layer.append(NOTES, notes(spark, number))
+    layer.compact(NOTES)
+    assert (ids(layer.read(NOTES)), len(layer.read(NOTES).inputFiles())) == ([1, 2, 3], 1)
+
+
 def test_the_second_of_two_concurrent_writers_is_turned_away(spark, open_layer):
     first, second = open_layer(), open_layer()
     first.replace(NOTES, notes(spark, 1))
