@@ -57,7 +57,7 @@ def heatmap_cell_share(spark: SparkSession, source_dir: str, as_of: date = DEFAU
 def clinic_no_show_hotspots(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, top: int = 3, min_appointments: int = 10
 ) -> DataFrame:
-    """Each clinic's worst heatmap cells, among those with a no-show and enough appointments to judge by."""
+    """Each clinic's worst heatmap cells, among those with a no-show and enough appointments for a fair rate."""
     cells = heatmap_cells(detail_visits(read_inputs(spark, source_dir), as_of), "clinic_id")
     eligible = cells.where(f"appt_count >= {min_appointments} AND no_show_count > 0")
     worst_first = "no_show_rate DESC, appt_count DESC, day_index, bucket_index"

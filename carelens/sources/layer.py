@@ -72,6 +72,10 @@ class Layer:
         """Add the table, empty, if it is absent."""
         self.listing.setdefault(table.name, {})
 
+    def drop_all(self) -> None:
+        """Leave every table out of the next release. Their files stay."""
+        self.listing = {}
+
     def replace(self, table: Table, rows: DataFrame, months: Collection[int] | None = None) -> None:
         """Replace the whole table with `rows`, or only the given months."""
         stored = self.listing.get(table.name, {})

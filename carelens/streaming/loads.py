@@ -11,7 +11,7 @@ from carelens.functions import named
 from carelens.operators.versions import matching_rows
 from carelens.plans.calendar import DEFAULT_AS_OF
 from carelens.plans.star import facts_by_source_id
-from carelens.quality.intake import IS_ACCEPTED, IS_REJECTED, judge_lines, store_judged
+from carelens.quality.intake import IS_ACCEPTED, IS_REJECTED, parse_lines, store_parsed
 from carelens.schemas import APPOINTMENT_LINES, APPOINTMENTS, Table
 from carelens.session import run_together, staged
 from carelens.sources.extract import MAX_BATCH_BYTES, read_inputs, stream_source
@@ -19,7 +19,7 @@ from carelens.sources.layer import Layer
 from carelens.streaming.runner import run_stream
 from carelens.warehouse.incremental import merge_appointments
 from carelens.warehouse.layout import Warehouse
-from carelens.warehouse.mart import start_mart
+from carelens.warehouse.mart import add_dimensions
 from carelens.warehouse.merging import fold_in
 from carelens.warehouse.views import DIMENSION_TABLES, publish_mart
 
@@ -64,10 +64,10 @@ def take_in_lines(raw: Layer, lines: DataFrame) -> None:
         totals = named(**sums, first_date="min(first_date)", last_date="max(last_date)")
         return entries.groupBy("file_name").agg(*totals)
 
-    with staged(judge_lines(lines, APPOINTMENTS)) as judged:
+    with staged(parse_lines(lines, APPOINTMENTS)) as parsed:
         dates = {"first_date": f"min({accepted_date})", "last_date": f"max({accepted_date})"}
-        entries = judged.groupBy("file_name").agg(*named(**counts, **dates))
-        steps = [partial(store_judged, judged, raw.append), partial(fold_in, raw, DESK_LEDGER, entries, combine)]
+        entries = parsed.groupBy("file_name").agg(*named(**counts, **dates))
+        steps = [partial(store_parsed, parsed, raw.append), partial(fold_in, raw, DESK_LEDGER, entries, combine)]
         run_together(raw.spark, steps)
 
 
@@ -100,7 +100,7 @@ def stream_csv_intake(
     """Load the desks' CSV lines exactly once as they arrive, and return the ledger of files.
 
     The lines come from the files in `landing_dir` if one is given, else from the extract's table of
-    lines. Each is judged as in the batch ingest.
+    lines. Each is checked as in the batch ingest.
     """
     warehouse = Warehouse(spark, target)
     if landing_dir:
@@ -120,12 +120,12 @@ def stream_fact_upsert(
 ) -> DataFrame:
     """Keep the fact table current from versions that arrive late, twice or out of order.
 
-    The dimensions are built first if the mart has none. Returns the facts under their source ids.
+    Dimensions that the mart lacks are built first. Returns the facts under their source ids.
     """
     warehouse = Warehouse(spark, target)
     mart = warehouse.mart()
     if not all(map(mart.has, DIMENSION_TABLES)):
-        start_mart(mart, read_inputs(spark, source_dir), as_of)
+        add_dimensions(mart, read_inputs(spark, source_dir), as_of)
         publish_mart(mart)
     versions = stream_source(spark, source_dir, APPOINTMENTS)
     run_stream(versions, "fact_upsert", warehouse.mart, merge_appointments, every, publish_mart)

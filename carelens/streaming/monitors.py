@@ -134,7 +134,7 @@ def repeat_alerts(no_show_days: DataFrame, threshold: int, window_days: int) ->
 
 
 def update_alerts(live: Layer, batch: DataFrame, threshold: int, window_days: int) -> None:
-    """Apply a batch to the no-show counts per patient and day, and judge the patients it touches anew."""
+    """Apply a batch to the no-show counts per patient and day, and redo the alerts of the patients it touches."""
     day = ("patient_id", "appointment_date")
 
     def combine(counts: DataFrame) -> DataFrame:

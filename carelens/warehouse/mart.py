@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -29,7 +28,7 @@ from carelens.plans.star import (
     with_dimensions,
 )
 from carelens.plans.views import DETAIL_VIEW, KPI_VIEW, detail_rows, kpi_rows
-from carelens.schemas import APPOINTMENTS, LoadRefused, Table
+from carelens.schemas import LoadRefused, Table
 from carelens.session import run_together
 from carelens.sources.extract import Inputs, read_inputs, read_source
 from carelens.sources.layer import Layer
@@ -49,11 +48,11 @@ def write_dimension(mart: Layer, dimension: Dimension, source_rows: DataFrame) -
     mart.replace(dimension.table, dimension.keyed(source_rows))
 
 
-def start_mart(mart: Layer, inputs: Inputs, as_of: date) -> None:
-    """Begin a new mart with only the calendar and the four dimensions. Nothing is published yet."""
-    mart.listing.clear()
-    steps: list[Callable[[], None]] = [partial(write_dimension, mart, each, inputs[each.source]) for each in DIMENSIONS]
-    run_together(mart.spark, [*steps, partial(write_calendar, mart, as_of)])
+def add_dimensions(mart: Layer, inputs: Inputs, as_of: date) -> None:
+    """Write whichever of the calendar and the four dimensions the mart lacks."""
+    steps = {each.table.name: partial(write_dimension, mart, each, inputs[each.source]) for each in DIMENSIONS}
+    steps[DIM_DATE.name] = partial(write_calendar, mart, as_of)
+    run_together(mart.spark, [step for name, step in steps.items() if name not in mart.listing])
 
 
 def write_facts(mart: Layer, appointments: DataFrame) -> None:
@@ -64,21 +63,17 @@ def write_facts(mart: Layer, appointments: DataFrame) -> None:
     mart.replace_pair(FACT, HELD, keyed_appointments(appointments, mart.read), IS_HELD)
 
 
-def build_mart(mart: Layer, inputs: Inputs, as_of: date) -> None:
-    """Replace the whole mart. Readers switch from the old tables to the new ones all at once."""
-    start_mart(mart, inputs, as_of)
+def complete_mart(mart: Layer, inputs: Inputs, as_of: date) -> None:
+    """Add the missing dimensions, write the facts and publish."""
+    add_dimensions(mart, inputs, as_of)
     write_facts(mart, inputs.appointments)
     publish_mart(mart)
 
 
-def dim_date(spark: SparkSession, source_dir: str, target: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Replace the calendar, 18 months back to 30 days ahead, and show how many raw rows fall on each day."""
-    mart = Warehouse(spark, target).mart()
-    write_calendar(mart, as_of)
-    publish_mart(mart)
-    by_day = read_source(spark, source_dir, APPOINTMENTS).groupBy(*named(cal_date="appointment_date")).count()
-    days = mart.read(DIM_DATE).join(by_day, "cal_date", "left")
-    return days.selectExpr(*DIM_DATE.columns, "coalesce(count, 0) AS raw_rows")
+def build_mart(mart: Layer, inputs: Inputs, as_of: date) -> None:
+    """Replace the whole mart. Readers switch from the old tables to the new ones all at once."""
+    mart.drop_all()
+    complete_mart(mart, inputs, as_of)
 
 
 def dim_clinic(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
