@@ -157,9 +157,11 @@ class Blocks:
         types = {field.name: to_arrow_type(field.dataType) for field in added}
 
         def finish_block(rows: pa.Table, parcels: pa.Table) -> pa.Table:
+            if rows.num_rows == 0:
+                return pa.schema(types).empty_table().add_column(0, "others", rows["others"])
             block = Block(rows, count)
-            computed = step(block, Inbox(parcels))
-            return pa.table({"others": block.rows["others"]} | {name: computed[name].cast(types[name]) for name in types})
+            computed = pa.table(step(block, Inbox(parcels))).cast(pa.schema(types))
+            return computed.add_column(0, "others", block.rows["others"])
 
         inboxes = reduce(DataFrame.union, received)
         together = self._rows.groupBy("address").cogroup(inboxes.groupBy("address"))

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.chunk_table import tokenizer_file
+from carelens.llm.hash_forest import nearest_neighbours
+from carelens.llm.html_extraction import extract_main_text
+from carelens.llm.line_dedup import remove_similar_lines
 from carelens.llm.packing import cut_pieces, pack_pieces
+from carelens.llm.quality import fit_quality_model, quality_score
 from carelens.llm.sentence_pieces import decode_ids, encode_texts
 from carelens.llm.simhash import group_near_duplicates
 from carelens.llm.substring_dedup import remove_repeated_passages
 from carelens.llm.tables import read_table
+from carelens.operators.sizes import spread_out
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+QUALITY_THRESHOLD = 0.7
+
+_HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 4 = 2, false)"
+
+
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document without the lines whose words have a Jaccard similarity of 0.8 or more to an earlier line's."""
+    return remove_similar_lines(_texts(spark, source_dir))
 
 
 def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,6 +46,19 @@ def sentencepiece_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir
     )
 
 
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether it is in the quarter held out from training."""
+    docs = _texts(spark, source_dir)
+    score = learn_quality_score(docs, read_table(spark, source_dir, "labels"))
+    scored = spread_out(docs).select("doc_id", F.expr(_HELD_OUT).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def learn_quality_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The score of the column `text` under a model fitted to the labels that are not held out."""
+    return quality_score(F.col("text"), fit_quality_model(docs, labels.where(f"NOT {_HELD_OUT}")))
+
+
 def packed_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens."""
     return packing_plan(_texts(spark, source_dir), tokenizer_dir)
@@ -44,6 +70,12 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_bytes")).drop("token_bytes"))
 
 
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of each web page, and its length in characters."""
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document lie in 20-word passages seen earlier, and a digest of the other words."""
     single_spaced = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s\s+|[\x09-\x0D]", " "))
@@ -52,5 +84,11 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others found to have the largest inner product."""
+    embeddings = read_table(spark, source_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"))
+
+
 def _texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "documents").select("doc_id", "text")

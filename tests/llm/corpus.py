@@ -26,6 +26,7 @@ ODD_TEXTS = [
     "x" * 4999 + "y",
     " " * 70 + "indented",
 ]
+CLUTTER = ("address", "others", "packed", "row", "id", "shard", "size", "identity", "_salt", "a.b c")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -46,6 +47,12 @@ def edit(rng: random.Random, text: str, changes: int) -> str:
     return " ".join(words)
 
 
+def junk(rng: random.Random, text: str) -> str:
+    """The text, deliberately corrupted into shouting, a menu or one repeated phrase."""
+    words = text.split(" ")
+    return rng.choice(["!! ".join(words).upper(), " | ".join(words), " ".join(words[:4] * (len(words) // 4))])
+
+
 def numbered(texts: list[str | None], seed: int = 0) -> list[Doc]:
     """The texts under distinct ids that are far apart, partly negative and in no order."""
     ids = random.Random(seed).sample(range(-50 * len(texts), 50 * len(texts)), len(texts))
@@ -63,6 +70,3 @@ def with_clutter(rows: DataFrame, *names: str) -> DataFrame:
 
 def keeps_clutter(rows: list) -> bool:
     return bool(rows) and all(row[name] == name for row in rows for name in CLUTTER)
-
-
-CLUTTER = ("address", "others", "packed", "row", "id", "shard", "size", "identity", "_salt", "a.b c")
