@@ -18,6 +18,8 @@ CATALOG_PREFIX = "catalog:"
 
 # Bounds a micro-batch when a stream starts on a large backlog.
 MAX_BATCH_BYTES = 256 * 2**30
+# By default Spark ignores a file dated a week before the newest it has seen, and moving a file keeps its date.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": MAX_BATCH_BYTES, "maxFileAge": "365000d"}
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def read_inputs(spark: SparkSession, source_dir: str) -> Inputs:
 
 def stream_source(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
     """One table of the extract as a stream, to which every new Parquet file adds its rows."""
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
     if name := _catalog_name(source_dir, table):
         return table.conform(reader.table(name))
     # A file stream takes only folders and globs; as a glob, the path may also be a single file.

@@ -14,7 +14,7 @@ from carelens.plans.star import facts_by_source_id
 from carelens.quality.intake import IS_ACCEPTED, IS_REJECTED, parse_lines, store_parsed
 from carelens.schemas import APPOINTMENT_LINES, APPOINTMENTS, Table
 from carelens.session import run_together, staged
-from carelens.sources.extract import MAX_BATCH_BYTES, read_inputs, stream_source
+from carelens.sources.extract import FILE_STREAM_OPTIONS, read_inputs, stream_source
 from carelens.sources.layer import Layer
 from carelens.streaming.runner import run_stream
 from carelens.warehouse.incremental import merge_appointments
@@ -73,7 +73,7 @@ def take_in_lines(raw: Layer, lines: DataFrame) -> None:
 
 def landing_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of every CSV file that appears in a folder, as a stream. Files must be moved in whole."""
-    files = spark.readStream.options(pathGlobFilter="*.csv", maxBytesPerTrigger=MAX_BATCH_BYTES).text(landing_dir)
+    files = spark.readStream.options(pathGlobFilter="*.[cC][sS][vV]", **FILE_STREAM_OPTIONS).text(landing_dir)
     file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     return files.select(*named(line_id="CAST(NULL AS bigint)", file_name=file_name, line_text="value"))
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -78,7 +80,7 @@ def appointment(appointment_id: int, **values: Any) -> Record:
     return {"appointment_id": appointment_id, **defaults, **values}
 
 
-def add_file(folder: str | Path, table: Table, rows: Iterable[Record]) -> None:
+def add_file(folder: str | Path, table: Table, rows: Iterable[Record]) -> Path:
     """Add one Parquet file to a table of the extract in `folder`. A running stream sees it only whole."""
     table_folder = Path(folder) / f"{table.name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
@@ -86,7 +88,13 @@ def add_file(folder: str | Path, table: Table, rows: Iterable[Record]) -> None:
     number = len(list(table_folder.iterdir()))
     draft = table_folder / ".draft"
     pq.write_table(pa.Table.from_pylist(list(rows), schema), draft)
-    draft.rename(table_folder / f"part-{number:04d}.parquet")
+    return draft.rename(table_folder / f"part-{number:04d}.parquet")
+
+
+def backdate(file: Path, days: int) -> None:
+    """Give a file the date that it would keep if it were moved in that many days after it was written."""
+    written = time.time() - days * 86_400
+    os.utime(file, (written, written))
 
 
 def write_extract(folder: Path, **rows: Sequence[Record]) -> str:

@@ -20,14 +20,17 @@ from carelens.sources.extract import stream_source
 from carelens.streaming.loads import stream_csv_intake, stream_raw_append
 from carelens.streaming.runner import run_stream
 from tests.odd_rows import GOOD_LINE, odd_tables
-from tests.support import add_file, appointment, assert_same_rows, run_sql, sorted_rows, write_extract
+from tests.support import add_file, appointment, assert_same_rows, backdate, run_sql, sorted_rows, write_extract
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
 
 @pytest.fixture(scope="module")
 def piecemeal(spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
-    """Each stream's result after the odd rows came in four deliveries, one of them empty, with a restart for each."""
+    """Each stream's result after the odd rows came in four deliveries, with a restart for each.
+
+    The second delivery is empty, and the files of the last are over a year old.
+    """
     folder = tmp_path_factory.mktemp("streams")
 
     def run(name: str) -> pa.Table:
@@ -35,9 +38,9 @@ def piecemeal(spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
         source_dir = write_extract(folder / name, **{**tables, "appointments": [], "appointment_lines": []})
         for table in (APPOINTMENTS, APPOINTMENT_LINES):
             random.Random(name).shuffle(tables[table.name])
-        for part in (slice(0, None, 2), slice(0), slice(1, None, 4), slice(3, None, 4)):
+        for part, age in ((slice(0, None, 2), 0), (slice(0), 0), (slice(1, None, 4), 0), (slice(3, None, 4), 400)):
             for table in (APPOINTMENTS, APPOINTMENT_LINES):
-                add_file(source_dir, table, tables[table.name][part])
+                backdate(add_file(source_dir, table, tables[table.name][part]), age)
             result = STREAMS[name](spark, source_dir, str(folder / f"{name}_warehouse"))
         return result.toArrow()
 
@@ -91,10 +94,11 @@ def test_files_in_a_landing_folder_are_loaded_once(spark, warehouse, tmp_path):
     (landing / "desk 1+é.csv").write_text(f"appointment_id,patient_id\r\n{GOOD_LINE}\r\n{GOOD_LINE[:9]}\r\n\r\n")
     (landing / "readme.txt").write_text("not a delivery")
     stream_csv_intake(spark, str(tmp_path), warehouse.root, landing_dir=str(landing))
-    (landing / "desk2.csv").write_text(f"{GOOD_LINE}\n{GOOD_LINE}")
+    (landing / "desk2.CSV").write_text(f"{GOOD_LINE}\n{GOOD_LINE}")
+    backdate(landing / "desk2.CSV", days=400)
     ledger = stream_csv_intake(spark, str(tmp_path), warehouse.root, landing_dir=str(landing))
     day = date(2025, 6, 10)
-    assert sorted_rows(ledger) == [("desk 1+é.csv", 4, 2, 1, 1, day, day), ("desk2.csv", 2, 0, 2, 0, day, day)]
+    assert sorted_rows(ledger) == [("desk 1+é.csv", 4, 2, 1, 1, day, day), ("desk2.CSV", 2, 0, 2, 0, day, day)]
     assert [warehouse.raw().read(table).count() for table in (DESK_APPOINTMENTS, DESK_QUARANTINE)] == [3, 1]
 
 
