@@ -11,7 +11,6 @@ from typing import Any
 
 from carelens.jobs import all_jobs, summary
 from carelens.session import build_session
-from carelens.sources.sample_data import write_sample_extract
 from carelens.sources.snapshot import write_current_snapshot
 
 # Options that are unset by default, so that their default explains nothing.
@@ -24,14 +23,14 @@ _OPTION_HELP = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser whose help text comes from the jobs' docstrings."""
+    """A parser whose help text comes from the jobs' docstrings. Reporting dates default to today."""
     parser = argparse.ArgumentParser(prog="carelens", description="Build and query the appointment warehouse.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
+    today = date.today()
     for job in all_jobs().values():
-        command = _add_command(commands, job)
+        command = _add_command(commands, job, today)
         command.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
-    for tool in (write_sample_extract, write_current_snapshot):
-        _add_command(commands, tool)
+    _add_command(commands, write_current_snapshot, today)
     return parser
 
 
@@ -48,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def _add_command(commands: Any, run: Callable[..., Any]) -> argparse.ArgumentParser:
+def _add_command(commands: Any, run: Callable[..., Any], today: date) -> argparse.ArgumentParser:
     command = commands.add_parser(
         run.__name__,
         help=summary(run).replace("%", "%%"),
@@ -58,7 +57,7 @@ def _add_command(commands: Any, run: Callable[..., Any]) -> argparse.ArgumentPar
     command.set_defaults(run=run)
     command.add_argument("source_dir", help="the folder of the source extract, or catalog:<schema>")
     for parameter in list(inspect.signature(run).parameters.values())[2:]:
-        default = parameter.default
+        default = today if parameter.name.endswith("as_of") else parameter.default
         parse = date.fromisoformat if isinstance(default, date) else str if default is None else type(default)
         hint = _OPTION_HELP.get(parameter.name, f"default: {default}")
         command.add_argument(f"--{parameter.name.replace('_', '-')}", type=parse, default=default, help=hint)

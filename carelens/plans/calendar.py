@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.functions import named
 from carelens.functions.dates import date_key, date_literal, date_parts, day_name
 
-# Jobs never read the clock. This is the reporting date that they use unless they are given another.
+# The reporting date of a job that is called without one. The command line passes today's date instead.
 DEFAULT_AS_OF = date(2026, 2, 24)
 
 

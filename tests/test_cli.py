@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from carelens.cli import build_parser, main
 from carelens.jobs import all_jobs
+from tests.support import appointment, write_extract
 
 
 def test_help_lists_every_job():
@@ -13,9 +16,14 @@ def test_help_lists_every_job():
     assert all(name in text for name in all_jobs())
 
 
-def test_a_job_runs_on_sample_data_with_typed_options(spark, tmp_path, capsys):
-    source_dir, output = str(tmp_path / "source"), str(tmp_path / "result")
-    main(["write_sample_extract", source_dir, "--appointments", "321", "--as-of", "2031-05-01"])
+def test_the_reporting_date_defaults_to_today():
+    before = date.today()
+    assert before <= build_parser().parse_args(["core_kpis", "anywhere"]).as_of <= date.today()
+
+
+def test_a_job_runs_with_typed_options(spark, tmp_path, capsys):
+    visits = [appointment(n, booked_date=date(2031, 3, 1), appointment_date=date(2031, 4, 1)) for n in range(321)]
+    source_dir, output = write_extract(tmp_path / "source", appointments=visits), str(tmp_path / "result")
     main(["core_kpis", source_dir, "--as-of", "2031-05-01"])
     assert "|321 " in capsys.readouterr().out
     main(["appointment_detail", source_dir, "--as-of", "2031-05-01", "--output", output])
