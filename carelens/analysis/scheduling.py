@@ -96,24 +96,38 @@ def duration_against_default(spark: SparkSession, source_dir: str) -> DataFrame:
 def freed_slot_refill(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often the time freed by a cancellation or reschedule is taken by another booking, by notice given.
 
-    Notice is the days from recording the call-off to the visit. The time counts as refilled if the
-    provider has a slot that starts at the same moment.
+    Notice is the days from recording the call-off to the visit. The time is refilled by a slot of the
+    same provider and start that was booked on or after that day. A booking refills one call-off: the
+    earliest still open, and within a day the one of least clinic id and then of fewest minutes.
     """
-    appointments = read_source(spark, source_dir, APPOINTMENTS)
-    start = ["provider_id", "appointment_date", "start_second"]
-    visits = shared_visits(appointments, *start, "clinic_id", "duration_mins")
-    taken = visits.where(IS_SLOT).selectExpr(*start, "true AS is_refilled").distinct()
-    freed = visits.where("duration_mins > 0 AND (is_canceled OR is_rescheduled)")
-    notice = NOTICE_BANDS.label("datediff(appointment_date, CAST(created_at AS date))")
+    start = "provider_id, appointment_date, start_second"
+    visits = current_visits(read_source(spark, source_dir, APPOINTMENTS)).where("duration_mins > 0")
+    events = visits.selectExpr("*", "is_canceled OR is_rescheduled AS is_freed").groupBy(
+        *start.split(", "),
+        "is_freed",
+        "clinic_id",
+        "duration_mins",
+        *named(day="IF(is_freed, CAST(created_at AS date), booked_date)"),
+    )
+    # Going back in time, the call-offs that stay open are those by which call-offs come to outnumber bookings.
+    backwards = f"PARTITION BY {start} ORDER BY day DESC, is_freed, clinic_id DESC, duration_mins DESC"
+    running = named(
+        excess=f"sum(IF(is_freed, count, -count)) OVER ({backwards})",
+        freed_later=f"sum(IF(is_freed, count, 0)) OVER ({backwards}) - count",
+    )
+    still_open = f"least(count, greatest(0, max(excess) OVER (PARTITION BY {start}) - freed_later))"
     return (
-        join_lookup(freed, taken, start, "left", origin=compact_versions(appointments))
-        .groupBy("clinic_id", *named(notice=notice))
+        events.count()
+        .select("*", *running)
+        .select("*", *named(still_open=still_open))
+        .where("is_freed")
+        .groupBy("clinic_id", *named(notice=NOTICE_BANDS.label("datediff(appointment_date, day)")))
         .agg(
             *named(
-                freed_count="count(*)",
-                refilled_count="count(is_refilled)",
-                refill_rate="count(is_refilled) / count(*)",
-                lost_mins="sum(IF(is_refilled, 0, duration_mins))",
+                freed_count="sum(count)",
+                refilled_count="sum(count - still_open)",
+                refill_rate="sum(count - still_open) / sum(count)",
+                lost_mins="sum(still_open * duration_mins)",
             )
         )
     )

@@ -1,9 +1,24 @@
 WITH $loaded, $visits,
-freed AS (
-    SELECT clinic_id, duration_mins, appointment_date - created_at::DATE AS days,
-        EXISTS (FROM slots WHERE slots.provider_id = off.provider_id AND slots.starts_at = off.starts_at) AS is_refilled
+queued AS (
+    SELECT provider_id, starts_at, clinic_id, duration_mins, appointment_date - created_at::DATE AS days,
+        row_number() OVER (PARTITION BY provider_id, starts_at ORDER BY created_at::DATE, clinic_id, duration_mins)
+            AS place,
+        (
+            SELECT count(*) FROM slots
+            WHERE slots.provider_id = off.provider_id AND slots.starts_at = off.starts_at
+                AND slots.booked_date >= off.created_at::DATE
+        ) AS later_bookings
     FROM current_visits AS off
     WHERE duration_mins > 0 AND outcome IN ('canceled', 'rescheduled')
+),
+-- A call-off is refilled if, from each one ahead of it in the queue, enough bookings follow to reach it.
+freed AS (
+    SELECT own.clinic_id, own.duration_mins, own.days,
+        bool_and(ahead.later_bookings > own.place - ahead.place) AS is_refilled
+    FROM queued AS own
+    JOIN queued AS ahead USING (provider_id, starts_at)
+    WHERE ahead.place <= own.place
+    GROUP BY provider_id, starts_at, own.place, own.clinic_id, own.duration_mins, own.days
 )
 SELECT clinic_id,
     CASE WHEN days >= 8 THEN '8+' WHEN days >= 3 THEN '3-7' WHEN days >= 1 THEN '1-2' ELSE 'same day or later' END

@@ -21,7 +21,8 @@ def percent(part: str, whole: str, places: int = 2) -> str:
 
 
 def percent_label(part: str, whole: str, places: int) -> str:
-    """The rounded percentage as display text, such as '9.0%'."""
+    """The rounded percentage as display text, such as '9.0%'. It is exact for any two bigints."""
+    part, whole = (f"CAST({number} AS decimal(38, 0))" for number in (part, whole))
     return f"concat(CAST({percent(part, whole, places)} AS string), '%')"
 
 
