@@ -9,9 +9,12 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
+from carelens.dashboard.refresh import publish_dashboard
 from carelens.jobs import all_jobs, summary
 from carelens.session import build_session
 from carelens.sources.snapshot import write_current_snapshot
+from carelens.warehouse.from_raw import refresh_from_raw
+from carelens.warehouse.layout import Warehouse
 
 # Options that are unset by default, so that their default explains nothing.
 _OPTION_HELP = {
@@ -30,7 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
     for job in all_jobs().values():
         command = _add_command(commands, job, today)
         command.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
-    _add_command(commands, write_current_snapshot, today)
+    for tool in (write_current_snapshot, refresh_from_raw, publish_dashboard):
+        _add_command(commands, tool, today)
     return parser
 
 
@@ -40,7 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("carelens").setLevel(logging.INFO)
     run, output = options.pop("run"), options.pop("output", None)
-    result = run(build_session(), **options)
+    spark = build_session()
+    if "warehouse" in options:
+        result = run(Warehouse(spark, options.pop("warehouse"), options.pop("schema")), **options)
+    else:
+        result = run(spark, **options)
     if output:
         result.write.parquet(output)
     elif result is not None:
@@ -55,8 +63,13 @@ def _add_command(commands: Any, run: Callable[..., Any], today: date) -> argpars
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     command.set_defaults(run=run)
-    command.add_argument("source_dir", help="the folder of the source extract, or catalog:<schema>")
-    for parameter in list(inspect.signature(run).parameters.values())[2:]:
+    first, *parameters = inspect.signature(run).parameters.values()
+    if first.name == "warehouse":
+        command.add_argument("warehouse", help="the warehouse folder")
+        command.add_argument("--schema", help=_OPTION_HELP["schema"])
+    else:
+        command.add_argument(parameters.pop(0).name, help="the folder of the source extract, or catalog:<schema>")
+    for parameter in parameters:
         default = today if parameter.name.endswith("as_of") else parameter.default
         parse = date.fromisoformat if isinstance(default, date) else str if default is None else type(default)
         hint = _OPTION_HELP.get(parameter.name, f"default: {default}")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 DAY_SECONDS = 86_400
+SECOND_MICROS = 1_000_000
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MONTH_NAMES = (
@@ -117,9 +118,15 @@ def timeline_second(day: str, second: str) -> str:
     return f"(unix_date({day}) * {DAY_SECONDS}L + {second})"
 
 
-def timeline_timestamp(second: str) -> str:
-    """The local timestamp of a `timeline_second`."""
-    return f"timestampadd(SECOND, {second}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+def timeline_timestamp(moment: str, unit: str = "SECOND") -> str:
+    """The local timestamp of a `timeline_second`, or of a `timeline_micro` if the unit is MICROSECOND."""
+    return f"timestampadd({unit}, {moment}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+
+
+def timeline_micro(timestamp: str) -> str:
+    """A local timestamp as microseconds on the clock of `timeline_second`."""
+    minute = timeline_second(f"CAST({timestamp} AS date)", f"hour({timestamp}) * 3600 + minute({timestamp}) * 60")
+    return f"({minute} * {SECOND_MICROS} + CAST(extract(SECOND FROM {timestamp}) * {SECOND_MICROS} AS bigint))"
 
 
 def hour_start(timestamp: str) -> str:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +14,56 @@ from carelens.session import shuffle_partitions
 
 # A key outside the busiest 256 holds at most about 1/256 of the rows.
 SALTED_KEYS = 256
+# A key is dealt out until no piece of it exceeds this part of a task's fair share of the rows.
+_PIECES_PER_TASK = 8
 _PROBE_BYTES = 2**19
 _LEAST_PROBE_FRACTION = 1e-4
 
 
+class HotKeys:
+    """The values that hold a real share of some rows, for any number of keys, from one small random probe.
+
+    The probe runs when it is first needed. It steers the salting, never the result.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        """Each key is a column, or several separated by commas."""
+        self.rows = rows
+        self._keys = keys
+
+    def salts(self, key: str) -> str | None:
+        """SQL for the number of pieces that a row's key is dealt into, or None if no value needs more than one."""
+        cases = " ".join(f"WHEN {value}L THEN {pieces}" for value, pieces in self._pieces[self._keys.index(key)])
+        return f"CASE xxhash64({key}) {cases} ELSE 1 END" if cases else None
+
+    @cached_property
+    def _pieces(self) -> list[list[tuple[int, int]]]:
+        hashes = [f"xxhash64({key})" for key in self._keys]
+        size = max(estimated_bytes(self.rows.selectExpr(hashes[0])), 1)
+        sample = self.rows.selectExpr(f"array({', '.join(hashes)}, 0) AS hashes").sample(
+            min(1.0, max(_LEAST_PROBE_FRACTION, _PROBE_BYTES / size)), seed=0
+        )
+        # The constant that closes the array counts the whole sample, and so comes out on top.
+        counts = sample.selectExpr("posexplode(hashes) AS (key, value)").groupBy("key", "value").count()
+        top = counts.where("count > 1").orderBy(F.desc("count"), F.desc("key"), "value").take(SALTED_KEYS * len(hashes))
+        all_pieces = _PIECES_PER_TASK * shuffle_partitions(self.rows.sparkSession)
+        pieces: list[list[tuple[int, int]]] = [[] for _ in hashes]
+        for key, value, count in top[1:]:
+            if (needed := math.ceil(all_pieces * count / top[0]["count"])) > 1:
+                pieces[key].append((value, needed))
+        return pieces
+
+
+def salt(spread_by: str, salts: str) -> str:
+    """SQL for the piece of its key that a row goes to."""
+    return f"CAST(pmod(xxhash64({spread_by}), {salts}) AS int)"
+
+
+def every_salt(salts: str) -> str:
+    """An SQL generator that repeats a lookup row for each piece of its key."""
+    return f"explode(sequence(0, {salts} - 1))"
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -23,7 +71,7 @@ def join_lookup(
     how: str = "inner",
     *,
     spread_by: str = "appointment_id",
-    origin: DataFrame | None = None,
+    origin: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows` to a lookup in the way that suits their sizes. The result is that of a plain join.
 
@@ -34,9 +82,10 @@ def join_lookup(
         how: "inner", "left", "semi" or "anti". Only the last two allow repeated keys in the lookup.
         spread_by: An expression over `rows` that varies among the rows of one key.
         origin: The table that `rows` derive from, if it is cheaper to scan. It must hold all their keys.
+            Several joins share one probe of it if it is given as `HotKeys`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    origin = rows if origin is None else origin
+    hot = origin if isinstance(origin, HotKeys) else HotKeys(rows if origin is None else origin, ", ".join(keys))
     only_filters = how in ("semi", "anti")
     if only_filters:
         lookup = lookup.selectExpr(*keys)
@@ -44,9 +93,9 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), keys, how)
     if only_filters:
         lookup = lookup.distinct()
-    if fits_broadcast(origin):
-        return rows.join(lookup.join(F.broadcast(origin.selectExpr(*keys)), keys, "semi"), keys, how)
-    return _salted_join(rows, lookup, keys, how, spread_by, origin)
+    if fits_broadcast(hot.rows):
+        return rows.join(lookup.join(F.broadcast(hot.rows.selectExpr(*keys)), keys, "semi"), keys, how)
+    return _salted_join(rows, lookup, keys, how, spread_by, hot)
 
 
 def flag_missing(
@@ -56,7 +105,7 @@ def flag_missing(
     flag: str,
     *,
     spread_by: str = "appointment_id",
-    origin: DataFrame | None = None,
+    origin: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Add the boolean column `flag`, true where the row's `on` value is absent from the lookup."""
     present = lookup.selectExpr(on).distinct().selectExpr(on, f"false AS {flag}")
@@ -64,25 +113,15 @@ def flag_missing(
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str, origin: DataFrame
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str, hot: HotKeys
 ) -> DataFrame:
-    """Deal the rows of the busiest keys over all shuffle partitions, repeating only those keys' lookup rows.
+    """Deal the rows of hot keys over the shuffle partitions, repeating only those keys' lookup rows.
 
     Adaptive execution cannot do this when the lookup is itself an aggregate on the key, as most are.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    busiest = _most_frequent(origin, key_hash)
-    if not busiest:
+    salts = hot.salts(", ".join(keys))
+    if not salts:
         return rows.join(lookup, keys, how)
-    salts = f"IF({key_hash} IN ({', '.join(map(str, busiest))}), {shuffle_partitions(rows.sparkSession)}, 1)"
-    dealt = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {salts}) AS int) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    dealt = rows.selectExpr("*", f"{salt(spread_by, salts)} AS _salt")
+    repeated = lookup.selectExpr("*", f"{every_salt(salts)} AS _salt")
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _most_frequent(rows: DataFrame, value: str) -> list[int]:
-    """The values seen most often in a small random probe. They steer the salting, never the result."""
-    values = rows.selectExpr(f"{value} AS value")
-    fraction = min(1.0, max(_LEAST_PROBE_FRACTION, _PROBE_BYTES / max(estimated_bytes(values), 1)))
-    counts = values.sample(fraction, seed=0).groupBy("value").count().where("count > 1")
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(SALTED_KEYS)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,19 +37,31 @@ def text_rules(table: Table) -> list[Rule]:
     ]
 
 
+def violation_total(table: Table) -> str:
+    """An SQL aggregate of how many values break a rule."""
+    return " + ".join(f"count_if({rule.broken_if})" for rule in value_rules(table))
+
+
 def count_violations(rows: DataFrame, table: Table) -> int:
     """How many values of typed `rows` break a rule, in one scan. Columns of an unfit type fail it."""
-    total = " + ".join(f"count_if({rule.broken_if})" for rule in value_rules(table))
-    return table.conform(rows).selectExpr(total).first()[0]
+    return table.conform(rows).selectExpr(violation_total(table)).first()[0]
 
 
-def repeated_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each `key_value` that occurs more than once in one of `columns`, with its `column_name` and `count`."""
-    keys = rows.unpivot([], list(columns), "column_name", "key_value")
-    return keys.groupBy("column_name", "key_value").count().where("count > 1")
+def require_valid(rows: DataFrame, table: Table) -> None:
+    """Refuse the load if a value breaks a rule."""
+    if violations := count_violations(rows, table):
+        raise LoadRefused(f"Values break the schema: {violations} in {table.name}.")
 
 
 def require_unique(rows: DataFrame, table: Table) -> None:
     """Refuse the load if a value repeats in any of the table's unique columns."""
-    for column, value, count in repeated_keys(rows, table.unique).take(1):
+    repeats = (rows.groupBy(key).count().where("count > 1").selectExpr(f"'{key}'", "*") for key in table.unique)
+    for column, value, count in reduce(DataFrame.union, repeats).take(1):
         raise LoadRefused(f"{table.name} would have {count} rows with {column} {value}.")
+
+
+def require_new_keys(added: DataFrame, stored: DataFrame, table: Table) -> None:
+    """Refuse rows that share a unique value with a stored row. Only those columns of the stored rows are read."""
+    for key in table.unique:
+        for (value,) in stored.select(key).join(added.select(key), key, "semi").take(1):
+            raise LoadRefused(f"{table.name} already has a row with {key} {value}.")

@@ -45,6 +45,12 @@ class Changes:
         return self.withdrawn.selectExpr("*", "-1 AS sign").unionByName(self.added.selectExpr("*", "1 AS sign"))
 
 
+def differences(stored: DataFrame, wanted: DataFrame) -> Changes:
+    """The changes that turn one whole table into another with the same columns."""
+    balance = Changes(stored, wanted).signed().groupBy(*stored.columns).agg(F.sum("sign").alias("sign"))
+    return Changes(balance.where("sign < 0").drop("sign"), balance.where("sign > 0").drop("sign"))
+
+
 def matching_rows(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose `keys` occur in a delivery, which should be staged and free of repeats.
 
@@ -62,12 +68,11 @@ def changes_from(stored: DataFrame, offered: DataFrame, key: str) -> Iterator[Ch
     """Compare offered rows with stored ones, each side having one row per `key` and the same columns.
 
     The later `created_at` wins, and the offered row wins a tie. Stale rows and exact replays are no
-    change, so applying a delivery twice does nothing the second time. The changes can be read
-    while the block runs.
+    change, so applying a delivery twice does nothing the second time. The offered rows are read more
+    than once, so they should be staged. The changes can be read while the block runs.
     """
     as_struct = f"struct({', '.join(stored.columns)})"
-    with staged(offered.selectExpr(key, f"{as_struct} AS new")) as new:
-        old = matching_rows(stored, new, [key]).selectExpr(key, f"{as_struct} AS old")
-        wins = "old IS NULL OR (new.created_at >= old.created_at AND new != old)"
-        with staged(new.join(old, key, "left").where(wins)) as changed:
-            yield Changes(changed.where("old IS NOT NULL").select("old.*"), changed.select("new.*"))
+    old = matching_rows(stored, offered, [key]).selectExpr(key, f"{as_struct} AS old")
+    wins = "old IS NULL OR (new.created_at >= old.created_at AND new != old)"
+    with staged(offered.selectExpr(key, f"{as_struct} AS new").join(old, key, "left").where(wins)) as changed:
+        yield Changes(changed.where("old IS NOT NULL").select("old.*"), changed.select("new.*"))

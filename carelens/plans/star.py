@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from carelens.functions import named
 from carelens.functions.dates import WAIT_DAYS, date_key
 from carelens.functions.status import FLAG_WORDS, status_flags
-from carelens.operators.lookups import join_lookup
-from carelens.operators.numbering import number_rows
+from carelens.operators.lookups import HotKeys, join_lookup
 from carelens.operators.versions import latest
 from carelens.schemas import APPOINTMENT_TYPES, APPOINTMENTS, CLINICS, PATIENTS, PROVIDERS, Table
 
@@ -49,16 +48,14 @@ class Dimension:
     @property
     def table(self) -> Table:
         """The stored dimension. It keeps `created_at`, by which later merges recognise stale rows."""
-        return Table(f"dim_{self.subject}", {self.key: "bigint", **self.source.columns}, unique=(self.key, self.id))
+        columns = {self.key: "bigint", **self.source.columns}
+        ranges_of = self.id if self.is_versioned else None
+        return Table(f"dim_{self.subject}", columns, unique=(self.key, self.id), ranges_of=ranges_of)
 
     def current(self, source_rows: DataFrame) -> DataFrame:
         """The source's current row for each id."""
         return latest(source_rows, self.id, whole_row=True) if self.is_versioned else source_rows
 
-    def keyed(self, source_rows: DataFrame) -> DataFrame:
-        """The dimension's rows, with surrogate keys from 1 to their number."""
-        return number_rows(self.current(source_rows), self.id, self.key)
-
 
 CLINIC = Dimension("clinic", CLINICS, "unknown_clinic")
 APPT_TYPE = Dimension("appt_type", APPOINTMENT_TYPES, "unknown_type")
@@ -117,10 +114,16 @@ VERSION_COLUMNS = {name: kind for name, kind in APPOINTMENTS.columns.items() if
 # Current appointments that are no facts, because the dimension named by `waits_for` lacks their id.
 HELD = Table("held_appointments", {**VERSION_COLUMNS, "waits_for": "string"})
 
+BOOKED_DATE = "date_sub(appointment_date, wait_days)"
 IS_FACT = "waits_for IS NULL"
 IS_HELD = "waits_for IS NOT NULL"
 
 
+def hot_ids(appointments: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> HotKeys:
+    """One probe of the appointments for their joins to all these dimensions."""
+    return HotKeys(appointments, *(dimension.id for dimension in dimensions))
+
+
 def current_appointments(appointments: DataFrame) -> DataFrame:
     """Each appointment's latest row, in the columns that the mart uses."""
     return latest(appointments.selectExpr(*VERSION_COLUMNS), "appointment_id")
@@ -132,10 +135,10 @@ def keyed_appointments(appointments: DataFrame, read: Callable[[Table], DataFram
     `read` supplies the stored dimensions. `waits_for` is null if all four keys were found. It is
     'patient' only if the patient alone is missing.
     """
-    rows = current_appointments(appointments)
+    rows, origin = current_appointments(appointments), hot_ids(appointments)
     for dimension in DIMENSIONS:
         keys = read(dimension.table).selectExpr(dimension.id, dimension.key)
-        rows = join_lookup(rows, keys, dimension.id, "left", origin=appointments)
+        rows = join_lookup(rows, keys, dimension.id, "left", origin=origin)
     missing = " ".join(f"WHEN {each.key} IS NULL THEN '{each.subject}'" for each in reversed(DIMENSIONS))
     derived = named(
         date_key=date_key("appointment_date"),
@@ -154,11 +157,11 @@ def with_dimensions(
     facts: DataFrame, read: Callable[[Table], DataFrame], *attributes: str, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
     """Follow the facts' surrogate keys to the stored dimensions, adding their source ids and `attributes`."""
-    rows = facts
+    rows, origin = facts, HotKeys(facts, *(dimension.key for dimension in dimensions))
     for dimension in dimensions:
         wanted = [name for name in attributes if name in dimension.attributes]
         lookup = read(dimension.table).selectExpr(dimension.key, dimension.id, *wanted)
-        rows = join_lookup(rows, lookup, dimension.key, origin=facts)
+        rows = join_lookup(rows, lookup, dimension.key, origin=origin)
     return rows
 
 
@@ -166,3 +169,9 @@ def facts_by_source_id(read: Callable[[Table], DataFrame]) -> DataFrame:
     """The stored fact table with the source system's ids in place of the surrogate keys."""
     ids = {dimension.key: dimension.id for dimension in DIMENSIONS}
     return with_dimensions(read(FACT), read).selectExpr(*(ids.get(name, name) for name in FACT_COLUMNS))
+
+
+def as_versions(facts: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Facts turned back into the appointment rows that they were made from."""
+    rows = with_dimensions(facts, read).selectExpr("*", f"{BOOKED_DATE} AS booked_date")
+    return rows.selectExpr(*VERSION_COLUMNS)

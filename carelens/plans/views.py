@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,10 +11,13 @@ from pyspark.sql import DataFrame
 from carelens.functions import named
 from carelens.functions.dates import WAIT_DAYS, date_parts
 from carelens.functions.measures import measure
+from carelens.functions.status import status_flags
+from carelens.operators.lookups import every_salt, salt
 from carelens.plans.calendar import Calendar
-from carelens.plans.star import ALL_BUT_PATIENT, DIMENSIONS, Dimension, current_appointments
+from carelens.plans.star import ALL_BUT_PATIENT, BOOKED_DATE, DIMENSIONS, FACT, Dimension, current_appointments
 from carelens.plans.visits import keep_known, kpi_visits
 from carelens.schemas import Table
+from carelens.session import staged
 from carelens.sources.extract import Inputs
 
 # KPI rows are grouped by these exact texts, so namesakes merge.
@@ -67,25 +72,36 @@ DETAIL_VIEW = Table(
 )
 
 
-def _star_joins(*dimensions: Dimension) -> str:
-    return " ".join(f"JOIN {{{dimension.table.name}}} USING ({dimension.key})" for dimension in dimensions)
-
-
-# For the catalog. Mart tables appear in braces. Both sides of each join are plain scans, so Spark
-# broadcasts a dimension whose files are small enough, and adaptive execution splits hot keys otherwise.
-KPI_VIEW_SQL = f"""
-    SELECT {", ".join(KPI_GROUP)}, {", ".join(f"{sql} AS {name}" for name, sql in KPI_MEASURES.items())}
-    FROM {{fact_appointment}} JOIN {{dim_date}} USING (date_key) {_star_joins(*ALL_BUT_PATIENT)}
-    GROUP BY {", ".join(KPI_GROUP)}
-"""
-
-DETAIL_VIEW_SQL = f"""
-    SELECT {", ".join(DETAIL_VIEW.columns)}
-    FROM {{fact_appointment}}
-    SEMI JOIN {{dim_date}} USING (date_key)
-    JOIN (SELECT date_key AS booked_date_key, cal_date AS booked_date FROM {{dim_date}}) USING (booked_date_key)
-    {_star_joins(*DIMENSIONS)}
-"""
+def view_definitions(
+    scan: Callable[[Table], str], calendar: Calendar, salts: Callable[[Dimension], str | None]
+) -> dict[str, str]:
+    """The SQL of both views for the catalog, by name.
+
+    Args:
+        scan: Gives the query for a mart table.
+        salts: Gives the SQL for how many pieces each of a dimension's keys is dealt into, if any is hot.
+    """
+
+    def star(dimensions: tuple[Dimension, ...], *dates: str) -> str:
+        fact_columns, joins = ["*", f"{BOOKED_DATE} AS booked_date"], []
+        for dimension in dimensions:
+            lookup, keys = scan(dimension.table), dimension.key
+            if pieces := salts(dimension):
+                piece = f"{dimension.subject}_salt"
+                fact_columns.append(f"{salt('appointment_id', pieces)} AS {piece}")
+                lookup, keys = f"SELECT *, {every_salt(pieces)} AS {piece} FROM ({lookup})", f"{keys}, {piece}"
+            joins.append(f"JOIN ({lookup}) USING ({keys})")
+        facts = f"SELECT {', '.join(fact_columns)} FROM ({scan(FACT)})"
+        return f"FROM ({facts}) {' '.join(joins)} WHERE {calendar.covers(*dates)}"
+
+    formulas = {**date_parts("appointment_date"), **KPI_MEASURES}
+    kpi_columns = ", ".join(f"{formulas.get(name, name)} AS {name}" for name in KPI_VIEW.columns)
+    groups = ", ".join(("appointment_date", *KPI_NAMES))
+    detail_columns = ", ".join(DETAIL_VIEW.columns)
+    return {
+        KPI_VIEW.name: f"SELECT {kpi_columns} {star(ALL_BUT_PATIENT, 'appointment_date')} GROUP BY {groups}",
+        DETAIL_VIEW.name: f"SELECT {detail_columns} {star(DIMENSIONS, 'appointment_date', 'booked_date')}",
+    }
 
 
 def group_kpis(visits: DataFrame) -> DataFrame:
@@ -104,6 +120,17 @@ def detail_rows(inputs: Inputs, as_of: date) -> DataFrame:
     return with_details(current_appointments(inputs.appointments), inputs, as_of).selectExpr(*DETAIL_VIEW.columns)
 
 
+@contextmanager
+def both_views(inputs: Inputs, as_of: date) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The rows of the KPI view and of the detail view, from one joined pass that lasts while the block runs."""
+    calendar = Calendar.around(as_of)
+    dated = current_appointments(inputs.appointments).where(calendar.covers("appointment_date"))
+    joined = keep_known(dated, inputs, *DETAIL_VIEW.columns).selectExpr("*", f"{WAIT_DAYS} AS wait_days")
+    with staged(joined.selectExpr(*DETAIL_VIEW.columns)) as rows:
+        kpi = group_kpis(rows.select("*", *named(**status_flags("status"))))
+        yield kpi, rows.where(calendar.covers("booked_date"))
+
+
 def with_details(current: DataFrame, inputs: Inputs, as_of: date) -> DataFrame:
     """Keep the `current` appointments that the detail view covers, and add the columns they lack of it."""
     covered = current.where(Calendar.around(as_of).covers("appointment_date", "booked_date"))

@@ -25,7 +25,7 @@ from carelens.functions.status import outcome_code, outcome_flags
 from carelens.operators.lookups import flag_missing, join_lookup
 from carelens.operators.versions import latest
 from carelens.plans.calendar import Calendar
-from carelens.plans.star import DIMENSIONS, Dimension
+from carelens.plans.star import DIMENSIONS, Dimension, hot_ids
 from carelens.sources.extract import Inputs
 
 START_HOUR = "(start_second div 3600)"
@@ -87,12 +87,13 @@ def keep_known(
 
     A report that aggregates by an id can leave that one out of `dimensions` and join it afterwards.
     """
+    origin = hot_ids(inputs.appointments, dimensions)
     for dimension in dimensions:
         lookup = inputs[dimension.source]
         wanted = [name for name in attributes if name in dimension.attributes]
         if wanted:
             lookup = dimension.current(lookup.selectExpr(dimension.id, *wanted, "created_at")).drop("created_at")
-        rows = join_lookup(rows, lookup, dimension.id, "inner" if wanted else "semi", origin=inputs.appointments)
+        rows = join_lookup(rows, lookup, dimension.id, "inner" if wanted else "semi", origin=origin)
     return rows
 
 
@@ -100,7 +101,8 @@ def with_unknown_flags(
     rows: DataFrame, inputs: Inputs, dimensions: Sequence[Dimension] = DIMENSIONS, spread_by: str = "appointment_id"
 ) -> DataFrame:
     """Add one flag per dimension to appointment `rows`, true where the id is missing from its table."""
+    origin = hot_ids(inputs.appointments, dimensions)
     for dimension in dimensions:
         lookup, flag = inputs[dimension.source], dimension.unknown_flag
-        rows = flag_missing(rows, lookup, dimension.id, flag, spread_by=spread_by, origin=inputs.appointments)
+        rows = flag_missing(rows, lookup, dimension.id, flag, spread_by=spread_by, origin=origin)
     return rows

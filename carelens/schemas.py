@@ -8,6 +8,12 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from carelens.functions.dates import month_key
+
+# Ranges of about a million ids wrap around this many folders, so that sparse ids cannot make one each.
+_ID_RANGE_BITS = 20
+_ID_RANGES = 1024
+
 
 class LoadRefused(ValueError):
     """Rows break their table's declared schema or keys, so they were not published."""
@@ -24,6 +30,7 @@ class Table:
         clock_times: Text columns that hold a time of day as HH:mm:ss.
         unique: Columns each of which alone identifies a row.
         month_of: Date column by whose month the stored table is partitioned.
+        ranges_of: Id column by whose ranges it is partitioned instead.
         cluster_by: Columns by which rows are laid out in order within each month.
     """
 
@@ -34,6 +41,7 @@ class Table:
     clock_times: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     month_of: str | None = None
+    ranges_of: str | None = None
     cluster_by: tuple[str, ...] = ()
 
     @property
@@ -46,6 +54,18 @@ class Table:
         """The first column, which in every source table is the id."""
         return next(iter(self.columns))
 
+    @property
+    def part_column(self) -> str:
+        """The name under which a partitioned table's folders show their part."""
+        return "id_range" if self.ranges_of else "month_key"
+
+    @property
+    def part(self) -> str | None:
+        """SQL for the part of the stored table that a row belongs in, such as its yyyymm month, if it has parts."""
+        if self.ranges_of:
+            return f"pmod(shiftright({self.ranges_of}, {_ID_RANGE_BITS}), {_ID_RANGES})"
+        return self.month_of and month_key(self.month_of)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Match `rows` to the columns by name. Narrower types widen; a missing or unfit column fails."""
         found = dict(rows.dtypes)
@@ -134,6 +154,18 @@ SOURCE_TABLES = (CLINICS, PROVIDERS, APPOINTMENT_TYPES, PATIENTS, APPOINTMENTS)
 APPOINTMENT_UPDATES = replace(APPOINTMENTS, name="appointment_updates")
 PATIENT_UPDATES = replace(PATIENTS, name="patient_updates")
 
+# When providers are on duty. A shift's end is excluded, and one that does not close after it opens covers nothing.
+PROVIDER_ROSTERS = Table(
+    "provider_rosters",
+    {
+        "shift_id": "bigint",
+        "provider_id": "bigint",
+        "clinic_id": "bigint",
+        "opens_at": "timestamp_ntz",
+        "closes_at": "timestamp_ntz",
+    },
+)
+
 # Untyped input: CSV lines from outlying desks, and registration forms.
 APPOINTMENT_LINES = Table("appointment_lines", {"line_id": "bigint", "file_name": "string", "line_text": "string"})
 PATIENT_INTAKE = Table("patient_intake", {"intake_id": "bigint", **dict.fromkeys(PATIENTS.columns, "string")})

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.operators.rules import count_violations
-from carelens.schemas import SOURCE_TABLES, LoadRefused, Table
+from carelens.operators.rules import require_valid
+from carelens.schemas import SOURCE_TABLES, Table
 
 CATALOG_PREFIX = "catalog:"
 
@@ -51,8 +51,7 @@ def read_source(spark: SparkSession, source_dir: str, table: Table) -> DataFrame
 def read_delivery(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
     """A delivery that is about to be loaded. It bypasses staging, so it is refused here if a value breaks a rule."""
     rows = read_source(spark, source_dir, table)
-    if violations := count_violations(rows, table):
-        raise LoadRefused(f"Values break the schema: {violations} in {table.name}.")
+    require_valid(rows, table)
     return rows
 
 
@@ -61,6 +60,16 @@ def read_inputs(spark: SparkSession, source_dir: str) -> Inputs:
     return Inputs.read_with(lambda table: read_source(spark, source_dir, table))
 
 
+def source_digest(spark: SparkSession, source_dir: str, *tables: Table) -> str:
+    """A text that changes whenever a file of these tables is added, removed or rewritten. No file is opened."""
+    paths = []
+    for table in tables:
+        name = _catalog_name(source_dir, table)
+        paths += spark.table(name).inputFiles() if name else [f"{source_dir}/{table.name}.parquet"]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.selectExpr("concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def stream_source(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
     """One table of the extract as a stream, to which every new Parquet file adds its rows."""
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS)

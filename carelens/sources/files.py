@@ -46,14 +46,22 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. Fails if the name is taken."""
-        draft, final = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"Another job has already written {final.toString()}.")
+        self.rename(draft, name)
+
+    def exists(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._child(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move an entry within the folder. Fails if the new name is taken."""
+        if self.exists(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"Another job has already written {self.url}/{new_name}.")
 
     def _child(self, name: str) -> Any:
         return self._hadoop_path(self._root, name)
@@ -80,11 +88,11 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
         newest = self._folder.last_name("*.json")
-        self._number = int(newest.removesuffix(".json")) if newest else 0
+        self.number = int(newest.removesuffix(".json")) if newest else 0
         self.latest: dict[str, Any] = json.loads(self._folder.read_text(newest)) if newest else {}
 
     def add(self, entry: dict[str, Any]) -> None:
         """Put a new entry in force. Fails if another job added one since this journal was opened."""
-        self._folder.add_text(f"{self._number + 1:010d}.json", json.dumps(entry, indent=1, sort_keys=True))
-        self._number += 1
+        self._folder.add_text(f"{self.number + 1:010d}.json", json.dumps(entry, indent=1, sort_keys=True))
+        self.number += 1
         self.latest = entry

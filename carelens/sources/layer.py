@@ -11,17 +11,15 @@ from __future__ import annotations
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.dates import month_key
-from carelens.operators.rules import require_unique
+from carelens.operators.rules import require_new_keys, require_unique
 from carelens.schemas import Table
 from carelens.sources.files import Folder, Journal
 
-MONTH_COLUMN = "month_key"
 _UNPARTITIONED = "all"
 
 _log = logging.getLogger(__name__)
@@ -31,7 +29,7 @@ class Layer:
     """The tables under one folder as last published, plus whatever this object has written since.
 
     Attributes:
-        listing: For each table, the relative folders that hold each of its months.
+        listing: For each table, the relative folders that hold each of its parts, such as months.
         notes: Small facts that are published together with the tables, such as a stream's position.
     """
 
@@ -46,25 +44,24 @@ class Layer:
         """Whether the table exists, with or without rows."""
         return table.name in self.listing
 
-    def folders(self, table: Table, months: Collection[int] | None = None) -> list[str]:
-        """The table's folders relative to the layer, optionally only those of some yyyymm months."""
-        parts = self.listing.get(table.name, {})
-        wanted = parts if months is None else map(str, months)
-        return [folder for part in wanted for folder in parts.get(part, [])]
+    def folders(self, table: Table, parts: Collection[int] | None = None) -> list[str]:
+        """The table's folders relative to the layer, optionally only those that may hold rows of some parts."""
+        return _flatten(self._divide(table, parts)[0])
 
-    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
-        """The table's rows, or none if it was never written. Other months' files are not opened."""
-        return self._scan(table, self.folders(table, months))
+    def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
+        """The table's rows, or none if it was never written. Other parts' files are not opened."""
+        return self._scan(table, self.folders(table, parts))
 
     def as_sql(self, table: Table) -> str:
         """A query for the table as it stands, which any session can run or store in a view."""
         partitions_by_write = defaultdict(list)
         for folder in self.folders(table):
-            write, _, month = folder.partition(f"/{MONTH_COLUMN}=")
-            partitions_by_write[write].append(f"{MONTH_COLUMN} = {month}" if month else "true")
+            write, _, part = folder.partition(f"/{table.part_column}=")
+            partitions_by_write[write].append(part)
         scans = (
-            f"SELECT {', '.join(table.columns)} FROM parquet.`{self.path}/{write}` WHERE {' OR '.join(partitions)}"
-            for write, partitions in partitions_by_write.items()
+            f"SELECT {', '.join(table.columns)} FROM parquet.`{self.path}/{write}`"
+            + (f" WHERE {table.part_column} IN ({', '.join(parts)})" if all(parts) else "")
+            for write, parts in partitions_by_write.items()
         )
         return " UNION ALL ".join(scans) or _no_rows(table)
 
@@ -76,33 +73,37 @@ class Layer:
         """Leave every table out of the next release. Their files stay."""
         self.listing = {}
 
-    def replace(self, table: Table, rows: DataFrame, months: Collection[int] | None = None) -> None:
-        """Replace the whole table with `rows`, or only the given months."""
-        stored = self.listing.get(table.name, {})
-        kept = {} if months is None else {part: stored[part] for part in stored if int(part) not in months}
-        self._adopt(table, self._write(table, table.conform(rows)), kept)
+    def replace(self, table: Table, rows: DataFrame, parts: Collection[int] | None = None) -> None:
+        """Replace the whole table with `rows`, or only some parts: all in which their keys are stored."""
+        self._adopt(table, self._write(table, table.conform(rows)), kept=self._divide(table, parts)[1])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add `rows` without touching a stored file."""
-        self._adopt(table, self._write(table, table.conform(rows)), self.listing.get(table.name, {}))
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends have left in small files."""
-        rows = self.read(table)
-        self.replace(table, rows if table.month_of else rows.hint("rebalance"))
+        """Add `rows` without touching a stored file. They are refused if they repeat a stored key."""
+        written = self._write(table, table.conform(rows))
+        if written and self.folders(table):
+            require_new_keys(self._scan(table, written.values()), self.read(table), table)
+        self._adopt(table, written, kept=self.listing.get(table.name, {}))
+
+    def compact(self, table: Table, most_folders: int = 1) -> None:
+        """Rewrite those parts of a table that appends have spread over more than `most_folders` folders."""
+        stored = self.listing.get(table.name, {})
+        crowded = {part: folders for part, folders in stored.items() if len(folders) > most_folders}
+        if crowded:
+            rows = self._scan(table, _flatten(crowded))
+            written = self._write(table, rows if table.part else rows.hint("rebalance"))
+            self._adopt(table, written, kept={part: stored[part] for part in stored.keys() - crowded.keys()})
 
     def replace_pair(self, table: Table, other: Table, rows: DataFrame, is_other: str) -> None:
-        """Replace a partitioned table and an unpartitioned `other` in one pass over rows with both their columns."""
-        written = self._write(table, rows, f"IF({is_other}, 0, {month_key(table.month_of)})")
+        """Replace a table of months and an unpartitioned `other` in one pass over rows with both their columns."""
+        written = self._write(table, rows, f"IF({is_other}, 0, {table.part})")
         set_aside = written.pop("0", None)
         self._adopt(table, written, kept={})
         self._adopt(other, {_UNPARTITIONED: set_aside} if set_aside else {}, kept={})
 
-    def replace_files(self, table: Table, write: Callable[[str], None]) -> None:
-        """Replace a table that is not Parquet. `write` is given a new folder to fill."""
-        folder = _new_folder(table)
-        write(f"{self.path}/{folder}")
-        self.listing[table.name] = {_UNPARTITIONED: [folder]}
+    @property
+    def release(self) -> int:
+        """The number of the release that this object started from or last published, or 0 before the first."""
+        return self._releases.number
 
     def publish(self) -> None:
         """Show readers everything written so far, in one step."""
@@ -114,12 +115,19 @@ class Layer:
 
         Older queries may still be reading them, and an unfinished job may be about to publish them.
         """
-        in_use = {folder for parts in self.listing.values() for folders in parts.values() for folder in folders}
+        in_use = {folder for parts in self.listing.values() for folder in _flatten(parts)}
         written = self._children(table.name, "*")
-        if table.month_of:
-            written = [month for write in written for month in self._children(write, f"{MONTH_COLUMN}=*")]
+        if table.part:
+            pattern = f"{table.part_column}=*"
+            written = [part for write in written for part in self._children(write, pattern) or [write]]
         return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
 
+    def _divide(self, table: Table, parts: Collection[int] | None) -> tuple[dict[str, list[str]], ...]:
+        """The stored parts that may hold rows of `parts`, and the others. Rows stored unpartitioned may be of any."""
+        stored = self.listing.get(table.name, {})
+        wanted = stored.keys() if parts is None else {_UNPARTITIONED, *map(str, parts)}
+        return tuple({part: stored[part] for part in stored if (part in wanted) == side} for side in (True, False))
+
     def _children(self, folder: str, pattern: str) -> list[str]:
         return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names(pattern)]
 
@@ -127,16 +135,16 @@ class Layer:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(table.ddl).parquet(*paths) if paths else self.spark.sql(_no_rows(table))
 
-    def _write(self, table: Table, rows: DataFrame, month: str | None = None) -> dict[str, str]:
-        """Write `rows` to a new folder, and return the relative folder of each month."""
-        folder = _new_folder(table)
+    def _write(self, table: Table, rows: DataFrame, part: str | None = None) -> dict[str, str]:
+        """Write `rows` to a new folder, and return the relative folder of each part."""
+        folder = f"{table.name}/{uuid.uuid4().hex[:16]}"
         path = f"{self.path}/{folder}"
-        if not table.month_of:
+        if not table.part:
             rows.write.parquet(path)
             return {_UNPARTITIONED: folder}
-        dated = rows.withColumn(MONTH_COLUMN, F.expr(month or month_key(table.month_of)))
-        _laid_out(table, dated).write.partitionBy(MONTH_COLUMN).parquet(path)
-        return {child.rpartition("=")[2]: child for child in self._children(folder, f"{MONTH_COLUMN}=*")}
+        placed = rows.withColumn(table.part_column, F.expr(part or table.part))
+        _laid_out(table, placed).write.partitionBy(table.part_column).parquet(path)
+        return {child.rpartition("=")[2]: child for child in self._children(folder, f"{table.part_column}=*")}
 
     def _adopt(self, table: Table, written: dict[str, str], kept: dict[str, list[str]]) -> None:
         """Make newly written folders part of the table, unless their rows repeat one of its keys."""
@@ -145,25 +153,26 @@ class Layer:
         self.listing[table.name] = kept | {part: [*kept.get(part, []), new] for part, new in written.items()}
 
 
-def months_in(table: Table, rows: DataFrame) -> list[int] | None:
-    """The months of `table` that `rows` fall in, or None if the table is not partitioned."""
-    if not table.month_of:
-        return None
-    return [row[0] for row in rows.selectExpr(month_key(table.month_of)).distinct().collect()]
+def parts_in(table: Table, rows: DataFrame) -> list[int] | None:
+    """The parts of `table` that `rows` fall in. If the table has no parts, that is None unless there are no rows."""
+    if not table.part:
+        return [] if rows.isEmpty() else None
+    return [row[0] for row in rows.selectExpr(table.part).distinct().collect()]
 
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather each month into few, even files. A large month or a hot key spans several tasks."""
+    """Gather each part into few, even files. A large part or a hot key spans several tasks."""
     if not table.cluster_by:
-        return rows.hint("rebalance", MONTH_COLUMN).sortWithinPartitions(MONTH_COLUMN, table.month_of)
-    order = [MONTH_COLUMN, *table.cluster_by]
+        order = table.month_of or table.ranges_of
+        return rows.hint("rebalance", table.part_column).sortWithinPartitions(table.part_column, order)
+    order = [table.part_column, *table.cluster_by]
     # The input split comes last, so that even a mass of identical rows can be cut into ranges.
     ranges = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(*order, "_split")
     return ranges.drop("_split").sortWithinPartitions(*order)
 
 
-def _new_folder(table: Table) -> str:
-    return f"{table.name}/{uuid.uuid4().hex[:16]}"
+def _flatten(parts: dict[str, list[str]]) -> list[str]:
+    return [folder for part in sorted(parts) for folder in parts[part]]
 
 
 def _no_rows(table: Table) -> str:

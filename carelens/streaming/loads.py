@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -11,17 +12,25 @@ from carelens.functions import named
 from carelens.operators.versions import matching_rows
 from carelens.plans.calendar import DEFAULT_AS_OF
 from carelens.plans.star import facts_by_source_id
-from carelens.quality.intake import IS_ACCEPTED, IS_REJECTED, parse_lines, store_parsed
+from carelens.quality.intake import (
+    DESK_APPOINTMENTS,
+    DESK_QUARANTINE,
+    IS_ACCEPTED,
+    IS_REJECTED,
+    parse_lines,
+    store_parsed,
+)
 from carelens.schemas import APPOINTMENT_LINES, APPOINTMENTS, Table
 from carelens.session import run_together, staged
 from carelens.sources.extract import FILE_STREAM_OPTIONS, read_inputs, stream_source
-from carelens.sources.layer import Layer
+from carelens.sources.layer import Layer, parts_in
 from carelens.streaming.runner import run_stream
-from carelens.warehouse.incremental import merge_appointments
+from carelens.warehouse.incremental import follow_source, merge_appointments
 from carelens.warehouse.layout import Warehouse
 from carelens.warehouse.mart import add_dimensions
 from carelens.warehouse.merging import fold_in
-from carelens.warehouse.views import DIMENSION_TABLES, publish_mart
+from carelens.warehouse.raw import append_versions, with_load_number
+from carelens.warehouse.views import publish_mart
 
 DESK_LEDGER = Table(
     "desk_ledger",
@@ -36,17 +45,24 @@ DESK_LEDGER = Table(
     },
 )
 
+# Streamed rows are stored by month. A redelivered row has the same date, so only its month is searched for it.
+_STREAMED_APPOINTMENTS = replace(APPOINTMENTS, month_of="appointment_date")
 _VERSION_KEY = ["created_at", "appointment_id"]
+# Each batch adds a folder. Beyond this many, those of one month or of an unpartitioned table are merged.
+MOST_FOLDERS = 32
 
 
 def append_unseen(raw: Layer, batch: DataFrame) -> None:
     """Append the versions of appointments that the raw table does not hold yet."""
-    if not raw.has(APPOINTMENTS):
-        raw.append(APPOINTMENTS, batch.distinct())
+    table = _STREAMED_APPOINTMENTS
+    if not raw.has(table):
+        append_versions(raw, table, batch.distinct())
         return
     with staged(batch.distinct()) as arrived:
-        seen = matching_rows(raw.read(APPOINTMENTS).selectExpr(*_VERSION_KEY), arrived, _VERSION_KEY)
-        raw.append(APPOINTMENTS, arrived.join(seen.distinct(), _VERSION_KEY, "anti"))
+        stored = raw.read(table, parts_in(table, arrived)).selectExpr(*_VERSION_KEY)
+        seen = matching_rows(stored, arrived, _VERSION_KEY).distinct()
+        append_versions(raw, table, arrived.join(seen, _VERSION_KEY, "anti"))
+    raw.compact(with_load_number(table), MOST_FOLDERS)
 
 
 def take_in_lines(raw: Layer, lines: DataFrame) -> None:
@@ -69,6 +85,8 @@ def take_in_lines(raw: Layer, lines: DataFrame) -> None:
         entries = parsed.groupBy("file_name").agg(*named(**counts, **dates))
         steps = [partial(store_parsed, parsed, raw.append), partial(fold_in, raw, DESK_LEDGER, entries, combine)]
         run_together(raw.spark, steps)
+    for table in (DESK_APPOINTMENTS, DESK_QUARANTINE):
+        raw.compact(table, MOST_FOLDERS)
 
 
 def landing_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -120,13 +138,20 @@ def stream_fact_upsert(
 ) -> DataFrame:
     """Keep the fact table current from versions that arrive late, twice or out of order.
 
-    Dimensions that the mart lacks are built first. Returns the facts under their source ids.
+    Dimensions that the mart lacks are built first, and changes to the lookup lists are taken over.
+    Returns the facts under their source ids.
     """
-    warehouse = Warehouse(spark, target)
+
+    def apply_batch(mart: Layer, batch: DataFrame) -> None:
+        if every:
+            follow_source(mart, read_inputs(spark, source_dir), as_of)
+        merge_appointments(mart, batch)
+
+    warehouse, inputs = Warehouse(spark, target), read_inputs(spark, source_dir)
     mart = warehouse.mart()
-    if not all(map(mart.has, DIMENSION_TABLES)):
-        add_dimensions(mart, read_inputs(spark, source_dir), as_of)
-        publish_mart(mart)
+    follow_source(mart, inputs, as_of)
+    add_dimensions(mart, inputs, as_of)
+    publish_mart(mart)
     versions = stream_source(spark, source_dir, APPOINTMENTS)
-    run_stream(versions, "fact_upsert", warehouse.mart, merge_appointments, every, publish_mart)
+    run_stream(versions, "fact_upsert", warehouse.mart, apply_batch, every, publish_mart)
     return facts_by_source_id(warehouse.mart().read)

@@ -19,10 +19,10 @@ from carelens.plans.visits import HAS_UNKNOWN_ID, current_visits, with_unknown_f
 from carelens.schemas import APPOINTMENTS, Table
 from carelens.session import run_together, staged
 from carelens.sources.extract import Inputs, read_inputs, stream_source
-from carelens.sources.layer import Layer
+from carelens.sources.layer import Layer, parts_in
 from carelens.streaming.runner import run_stream
 from carelens.warehouse.layout import Warehouse
-from carelens.warehouse.merging import apply_changes, fold_in
+from carelens.warehouse.merging import apply_changes, fold_in, parts_holding
 
 _TRACKED = {"appointment_id": "bigint", "created_at": "timestamp_ntz", "appointment_date": "date"}
 
@@ -54,11 +54,12 @@ DAILY_KPI = Table(
 NO_SHOW_DAYS = Table(
     "no_show_days",
     {"patient_id": "bigint", "appointment_date": "date", "no_shows": "bigint"},
-    month_of="appointment_date",
+    ranges_of="patient_id",
 )
 ALERTS = Table(
     "repeat_no_show_alerts",
     {"patient_id": "bigint", "first_alert_date": "date", "last_alert_date": "date", "peak_no_shows": "bigint"},
+    ranges_of="patient_id",
 )
 
 _FEED_COUNTS = {
@@ -76,11 +77,14 @@ def track_versions(live: Layer, table: Table, visits: DataFrame, on_change: Call
         live.replace(table, visits)
         on_change(live.read(table).selectExpr("*", "1 AS sign"))
         return
-    with changes_from(live.read(table), table.conform(visits), "appointment_id") as changes:
+    with (
+        staged(table.conform(visits)) as offered,
+        changes_from(parts_holding(live, table, offered), offered, "appointment_id") as changes,
+    ):
         run_together(live.spark, [partial(apply_changes, live, table, changes), partial(on_change, changes.signed())])
 
 
-def update_daily_kpi(live: Layer, inputs: Inputs, as_of: date) -> None:
+def update_daily_kpi(live: Layer, inputs: Inputs) -> None:
     """Add the batch in `inputs.appointments` to the daily totals, less the versions that it supersedes."""
     day = ("clinic_id", "appointment_date")
 
@@ -98,9 +102,8 @@ def update_daily_kpi(live: Layer, inputs: Inputs, as_of: date) -> None:
         )
         fold_in(live, DAILY_KPI, changed.where("is_counted").groupBy(*day).agg(*signed_totals), combine)
 
-    is_counted = f"NOT {HAS_UNKNOWN_ID} AND {Calendar.around(as_of).covers('appointment_date')}"
-    visits = with_unknown_flags(current_visits(inputs.appointments), inputs).select("*", *named(is_counted=is_counted))
-    track_versions(live, COUNTED_VISITS, visits, adjust)
+    visits = with_unknown_flags(current_visits(inputs.appointments), inputs)
+    track_versions(live, COUNTED_VISITS, visits.select("*", *named(is_counted=f"NOT {HAS_UNKNOWN_ID}")), adjust)
 
 
 def update_feed_hours(live: Layer, inputs: Inputs) -> None:
@@ -143,9 +146,10 @@ def update_alerts(live: Layer, batch: DataFrame, threshold: int, window_days: in
     def adjust(changed: DataFrame) -> None:
         with staged(combine(changed.where("is_no_show").selectExpr(*day, "sign AS no_shows"))) as deltas:
             fold_in(live, NO_SHOW_DAYS, deltas, combine)
-            touched = deltas.selectExpr("patient_id")
-            fresh = repeat_alerts(live.read(NO_SHOW_DAYS).join(touched, "patient_id", "semi"), threshold, window_days)
-            live.replace(ALERTS, live.read(ALERTS).join(touched, "patient_id", "anti").unionByName(fresh))
+            touched, ranges = deltas.selectExpr("patient_id"), parts_in(ALERTS, deltas)
+            days = live.read(NO_SHOW_DAYS, ranges).join(touched, "patient_id", "semi")
+            others = live.read(ALERTS, ranges).join(touched, "patient_id", "anti")
+            live.replace(ALERTS, others.unionByName(repeat_alerts(days, threshold, window_days)), ranges)
 
     track_versions(live, WATCHED_VISITS, current_visits(batch), adjust)
 
@@ -159,13 +163,15 @@ def stream_daily_clinic_kpi(
 ) -> DataFrame:
     """Keep live KPIs per clinic and day. A newer version of an appointment withdraws the older, however late.
 
-    A version counts if, when it arrives, its ids are known and its date is in the calendar.
+    A version counts if, when it arrives, its ids are known. Every day is stored, and those in the calendar
+    around `as_of` are returned, so a booking far ahead shows once the calendar reaches it.
     """
 
     def apply_batch(live: Layer, batch: DataFrame) -> None:
-        update_daily_kpi(live, replace(read_inputs(spark, source_dir), appointments=batch), as_of)
+        update_daily_kpi(live, replace(read_inputs(spark, source_dir), appointments=batch))
 
-    return _follow(spark, source_dir, target, DAILY_KPI, apply_batch, every).drop("wait_days_sum")
+    all_days = _follow(spark, source_dir, target, DAILY_KPI, apply_batch, every)
+    return all_days.where(Calendar.around(as_of).covers("appointment_date")).drop("wait_days_sum")
 
 
 def stream_feed_monitor(

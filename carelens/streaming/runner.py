@@ -24,7 +24,8 @@ def run_stream(
 
     Spark's checkpoint, kept in the layer, fixes the files of each batch and may replay the last one
     after a failure. The batch number is published in the same release as the batch's tables, so a
-    replay is either skipped or starts from exactly the state that the failed attempt saw.
+    replay is either skipped or starts from exactly the state that the failed attempt saw. A skipped batch
+    is published again, in case the failure came before the catalog's views had followed.
     """
     position = f"stream:{name}"
 
@@ -34,10 +35,10 @@ def run_stream(
         if number < applied:
             raise RuntimeError(f"The checkpoint of {name} is at batch {number}, but its tables are at {applied}.")
         if number == applied:
-            _log.info("Stream %s skips batch %d, which was already published.", name, number)
-            return
-        apply_batch(layer, batch)
-        layer.notes[position] = number
+            _log.info("Stream %s skips batch %d, which was already applied.", name, number)
+        else:
+            apply_batch(layer, batch)
+            layer.notes[position] = number
         publish(layer)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -1,6 +1,6 @@
 """The KPI view as a stored table, for dashboards that cannot wait for the view.
 
-The table is optional. Once it exists, every change to the facts or the calendar maintains it.
+The table is optional. Once it exists, every change to the facts, their names or the calendar maintains it.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from carelens.functions.dates import date_literal
-from carelens.plans.star import FACT
+from carelens.plans.calendar import Calendar
+from carelens.plans.star import DIM_DATE, FACT
 from carelens.plans.views import KPI_VIEW
 from carelens.schemas import Table
 from carelens.sources.layer import Layer
-from carelens.warehouse.views import mart_kpi, stored_calendar
+from carelens.warehouse.views import mart_kpi, stored_calendar, write_calendar
 
 KPI_TABLE = Table("appointment_kpi", KPI_VIEW.columns, month_of="appointment_date")
 
@@ -36,3 +37,12 @@ def follow_facts(mart: Layer, changed_facts: DataFrame) -> None:
     if mart.has(KPI_TABLE):
         in_calendar = changed_facts.where(stored_calendar(mart).covers("appointment_date"))
         refresh_kpi_days(mart, [row[0] for row in in_calendar.selectExpr("appointment_date").distinct().collect()])
+
+
+def set_calendar(mart: Layer, as_of: date) -> None:
+    """Move the calendar to `as_of`, unless it is there. A stored KPI table gains and loses the days that it does."""
+    moved_days = Calendar.around(as_of).days() ^ (stored_calendar(mart).days() if mart.has(DIM_DATE) else set())
+    if moved_days:
+        write_calendar(mart, as_of)
+        if mart.has(KPI_TABLE):
+            refresh_kpi_days(mart, moved_days)

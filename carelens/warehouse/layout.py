@@ -46,9 +46,9 @@ class Warehouse:
         """The star schema."""
         return self.layer(MART)
 
-    def exports(self) -> Layer:
-        """CSV files for the dashboard."""
-        return self.layer("exports")
+    def exports(self) -> Folder:
+        """CSV files for the dashboard, under fixed names."""
+        return Folder(self.spark, f"{self.root}/exports")
 
     def extracts(self) -> Layer:
         """Snapshots, samples and summaries of the views."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import date
 from functools import partial
 
@@ -11,41 +12,36 @@ from carelens.functions import named
 from carelens.functions.dates import month_start
 from carelens.functions.status import NO_SHOW, has_status
 from carelens.operators.lookups import join_lookup
+from carelens.operators.numbering import number_rows
 from carelens.plans.calendar import DEFAULT_AS_OF, Calendar
 from carelens.plans.star import (
-    APPT_TYPE,
-    CLINIC,
     DIM_DATE,
     DIMENSIONS,
     FACT,
     FACT_COLUMNS,
     HELD,
     IS_HELD,
-    PATIENT,
-    PROVIDER,
     Dimension,
     keyed_appointments,
     with_dimensions,
 )
 from carelens.plans.views import DETAIL_VIEW, KPI_VIEW, detail_rows, kpi_rows
 from carelens.schemas import LoadRefused, Table
-from carelens.session import run_together
-from carelens.sources.extract import Inputs, read_inputs, read_source
+from carelens.session import run_together, staged
+from carelens.sources.extract import Inputs, read_inputs
 from carelens.sources.layer import Layer
+from carelens.warehouse.kpi_table import KPI_TABLE
 from carelens.warehouse.layout import Warehouse
-from carelens.warehouse.views import publish_mart, publish_views, published_view
-
-
-def write_calendar(mart: Layer, as_of: date) -> None:
-    """Replace the date dimension with the calendar around `as_of`."""
-    mart.replace(DIM_DATE, Calendar.around(as_of).dimension_rows(mart.spark))
+from carelens.warehouse.views import mart_kpi, publish_mart, publish_views, published_view, write_calendar
 
 
 def write_dimension(mart: Layer, dimension: Dimension, source_rows: DataFrame) -> None:
     """Replace a dimension, giving out new surrogate keys. Stored facts would point astray, so none may exist."""
     if mart.has(FACT):
         raise LoadRefused(f"Facts use the keys of {dimension.table.name}; rebuild the star schema as a whole.")
-    mart.replace(dimension.table, dimension.keyed(source_rows))
+    # Numbering reads its rows twice, so the choice of the latest versions is made once and staged.
+    with staged(dimension.current(source_rows)) if dimension.is_versioned else nullcontext(source_rows) as current:
+        mart.replace(dimension.table, number_rows(current, dimension.id, dimension.key))
 
 
 def add_dimensions(mart: Layer, inputs: Inputs, as_of: date) -> None:
@@ -58,9 +54,19 @@ def add_dimensions(mart: Layer, inputs: Inputs, as_of: date) -> None:
 def write_facts(mart: Layer, appointments: DataFrame) -> None:
     """Replace the fact table, keyed by the mart's dimensions, and hold back what names an unknown id.
 
-    A repeated appointment id refuses the load before the table is touched.
+    A repeated appointment id refuses the load before the table is touched. A stored KPI table follows.
     """
     mart.replace_pair(FACT, HELD, keyed_appointments(appointments, mart.read), IS_HELD)
+    if mart.has(KPI_TABLE):
+        mart.replace(KPI_TABLE, mart_kpi(mart))
+
+
+def clear_mart(mart: Layer) -> None:
+    """Start the next release from nothing. A KPI table stays listed, empty, so that the new facts refill it."""
+    keeps_kpi = mart.has(KPI_TABLE)
+    mart.drop_all()
+    if keeps_kpi:
+        mart.create(KPI_TABLE)
 
 
 def complete_mart(mart: Layer, inputs: Inputs, as_of: date) -> None:
@@ -72,30 +78,10 @@ def complete_mart(mart: Layer, inputs: Inputs, as_of: date) -> None:
 
 def build_mart(mart: Layer, inputs: Inputs, as_of: date) -> None:
     """Replace the whole mart. Readers switch from the old tables to the new ones all at once."""
-    mart.drop_all()
+    clear_mart(mart)
     complete_mart(mart, inputs, as_of)
 
 
-def dim_clinic(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the clinic dimension and return it. Clinics that share a name stay separate."""
-    return _rebuild_dimension(spark, source_dir, target, CLINIC)
-
-
-def dim_provider(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the provider dimension and return it. Inactive providers stay, since they have past visits."""
-    return _rebuild_dimension(spark, source_dir, target, PROVIDER)
-
-
-def dim_appt_type(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the dimension of appointment types and return it."""
-    return _rebuild_dimension(spark, source_dir, target, APPT_TYPE)
-
-
-def dim_patient(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the patient dimension with each patient's latest values and return it. No history is kept."""
-    return _rebuild_dimension(spark, source_dir, target, PATIENT)
-
-
 def fact_appointment(
     spark: SparkSession, source_dir: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -157,10 +143,3 @@ def appointment_kpi(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_
 def appointment_detail(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The detail view: one flat row per appointment whose visit and booking both lie in the calendar."""
     return detail_rows(read_inputs(spark, source_dir), as_of)
-
-
-def _rebuild_dimension(spark: SparkSession, source_dir: str, target: str | None, dimension: Dimension) -> DataFrame:
-    mart = Warehouse(spark, target).mart()
-    write_dimension(mart, dimension, read_source(spark, source_dir, dimension.source))
-    publish_mart(mart)
-    return mart.read(dimension.table).drop("created_at")

@@ -1,66 +1,100 @@
-"""The mart's two views, and their publication in the Spark catalog for SQL users."""
+"""The mart's two views, and the names under which SQL users find them and its tables in the catalog."""
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from carelens.operators.lookups import HotKeys
+from carelens.operators.sizes import fits_broadcast
 from carelens.plans.calendar import Calendar
-from carelens.plans.star import ALL_BUT_PATIENT, DIM_DATE, DIMENSIONS, FACT, with_dimensions
-from carelens.plans.views import DETAIL_VIEW, DETAIL_VIEW_SQL, KPI_VIEW, KPI_VIEW_SQL, group_kpis
+from carelens.plans.star import (
+    ALL_BUT_PATIENT,
+    BOOKED_DATE,
+    DIM_DATE,
+    DIMENSIONS,
+    FACT,
+    PATIENT,
+    PROVIDER,
+    Dimension,
+    with_dimensions,
+)
+from carelens.plans.views import DETAIL_VIEW, KPI_VIEW, group_kpis, view_definitions
 from carelens.schemas import Table
 from carelens.session import run_together
 from carelens.sources.layer import Layer
 
 DIMENSION_TABLES = (DIM_DATE, *(dimension.table for dimension in DIMENSIONS))
+STAR_TABLES = (*DIMENSION_TABLES, FACT)
 
-_DEFINITIONS = {KPI_VIEW.name: KPI_VIEW_SQL, DETAIL_VIEW.name: DETAIL_VIEW_SQL}
+_AS_OF_NOTE = "as_of"
 _SCHEMA_NOTE = "view_schema"
 
 
+def write_calendar(mart: Layer, as_of: date) -> None:
+    """Replace the date dimension with the calendar around `as_of`."""
+    mart.replace(DIM_DATE, Calendar.around(as_of).dimension_rows(mart.spark))
+    mart.notes[_AS_OF_NOTE] = as_of.isoformat()
+
+
 def stored_calendar(mart: Layer) -> Calendar:
     """The range of the mart's date dimension."""
+    if _AS_OF_NOTE in mart.notes:
+        return Calendar.around(date.fromisoformat(mart.notes[_AS_OF_NOTE]))
     return Calendar(*mart.read(DIM_DATE).selectExpr("min(cal_date)", "max(cal_date)").first())
 
 
-def mart_kpi(mart: Layer, facts: DataFrame | None = None) -> DataFrame:
-    """The KPI view's rows from the stored mart, or from only some of its `facts`."""
-    covered = (mart.read(FACT) if facts is None else facts).where(stored_calendar(mart).covers("appointment_date"))
+def mart_kpi(mart: Layer, facts: DataFrame | None = None, calendar: Calendar | None = None) -> DataFrame:
+    """The KPI view's rows from the stored mart, or from only some of its `facts`, or for another calendar."""
+    in_calendar = (calendar or stored_calendar(mart)).covers("appointment_date")
+    covered = (mart.read(FACT) if facts is None else facts).where(in_calendar)
     return group_kpis(with_dimensions(covered, mart.read, *KPI_VIEW.columns, dimensions=ALL_BUT_PATIENT))
 
 
-def mart_detail(mart: Layer) -> DataFrame:
-    """The detail view's rows from the stored mart."""
-    facts = mart.read(FACT).selectExpr("*", "date_sub(appointment_date, wait_days) AS booked_date")
-    covered = facts.where(stored_calendar(mart).covers("appointment_date", "booked_date"))
+def mart_detail(mart: Layer, calendar: Calendar | None = None) -> DataFrame:
+    """The detail view's rows from the stored mart, for its own calendar unless another is given."""
+    facts = mart.read(FACT).selectExpr("*", f"{BOOKED_DATE} AS booked_date")
+    covered = facts.where((calendar or stored_calendar(mart)).covers("appointment_date", "booked_date"))
     return with_dimensions(covered, mart.read, *DETAIL_VIEW.columns).selectExpr(*DETAIL_VIEW.columns)
 
 
+def catalog_name(table: Table) -> str:
+    """What SQL users call a view, or a table of the star schema such as FactAppointment."""
+    return table.name.title().replace("_", "") if table in STAR_TABLES else table.name
+
+
 def publish_views(mart: Layer, schema: str) -> None:
-    """Create or replace both views in a catalog schema. From now on they follow every mart release."""
+    """Name both views and the six tables in a catalog schema. From now on the names follow every release."""
     mart.notes[_SCHEMA_NOTE] = schema
     publish_mart(mart)
 
 
 def publish_mart(mart: Layer) -> None:
-    """Publish the mart's tables and, if it has views in the catalog, move them to the new release.
+    """Publish the mart's tables and, if it has names in the catalog, move them to the new release.
 
-    A view names the folders of a single release, so it can never pair new dimensions with old facts.
+    Each of the two views reads the folders of a single release, so it can never pair new dimensions
+    with old facts. It also carries the hot keys of that release, which it salts if the join shuffles.
     """
     mart.publish()
     schema = mart.notes.get(_SCHEMA_NOTE)
     if schema is None:
         return
-    tables = {table.name: f"({mart.as_sql(table)})" for table in (*DIMENSION_TABLES, FACT)}
-    statements = (
-        f"CREATE OR REPLACE VIEW `{schema}`.{name} AS {definition.format_map(tables)}"
-        for name, definition in _DEFINITIONS.items()
-    )
+    hot = HotKeys(mart.read(FACT), *(dimension.key for dimension in DIMENSIONS))
+
+    def salts(dimension: Dimension) -> str | None:
+        # The two growing dimensions may be too large to broadcast in a reader's session, if not in this one.
+        may_shuffle = dimension in (PATIENT, PROVIDER) or not fits_broadcast(mart.read(dimension.table))
+        return hot.salts(dimension.key) if may_shuffle else None
+
+    queries = view_definitions(mart.as_sql, stored_calendar(mart), salts)
+    queries |= {catalog_name(table): mart.as_sql(table) for table in STAR_TABLES}
+    statements = (f"CREATE OR REPLACE VIEW `{schema}`.{name} AS {query}" for name, query in queries.items())
     mart.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{mart.path}/_catalog'")
     run_together(mart.spark, (partial(mart.spark.sql, statement) for statement in statements))
 
 
 def published_view(mart: Layer, view: Table) -> DataFrame:
-    """A view as SQL users see it, read by its name in the catalog."""
-    return mart.spark.table(f"`{mart.notes[_SCHEMA_NOTE]}`.{view.name}")
+    """A view or table as SQL users see it, read by its name in the catalog."""
+    return mart.spark.table(f"`{mart.notes[_SCHEMA_NOTE]}`.{catalog_name(view)}")
