@@ -11,11 +11,18 @@ from importlib.resources import files
 from string import Template
 
 _JOB_PACKAGES = ("warehouse", "dashboard", "quality", "analysis", "streaming")
+# `$visits` uses the calendar of the default reporting date, and `$later_visits` that of a month later.
+_CALENDARS = {
+    "visits": "DATE '2024-08-24' AND DATE '2026-03-26'",
+    "later_visits": "DATE '2024-09-24' AND DATE '2026-04-23'",
+}
 
 
 def expand(statement: str) -> str:
     """Put the shared common table expressions into a statement."""
-    return Template(statement).substitute(_statements_in("plans"))
+    shared = _statements_in("plans")
+    dated = {name: Template(shared["visits"]).substitute(calendar=days) for name, days in _CALENDARS.items()}
+    return Template(statement).substitute(shared | dated)
 
 
 def crosscheck_queries() -> dict[str, str]:

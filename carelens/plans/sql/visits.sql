@@ -1,4 +1,4 @@
--- The sets of appointments that reports are about, for the default reporting date.
+-- The sets of appointments that reports are about.
 current_visits AS (
     SELECT *,
         lower(rtrim(status, ' ')) AS outcome,
@@ -14,8 +14,8 @@ current_visits AS (
             WHEN start_time < '16' THEN '2-4'
             ELSE '4-6'
         END AS hour_bucket,
-        appointment_date BETWEEN DATE '2024-08-24' AND DATE '2026-03-26' AS date_inside,
-        booked_date BETWEEN DATE '2024-08-24' AND DATE '2026-03-26' AS booking_inside
+        appointment_date BETWEEN $calendar AS date_inside,
+        booked_date BETWEEN $calendar AS booking_inside
     FROM latest_appointments
 ),
 slots AS (SELECT * FROM current_visits WHERE duration_mins > 0 AND outcome NOT IN ('canceled', 'rescheduled')),

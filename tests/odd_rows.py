@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 
-from tests.support import Record, appointment, appt_type, clinic, patient, provider
+from tests.support import Record, appointment, appt_type, clinic, patient, provider, shift
 
 WALK_IN = 0
 LARGEST_ID = 2**63 - 1
@@ -117,6 +117,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[Record]]:
         "appointment_updates": _delivery(draw, _appointment, appointments, range(1500, 1600)),
         "appointment_lines": _lines(),
         "patient_intake": _forms(),
+        "provider_rosters": [_shift(draw, number) for number in range(900)],
     }
 
 
@@ -150,6 +151,14 @@ def _appointment(draw: random.Random, appointment_id: int) -> Record:
     )
 
 
+def _shift(draw: random.Random, shift_id: int) -> Record:
+    """Shifts overlap, touch, pass midnight and the week's end, or close before they open."""
+    day = draw.choice(LANDMARKS) + timedelta(days=draw.choice((-1, 0, 1)))
+    opens = datetime(day.year, day.month, day.day, draw.choice((0, 2, 8, 12, 20)), 0, 0, draw.choice((0, 0, 0, 999)))
+    hours = draw.choice((4, 4, 4, 8, 0.4, 1e-6, 0, -3, 200))
+    return shift(shift_id, opens, opens + timedelta(hours=hours), draw.randrange(len(NAMES) + 2))
+
+
 def _versions(draw: random.Random, make, ids) -> list[Record]:
     """One to three unrelated versions of each id, some of them twice, in no order."""
     rows = [make(draw, each) for each in ids for _ in range(draw.choice((1, 1, 2, 3)))]

@@ -28,6 +28,7 @@ EXTRACT_TABLES = (
     schemas.PATIENT_UPDATES,
     schemas.APPOINTMENT_LINES,
     schemas.PATIENT_INTAKE,
+    schemas.PROVIDER_ROSTERS,
 )
 
 ARROW_TYPES = {
@@ -80,6 +81,11 @@ def appointment(appointment_id: int, **values: Any) -> Record:
     return {"appointment_id": appointment_id, **defaults, **values}
 
 
+def shift(shift_id: int, opens_at: datetime, closes_at: datetime, provider_id: int = 1) -> Record:
+    times = {"opens_at": opens_at, "closes_at": closes_at}
+    return {"shift_id": shift_id, "provider_id": provider_id, "clinic_id": 1, **times}
+
+
 def add_file(folder: str | Path, table: Table, rows: Iterable[Record]) -> Path:
     """Add one Parquet file to a table of the extract in `folder`. A running stream sees it only whole."""
     table_folder = Path(folder) / f"{table.name}.parquet"
@@ -161,6 +167,20 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(rows: DataFrame, holding: str) -> list[list[int]]:
+    """Run a query and return the bytes that each task received, for every shuffle that holds a column."""
+    rows.collect()
+    found, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "ShuffleQueryStage" and holding in node.schema().fieldNames():
+            found.append(list(node.mapStats().get().bytesByPartitionId()))
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(number) for number in range(node.children().size())]
+    return found
+
+
 def _coarse(value: Any) -> Any:
     return round(value, 6) if isinstance(value, float) else value
 

@@ -13,12 +13,23 @@ from carelens.analysis.scheduling import freed_slot_refill, provider_double_book
 from carelens.dashboard.cards import core_kpis
 from carelens.dashboard.trends import weekly_no_show_trend
 from carelens.jobs import all_jobs
-from carelens.plans.views import DETAIL_VIEW, KPI_VIEW
+from carelens.plans.calendar import DEFAULT_AS_OF
+from carelens.plans.views import DETAIL_VIEW, KPI_VIEW, both_views
+from carelens.sources.extract import read_inputs
 from carelens.sources.snapshot import write_current_snapshot
 from carelens.streaming.loads import stream_raw_append
-from carelens.warehouse.mart import appointment_kpi, publish_mart_views
+from carelens.warehouse.mart import appointment_detail, appointment_kpi, publish_mart_views
 from carelens.warehouse.views import published_view
-from tests.support import assert_same_rows, final_plan, settings
+from tests.support import (
+    appointment,
+    assert_same_rows,
+    final_plan,
+    patient,
+    provider,
+    settings,
+    shuffled_bytes,
+    write_extract,
+)
 
 REPORTS = {
     name: job
@@ -81,3 +92,37 @@ def test_a_date_filter_on_a_published_view_reaches_the_fact_files(spark, odd_ext
         for view in (KPI_VIEW, DETAIL_VIEW):
             one_day = published_view(warehouse.mart(), view).where("appointment_date = '2025-03-01'")
             assert "EqualTo(appointment_date,2025-03-01)" in final_plan(one_day)
+
+
+def test_the_published_detail_view_spreads_hot_keys_over_the_tasks(spark, warehouse, tmp_path):
+    visits = [appointment(n, patient_id=n % 3 and n % 2000, provider_id=n % 3 and n % 500) for n in range(30_000)]
+    people = {"patients": [patient(n) for n in range(2000)], "providers": [provider(n) for n in range(500)]}
+    source_dir = write_extract(tmp_path / "source", appointments=visits, **people)
+    plain_shuffles = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
+        "spark.sql.shuffle.partitions": "24",
+    }
+    with settings(spark, plain_shuffles):
+        publish_mart_views(spark, source_dir, warehouse.root, schema="hot")
+        shuffles = shuffled_bytes(published_view(warehouse.mart(), DETAIL_VIEW), holding="appointment_id")
+    assert len(shuffles) == 4
+    assert all(max(tasks) < sum(tasks) / 8 for tasks in shuffles)
+    assert_same_rows(published_view(warehouse.mart(), DETAIL_VIEW), appointment_detail(spark, source_dir))
+
+
+def test_the_dashboard_gets_both_views_from_one_joined_pass(spark, odd_extract):
+    with both_views(read_inputs(spark, odd_extract), DEFAULT_AS_OF) as (kpi, detail):
+        assert kpi.inputFiles() == detail.inputFiles()
+        assert not re.search("Join|max_by", final_plan(kpi) + final_plan(detail))
+
+
+def test_a_report_probes_for_hot_keys_once(spark, odd_extract, monkeypatch):
+    frame_type, probes = type(spark.range(0)), []
+    sample = frame_type.sample
+    monkeypatch.setattr(frame_type, "sample", lambda *args, **named: probes.append(1) or sample(*args, **named))
+    appointment_kpi(spark, odd_extract)
+    assert not probes
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        appointment_kpi(spark, odd_extract)
+    assert len(probes) == 1

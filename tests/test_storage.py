@@ -71,11 +71,19 @@ def test_a_failed_or_refused_write_leaves_the_table_as_it_was(spark, open_layer)
     assert ids(layer.read(NOTES)) == [1]
 
 
+def test_an_append_may_not_repeat_a_stored_key(spark, open_layer):
+    layer = open_layer()
+    layer.append(NOTES, notes(spark, 1, 2))
+    with pytest.raises(LoadRefused, match="already has a row with id 2"):
+        layer.append(NOTES, notes(spark, 2, 3))
+    assert ids(layer.read(NOTES)) == [1, 2]
+
+
 def test_replacing_months_keeps_the_others_files_and_drops_emptied_ones(spark, open_layer):
     layer = open_layer()
     layer.replace(DAYS, days(spark, 1, 2, 3))
     january = layer.read(DAYS, [202501]).inputFiles()
-    layer.replace(DAYS, days(spark, 3, 3, 4), months=[202502, 202503, 202504])
+    layer.replace(DAYS, days(spark, 3, 3, 4), parts=[202502, 202503, 202504])
     layer.append(DAYS, days(spark, 4))
     assert ids(layer.read(DAYS)) == ids(spark.sql(layer.as_sql(DAYS))) == [1, 3, 3, 4, 4]
     assert layer.read(DAYS, [202501]).inputFiles() == january
@@ -91,6 +99,15 @@ def test_compaction_gathers_appended_files(spark, open_layer):
     assert (ids(layer.read(NOTES)), len(layer.read(NOTES).inputFiles())) == ([1, 2, 3], 1)
 
 
+def test_compaction_leaves_months_with_few_folders_alone(spark, open_layer):
+    layer = open_layer()
+    for months in ((1, 2), (1, 2), (2,)):
+        layer.append(DAYS, days(spark, *months))
+    layer.compact(DAYS, most_folders=2)
+    assert [len(layer.folders(DAYS, [month])) for month in (202501, 202502)] == [2, 1]
+    assert ids(layer.read(DAYS)) == [1, 1, 2, 2, 2]
+
+
 def test_the_second_of_two_concurrent_writers_is_turned_away(spark, open_layer):
     first, second = open_layer(), open_layer()
     first.replace(NOTES, notes(spark, 1))

@@ -18,7 +18,11 @@ from carelens.quality.intake import DESK_APPOINTMENTS, DESK_QUARANTINE
 from carelens.schemas import APPOINTMENT_LINES, APPOINTMENTS
 from carelens.sources.extract import stream_source
 from carelens.streaming.loads import stream_csv_intake, stream_raw_append
+from carelens.streaming.monitors import stream_daily_clinic_kpi
 from carelens.streaming.runner import run_stream
+from carelens.warehouse.incremental import merge_appointments
+from carelens.warehouse.mart import publish_mart_views
+from carelens.warehouse.views import publish_mart
 from tests.odd_rows import GOOD_LINE, odd_tables
 from tests.support import add_file, appointment, assert_same_rows, backdate, run_sql, sorted_rows, write_extract
 
@@ -66,6 +70,32 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, warehouse, tm
     assert sorted_rows(warehouse.raw().read(APPOINTMENTS), "appointment_id") == [(1,), (2,)]
 
 
+def test_views_that_a_crash_left_behind_follow_on_the_replay(spark, warehouse, tmp_path):
+    def crash(mart):
+        mart.publish()
+        raise ConnectionError("cluster lost")
+
+    def run(publish):
+        versions = stream_source(spark, source_dir, APPOINTMENTS)
+        run_stream(versions, "facts", warehouse.mart, merge_appointments, publish=publish)
+
+    source_dir = write_extract(tmp_path / "source")
+    publish_mart_views(spark, source_dir, warehouse.root, schema="behind")
+    add_file(source_dir, APPOINTMENTS, [appointment(1)])
+    with pytest.raises(StreamingQueryException, match="cluster lost"):
+        run(crash)
+    assert spark.table("behind.vw_appointment_detail").count() == 0
+    run(publish_mart)
+    assert spark.table("behind.vw_appointment_detail").count() == 1
+
+
+def test_a_booking_beyond_the_calendar_shows_once_the_calendar_reaches_it(spark, warehouse, tmp_path):
+    source_dir = write_extract(tmp_path / "source", appointments=[appointment(1, appointment_date=date(2026, 4, 10))])
+    assert stream_daily_clinic_kpi(spark, source_dir, warehouse.root).isEmpty()
+    later = stream_daily_clinic_kpi(spark, source_dir, warehouse.root, as_of=date(2026, 3, 24))
+    assert sorted_rows(later, "appointment_date", "appt_count") == [(date(2026, 4, 10), 1)]
+
+
 def test_a_stream_with_an_interval_keeps_picking_up_files(spark, warehouse, tmp_path):
     def wait_for(count: int) -> None:
         deadline = time.monotonic() + 120

@@ -15,12 +15,13 @@ from carelens.plans.star import DIMENSIONS, FACT, HELD, facts_by_source_id
 from carelens.plans.views import DETAIL_VIEW, KPI_VIEW
 from carelens.quality.intake import DESK_QUARANTINE, INTAKE_PATIENTS, appointment_csv_ingest, check_column_rules
 from carelens.schemas import APPOINTMENTS, CLINICS, PATIENTS, LoadRefused
+from carelens.warehouse import dimensions as dimension_jobs
 from carelens.warehouse import mart as mart_jobs
 from carelens.warehouse import rebuild
 from carelens.warehouse.exports import DETAIL_EXPORT, KPI_EXPORT
 from carelens.warehouse.layout import Warehouse
 from carelens.warehouse.raw import CLUSTERED_APPOINTMENTS, appointments_clustered_write
-from carelens.warehouse.rebuild import STAGES, Rebuild, count_objects, warehouse_full_rebuild
+from carelens.warehouse.rebuild import STAGES, Rebuild, warehouse_full_rebuild
 from carelens.warehouse.staging import staging_refresh, standardize, standardize_appointments
 from carelens.warehouse.views import published_view
 from tests.odd_rows import GOOD_FORM, GOOD_LINE
@@ -36,7 +37,7 @@ def rebuilt(spark, odd_extract, tmp_path_factory) -> Warehouse:
 
 @pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda dimension: dimension.subject)
 def test_dimensions_copy_current_rows_under_dense_keys(spark, odd_extract, dimension):
-    rows = getattr(mart_jobs, dimension.table.name)(spark, odd_extract).toArrow()
+    rows = getattr(dimension_jobs, dimension.table.name)(spark, odd_extract).toArrow()
     source = "latest_patients" if dimension.is_versioned else dimension.source.name
     expected = run_sql(odd_extract, f"WITH $loaded SELECT * EXCLUDE created_at FROM {source}")
     assert_same_rows(rows.drop([dimension.key]), expected)
@@ -54,20 +55,22 @@ def test_every_appointment_is_either_a_fact_or_held(rebuilt, odd_extract):
 def test_published_views_and_exports_hold_the_views_rows(rebuilt, odd_extract, export, name):
     expected = run_sql(odd_extract, f"WITH $loaded, $visits, ${name} FROM {name}")
     assert_same_rows(published_view(rebuilt.mart(), export.view), expected)
-    assert_same_rows(export.read(rebuilt.exports()), expected)
+    assert_same_rows(export.read(rebuilt), expected)
     files = list(Path(urlparse(export.location(rebuilt.exports())).path).glob("*.csv"))
     assert {file.read_text(encoding="utf-8").partition("\n")[0] for file in files} == {export.header}
 
 
 def test_views_are_in_the_catalog_for_other_sessions(rebuilt):
     listed = {table.name: table.tableType for table in rebuilt.spark.newSession().catalog.listTables("rebuilt")}
-    assert listed == {KPI_VIEW.name: "VIEW", DETAIL_VIEW.name: "VIEW"}
+    tables = ("factappointment", "dimdate", "dimclinic", "dimprovider", "dimappttype", "dimpatient")
+    assert listed == dict.fromkeys((KPI_VIEW.name, DETAIL_VIEW.name, *tables), "VIEW")
 
 
 def test_a_second_rebuild_runs_every_stage_and_doubles_nothing(rebuilt, odd_extract):
-    before = count_objects(rebuilt).toArrow()
-    assert Rebuild(rebuilt, odd_extract, DEFAULT_AS_OF).run() == list(STAGES)
-    assert_same_rows(count_objects(rebuilt), before)
+    again = Rebuild(rebuilt, odd_extract, DEFAULT_AS_OF)
+    before = again.count_objects().toArrow()
+    assert again.run() == list(STAGES)
+    assert_same_rows(again.count_objects(), before)
 
 
 def test_a_crash_in_the_fact_load_hides_the_new_dimensions_and_resumes_there(warehouse, tmp_path, monkeypatch):
@@ -124,7 +127,7 @@ def test_staging_keeps_a_table_whose_new_rows_break_a_rule(spark, warehouse, tmp
 
 def test_one_dimension_cannot_be_rekeyed_under_stored_facts(spark, rebuilt, odd_extract):
     with pytest.raises(LoadRefused, match="as a whole"):
-        mart_jobs.dim_patient(spark, odd_extract, rebuilt.root)
+        dimension_jobs.dim_patient(spark, odd_extract, rebuilt.root)
 
 
 def test_cleaning_twice_changes_nothing(spark, odd_extract):
