@@ -11,7 +11,7 @@ from carelens.llm.html_extraction import extract_main_text
 from carelens.llm.line_dedup import remove_similar_lines
 from carelens.llm.packing import cut_pieces, pack_pieces
 from carelens.llm.quality import fit_quality_model, quality_score
-from carelens.llm.sentence_pieces import decode_ids, encode_texts
+from carelens.llm.sentence_pieces import encode_texts
 from carelens.llm.simhash import group_near_duplicates
 from carelens.llm.substring_dedup import remove_repeated_passages
 from carelens.llm.tables import read_table
@@ -38,7 +38,7 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return decode_ids(encode_texts(_texts(spark, source_dir), model), model).selectExpr(
+    return encode_texts(_texts(spark, source_dir), model, round_trip=True).selectExpr(
         "doc_id",
         "CAST(size(ids) AS bigint) AS n_tokens",
         "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",

@@ -31,6 +31,7 @@ def encode_texts(
     docs: DataFrame,
     model_path: str,
     *,
+    round_trip: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
@@ -38,7 +39,10 @@ def encode_texts(
     """Replace each row's text with `ids`: what the sentencepiece library gives, without begin or end ids.
 
     A null or empty text has no ids. Every row is encoded, whether its id is null or repeated. Other
-    columns are kept, but for one named `ids`.
+    columns are kept, unless a result column has their name.
+
+    Args:
+        round_trip: Also add `decoded`, as `decode_ids` would, without a second Python worker per task.
 
     Raises:
         ValueError: If a piece of the model can reach across white space.
@@ -47,9 +51,12 @@ def encode_texts(
     if model.crosses_words:
         raise ValueError(f"{model_path} has pieces that span words, so words cannot be segmented one by one.")
     blocks = Blocks(docs, id_column, text_column, block_bytes, prepare=model.normalise)
-    return encode_by_chunks(
-        blocks, model, lambda ids, counts: {"ids": to_lists(ids.astype(np.int32), counts)}, "ids array<int>"
-    )
+
+    def shape(ids: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
+        lists = to_lists(ids.astype(np.int32), counts)
+        return {"ids": lists, "decoded": model.decode(lists)} if round_trip else {"ids": lists}
+
+    return encode_by_chunks(blocks, model, shape, "ids array<int>, decoded string" if round_trip else "ids array<int>")
 
 
 def decode_ids(rows: DataFrame, model_path: str, *, ids_column: str = "ids") -> DataFrame:
@@ -109,6 +116,8 @@ class _Model:
         ids = lists.flatten().fill_null(-1).to_numpy()
         unknown = sum_lists((ids < 0) | (ids >= self._size), counts, bool)
         readable = lists.is_valid().to_numpy(zero_copy_only=False) & ~unknown
-        spans = zip(readable, pairwise(offsets_of(counts)))
-        decode = self._processor.decode
-        return pa.array([decode(ids[start:end].tolist()) or "" if ok else None for ok, (start, end) in spans], pa.string())
+        texts = [
+            (self._processor.decode(ids[start:end].tolist()) or "") if is_readable else None
+            for is_readable, (start, end) in zip(readable, pairwise(offsets_of(counts)))
+        ]
+        return pa.array(texts, pa.string())

@@ -25,7 +25,7 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, model, block_bytes):
     noise = ["".join(rng.choices("   ▁\n\tabeé漢.<s>", k=rng.randrange(40))) for _ in range(300)]
     docs = numbered([*ODD_TEXTS, *noise, prose(rng, 30_000)])
     library = SentencePieceProcessor(model_file=model)
-    rows = decode_ids(encode_texts(frame(spark, docs), model, block_bytes=block_bytes), model).collect()
+    rows = encode_texts(frame(spark, docs), model, round_trip=True, block_bytes=block_bytes).collect()
     assert {row.doc_id: row.ids for row in rows} == {doc_id: library.encode(text or "") for doc_id, text in docs}
     assert [row.decoded for row in rows] == [library.decode(row.ids) if row.ids else "" for row in rows]
 
