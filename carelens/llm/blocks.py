@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from carelens.llm.arrays import flat_bytes, offsets_of, run_starts, to_binaries
@@ -35,11 +35,13 @@ _LEAST_BLOCK_BYTES = 2**18
 _BYTES_PER_ROW = 64
 _BLOCKS_PER_TASK = 16
 _LAST_IN_ORDER = 2**63 - 1
-_PARCEL_COLUMNS = "address bigint, sender bigint, topic string, records binary, lengths binary, payloads binary"
+_LEAST_COMPRESSED_BYTES = 2**9
+_CONTENTS = ("records", "lengths", "payloads")
 _PARCEL_SCHEMA = pa.schema(
-    {"address": pa.int64(), "sender": pa.int64(), "topic": pa.string()}
-    | dict.fromkeys(("records", "lengths", "payloads"), pa.binary())
+    {"address": pa.int64(), "sender": pa.int64(), "topic": pa.string(), "compressed": pa.bool_()}
+    | dict.fromkeys(_CONTENTS, pa.binary())
 )
+_PARCEL_COLUMNS = from_arrow_schema(_PARCEL_SCHEMA)
 
 
 class Topic(NamedTuple):
@@ -66,7 +68,9 @@ class Inbox:
 
     def read(self, topic: Topic) -> Messages:
         """The messages of a topic, by sender and then in the order sent."""
-        parcels = self._parcels.filter(pc.equal(self._parcels["topic"], topic.name)).sort_by("sender")
+        parcels = self._parcels.filter(pc.equal(self._parcels["topic"], topic.name))
+        expanded = _recode(parcels.filter(parcels["compressed"]), zstandard.ZstdDecompressor().decompress)
+        parcels = pa.concat_tables([parcels.filter(pc.invert(parcels["compressed"])), expanded]).sort_by("sender")
         length_bytes, length_bounds = flat_bytes(parcels["lengths"])
         payloads = to_binaries(flat_bytes(parcels["payloads"])[0], offsets_of(length_bytes.view(np.uint32)))
         records, counts = None, np.diff(length_bounds) // 4
@@ -184,25 +188,33 @@ class Blocks:
 
 
 def _to_parcels(sender: int, outgoing: Iterable[Messages]) -> pa.Table:
-    """One row per topic and address."""
+    """One row per topic and address, compressed if the rows are large enough to gain by it."""
     tables = [_PARCEL_SCHEMA.empty_table()]
     for topic, addresses, records, payloads in outgoing:
         order = _stable_order(addresses)
         addresses = addresses[order]
         firsts = np.flatnonzero(run_starts(addresses))
         bounds = np.append(firsts, len(order))
-        content = dict.fromkeys(("records", "lengths", "payloads"), pa.repeat(b"", len(firsts)))
+        content = dict.fromkeys(_CONTENTS, pa.repeat(b"", len(firsts)))
         if records is not None:
             content["records"] = to_binaries(records.take(order), bounds)
         if payloads is not None:
             data, offsets = flat_bytes(payloads.take(order))
             content["lengths"] = to_binaries(np.diff(offsets).astype(np.uint32), bounds)
             content["payloads"] = to_binaries(data, offsets[bounds])
-        label = {"sender": np.full(len(firsts), sender), "topic": pa.repeat(topic.name, len(firsts))}
-        tables.append(pa.table({"address": addresses[firsts]} | label | content).cast(_PARCEL_SCHEMA))
+        compressed = sum(cells.nbytes for cells in content.values()) > _LEAST_COMPRESSED_BYTES * len(firsts)
+        label = {"sender": sender, "topic": topic.name, "compressed": compressed}
+        labels = {name: pa.repeat(value, len(firsts)) for name, value in label.items()}
+        parcels = pa.table({"address": addresses[firsts]} | labels | content).cast(_PARCEL_SCHEMA)
+        tables.append(_recode(parcels, zstandard.ZstdCompressor(level=1).compress) if compressed else parcels)
     return pa.concat_tables(tables)
 
 
+def _recode(parcels: pa.Table, convert: Callable[[bytes], bytes]) -> pa.Table:
+    contents = {name: [cell and convert(cell) for cell in parcels[name].to_pylist()] for name in _CONTENTS}
+    return pa.table({name: contents.get(name, parcels[name]) for name in parcels.column_names}, parcels.schema)
+
+
 def _stable_order(addresses: np.ndarray) -> np.ndarray:
     """Numpy sorts narrow integers by radix, so the addresses are narrowed first."""
     return np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
