@@ -22,11 +22,12 @@ from carelens.session import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted to the table `labels` scores below 0.7. A null text is scored as empty.
+    """Drop what a classifier scores below 0.7. A null text is scored as empty.
 
-    Without any usable label every score is one half, so nothing is kept.
+    It is fitted to the tables `documents` and `labels`. Without any usable label, nothing is kept.
     """
-    return docs.where(learn_quality_score(docs, read_table(spark, sf_dir, "labels")) >= QUALITY_THRESHOLD)
+    score = learn_quality_score(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return docs.where(score >= QUALITY_THRESHOLD)
 
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
