@@ -33,6 +33,9 @@ LAYOUTS = {
     "table": f"""<TABLE><TR><TD class=l><UL>{LINKS}</UL><TD class=m><H1>Flood</H1>{BODY}<TD class=r>Buy now!</TABLE>""",
     "wrapped in a form": f"""<form><div class="page has-sidebar"><nav>{LINKS}</nav><div><h1>Flood</h1>{BODY}</div>
         <div class="sidebar">Buy now!</div></div></form>""",
+    "misleading wrapper": f"""<ul>{LINKS}</ul><h1>Flood</h1><div class="text-sidebar-wrap"><div>{BODY}</div>
+        <div class="sidebar">Buy now!</div></div>""",
+    "two headers": f"""<div><header><h1>Site</h1></header><div><header><h1>Flood</h1></header>{BODY}</div></div>""",
     "line breaks": f"<div><h1>Flood</h1>{FIRST}<br><br>{SECOND}<p hidden>{REMARK}</div>",
 }
 
