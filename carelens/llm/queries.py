@@ -21,6 +21,30 @@ PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 QUALITY_THRESHOLD = 0.7
 
+# DuckDB SQL that restates `repeated_passages` by comparing every window.
+REPEATED_PASSAGES_SQL = r"""
+WITH docs AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead AS length
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+),
+repeats AS (
+    SELECT *, length = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat
+    FROM windows
+),
+kept AS (
+    SELECT doc_id, place, word FROM repeats
+    QUALIFY NOT bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING)
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(kept_text, '')) AS kept_sha256
+FROM docs
+LEFT JOIN (SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text FROM kept GROUP BY ALL)
+    USING (doc_id)
+"""
+
 _HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 4 = 2, false)"
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 Doc = tuple[int | None, str | None]
@@ -33,6 +34,13 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def plain_simhash(text: str | None) -> int:
+    words = (text or "").encode().lower().split()
+    shingles = [b" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+
+
 def prose(rng: random.Random, length: int, vocabulary: int = 2000) -> str:
     """Words of which a few are common and most are rare."""
     return " ".join(f"w{int(vocabulary ** rng.random())}" for _ in range(length))

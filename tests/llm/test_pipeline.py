@@ -23,10 +23,9 @@ def planted(spark, tmp_path_factory) -> tuple[str, dict[int, str]]:
     """Documents 0 to 149 are clean and 150 to 199 junk. Each from 200 repeats a clean one in its own way."""
     rng, folder = random.Random(13), str(tmp_path_factory.mktemp("corpus"))
     texts = {doc_id: article(rng) if doc_id < 150 else junk(rng, article(rng)) for doc_id in range(200)}
-    rewrapped = texts[2].split()
     texts[200] = texts[0]
     texts[201] = f"{article(rng, 3)}\n{texts[1].splitlines()[0]} w1"
-    texts[202] = "\n".join(" ".join(rewrapped[start:end]) for start, end in ((0, 20), (20, 150), (150, None)))
+    texts[202] = texts[2].replace("\n", " ")
     texts[203] = f"{article(rng)} {' '.join(texts[3].split()[5:35])}"
     docs = frame(spark, list(texts.items())).withColumn("n_chars", F.length("text").cast("bigint"))
     docs.write.parquet(f"{folder}/documents.parquet")
@@ -45,7 +44,9 @@ def test_each_stage_removes_its_own_fault_and_leaves_clean_documents_alone(spark
         kept[name] = {row.doc_id: row.text for row in rows}
         assert all(kept[name][doc_id] == texts[doc_id] for doc_id in range(150))
 
-    assert [sorted(found)[150:] for found in kept.values()] == [[200, 201, 202, 203], [201, 202, 203], [201, 203], [201, 203]]
+    faulty = [sorted(found)[150:] for found in kept.values()]
+    assert faulty == [[200, 201, 202, 203], [201, 202, 203], [201, 203], [201, 203]]
+    assert kept["line_dedup"][202] == texts[202]
     assert kept["line_dedup"][201] == texts[201].rsplit("\n", 1)[0]
     assert kept["substring_dedup"][203].split() == texts[203].split()[:-30]
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(kept["substring_dedup"])

@@ -7,18 +7,10 @@ from collections.abc import Iterable
 from itertools import combinations
 
 import pytest
-import xxhash
 
 from carelens.llm.simhash import drop_near_duplicates, group_near_duplicates
 from carelens.llm.vantage_tree import link_fingerprints
-from tests.llm.corpus import ODD_TEXTS, edit, frame, keeps_clutter, numbered, prose, with_clutter
-
-
-def plain_fingerprint(text: str | None) -> int:
-    words = (text or "").encode().lower().split()
-    shingles = [b" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, 1))] if words else []
-    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+from tests.llm.corpus import ODD_TEXTS, edit, frame, keeps_clutter, numbered, plain_simhash, prose, with_clutter
 
 
 def groups_of(nodes: Iterable[int], edges: Iterable[tuple[int, int]]) -> dict[int, int]:
@@ -53,7 +45,7 @@ def test_groups_equal_brute_force(spark):
     originals = [prose(rng, 400) for _ in range(8)]
     near = [edit(rng, rng.choice(originals), rng.randrange(6)) for _ in range(80)]
     docs = numbered([*ODD_TEXTS, "ONE", "one\ttwo", prose(rng, 70_000), *near])
-    prints = {doc_id: plain_fingerprint(text) for doc_id, text in docs}
+    prints = {doc_id: plain_simhash(text) for doc_id, text in docs}
     groups = groups_of(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3])
     rows = group_near_duplicates(frame(spark, docs), shard_size=16).collect()
     assert len(set(groups.values())) < len(set(prints.values()))
