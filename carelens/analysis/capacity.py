@@ -32,30 +32,10 @@ _BOOKED_MINUTES = ("booked_mins", "delivered_mins", "no_show_mins")
 _IS_FREE = "on_duty AND NOT is_booked"
 
 
-def schedule_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every shift and slot, with `opens` and `closes` in microseconds. Slots also carry their minutes."""
-    shifts = read_source(spark, source_dir, PROVIDER_ROSTERS).select(
-        "provider_id", *named(is_shift="true", opens=timeline_micro("opens_at"), closes=timeline_micro("closes_at"))
-    )
-    start = f"{timeline_second('appointment_date', 'start_second')} * {SECOND_MICROS}"
-    slots = current_visits(read_source(spark, source_dir, APPOINTMENTS)).where(IS_SLOT)
-    slots = slots.select(
-        "provider_id",
-        *named(
-            is_shift="false",
-            opens=start,
-            closes=f"{start} + duration_mins * {_MINUTE}",
-            booked_mins="duration_mins",
-            delivered_mins="IF(is_completed, duration_mins, 0)",
-            no_show_mins="IF(is_no_show, duration_mins, 0)",
-        ),
-    )
-    return slots.unionByName(shifts.where("closes > opens"), allowMissingColumns=True)
-
-
 def stretches(spans: DataFrame) -> DataFrame:
     """Cut each provider's weeks at every start and end, and mark the stretches `on_duty` and `is_booked`.
 
+    The spans are shifts and slots, told apart by `is_shift`, with `opens` and `closes` in microseconds.
     A slot's minutes go, whole, to the stretch that it opens. A week's last stretch has no `closes`.
     """
     weeks = f"explode(sequence({_monday('opens')}, {_monday('closes - 1')}, {_WEEK})) AS week"
@@ -90,7 +70,7 @@ def provider_capacity_utilization(spark: SparkSession, source_dir: str) -> DataF
         **{name: f"sum({name})" for name in _BOOKED_MINUTES},
         is_rostered="any(on_duty)",
     )
-    weekly = stretches(schedule_spans(spark, source_dir)).groupBy("provider_id", "week").agg(*totals)
+    weekly = stretches(_read_spans(spark, source_dir)).groupBy("provider_id", "week").agg(*totals)
     return weekly.where("is_rostered OR booked_mins > 0").selectExpr(
         "provider_id",
         f"date_from_unix_date(week div {_DAY}) AS week_start",
@@ -109,7 +89,7 @@ def provider_next_openings(
     """
     horizon = f"unix_date({date_literal(as_of + timedelta(days=1))}) * {_DAY}"
     length = f"({opening_mins} * {_MINUTE})"
-    ahead = schedule_spans(spark, source_dir).where(f"closes > {horizon}")
+    ahead = _read_spans(spark, source_dir).where(f"closes > {horizon}")
     free = stretches(ahead.selectExpr("* EXCEPT (opens)", f"greatest(opens, {horizon}) AS opens")).where(_IS_FREE)
 
     # Stretches that touch have the same amount of taken time before them, which therefore names their run.
@@ -140,6 +120,27 @@ def provider_next_openings(
     )
 
 
+def _read_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every shift and slot, with `opens` and `closes` in microseconds. Slots also carry their minutes."""
+    shifts = read_source(spark, source_dir, PROVIDER_ROSTERS).select(
+        "provider_id", *named(is_shift="true", opens=timeline_micro("opens_at"), closes=timeline_micro("closes_at"))
+    )
+    start = f"{timeline_second('appointment_date', 'start_second')} * {SECOND_MICROS}"
+    slots = current_visits(read_source(spark, source_dir, APPOINTMENTS)).where(IS_SLOT)
+    slots = slots.select(
+        "provider_id",
+        *named(
+            is_shift="false",
+            opens=start,
+            closes=f"{start} + duration_mins * {_MINUTE}",
+            booked_mins="duration_mins",
+            delivered_mins="IF(is_completed, duration_mins, 0)",
+            no_show_mins="IF(is_no_show, duration_mins, 0)",
+        ),
+    )
+    return slots.unionByName(shifts.where("closes > opens"), allowMissingColumns=True)
+
+
 def _monday(moment: str) -> str:
     """The start of a moment's week. The clock starts on a Thursday."""
     return f"{moment} - pmod({moment} + 3 * {_DAY}, {_WEEK})"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -33,25 +34,26 @@ class HotKeys:
 
     def salts(self, key: str) -> str | None:
         """SQL for the number of pieces that a row's key is dealt into, or None if no value needs more than one."""
-        cases = " ".join(f"WHEN {value}L THEN {pieces}" for value, pieces in self._pieces[self._keys.index(key)])
-        return f"CASE xxhash64({key}) {cases} ELSE 1 END" if cases else None
+        groups = self._values_by_pieces[self._keys.index(key)].items()
+        cases = " ".join(f"WHEN xxhash64({key}) IN ({', '.join(values)}) THEN {pieces}" for pieces, values in groups)
+        return f"CASE {cases} ELSE 1 END" if cases else None
 
     @cached_property
-    def _pieces(self) -> list[list[tuple[int, int]]]:
+    def _values_by_pieces(self) -> list[dict[int, list[str]]]:
+        """Per key, the hashes of its hot values. Pieces come in powers of two, so a row meets few tests."""
         hashes = [f"xxhash64({key})" for key in self._keys]
         size = max(estimated_bytes(self.rows.selectExpr(hashes[0])), 1)
-        sample = self.rows.selectExpr(f"array({', '.join(hashes)}, 0) AS hashes").sample(
-            min(1.0, max(_LEAST_PROBE_FRACTION, _PROBE_BYTES / size)), seed=0
-        )
+        fraction = min(1.0, max(_LEAST_PROBE_FRACTION, _PROBE_BYTES / size))
         # The constant that closes the array counts the whole sample, and so comes out on top.
+        sample = self.rows.selectExpr(f"array({', '.join(hashes)}, 0) AS hashes").sample(fraction, seed=0)
         counts = sample.selectExpr("posexplode(hashes) AS (key, value)").groupBy("key", "value").count()
         top = counts.where("count > 1").orderBy(F.desc("count"), F.desc("key"), "value").take(SALTED_KEYS * len(hashes))
         all_pieces = _PIECES_PER_TASK * shuffle_partitions(self.rows.sparkSession)
-        pieces: list[list[tuple[int, int]]] = [[] for _ in hashes]
+        found = [defaultdict(list) for _ in hashes]
         for key, value, count in top[1:]:
-            if (needed := math.ceil(all_pieces * count / top[0]["count"])) > 1:
-                pieces[key].append((value, needed))
-        return pieces
+            if (needed := all_pieces * count / top[0]["count"]) > 1:
+                found[key][2 ** math.ceil(math.log2(needed))].append(f"{value}L")
+        return found
 
 
 def salt(spread_by: str, salts: str) -> str:

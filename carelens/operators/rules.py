@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -55,9 +54,12 @@ def require_valid(rows: DataFrame, table: Table) -> None:
 
 def require_unique(rows: DataFrame, table: Table) -> None:
     """Refuse the load if a value repeats in any of the table's unique columns."""
-    repeats = (rows.groupBy(key).count().where("count > 1").selectExpr(f"'{key}'", "*") for key in table.unique)
-    for column, value, count in reduce(DataFrame.union, repeats).take(1):
-        raise LoadRefused(f"{table.name} would have {count} rows with {column} {value}.")
+    listed = ", ".join(table.unique)
+    # Several keys share one shuffle, told apart by their position. A single key travels alone.
+    keys = rows.selectExpr(f"posexplode(array({listed}))" if len(table.unique) > 1 else f"{listed} AS col")
+    for found in keys.groupBy(*keys.columns).count().where("count > 1").take(1):
+        column = table.unique[found.asDict().get("pos", 0)]
+        raise LoadRefused(f"{table.name} would have {found['count']} rows with {column} {found.col}.")
 
 
 def require_new_keys(added: DataFrame, stored: DataFrame, table: Table) -> None:

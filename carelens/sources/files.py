@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,11 +33,6 @@ class Folder:
         """The names of the entries that match a glob, in order."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern))]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob, if any does."""
-        entries = self._files.globStatus(self._child(pattern))
-        return entries[-1].getPath().getName() if entries else None
-
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._child(name))
@@ -83,16 +80,30 @@ class ScratchFolder(Folder):
 
 
 class Journal:
-    """A lasting record kept as numbered JSON files, of which the highest number is in force."""
+    """A lasting record kept as JSON files numbered from 1 without gaps, of which the highest is in force."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
-        newest = self._folder.last_name("*.json")
-        self.number = int(newest.removesuffix(".json")) if newest else 0
-        self.latest: dict[str, Any] = json.loads(self._folder.read_text(newest)) if newest else {}
+        self.number = self._find_highest()
+        self.latest: dict[str, Any] = {}
+        if self.number:
+            self.latest = json.loads(self._folder.read_text(_entry_name(self.number)))
 
     def add(self, entry: dict[str, Any]) -> None:
         """Put a new entry in force. Fails if another job added one since this journal was opened."""
-        self._folder.add_text(f"{self.number + 1:010d}.json", json.dumps(entry, indent=1, sort_keys=True))
+        self._folder.add_text(_entry_name(self.number + 1), json.dumps(entry, indent=1, sort_keys=True))
         self.number += 1
         self.latest = entry
+
+    def _find_highest(self) -> int:
+        """Double and then bisect, so that opening a journal does not list its whole past."""
+
+        def is_absent(number: int) -> bool:
+            return not self._folder.exists(_entry_name(number))
+
+        beyond = next(2**power for power in count() if is_absent(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"
