@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carelens.llm.arrays import flat_bytes, offsets_of, run_starts, to_binaries
@@ -60,6 +60,9 @@ class Messages(NamedTuple):
     payloads: pa.Array | None = None
 
 
+Step = Callable[..., Iterable[Messages]]
+
+
 class Inbox:
     """What arrived at one address."""
 
@@ -141,7 +144,7 @@ class Blocks:
             F.struct(*map(column, self._others.columns)).alias("others"),
         ).repartition(self._tasks, "address")
 
-    def ask(self, step: Callable[..., Iterable[Messages]], *received: DataFrame) -> DataFrame:
+    def ask(self, step: Step, *received: DataFrame) -> DataFrame:
         """The messages that `step(block)` sends from each block, or `step(block, inbox)` if any were received."""
         count = self._count
         if not received:
@@ -149,7 +152,7 @@ class Blocks:
         inboxes = reduce(DataFrame.union, received)
         return self._send(lambda rows, parcels: step(Block(rows, count), Inbox(parcels)), self._rows, inboxes)
 
-    def answer(self, step: Callable[[Inbox], Iterable[Messages]], *received: DataFrame) -> DataFrame:
+    def answer(self, step: Step, *received: DataFrame) -> DataFrame:
         """The messages that `step(inbox)` sends from each address at which one or two sets of messages meet."""
         return self._send(lambda *parcels: step(Inbox(pa.concat_tables(parcels))), *received)
 
@@ -158,22 +161,20 @@ class Blocks:
     ) -> DataFrame:
         """Each document's columns but the text, and the `columns` that `step` computes, which replace namesakes."""
         count, added = self._count, StructType.fromDDL(columns)
-        types = {field.name: to_arrow_type(field.dataType) for field in added}
+        schema = StructType([self._rows.schema["others"], *added])
+        arrow_schema = to_arrow_schema(schema)
 
         def finish_block(rows: pa.Table, parcels: pa.Table) -> pa.Table:
             if rows.num_rows == 0:
-                return pa.schema(types).empty_table().add_column(0, "others", rows["others"])
+                return arrow_schema.empty_table()
             block = Block(rows, count)
-            computed = pa.table(step(block, Inbox(parcels))).cast(pa.schema(types))
-            return computed.add_column(0, "others", block.rows["others"])
+            return pa.table({"others": block.rows["others"], **step(block, Inbox(parcels))}).cast(arrow_schema)
 
-        inboxes = reduce(DataFrame.union, received)
-        together = self._rows.groupBy("address").cogroup(inboxes.groupBy("address"))
-        rows = together.applyInArrow(finish_block, StructType([self._rows.schema["others"], *added]))
-        kept = [F.col("others")[name].alias(name) for name in columns_except(self._others, types)]
-        return rows.select(*kept, *types)
+        together = self._rows.groupBy("address").cogroup(reduce(DataFrame.union, received).groupBy("address"))
+        kept = [F.col("others")[name].alias(name) for name in columns_except(self._others, added.names)]
+        return together.applyInArrow(finish_block, schema).select(*kept, *added.names)
 
-    def _send(self, step: Callable[..., Iterable[Messages]], left: DataFrame, right: DataFrame | None = None) -> DataFrame:
+    def _send(self, step: Step, left: DataFrame, right: DataFrame | None = None) -> DataFrame:
         def from_one(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
             return _to_parcels(key[0].as_py(), step(rows))
 

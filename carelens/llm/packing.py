@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
@@ -87,14 +88,14 @@ def pack_pieces(pieces: DataFrame, *, max_tokens: int = 2048, shard_pieces: int
     count, tokens = rows.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
     carried_bytes = _ID_BYTES * tokens if "token_bytes" in names else 0
     shards = max(-(-count // shard_pieces), carried_bytes // _SHARD_BYTES + 1)
+    schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         sizes = shard["size"].to_numpy()
         sequences, offsets = _place(sizes, shard["row_hash"].to_numpy(), max_tokens)
-        places = {"sequence_id": sequences * shards + key[0].as_py(), "offset": offsets}
-        return pa.table({"row": shard["row"]} | {name: pa.array(places[name], mask=sizes == 0) for name in places})
+        places = (pa.array(values, mask=sizes == 0) for values in (sequences * shards + key[0].as_py(), offsets))
+        return pa.table([shard["row"], *places], schema.names).cast(to_arrow_schema(schema))
 
-    schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     dealt = rows.withColumn("shard", F.pmod("row_hash", F.lit(shards)))
     return dealt.groupBy("shard").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 
