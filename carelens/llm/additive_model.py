@@ -42,7 +42,8 @@ class AdditiveModel:
     def to_json(self) -> str:
         """The whole model as text, to store or inspect."""
         tables = [[term, table.tolist()] for term, table in self.tables.items()]
-        return json.dumps({"intercept": self.intercept, "edges": [row.tolist() for row in self.edges], "tables": tables})
+        edges = [row.tolist() for row in self.edges]
+        return json.dumps({"intercept": self.intercept, "edges": edges, "tables": tables})
 
     @classmethod
     def from_json(cls, text: str) -> AdditiveModel:

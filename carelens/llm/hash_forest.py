@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -76,16 +76,15 @@ def nearest_neighbours(
     blocks = max(wanted // block_queries + 1, to_occupy_cores)
     tasks = max(min(shards * blocks, 16 * shuffle_partitions(spark)), shuffle_partitions(spark))
 
-    def in_tiles(rows: DataFrame, shard: str, block: str):
+    def in_tiles(rows: DataFrame, shard: str, block: str) -> GroupedData:
         dealt = rows.selectExpr(f"{shard} AS shard", f"{block} AS block", "size(vector) AS width", "id", "vector")
         return dealt.repartition(tasks, "shard", "block", "width").groupBy("shard", "block", "width")
 
-    def search_tile(members: pa.Table, asked: pa.Table) -> pa.Table:
-        return _search_tile(search, members, asked)
-
-    one_of, each_of = "CAST(pmod(xxhash64(id), {}) AS int)".format, "explode(sequence(0, {} - 1))".format
-    tiles = in_tiles(vectors, one_of(shards), each_of(blocks)).cogroup(in_tiles(queries, each_of(shards), one_of(blocks)))
-    found = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
+    members = in_tiles(vectors, shard=_one_of(shards), block=_each_of(blocks))
+    asked = in_tiles(queries, shard=_each_of(shards), block=_one_of(blocks))
+    found = members.cogroup(asked).applyInArrow(
+        lambda left, right: _search_tile(search, left, right), "query_id bigint, vec_id bigint, score double"
+    )
     ranked = top_per_group(found, "query_id", "score DESC, vec_id", search.k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -98,7 +97,8 @@ class HashForest:
     """
 
     def __init__(self, vectors: np.ndarray, trees: int, seed: int) -> None:
-        self._planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1] + 1, _HASH_BITS), np.float32)
+        shape = (trees, vectors.shape[1] + 1, _HASH_BITS)
+        self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
         scaled = vectors / np.abs(vectors).max()
         squares = (scaled**2).sum(axis=1)
         self._hashes = self._hash(scaled, np.sqrt(squares.max() - squares))
@@ -201,6 +201,14 @@ def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(), values.astype(np.float64).reshape(rows.num_rows, -1)
 
 
+def _one_of(count: int) -> str:
+    return f"CAST(pmod(xxhash64(id), {count}) AS int)"
+
+
+def _each_of(count: int) -> str:
+    return f"explode(sequence(0, {count - 1}))"
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = rows.select(column(id_column).cast("bigint").alias("id"), column(vector_column).alias("vector"))
     if rows.schema["vector"].dataType.elementType != FloatType():

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carelens.llm.additive_model import AdditiveModel, fit_additive_model
 from carelens.llm.arrays import to_lists
 from carelens.llm.columns import column, map_texts
+from carelens.llm.sampling import least_hashed
 from carelens.llm.text_features import FEATURES, text_features
 
 MAX_TRAINING_ROWS = 50_000
@@ -32,13 +33,9 @@ def fit_quality_model(
     is an example. Without examples, the model scores every text one half.
     """
     label = column(label_column).cast("double")
-    chosen = (
-        labels.where(column(id_column).isNotNull() & label.isin(0, 1))
-        .groupBy(column(id_column).alias("id"))
-        .agg(F.avg(label).alias("label"))
-        .orderBy(F.xxhash64("id"))
-        .limit(max_rows)
-    )
+    usable = labels.where(column(id_column).isNotNull() & label.isin(0, 1))
+    by_id = usable.groupBy(column(id_column).alias("id")).agg(F.avg(label).alias("label"))
+    chosen = least_hashed(by_id, "id", max_rows, usable.agg(F.approx_count_distinct(column(id_column))).first()[0])
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
     features = map_texts(F.col("text"), _feature_lists, "array<float>").alias("features")
     examples = texts.join(F.broadcast(chosen), "id").select(F.xxhash64("id").alias("draw"), features, "label")

@@ -24,14 +24,13 @@ ORDER = {
     "additionalProperties": False,
 }
 TOOLS = {"order": ORDER, "any": {}}
+CALL_COLUMNS = "conv_id bigint, turn bigint, call_id string, tool string, arguments string, needs array<string>"
 
 
 def chats(spark, messages=(), calls=(), results=(), **options):
     tables = (
         spark.createDataFrame(list(messages), "conv_id bigint, turn bigint, role string, text string"),
-        spark.createDataFrame(
-            list(calls), "conv_id bigint, turn bigint, call_id string, tool string, arguments string, needs array<string>"
-        ),
+        spark.createDataFrame(list(calls), CALL_COLUMNS),
         spark.createDataFrame(list(results), "conv_id bigint, call_id string, content string"),
     )
     formatted = format_chats(*(with_clutter(table, "conv", "step", "json") for table in tables), TOOLS, **options)
@@ -60,7 +59,10 @@ def test_a_worked_conversation(spark):
     (row,) = chats(
         spark,
         [(1, 2, "assistant", "Done."), (1, 0, "user", 'Say "é"\n')],
-        [(1, 1, "a", "order", '{ "item": "tea",\n"count": 2.0 }', ["b"]), (1, 1, "b", "any", '{"z":{"y":1,"x":[]}}', [])],
+        [
+            (1, 1, "a", "order", '{ "item": "tea",\n"count": 2.0 }', ["b"]),
+            (1, 1, "b", "any", '{"z":{"y":1,"x":[]}}', []),
+        ],
         [(1, "a", "ordered"), (1, "b", "found")],
     )
     assert row.chat == (
@@ -128,7 +130,9 @@ def test_long_and_tied_conversations_are_split_but_stay_whole_and_in_order(spark
     tied = [(2, number % 2, "user", str(number)) for number in range(400)]
     odd = [(None, None, None, text) for text in ODD_TEXTS]
     rows = chats(spark, [*long, *tied, *odd, *odd], segment_turns=10, segment_messages=40)
-    texts = {key: [m["content"] for row in rows if row.conv_id == key for m in json.loads(row.chat)] for key in (1, 2, None)}
+    texts = {1: [], 2: [], None: []}
+    for row in rows:
+        texts[row.conv_id] += [message["content"] for message in json.loads(row.chat)]
     assert max(row.n_messages for row in rows) <= 40
     assert texts[1] == [message[3] for message in long]
     assert [int(text) % 2 for text in texts[2]] == [0] * 200 + [1] * 200 and len(set(texts[2])) == 400

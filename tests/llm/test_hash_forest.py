@@ -28,7 +28,8 @@ def test_recall_scores_and_order(spark, kind):
     vectors = made_up_vectors(kind)
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
     found = defaultdict(list)
-    for row in sorted(nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), shard_rows=2500, block_queries=300).collect()):
+    neighbours = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), shard_rows=2500, block_queries=300)
+    for row in sorted(neighbours.collect()):
         found[row.query_id].append(row)
 
     hits = 0

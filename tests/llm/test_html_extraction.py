@@ -46,7 +46,8 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_short_blocks_inside_the_article_stay_in_page_order():
-    inner = "<h2 id='share'>Next</h2><ul><li>sand<li>bags</ul><blockquote><p>No</p></blockquote><table><tr><td>1<td>2</table>"
+    inner = "<h2 id='share'>Next</h2><ul><li>sand<li>bags</ul><blockquote><p>No</p></blockquote>"
+    inner += "<table><tr><td>1<td>2</table>"
     page = f"<div><p>{FIRST}</p>{inner}<p><a href='/map'>A map</a></p><p>{SECOND}</p></div><div>Imprint</div>"
     assert main_text(page).split("\n") == [FIRST, "Next", "sand", "bags", "No", "1", "2", "A map", SECOND]
 
@@ -87,6 +88,7 @@ def test_null_pages_repeated_rows_and_clashing_columns(spark):
     pages = [(1, LAYOUTS["table"]), (1, LAYOUTS["table"]), (None, None), (2, "")]
     pages = with_clutter(spark.createDataFrame(pages, "page_id bigint, html string"), "text")
     rows = extract_main_text(pages).collect()
-    assert sorted(((row.page_id, row.text) for row in rows), key=repr) == [(1, ARTICLE), (1, ARTICLE), (2, ""), (None, "")]
+    found = sorted(((row.page_id, row.text) for row in rows), key=repr)
+    assert found == [(1, ARTICLE), (1, ARTICLE), (2, ""), (None, "")]
     assert keeps_clutter(rows)
     assert extract_main_text(pages.limit(0)).collect() == []

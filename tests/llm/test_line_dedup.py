@@ -18,7 +18,7 @@ def removed_by_brute_force(docs: list[Doc], threshold: Fraction) -> dict[int, li
         for number, line in enumerate((text or "").split("\n")):
             words = frozenset(words_of(line))
             shared = ((len(words & other), len(words) + len(other)) for other in earlier)
-            if words and any(both * threshold.denominator >= (total - both) * threshold.numerator for both, total in shared):
+            if any(both and Fraction(both, total - both) >= threshold for both, total in shared):
                 removed[doc_id].append(number)
             earlier.add(words)
     return removed
@@ -42,7 +42,8 @@ def lines_around_the_threshold() -> list[Doc]:
 def test_removal_equals_brute_force(spark, threshold, layout):
     docs = lines_around_the_threshold()
     expected = removed_by_brute_force(docs, Fraction(str(threshold)))
-    rows = {row.doc_id: row for row in remove_similar_lines(frame(spark, docs), threshold=threshold, **layout).collect()}
+    result = remove_similar_lines(frame(spark, docs), threshold=threshold, **layout)
+    rows = {row.doc_id: row for row in result.collect()}
     assert {doc_id: row.removed_lines for doc_id, row in rows.items()} == expected
     for doc_id, text in docs:
         lines = [] if text is None else text.split("\n")

@@ -29,7 +29,8 @@ def planted(spark, tmp_path_factory) -> tuple[str, dict[int, str]]:
     texts[203] = f"{article(rng)} {' '.join(texts[3].split()[5:35])}"
     docs = frame(spark, list(texts.items())).withColumn("n_chars", F.length("text").cast("bigint"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    docs.where("doc_id < 200").selectExpr("doc_id", "int(doc_id < 150) AS quality").write.parquet(f"{folder}/labels.parquet")
+    labels = docs.where("doc_id < 200").selectExpr("doc_id", "int(doc_id < 150) AS quality")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return folder, texts
 
 

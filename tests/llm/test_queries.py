@@ -71,7 +71,8 @@ def test_held_out_quality_labels_are_predicted(spark, network_extract, texts):
     labels = table(network_extract, "labels", "doc_id", "quality")
     rows = queries.quality_scores(spark, network_extract).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(str(n).encode()) % 4 == 2 for n in texts}
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.97
+    unseen = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in unseen]) > 0.97
 
 
 def test_page_texts_are_the_blocks_of_the_article_element(spark, network_extract):

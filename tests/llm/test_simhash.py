@@ -55,7 +55,8 @@ def test_groups_equal_brute_force(spark):
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
-    docs = [(5, "a b"), (5, "a b"), (5, "c d"), (None, "A B"), (None, "e"), (None, "e"), (None, "f"), (9, None), (8, "")]
+    docs = [(5, "a b"), (5, "a b"), (5, "c d"), (9, None), (8, "")]
+    docs += [(None, "A B"), (None, "e"), (None, "e"), (None, "f")]
     rows = drop_near_duplicates(with_clutter(frame(spark, docs), "fingerprint")).collect()
     kept = sorted((row.text, row.doc_id) for row in rows)
     assert kept == [("", 8), ("a b", 5), ("c d", 5), ("e", None), ("f", None)]
