@@ -17,7 +17,6 @@ def with_previous(rows: DataFrame, key: str, position: str, value: str, name: st
         position: An integer expression that no two rows of a key share.
     """
     placed = rows.select("*", *named(_position=position, _value=value, _stride=f"({position}) div {stride}"))
-    placed = placed.repartition(key, "_stride")
 
     def last_before(partition: str, order: str) -> str:
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

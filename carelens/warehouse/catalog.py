@@ -21,7 +21,7 @@ from carelens.warehouse.raw import take_deliveries
 from carelens.warehouse.views import catalog_name, publish_mart, publish_views, published_view
 
 # Each key column of the fact table, with the table that it points to.
-_REFERENCES = (
+_LINKS = (
     ("date_key", DIM_DATE),
     ("booked_date_key", DIM_DATE),
     *((dimension.key, dimension.table) for dimension in DIMENSIONS),
@@ -33,28 +33,28 @@ def key_coverage(mart: Layer) -> DataFrame:
 
     Facts and dimension rows are counted per key value together, which needs no join and so no care for hot keys.
     """
-    keys = ", ".join(column for column, _ in _REFERENCES)
-    facts = published_view(mart, FACT).selectExpr(f"posexplode(array({keys})) AS (reference, value)", "is_no_show")
+    keys = ", ".join(column for column, _ in _LINKS)
+    facts = published_view(mart, FACT).selectExpr(f"posexplode(array({keys})) AS (link, value)", "is_no_show")
     listed = (
-        published_view(mart, table).selectExpr(f"{number} AS reference", f"{table.id_column} AS value", "true AS listed")
-        for number, (_, table) in enumerate(_REFERENCES)
+        published_view(mart, table).selectExpr(f"{number} AS link", f"{table.id_column} AS value", "true AS listed")
+        for number, (_, table) in enumerate(_LINKS)
     )
     # A blank row per key keeps it in the result even if both tables are empty.
-    blanks = mart.spark.range(len(_REFERENCES), numPartitions=1).selectExpr("int(id) AS reference")
+    blanks = mart.spark.range(len(_LINKS), numPartitions=1).selectExpr("int(id) AS link")
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), [facts, *listed, blanks])
-    by_value = rows.groupBy("reference", "value").agg(
+    by_value = rows.groupBy("link", "value").agg(
         *named(facts="count(is_no_show)", no_shows="count_if(is_no_show)", listed="count(listed)")
     )
     totals = named(
-        key_column=label_at("reference", [column for column, _ in _REFERENCES]),
-        table_name=label_at("reference", [catalog_name(table) for _, table in _REFERENCES]),
+        key_column=label_at("link", [column for column, _ in _LINKS]),
+        table_name=label_at("link", [catalog_name(table) for _, table in _LINKS]),
         dimension_rows="sum(listed)",
         used_rows="sum(IF(facts > 0, listed, 0))",
         matched_facts="sum(IF(listed > 0, facts, 0))",
         unmatched_facts="sum(IF(listed > 0, 0, facts))",
         no_show_count="sum(IF(listed > 0, no_shows, 0))",
     )
-    return by_value.groupBy("reference").agg(*totals).drop("reference")
+    return by_value.groupBy("link").agg(*totals).drop("link")
 
 
 def mart_catalog_publish(

@@ -101,7 +101,8 @@ def test_a_chain_of_reschedules_ends_at_the_first_other_outcome(report):
 
 
 def test_attendance_history_ends_the_day_before_the_booking(report):
-    visits = [on(1, 2, "NoShow"), on(2, 4, booked_date=june(2)), on(3, 9, booked_date=june(5)), on(4, 4, booked_date=june(30))]
+    visits = [on(1, 2, "NoShow"), on(2, 4, booked_date=june(2)), on(3, 9, booked_date=june(5))]
+    visits.append(on(4, 4, booked_date=june(30)))
     assert report("patient_attendance_history", appointments=visits) == [
         (1, 1, 0, 0, 0, None),
         (2, 1, 0, 0, 0, None),
@@ -111,14 +112,16 @@ def test_attendance_history_ends_the_day_before_the_booking(report):
 
 
 def test_the_return_is_the_first_completed_visit_on_a_later_day(report):
-    visits = [on(1, 2, "NoShow"), on(2, 2), on(3, 6), on(4, 6, start_time="08:00:00", provider_id=2), on(5, 6, "Canceled")]
+    visits = [on(1, 2, "NoShow"), on(2, 2), on(3, 6), on(5, 6, "Canceled")]
+    visits.append(on(4, 6, start_time="08:00:00", provider_id=2))
     expected = [(1, 1, "NoShow", 4, 4, False), (5, 1, "Canceled", None, None, None)]
     assert report("return_after_missed_visit", appointments=visits) == expected
 
 
 def test_the_cube_counts_a_patient_once_in_each_subtotal(report):
     visits = [on(1, 2, "NoShow"), on(2, 2, clinic_id=2), on(3, 2, clinic_id=2), on(4, 2, "Canceled", patient_id=2)]
-    rows = report("kpi_cube", appointments=visits, clinics=[clinic(1), clinic(2, "B")], patients=[patient(1), patient(2)])
+    lookups = {"clinics": [clinic(1), clinic(2, "B")], "patients": [patient(1), patient(2)]}
+    rows = report("kpi_cube", appointments=visits, **lookups)
     assert len(rows) == 4 * 2 + 4
     assert [row for row in rows if row[0] in (3, 7)] == [
         (3, "Alder House", "(all)", "(all)", 2, 2, 0.5, 0.5, 0.0),
@@ -140,7 +143,12 @@ def test_the_change_report_names_the_columns_and_ignores_stale_rows(report):
         appointment_updates=updates,
         patients=[patient(1), patient(2)],
         patient_updates=[patient(2, zip_code="")],
-    ) == [(1, "changed", "appointment_date,status,wait_days"), (2, "removed", None), (4, "changed", "zip_code"), (5, "added", None)]
+    ) == [
+        (1, "changed", "appointment_date,status,wait_days"),
+        (2, "removed", None),
+        (4, "changed", "zip_code"),
+        (5, "added", None),
+    ]
 
 
 def test_a_repeated_patient_multiplies_the_fact_keys(report):
