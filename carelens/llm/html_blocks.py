@@ -9,6 +9,7 @@ from html import unescape
 from typing import NamedTuple
 
 # Groups of elements, as the HTML standard defines them.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr q rp rt ruby "

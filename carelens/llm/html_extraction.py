@@ -7,36 +7,22 @@ smoothed towards the paths around them, fused into one score and cut at a share
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import accumulate
 from math import sqrt
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carelens.llm.columns import column, columns_except, map_texts
-from carelens.llm.html_blocks import Element, Page
+from carelens.llm.html_blocks import HEADINGS, Element, Page
+from carelens.llm.html_furniture import find_furniture, is_landmark
 from carelens.operators.sizes import spread_out
 
-# Tags, ARIA roles and words of class names by which pages mark what is not their article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select svg template".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment "
-    "commentlist comments consent cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply respond share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget widgets".split()
-)
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_STATE_CLASSES = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
-_NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_LETTERS = re.compile(r"[a-z]+")
 _PUNCTUATION = ".,;:!?。、，！？،।"
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-
 _LANDMARK_WEIGHT = 4.0
 _FADE_PER_DIVISION = 0.35
 _SMOOTHING_LEVELS = 12
@@ -78,11 +64,27 @@ def _main_texts(threshold: float, pages: pa.Array) -> pa.Array:
     return pa.array([main_text(html, threshold) for html in htmls], pa.string())
 
 
+class _Place(NamedTuple):
+    """Where an element stands.
+
+    Attributes:
+        path: The number of its tag path.
+        container: Its nearest ancestor that holds more blocks than it does.
+        article: The nearest article element around it or, outside those, the parent of a headline.
+    """
+
+    path: int
+    container: Element
+    article: Element | None
+    in_landmark: bool
+
+
 @dataclass(slots=True)
 class _Path:
-    """What the blocks of one tag path hold. A block's container is its nearest ancestor with more blocks."""
+    """What the blocks of one tag path hold, and where they stand."""
 
     tag: str
+    in_landmark: bool
     blocks: list[int] = field(default_factory=list)
     elements: set[Element] = field(default_factory=set)
     containers: set[Element] = field(default_factory=set)
@@ -94,34 +96,60 @@ class _Path:
 
 def _gather_paths(page: Page) -> tuple[dict[int, str], list[_Path]]:
     """The text of each block that is not marked as furniture, and the sums per tag path."""
-    furniture, path_numbers = _furniture(page), {}
-    root = page.elements[0]
-    path_of, container_of, article_of = {root: -1}, {root: root}, {root: None}
-    for element in page.elements[1:]:
-        if element in furniture:
-            continue
-        parent = element.parent
-        path_of[element] = path_numbers.setdefault((path_of[parent], element.tag, _label(element)), len(path_numbers))
-        alone = (parent.first, parent.end) == (element.first, element.end)
-        container_of[element] = container_of[parent] if alone else parent
-        article_of[element] = element if _is_landmark(element) else article_of[parent]
-
-    texts, paths = {}, {}
+    places, texts, paths = _place_elements(page), {}, {}
     for number, (element, runs) in enumerate(page.blocks):
-        runs = [run for run in runs if run[1] not in furniture] if element not in furniture else []
-        if text := " ".join("".join(run for run, _ in runs).split()):
-            texts[number] = text
-            path = paths.get(path_of[element]) or paths.setdefault(path_of[element], _Path(element.tag))
+        runs = [run for run in runs if run[1] in places]
+        if element in places and (text := " ".join("".join(run for run, _ in runs).split())):
+            texts[number], place = text, places[element]
+            path = paths.get(place.path) or paths.setdefault(place.path, _Path(element.tag, place.in_landmark))
             path.blocks.append(number)
             path.elements.add(element)
-            path.containers.add(container_of[element])
-            path.articles.update(filter(None, [article_of[element]]))
+            path.containers.add(place.container)
+            path.articles.update([place.article] if place.article else [])
             path.length += len(text)
             path.linked += min(len(text), sum(len(run.strip()) for run, inner in runs if inner.in_link))
             path.marks += sum(map(text.count, _PUNCTUATION))
     return texts, list(paths.values())
 
 
+def _place_elements(page: Page) -> dict[Element, _Place]:
+    """The place of every element that is not furniture."""
+    (root, *elements), furniture, path_numbers = page.elements, find_furniture(page), {}
+    elements = [element for element in elements if element not in furniture]
+    headed = set(_headline_parents(elements))
+    places = {root: _Place(-1, root, None, False)}
+    for element in elements:
+        parent, outer = element.parent, places[element.parent]
+        step = (outer.path, element.tag, _label(element, in_article=outer.article is not None))
+        alone = (parent.first, parent.end) == (element.first, element.end)
+        within_article = outer.article is not None and outer.article.tag == "article"
+        places[element] = _Place(
+            path_numbers.setdefault(step, len(path_numbers)),
+            outer.container if alone else parent,
+            element if element.tag == "article" or (element in headed and not within_article) else outer.article,
+            outer.in_landmark or is_landmark(element),
+        )
+    return places
+
+
+def _headline_parents(elements: list[Element]) -> Iterator[Element]:
+    for element in elements:
+        if element.tag == "h1":
+            yield element.parent.parent if element.parent.tag in ("header", "hgroup") else element.parent
+
+
+def _label(element: Element, in_article: bool) -> str | int:
+    """What tells an element from others of its tag in a path: its class, or else its id without any number.
+
+    Paragraphs are all alike. Outside an article, nameless boxes of several blocks are all different.
+    """
+    if element.tag == "p":
+        return ""
+    name = element.attributes.get("class") or element.attributes.get("id", "").rstrip("0123456789")
+    is_region = element.tag in ("article", "div", "td") and element.end - element.first > 1 and not in_article
+    return name or (element.first if is_region else "")
+
+
 def _fused_scores(paths: list[_Path]) -> list[float]:
     """The geometric mean of each path's smoothed text and punctuation ratios, or 0 for a list of links.
 
@@ -131,12 +159,12 @@ def _fused_scores(paths: list[_Path]) -> list[float]:
     titled = set().union(*(home for path, home in zip(paths, homes) if path.tag == "h1"))
     lengths, marks = [], []
     for path, home in zip(paths, homes):
-        signs = bool(path.articles) + (not titled.isdisjoint(home))
+        signs = path.in_landmark + (not titled.isdisjoint(home))
         weight = _LANDMARK_WEIGHT**signs * (1 - path.linked / path.length) / len(path.containers)
         lengths.append(weight * path.length)
         marks.append(weight * (path.marks + len(path.blocks)))
     return [
-        sqrt(length * mark) if path.tag in _HEADINGS or path.linked <= _MOST_LINKED_SHARE * path.length else 0.0
+        sqrt(length * mark) if path.tag in HEADINGS or path.linked <= _MOST_LINKED_SHARE * path.length else 0.0
         for path, length, mark in zip(paths, _smooth(paths, lengths), _smooth(paths, marks))
     ]
 
@@ -148,7 +176,9 @@ def _smooth(paths: list[_Path], ratios: list[float]) -> list[float]:
     """
     best_in: defaultdict[Element, float] = defaultdict(float)
     for path, ratio in zip(paths, ratios):
-        for container in path.containers | path.articles:
+        # A lone block says nothing about a container beyond its own parent.
+        containers = path.containers if len(path.blocks) > 1 else {element.parent for element in path.elements}
+        for container in containers | path.articles:
             best_in[container] = max(best_in[container], ratio)
     smoothed = []
     for path, ratio in zip(paths, ratios):
@@ -160,64 +190,3 @@ def _smooth(paths: list[_Path], ratios: list[float]) -> list[float]:
             raised = max(raised, ratio + pull * (max(best_in.get(element, 0) for element in level) - ratio))
         smoothed.append(raised)
     return smoothed
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements that the page itself marks as something other than its article, and all inside them.
-
-    A mark is disregarded on a wrapper: an element that holds most of the text, and either the headline
-    or main part, or else every paragraph of a page that has no article element.
-    """
-    text_before = [*accumulate((sum(len(run) for run, _ in block.runs) for block in page.blocks), initial=0)]
-    paragraphs = [element for element in page.elements if element.tag == "p"]
-    around_core: set[Element] = set()
-    for element in reversed(page.elements):
-        if element.tag in ("h1", "main") or element in around_core:
-            around_core.update((element, element.parent))
-    has_landmark = any(map(_is_landmark, page.elements))
-
-    def is_wrapper(element: Element) -> bool:
-        all_prose = bool(paragraphs) and element.first <= paragraphs[0].first < paragraphs[-1].first < element.end
-        most_of_page = 2 * (text_before[element.end] - text_before[element.first]) > text_before[-1]
-        return most_of_page and (element in around_core or (all_prose and not has_landmark))
-
-    furniture, in_article = set(), set()
-    beside_prose = {paragraph.parent for paragraph in paragraphs} - {page.elements[0]}
-    for element in page.elements[1:]:
-        parent = element.parent
-        if parent in in_article or _is_landmark(element):
-            in_article.add(element)
-        holds_title = element in around_core and (element in in_article or parent in beside_prose)
-        heads_article = holds_title or parent.tag == "article"
-        if parent in furniture or (_is_marked(element, heads_article) and not is_wrapper(element)):
-            furniture.add(element)
-    return furniture
-
-
-def _is_marked(element: Element, heads_article: bool) -> bool:
-    """Whether an element's tag or attributes set it apart. A header does so only if it heads the page."""
-    attributes = element.attributes
-    if element.tag in _FURNITURE_TAGS or (element.tag == "header" and not heads_article):
-        return True
-    if not attributes:
-        return False
-    # The id of a heading is usually made from its text.
-    names = f"{attributes.get('class', '')} {'' if element.tag in _HEADINGS else attributes.get('id', '')}"
-    words = _LETTERS.findall(_STATE_CLASSES.sub("", names))
-    return bool(
-        not _FURNITURE_WORDS.isdisjoint(words)
-        or ("header" in words and not heads_article and _ARTICLE_WORDS.isdisjoint(words))
-        or attributes.get("role") in _FURNITURE_ROLES
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or _NOT_DISPLAYED.search(attributes.get("style", ""))
-    )
-
-
-def _is_landmark(element: Element) -> bool:
-    return element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
-
-
-def _label(element: Element) -> str:
-    """What tells an element from others of its tag: its class, or else its id without any number."""
-    return element.attributes.get("class") or element.attributes.get("id", "").rstrip("0123456789")

@@ -36,6 +36,13 @@ LAYOUTS = {
     "misleading wrapper": f"""<ul>{LINKS}</ul><h1>Flood</h1><div class="text-sidebar-wrap"><div>{BODY}</div>
         <div class="sidebar">Buy now!</div></div>""",
     "two headers": f"""<div><header><h1>Site</h1></header><div><header><h1>Flood</h1></header>{BODY}</div></div>""",
+    "no names at all": f"""<div><ul>{LINKS}</ul></div><div><p>We use cookies.</p></div><div><h1>Flood</h1>{BODY}</div>
+        <div><h3>Readers say</h3><p>{REMARK}</p><p>{REMARK}</p></div><div><p>All rights reserved.</p></div>""",
+    "remarks inside the main part": f"""<main><div><h1>Flood</h1><p class="k1">{FIRST}<p class="k2">{SECOND}</div>
+        <section><h2>Readers say</h2><p>{REMARK}</p><p>{REMARK}</p></section></main>""",
+    "teasers as articles": f"""<article><h1>Flood</h1>{BODY}</article>
+        {f"<article><h2>Also</h2><p>{REMARK}</article>" * 3}""",
+    "sections": f"<div><h1>Flood</h1><section><p>{FIRST}</section><section><p>{SECOND}</section></div><p>Imprint",
     "line breaks": f"<div><h1>Flood</h1>{FIRST}<br><br>{SECOND}<p hidden>{REMARK}</div>",
 }
 
