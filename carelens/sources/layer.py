@@ -20,6 +20,10 @@ from carelens.operators.rules import require_new_keys, require_unique
 from carelens.schemas import Table
 from carelens.sources.files import Folder, Journal
 
+Parts = dict[str, list[str]]
+
+# Each append adds a folder. Jobs that append again and again merge a part that has more than this many.
+MOST_FOLDERS = 32
 _UNPARTITIONED = "all"
 
 _log = logging.getLogger(__name__)
@@ -37,7 +41,7 @@ class Layer:
         self.spark = spark
         self.path = path
         self._releases = Journal(spark, f"{path}/_releases")
-        self.listing: dict[str, dict[str, list[str]]] = self._releases.latest.get("tables", {})
+        self.listing: dict[str, Parts] = self._releases.latest.get("tables", {})
         self.notes: dict[str, str | int] = self._releases.latest.get("notes", {})
 
     def has(self, table: Table) -> bool:
@@ -122,11 +126,15 @@ class Layer:
             written = [part for write in written for part in self._children(write, pattern) or [write]]
         return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
 
-    def _divide(self, table: Table, parts: Collection[int] | None) -> tuple[dict[str, list[str]], ...]:
-        """The stored parts that may hold rows of `parts`, and the others. Rows stored unpartitioned may be of any."""
-        stored = self.listing.get(table.name, {})
-        wanted = stored.keys() if parts is None else {_UNPARTITIONED, *map(str, parts)}
-        return tuple({part: stored[part] for part in stored if (part in wanted) == side} for side in (True, False))
+    def _divide(self, table: Table, parts: Collection[int] | None) -> tuple[Parts, Parts]:
+        """The stored parts that may hold rows of `parts`, and the others. Those of another layout may hold any."""
+        stored, marker = self.listing.get(table.name, {}), f"/{table.part_column}="
+        others = {
+            part: folders
+            for part, folders in stored.items()
+            if parts is not None and marker in folders[0] and int(part) not in parts
+        }
+        return {part: stored[part] for part in stored.keys() - others.keys()}, others
 
     def _children(self, folder: str, pattern: str) -> list[str]:
         return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names(pattern)]
@@ -146,7 +154,7 @@ class Layer:
         _laid_out(table, placed).write.partitionBy(table.part_column).parquet(path)
         return {child.rpartition("=")[2]: child for child in self._children(folder, f"{table.part_column}=*")}
 
-    def _adopt(self, table: Table, written: dict[str, str], kept: dict[str, list[str]]) -> None:
+    def _adopt(self, table: Table, written: dict[str, str], kept: Parts) -> None:
         """Make newly written folders part of the table, unless their rows repeat one of its keys."""
         if table.unique:
             require_unique(self._scan(table, written.values()), table)
@@ -171,7 +179,7 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     return ranges.drop("_split").sortWithinPartitions(*order)
 
 
-def _flatten(parts: dict[str, list[str]]) -> list[str]:
+def _flatten(parts: Parts) -> list[str]:
     return [folder for part in sorted(parts) for folder in parts[part]]
 
 

@@ -23,7 +23,7 @@ from carelens.quality.intake import (
 from carelens.schemas import APPOINTMENT_LINES, APPOINTMENTS, Table
 from carelens.session import run_together, staged
 from carelens.sources.extract import FILE_STREAM_OPTIONS, read_inputs, stream_source
-from carelens.sources.layer import Layer, parts_in
+from carelens.sources.layer import MOST_FOLDERS, Layer, parts_in
 from carelens.streaming.runner import run_stream
 from carelens.warehouse.incremental import follow_source, merge_appointments
 from carelens.warehouse.layout import Warehouse
@@ -48,8 +48,6 @@ DESK_LEDGER = Table(
 # Streamed rows are stored by month. A redelivered row has the same date, so only its month is searched for it.
 _STREAMED_APPOINTMENTS = replace(APPOINTMENTS, month_of="appointment_date")
 _VERSION_KEY = ["created_at", "appointment_id"]
-# Each batch adds a folder. Beyond this many, those of one month or of an unpartitioned table are merged.
-MOST_FOLDERS = 32
 
 
 def append_unseen(raw: Layer, batch: DataFrame) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import random
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -91,6 +92,21 @@ def test_replacing_months_keeps_the_others_files_and_drops_emptied_ones(spark, o
     assert [folder[-6:] for folder in layer.unused_folders(DAYS)] == ["202502", "202503"]
 
 
+def test_rows_stored_without_months_are_found_under_any_month(spark, open_layer):
+    layer = open_layer()
+    layer.replace(replace(DAYS, month_of=None), days(spark, 1, 2))
+    layer.append(DAYS, days(spark, 3, 4))
+    assert ids(layer.read(DAYS, [202503])) == [1, 2, 3]
+    assert ids(spark.sql(layer.as_sql(DAYS))) == [1, 2, 3, 4]
+
+
+def test_the_newest_of_many_releases_is_in_force(open_layer):
+    for number in range(20):
+        layer = open_layer()
+        assert layer.release == number
+        layer.publish()
+
+
 def test_compaction_gathers_appended_files(spark, open_layer):
     layer = open_layer()
     for number in (1, 2, 3):
