@@ -24,4 +24,5 @@ def spread_out(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // _BYTES_PER_BUSY_TASK)
-    return rows.repartition(tasks) if tasks > 1 + size // _BYTES_PER_ROW_GROUP else rows
+    has_too_few = tasks > 1 + size // _BYTES_PER_ROW_GROUP and tasks > len(rows.inputFiles())
+    return rows.repartition(tasks) if has_too_few else rows
