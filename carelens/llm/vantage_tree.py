@@ -15,9 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carelens.llm.arrays import scramble
+from carelens.llm.sampling import least_hashed
 from carelens.session import shuffle_partitions
 
 SHARD_SIZE = 2**18
@@ -55,9 +55,10 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int = SH
     """
     spark = fingerprints.sparkSession
     total = fingerprints.count()
-    shards = max(-(-total // shard_size), min(spark.sparkContext.defaultParallelism, total // _LEAST_SHARD_SIZE), 1)
+    to_occupy_cores = min(2 * spark.sparkContext.defaultParallelism, total // _LEAST_SHARD_SIZE)
+    shards = max(total // shard_size + 1, to_occupy_cores)
     sample_size = min(_SAMPLE_PER_SHARD * (shards - 1), MAX_SAMPLE)
-    sample = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(sample_size).toArrow()
+    sample = least_hashed(fingerprints, "fingerprint", sample_size, total).toArrow()
     tree = _fit_top(_unsigned(sample["fingerprint"]), shards)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
