@@ -1,7 +1,8 @@
-"""What the operators that work on blocks have in common: carried columns, even loads and shipped code."""
+"""What the operators that work on blocks have in common: carried columns, even loads, recovery and shipped code."""
 
 from __future__ import annotations
 
+import random
 import subprocess
 import sys
 
@@ -12,6 +13,7 @@ from carelens.llm.blocks import Blocks, Messages, Topic
 from carelens.llm.line_dedup import _post_prefixes
 from carelens.llm.packing import pack_pieces
 from carelens.llm.substring_dedup import remove_repeated_passages
+from tests.llm.corpus import edit, frame, numbered, prose
 
 TYPED_COLUMNS = (
     "TIMESTAMP '2025-03-09 03:30:00.000001' AS seen",
@@ -41,6 +43,17 @@ def test_copies_spread_over_the_blocks(spark):
     assert sum(loads) == 8000 and max(loads) < 1200
 
 
+def test_lost_shuffle_output_is_recomputed_to_the_same_result(spark):
+    rng = random.Random(14)
+    original = prose(rng, 200)
+    docs = frame(spark, numbered([edit(rng, original, 5) for _ in range(50)]))
+    rows = remove_repeated_passages(docs, block_bytes=9000)
+    before = sorted(rows.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(rows.collect()) == before
+
+
 def test_task_code_loads_where_the_library_is_not_installed(tmp_path):
     load = "import pickle, sys; sys.modules['carelens'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(_post_prefixes), cwd=tmp_path, check=True)
