@@ -28,8 +28,8 @@ SHARD_ROWS = 2**15
 BLOCK_QUERIES = 2**13
 
 _HASH_BITS = 64
-_BEYOND_PREFIX = np.array([2 ** (_HASH_BITS - depth) - 1 for depth in range(_HASH_BITS + 1)], np.uint64)
-_LEAST_BLOCK_QUERIES = 2**9
+_LOW_BITS = np.array([2**count - 1 for count in range(_HASH_BITS + 1)], np.uint64)
+_LEAST_BLOCK_QUERIES = 2**10
 _QUERIES_AT_ONCE = 2**10
 
 
@@ -114,7 +114,7 @@ class HashForest:
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             some = queries[start : start + _QUERIES_AT_ONCE]
             hashes = self._hash(some / np.abs(some).max(axis=1, keepdims=True), np.zeros(len(some)))
-            firsts, ends = self._ascend(hashes, self._descend(hashes), per_tree)
+            firsts, ends = self._climb(hashes, min(per_tree, size))
             for first, end in zip(firsts.T, ends.T):
                 offered = np.zeros(size, bool)
                 offered[self._rows.ravel()[ranges(size * np.arange(trees) + first, end - first)]] = True
@@ -127,29 +127,30 @@ class HashForest:
             hashes[tree] = np.packbits(lifted @ planes > 0).view(">u8")
         return hashes
 
-    def _descend(self, hashes: np.ndarray) -> np.ndarray:
-        """Each query's longest prefix match. In a sorted array, that is with a neighbour of its own place."""
-        mismatch = np.full(hashes.shape[1], _BEYOND_PREFIX[0])
-        for tree, asked in zip(self._hashes, hashes):
-            place = np.searchsorted(tree, asked)
-            for neighbour in (place - 1, place):
-                mismatch = np.minimum(mismatch, tree.take(neighbour, mode="clip") ^ asked)
-        return _HASH_BITS - np.searchsorted(_BEYOND_PREFIX[::-1], mismatch)
-
-    def _ascend(self, hashes: np.ndarray, depths: np.ndarray, per_tree: int) -> tuple[np.ndarray, np.ndarray]:
-        """Shorten each query's prefix in all trees at once. Returns its stretch of each sorted array."""
-        firsts, ends = np.zeros((2, *hashes.shape), np.int64)
-        climbing = np.arange(hashes.shape[1])
+    def _climb(self, hashes: np.ndarray, per_tree: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's stretch of each sorted array, widened in all trees at once, one branching at a time."""
+        firsts = np.stack([np.searchsorted(tree, asked) for tree, asked in zip(self._hashes, hashes)])
+        ends, climbing = firsts.copy(), np.arange(hashes.shape[1])
         while len(climbing):
-            free = _BEYOND_PREFIX[depths[climbing]]
+            free = self._beyond_longest_match(hashes[:, climbing], firsts[:, climbing], ends[:, climbing])
             for number, (tree, asked) in enumerate(zip(self._hashes, hashes[:, climbing])):
                 firsts[number, climbing] = np.searchsorted(tree, asked & ~free)
                 ends[number, climbing] = np.searchsorted(tree, asked | free, "right")
-            too_few = np.median(ends[:, climbing] - firsts[:, climbing], axis=0) < per_tree
-            climbing = climbing[too_few & (depths[climbing] > 0)]
-            depths[climbing] -= 1
+            climbing = climbing[np.median(ends[:, climbing] - firsts[:, climbing], axis=0) < per_tree]
         return firsts, ends
 
+    def _beyond_longest_match(self, hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Per query, a mask of the bits after its longest prefix match, in any tree, with a row not yet reached.
+
+        In a sorted array, that row lies right beside the stretch that has been reached.
+        """
+        last, mismatch = self._hashes.shape[1] - 1, _LOW_BITS[-1]
+        for beside in (firsts - 1, ends):
+            differing = np.take_along_axis(self._hashes, beside.clip(0, last), axis=1) ^ hashes
+            exists = (beside >= 0) & (beside <= last)
+            mismatch = np.minimum(mismatch, differing.min(axis=0, where=exists, initial=_LOW_BITS[-1]))
+        return _LOW_BITS[np.searchsorted(_LOW_BITS, mismatch)]
+
 
 class _Shard:
     """A shard's vectors, in order of id, with their forest."""
@@ -159,26 +160,31 @@ class _Shard:
         self._forest, self._search = HashForest(self._vectors, search.trees, search.seed), search
 
     def nearest(self, ids: np.ndarray, queries: np.ndarray, per_tree: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The ids and scores of each query's best candidates."""
-        return list(map(self._best, ids, queries, self._forest.candidates(queries, per_tree)))
+        """The ids and scores of each query's best candidates. One that gets fewer than `k` climbs on."""
+        found, k = list(map(self._best, ids, queries, self._forest.candidates(queries, per_tree))), self._search.k
+        short = [number for number, (near, _) in enumerate(found) if len(near) < k]
+        if short and per_tree <= k:
+            for number, wider in zip(short, self.nearest(ids[short], queries[short], k + 1)):
+                found[number] = wider
+        return found
 
     def calibrate(self, ids: np.ndarray, queries: np.ndarray) -> int:
         """The rows per tree with which evenly spaced trial queries reach the target recall."""
         trials = slice(None, None, -(-len(ids) // self._search.trial_queries))
         ids, queries, everything = ids[trials], queries[trials], np.arange(len(self._ids))
         truths = [self._best(own, query, everything)[0] for own, query in zip(ids, queries)]
-        needed, per_tree = self._search.target_recall * sum(map(len, truths)), self._search.k + 1
+        needed, per_tree = self._search.target_recall * sum(map(len, truths)), 2
         while per_tree < len(everything):
             found = self.nearest(ids, queries, per_tree)
             if sum(np.isin(truth, near).sum() for truth, (near, _) in zip(truths, found)) >= needed:
                 break
-            per_tree += per_tree // 2
+            per_tree *= 2
         return per_tree
 
     def _best(self, own_id: int, query: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows, k = rows[self._ids[rows] != own_id], self._search.k
         if len(rows) > k:
-            rough = np.einsum("ij,j->i", self._vectors[rows], query)
+            rough = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
             rows = rows[~(rough < np.partition(rough, -k)[-k])]
         # Adding from left to right gives the same bits on every machine, and as in SQL.
         scores = np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
