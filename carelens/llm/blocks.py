@@ -123,8 +123,10 @@ class Blocks:
         text_column: str,
         block_bytes: int,
         prepare: Callable[[bytes], bytes] = bytes,
+        zstd_level: int = 1,
     ) -> None:
         """`prepare` is applied once to each text that is not null, before it is dealt."""
+        self._zstd_level = zstd_level
         spark = docs.sparkSession
         doc_id, text = column(id_column), column(text_column).cast("string")
         size = docs.select(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 1
@@ -133,7 +135,7 @@ class Blocks:
         self._tasks = min(self._count, max(shuffle_partitions(spark), self._count // _BLOCKS_PER_TASK))
 
         def pack(texts: pa.Array) -> pa.Array:
-            compress = zstandard.ZstdCompressor(level=1).compress
+            compress = zstandard.ZstdCompressor(zstd_level).compress
             return pa.array([None if raw is None else compress(prepare(raw)) for raw in texts.to_pylist()], pa.binary())
 
         self._others = docs.select(*map(column, columns_except(docs, [text_column])))
@@ -175,11 +177,13 @@ class Blocks:
         return together.applyInArrow(finish_block, schema).select(*kept, *added.names)
 
     def _send(self, step: Step, left: DataFrame, right: DataFrame | None = None) -> DataFrame:
+        zstd_level = self._zstd_level
+
         def from_one(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            return _to_parcels(key[0].as_py(), step(rows))
+            return _to_parcels(key[0].as_py(), step(rows), zstd_level)
 
         def from_two(key: tuple[pa.Scalar, ...], rows: pa.Table, more_rows: pa.Table) -> pa.Table:
-            return _to_parcels(key[0].as_py(), step(rows, more_rows))
+            return _to_parcels(key[0].as_py(), step(rows, more_rows), zstd_level)
 
         if right is None:
             sent = left.groupBy("address").applyInArrow(from_one, _PARCEL_COLUMNS)
@@ -188,7 +192,7 @@ class Blocks:
         return sent.repartition(self._tasks, "address")
 
 
-def _to_parcels(sender: int, outgoing: Iterable[Messages]) -> pa.Table:
+def _to_parcels(sender: int, outgoing: Iterable[Messages], zstd_level: int) -> pa.Table:
     """One row per topic and address, compressed if the rows are large enough to gain by it."""
     tables = [_PARCEL_SCHEMA.empty_table()]
     for topic, addresses, records, payloads in outgoing:
@@ -207,7 +211,7 @@ def _to_parcels(sender: int, outgoing: Iterable[Messages]) -> pa.Table:
         label = {"sender": sender, "topic": topic.name, "compressed": compressed}
         labels = {name: pa.repeat(value, len(firsts)) for name, value in label.items()}
         parcels = pa.table({"address": addresses[firsts]} | labels | content).cast(_PARCEL_SCHEMA)
-        tables.append(_recode(parcels, zstandard.ZstdCompressor(level=1).compress) if compressed else parcels)
+        tables.append(_recode(parcels, zstandard.ZstdCompressor(zstd_level).compress) if compressed else parcels)
     return pa.concat_tables(tables)
 
 

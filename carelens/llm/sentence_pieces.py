@@ -22,6 +22,8 @@ from carelens.llm.columns import column
 
 _MARKER = "▁"
 _SPACE = ord(" ")
+# Segmenting is cheap, so this job can afford to compress harder what it shuffles.
+_ZSTD_LEVEL = 5
 # A protobuf normalizer_spec with no character map, no dummy prefix and no trimming. Appended to a
 # model, it overrides those three settings, so that text which is already normalised stays as it is.
 _NO_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
@@ -50,7 +52,7 @@ def encode_texts(
     model = _Model(docs.sparkSession, model_path)
     if model.crosses_words:
         raise ValueError(f"{model_path} has pieces that span words, so words cannot be segmented one by one.")
-    blocks = Blocks(docs, id_column, text_column, block_bytes, prepare=model.normalise)
+    blocks = Blocks(docs, id_column, text_column, block_bytes, prepare=model.normalise, zstd_level=_ZSTD_LEVEL)
 
     def shape(ids: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
         lists = to_lists(ids.astype(np.int32), counts)
