@@ -106,11 +106,17 @@ class Block:
         """Where every block sends its questions about the keys that have these 64-bit hashes."""
         return ((hashes >> 32) * self._count >> 32).astype(np.int64)
 
-    def answer_places(self, hashes: np.ndarray) -> np.ndarray:
-        """Where the answer about each key stands in the inbox, if every question got one answer in turn."""
-        places = np.empty(len(hashes), np.int64)
-        places[_stable_order(self.address_of(hashes))] = np.arange(len(hashes))
-        return places
+    def answers_about(self, hashes: np.ndarray, received: Messages) -> Messages:
+        """The answers in the order of the keys that were asked about, given that each got one answer in turn."""
+        addresses = self.address_of(hashes)
+        as_sent = _stable_order(addresses)
+        if not np.array_equal(addresses[as_sent], received.peers):
+            raise RuntimeError("The documents changed while they were being read; store them first.")
+        places = np.empty_like(as_sent)
+        places[as_sent] = np.arange(len(as_sent))
+        if received.records is None:
+            return Messages(received.topic, addresses, payloads=received.payloads.take(places))
+        return Messages(received.topic, addresses, received.records.take(places))
 
 
 class Blocks:

@@ -82,7 +82,7 @@ def _segment_once(tokenizer: ChunkTokenizer, inbox: Inbox) -> Iterator[Messages]
 def _place_ids(tokenizer: ChunkTokenizer, block: Block, inbox: Inbox) -> tuple[np.ndarray, np.ndarray]:
     chunks, counts = tokenizer.split(block.texts())
     chunks = chunks.dictionary_encode()
-    table = inbox.read(_IDS).payloads.take(block.answer_places(_hashes(chunks.dictionary)))
+    table = block.answers_about(_hashes(chunks.dictionary), inbox.read(_IDS)).payloads
     data, offsets = flat_bytes(table.take(chunks.indices))
     return data.view(tokenizer.id_type), np.diff(offsets[offsets_of(counts)]) // tokenizer.id_type.itemsize
 

@@ -107,7 +107,7 @@ def _add_up(stripe_postings: int, inbox: Inbox) -> Iterator[Messages]:
 def _post_prefixes(threshold: Fraction, block: Block, inbox: Inbox) -> Iterator[Messages]:
     lines, per_doc = _split_lines(block)
     sets = TokenSets(lines)
-    totals = inbox.read(_TOTALS).records.take(block.answer_places(sets.vocabulary))
+    totals = block.answers_about(sets.vocabulary, inbox.read(_TOTALS)).records
     takes_part = sets.sizes > 0
     takes_part[repeated_places(inbox)] = False
     order = np.repeat(block.order, per_doc)

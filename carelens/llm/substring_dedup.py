@@ -129,7 +129,7 @@ def _claim_windows(cover: _Cover, block: Block, inbox: Inbox) -> Iterator[Messag
     hashes, counts = word_hashes(block.texts())
     positions, anchor_hashes = cover.anchors(hashes, counts)
     anchors, anchor = factorize(anchor_hashes)
-    recurs = inbox.read(_SHARED).records[block.answer_places(anchors)] | (np.bincount(anchor) > 1)
+    recurs = block.answers_about(anchors, inbox.read(_SHARED)).records | (np.bincount(anchor) > 1)
     starts, docs = cover.windows_around(positions[recurs[anchor]], counts)
     high, low = (hash_windows(hashes, starts, cover.window, seed) for seed in (1, 2))
     return claim_keys(block, high, low, docs, starts)
