@@ -95,15 +95,17 @@ def drop_near_duplicates(
     hash of the text decides between rows of one id.
     """
     doc_id, text = column(id_column), column(text_column)
-    identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("text_hash"))
+    identity = F.concat_ws(":", F.xxhash64(text), doc_id)
     groups = group_near_duplicates(
         docs.select(doc_id.alias("doc_id"), text.alias("text"), identity.alias("identity")),
         shingle_words=shingle_words,
         max_distance=max_distance,
     )
-    keepers = groups.groupBy("component_fingerprint").agg(F.min("identity").alias("identity"))
+    keeper = F.expr("min_by(identity, struct(doc_id IS NULL, doc_id, identity)) AS identity")
+    keepers = groups.groupBy("component_fingerprint").agg(keeper)
     rows = docs.select(identity.alias("identity"), F.struct(*map(column, docs.columns)).alias("row"))
-    return rows.join(keepers, "identity", "semi").dropDuplicates(["identity"]).select("row.*")
+    # Spark would move a semi join below the projection, and then shuffle the texts again to drop repeats.
+    return rows.join(keepers, "identity").dropDuplicates(["identity"]).select("row.*")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

@@ -11,6 +11,7 @@ import pytest
 from carelens.llm.simhash import drop_near_duplicates, group_near_duplicates
 from carelens.llm.vantage_tree import link_fingerprints
 from tests.llm.corpus import ODD_TEXTS, edit, frame, keeps_clutter, numbered, plain_simhash, prose, with_clutter
+from tests.support import final_plan, settings
 
 
 def groups_of(nodes: Iterable[int], edges: Iterable[tuple[int, int]]) -> dict[int, int]:
@@ -63,6 +64,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     assert keeps_clutter(rows) and rows[0].fingerprint == "fingerprint"
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(drop_near_duplicates(frame(spark, [(1, "a"), (2, "a"), (3, "b")])))
+    assert "Exchange" not in plan[: plan.index("Join")], plan
+
+
 def test_result_columns_replace_their_namesakes(spark):
     docs = with_clutter(frame(spark, [(2, "a"), (1, "a"), (None, "a"), (None, "b")]), "fingerprint", "component_id")
     rows = group_near_duplicates(docs).collect()
