@@ -52,10 +52,8 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     scores = _fused_scores(paths)
     cut = threshold * max(scores, default=0)
     kept = {block for path, score in zip(paths, scores) if score and score >= cut for block in path.blocks}
-    headlines = [block for path in paths if path.tag == "h1" for block in path.blocks]
-    if kept and kept.isdisjoint(headlines):
-        opening = min(kept)
-        kept.update([block for block in headlines if 0 < opening - block <= _HEADLINE_REACH][-1:])
+    if kept:
+        kept.update(_missing_title(page, paths, kept))
     return "\n".join(texts[block] for block in sorted(kept))
 
 
@@ -150,16 +148,37 @@ def _label(element: Element, in_article: bool) -> str | int:
     return name or (element.first if is_region else "")
 
 
+def _missing_title(page: Page, paths: list[_Path], kept: set[int]) -> list[int]:
+    """The block, if any, that titles content without a headline.
+
+    It is a headline shortly before the content, or a lesser heading there whose parent holds the content.
+    """
+    opening = min(kept)
+    headings = {block: page.blocks[block].element for path in paths if path.tag in HEADINGS for block in path.blocks}
+    headlines = {block for block, heading in headings.items() if heading.tag == "h1"}
+    near = [block for block in range(opening - _HEADLINE_REACH, opening) if block in headings]
+    enclosing = [block for block in near if headings[block].parent.end > opening]
+    return ([block for block in near if block in headlines] or enclosing)[-1:] if kept.isdisjoint(headlines) else []
+
+
+def _beside_headline(paths: list[_Path]) -> list[bool]:
+    """Whether each path shares a parent or article with a headline, or with what follows one that stands alone."""
+    homes = [{element.parent or element for element in path.elements} | path.articles for path in paths]
+    titled = set().union(*(home for path, home in zip(paths, homes) if path.tag == "h1"))
+    with_prose = set().union(*(home for path, home in zip(paths, homes) if path.tag not in HEADINGS))
+    sequels = {box.end for box in titled - with_prose}
+    titled |= {box for box in with_prose if box.first in sequels}
+    return [not titled.isdisjoint(home) for home in homes]
+
+
 def _fused_scores(paths: list[_Path]) -> list[float]:
     """The geometric mean of each path's smoothed text and punctuation ratios, or 0 for a list of links.
 
     A path weighs more inside an article element, and more again beside the headline.
     """
-    homes = [{element.parent for element in path.elements} | path.articles for path in paths]
-    titled = set().union(*(home for path, home in zip(paths, homes) if path.tag == "h1"))
     lengths, marks = [], []
-    for path, home in zip(paths, homes):
-        signs = path.in_landmark + (not titled.isdisjoint(home))
+    for path, is_titled in zip(paths, _beside_headline(paths)):
+        signs = path.in_landmark + is_titled
         weight = _LANDMARK_WEIGHT**signs * (1 - path.linked / path.length) / len(path.containers)
         lengths.append(weight * path.length)
         marks.append(weight * (path.marks + len(path.blocks)))

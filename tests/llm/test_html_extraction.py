@@ -43,6 +43,7 @@ LAYOUTS = {
     "teasers as articles": f"""<article><h1>Flood</h1>{BODY}</article>
         {f"<article><h2>Also</h2><p>{REMARK}</article>" * 3}""",
     "sections": f"<div><h1>Flood</h1><section><p>{FIRST}</section><section><p>{SECOND}</section></div><p>Imprint",
+    "lesser heading over a box": f"""<div><h2>Today</h2></div><div><h2>Flood</h2><div class="k">{BODY}</div></div>""",
     "line breaks": f"<div><h1>Flood</h1>{FIRST}<br><br>{SECOND}<p hidden>{REMARK}</div>",
 }
 
@@ -52,6 +53,16 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_a_short_article_after_a_lone_headline_outweighs_longer_remarks():
+    remarks = f"<div class='w'><h3>Readers say</h3><p>{REMARK} {REMARK}</p></div>"
+    page = f"<div class='t'><h1>Flood</h1></div><div class='u'><p>{FIRST} {SECOND}</p></div>{remarks}"
+    assert main_text(page) == f"Flood\n{FIRST} {SECOND}"
+
+
+def test_the_heading_of_another_box_is_no_title():
+    assert main_text(f"<div><h2>Weather</h2></div><div>{BODY}</div>") == f"{FIRST}\n{SECOND}"
+
+
 def test_short_blocks_inside_the_article_stay_in_page_order():
     inner = "<h2 id='share'>Next</h2><ul><li>sand<li>bags</ul><blockquote><p>No</p></blockquote>"
     inner += "<table><tr><td>1<td>2</table>"
