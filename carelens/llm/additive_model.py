@@ -28,6 +28,11 @@ class AdditiveModel:
     edges: list[np.ndarray]
     tables: dict[Term, np.ndarray]
 
+    @property
+    def is_constant(self) -> bool:
+        """Whether no feature has more than one bin, as when there were no examples to learn from."""
+        return not any(map(len, self.edges))
+
     def bins(self, features: np.ndarray) -> list[np.ndarray]:
         """Each row's bin, feature by feature."""
         return [np.searchsorted(edges, values) for edges, values in zip(self.edges, features.T)]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.llm.additive_model import AdditiveModel
 from carelens.llm.chunk_table import tokenizer_file
 from carelens.llm.hash_forest import nearest_neighbours
 from carelens.llm.html_extraction import extract_main_text
@@ -72,15 +73,16 @@ def sentencepiece_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether it is in the quarter held out from training."""
-    docs = _texts(spark, source_dir)
-    score = learn_quality_score(docs, read_table(spark, source_dir, "labels"))
-    scored = spread_out(docs).select("doc_id", F.expr(_HELD_OUT).alias("held_out"), score.alias("score"))
+    docs = spread_out(_texts(spark, source_dir))
+    score = quality_score(F.col("text"), learn_quality_model(spark, source_dir))
+    scored = docs.select("doc_id", F.expr(_HELD_OUT).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
-def learn_quality_score(docs: DataFrame, labels: DataFrame) -> Column:
-    """The score of the column `text` under a model fitted to the labels that are not held out."""
-    return quality_score(F.col("text"), fit_quality_model(docs, labels.where(f"NOT {_HELD_OUT}")))
+def learn_quality_model(spark: SparkSession, source_dir: str) -> AdditiveModel:
+    """A model of the documents' quality, fitted to the labels that are not held out."""
+    labels = read_table(spark, source_dir, "labels").where(f"NOT {_HELD_OUT}")
+    return fit_quality_model(_texts(spark, source_dir), labels)
 
 
 def packed_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from carelens.llm.columns import column, columns_except
 from carelens.llm.line_dedup import remove_similar_lines
-from carelens.llm.queries import QUALITY_THRESHOLD, learn_quality_score, packing_plan
+from carelens.llm.quality import quality_score
+from carelens.llm.queries import QUALITY_THRESHOLD, learn_quality_model, packing_plan
 from carelens.llm.simhash import drop_near_duplicates
 from carelens.llm.substring_dedup import remove_repeated_passages
 from carelens.llm.tables import read_table
@@ -24,10 +25,11 @@ from carelens.session import materialize
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier scores below 0.7. A null text is scored as empty.
 
-    It is fitted to the tables `documents` and `labels`. Without any usable label, nothing is kept.
+    It is fitted to the tables `documents` and `labels`. Without usable labels it cannot tell texts apart,
+    and then rejects none.
     """
-    score = learn_quality_score(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return docs.where(score >= QUALITY_THRESHOLD)
+    model = learn_quality_model(spark, sf_dir)
+    return docs if model.is_constant else docs.where(quality_score(F.col("text"), model) >= QUALITY_THRESHOLD)
 
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,6 +53,14 @@ def test_each_stage_removes_its_own_fault_and_leaves_clean_documents_alone(spark
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(kept["substring_dedup"])
 
 
+@pytest.mark.parametrize("labels", [[], [(0, None), (None, 1), (999, 0)]], ids=["none", "unusable"])
+def test_a_corpus_without_labels_loses_no_document_to_the_classifier(spark, tmp_path, labels):
+    docs = frame(spark, list(enumerate(ODD_TEXTS)))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert STAGES["quality_classifier"](spark, docs, str(tmp_path)).count() == len(ODD_TEXTS)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, planted, name):
     folder, texts = planted
