@@ -1,7 +1,6 @@
 """Bookings against the roster: how much of the time on duty is used, and when the next opening is.
 
-Shifts and slots run in plain clock time, their ends excluded, and clinics do not matter. Overlaps are
-resolved by running counts of starts and ends within a provider's week, never by pairing intervals.
+Shifts and slots run in plain clock time, their ends excluded, and clinics do not matter.
 """
 
 from __future__ import annotations
@@ -11,47 +10,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.functions import named
-from carelens.functions.dates import (
-    DAY_SECONDS,
-    SECOND_MICROS,
-    date_literal,
-    timeline_micro,
-    timeline_second,
-    timeline_timestamp,
-)
+from carelens.functions.dates import date_literal, day_name, timeline_timestamp
 from carelens.functions.ratios import ratio
 from carelens.plans.calendar import DEFAULT_AS_OF
-from carelens.plans.visits import IS_SLOT, current_visits
-from carelens.schemas import APPOINTMENTS, PROVIDER_ROSTERS, PROVIDERS
+from carelens.plans.duty import BOOKED_MINUTES, DAY, HOUR, IS_FREE, MINUTE, minutes_while, read_spans, stretches
+from carelens.schemas import PROVIDERS
 from carelens.sources.extract import read_source
 
-_MINUTE = f"{60 * SECOND_MICROS}L"
-_DAY = f"{DAY_SECONDS * SECOND_MICROS}L"
-_WEEK = f"(7 * {_DAY})"
-_BOOKED_MINUTES = ("booked_mins", "delivered_mins", "no_show_mins")
-_IS_FREE = "on_duty AND NOT is_booked"
-
-
-def stretches(spans: DataFrame) -> DataFrame:
-    """Cut each provider's weeks at every start and end, and mark the stretches `on_duty` and `is_booked`.
-
-    The spans are shifts and slots, told apart by `is_shift`, with `opens` and `closes` in microseconds.
-    A slot's minutes go, whole, to the stretch that it opens. A week's last stretch has no `closes`.
-    """
-    weeks = f"explode(sequence({_monday('opens')}, {_monday('closes - 1')}, {_WEEK})) AS week"
-    ends = f"stack(2, greatest(opens, week), 1, least(closes, week + {_WEEK}), -1) AS (moment, step)"
-    minutes = {name: f"sum(IF(moment = opens AND NOT is_shift, {name}, 0))" for name in _BOOKED_MINUTES}
-    changes = named(shifts="sum(IF(is_shift, step, 0))", slots="sum(IF(is_shift, 0, step))", **minutes)
-    moments = spans.selectExpr("*", weeks).selectExpr("*", ends).groupBy("provider_id", "week", "moment").agg(*changes)
-    in_week = "OVER (PARTITION BY provider_id, week ORDER BY moment)"
-    state = named(
-        opens="moment",
-        closes=f"lead(moment) {in_week}",
-        on_duty=f"sum(shifts) {in_week} > 0",
-        is_booked=f"sum(slots) {in_week} > 0",
-    )
-    return moments.select("provider_id", "week", *state, *_BOOKED_MINUTES)
-
 
 def provider_capacity_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Minutes delivered over minutes on duty, per provider and week from Monday.
@@ -60,20 +25,16 @@ def provider_capacity_utilization(spark: SparkSession, source_dir: str) -> DataF
     Overlapping shifts count once. A slot's minutes count in full in the week of its date, on duty or
     not, so the utilization can exceed 1.
     """
-
-    def minutes_while(condition: str) -> str:
-        return f"sum(IF({condition}, closes - opens, 0)) div {_MINUTE}"
-
     totals = named(
         rostered_mins=minutes_while("on_duty"),
-        unbooked_mins=minutes_while(_IS_FREE),
-        **{name: f"sum({name})" for name in _BOOKED_MINUTES},
+        unbooked_mins=minutes_while(IS_FREE),
+        **{name: f"sum({name})" for name in BOOKED_MINUTES},
         is_rostered="any(on_duty)",
     )
-    weekly = stretches(_read_spans(spark, source_dir)).groupBy("provider_id", "week").agg(*totals)
+    weekly = stretches(read_spans(spark, source_dir)).groupBy("provider_id", "week").agg(*totals)
     return weekly.where("is_rostered OR booked_mins > 0").selectExpr(
         "provider_id",
-        f"date_from_unix_date(week div {_DAY}) AS week_start",
+        f"date_from_unix_date(week div {DAY}) AS week_start",
         "* EXCEPT (provider_id, week, is_rostered)",
         f"{ratio('delivered_mins', 'rostered_mins')} AS capacity_utilization",
     )
@@ -87,10 +48,10 @@ def provider_next_openings(
     The third is the usual measure of access, since the first is often a chance cancellation. Every
     unbroken run of unbooked time on duty is cut into openings from its start.
     """
-    horizon = f"unix_date({date_literal(as_of + timedelta(days=1))}) * {_DAY}"
-    length = f"({opening_mins} * {_MINUTE})"
-    ahead = _read_spans(spark, source_dir).where(f"closes > {horizon}")
-    free = stretches(ahead.selectExpr("* EXCEPT (opens)", f"greatest(opens, {horizon}) AS opens")).where(_IS_FREE)
+    horizon = f"unix_date({date_literal(as_of + timedelta(days=1))}) * {DAY}"
+    length = f"({opening_mins} * {MINUTE})"
+    ahead = read_spans(spark, source_dir).where(f"closes > {horizon}")
+    free = stretches(ahead.selectExpr("* EXCEPT (opens)", f"greatest(opens, {horizon}) AS opens")).where(IS_FREE)
 
     # Stretches that touch have the same amount of taken time before them, which therefore names their run.
     in_order = "OVER (PARTITION BY provider_id ORDER BY opens)"
@@ -120,27 +81,31 @@ def provider_next_openings(
     )
 
 
-def _read_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every shift and slot, with `opens` and `closes` in microseconds. Slots also carry their minutes."""
-    shifts = read_source(spark, source_dir, PROVIDER_ROSTERS).select(
-        "provider_id", *named(is_shift="true", opens=timeline_micro("opens_at"), closes=timeline_micro("closes_at"))
+def roster_fill_by_hour(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The booked share of time on duty per specialty, weekday and hour, to show where shifts could be moved.
+
+    Only time before `as_of` counts, since later days are still filling. Double bookings and overlapping
+    shifts count once, so the share is at most 1. Providers who are not listed have no specialty and are left out.
+    """
+    horizon = f"unix_date({date_literal(as_of)}) * {DAY}"
+    past = read_spans(spark, source_dir).where(f"opens < {horizon}")
+    on_duty = stretches(past.selectExpr("* EXCEPT (closes)", f"least(closes, {horizon}) AS closes")).where("on_duty")
+    hours = on_duty.selectExpr("*", f"explode(sequence(opens - pmod(opens, {HOUR}), closes - 1, {HOUR})) AS hour")
+    cell = named(
+        day_name=day_name(f"date_from_unix_date((hour - pmod(hour, {DAY})) div {DAY})"),
+        start_hour=f"int(pmod(hour, {DAY}) div {HOUR})",
     )
-    start = f"{timeline_second('appointment_date', 'start_second')} * {SECOND_MICROS}"
-    slots = current_visits(read_source(spark, source_dir, APPOINTMENTS)).where(IS_SLOT)
-    slots = slots.select(
-        "provider_id",
-        *named(
-            is_shift="false",
-            opens=start,
-            closes=f"{start} + duration_mins * {_MINUTE}",
-            booked_mins="duration_mins",
-            delivered_mins="IF(is_completed, duration_mins, 0)",
-            no_show_mins="IF(is_no_show, duration_mins, 0)",
-        ),
+    length = f"least(closes, hour + {HOUR}) - greatest(opens, hour)"
+    by_provider = hours.groupBy("provider_id", *cell).agg(
+        *named(rostered=f"sum({length})", booked=f"sum(IF(is_booked, {length}, 0))")
     )
-    return slots.unionByName(shifts.where("closes > opens"), allowMissingColumns=True)
-
-
-def _monday(moment: str) -> str:
-    """The start of a moment's week. The clock starts on a Thursday."""
-    return f"{moment} - pmod({moment} + 3 * {_DAY}, {_WEEK})"
+    # The microseconds of very many providers exceed 64 bits.
+    rostered, booked = (f"sum(CAST({name} AS decimal(20, 0)))" for name in ("rostered", "booked"))
+    totals = named(
+        provider_count="count(*)",
+        rostered_mins=f"{rostered} div {MINUTE}",
+        booked_mins=f"{booked} div {MINUTE}",
+        fill_rate=f"double({booked}) / double({rostered})",
+    )
+    listed = by_provider.join(read_source(spark, source_dir, PROVIDERS), "provider_id")
+    return listed.groupBy("specialty", "day_name", "start_hour").agg(*totals)

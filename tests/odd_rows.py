@@ -156,7 +156,7 @@ def _shift(draw: random.Random, shift_id: int) -> Record:
     day = draw.choice(LANDMARKS) + timedelta(days=draw.choice((-1, 0, 1)))
     opens = datetime(day.year, day.month, day.day, draw.choice((0, 2, 8, 12, 20)), 0, 0, draw.choice((0, 0, 0, 999)))
     hours = draw.choice((4, 4, 4, 8, 0.4, 1e-6, 0, -3, 200))
-    return shift(shift_id, opens, opens + timedelta(hours=hours), draw.randrange(len(NAMES) + 2))
+    return shift(shift_id, opens, opens + timedelta(hours=hours), draw.randrange(len(NAMES) + 2), shift_id % 3)
 
 
 def _versions(draw: random.Random, make, ids) -> list[Record]:

@@ -81,9 +81,9 @@ def appointment(appointment_id: int, **values: Any) -> Record:
     return {"appointment_id": appointment_id, **defaults, **values}
 
 
-def shift(shift_id: int, opens_at: datetime, closes_at: datetime, provider_id: int = 1) -> Record:
+def shift(shift_id: int, opens_at: datetime, closes_at: datetime, provider_id: int = 1, clinic_id: int = 1) -> Record:
     times = {"opens_at": opens_at, "closes_at": closes_at}
-    return {"shift_id": shift_id, "provider_id": provider_id, "clinic_id": 1, **times}
+    return {"shift_id": shift_id, "provider_id": provider_id, "clinic_id": clinic_id, **times}
 
 
 def add_file(folder: str | Path, table: Table, rows: Iterable[Record]) -> Path:

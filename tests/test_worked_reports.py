@@ -210,6 +210,57 @@ def test_openings_are_cut_from_unbroken_free_time(report):
     ]
 
 
+def test_a_booking_is_off_the_roster_only_where_no_shift_of_its_provider_covers_it(report):
+    shifts = [
+        shift(1, datetime(2025, 6, 8, 22), datetime(2025, 6, 8, 23)),
+        shift(2, datetime(2025, 6, 8, 22), datetime(2025, 6, 8, 23)),
+        shift(3, datetime(2025, 6, 8, 23), datetime(2025, 6, 9, 0, 10, 30), clinic_id=2),
+    ]
+    visits = [
+        on(1, 8, start_time="22:50:00"),
+        on(2, 8, start_time="21:50:00"),
+        on(3, 8, start_time="23:30:00", duration_mins=60),
+        on(4, 8, "Canceled"),
+        on(5, 8, start_time="22:00:00", provider_id=2),
+        appointment(6, appointment_date=date(2026, 2, 25), status="Scheduled"),
+    ]
+    assert report("off_roster_bookings", appointments=visits, provider_rosters=shifts) == [
+        (2, 1, 1, datetime(2025, 6, 8, 21, 50), 20, 10, False, False),
+        (3, 1, 1, datetime(2025, 6, 8, 23, 30), 60, 20, False, False),
+        (5, 2, 1, datetime(2025, 6, 8, 22), 20, 20, True, False),
+        (6, 1, 1, datetime(2026, 2, 25, 9), 20, 20, True, True),
+    ]
+
+
+def test_only_overlapping_shifts_at_different_clinics_conflict(report):
+    shifts = [
+        shift(1, datetime(2025, 6, 8, 20), datetime(2025, 6, 9, 1)),
+        shift(2, datetime(2025, 6, 8, 21), datetime(2025, 6, 8, 23, 30)),
+        shift(3, datetime(2025, 6, 8, 18), datetime(2025, 6, 8, 20), clinic_id=2),
+        shift(4, datetime(2025, 6, 8, 23), datetime(2025, 6, 9, 0, 30), clinic_id=2),
+        shift(5, datetime(2025, 6, 8, 23, 15), datetime(2025, 6, 8, 23, 20), clinic_id=3),
+        shift(6, datetime(2025, 6, 8, 20), datetime(2025, 6, 9, 1), provider_id=2, clinic_id=4),
+    ]
+    assert report("roster_clinic_conflicts", provider_rosters=shifts) == [
+        (1, june(2), 60, datetime(2025, 6, 8, 23), 3),
+        (1, june(9), 30, datetime(2025, 6, 9), 2),
+    ]
+
+
+def test_the_hourly_fill_counts_double_bookings_once_and_stops_at_the_reporting_date(report):
+    shifts = [
+        shift(1, datetime(2025, 6, 10, 9, 30), datetime(2025, 6, 10, 11)),
+        shift(2, datetime(2026, 2, 23, 23, 20), datetime(2026, 2, 24, 2)),
+        shift(3, datetime(2025, 6, 10, 9), datetime(2025, 6, 10, 11), provider_id=2),
+    ]
+    visits = [on(1, 10), on(2, 10, start_time="09:45:00", duration_mins=30), on(3, 10, start_time="09:50:00")]
+    assert report("roster_fill_by_hour", appointments=visits, provider_rosters=shifts) == [
+        ("Allergy", "Monday", 23, 1, 40, 0, 0.0),
+        ("Allergy", "Tuesday", 9, 1, 30, 15, 0.5),
+        ("Allergy", "Tuesday", 10, 1, 60, 15, 0.25),
+    ]
+
+
 def test_a_late_patient_row_splits_a_period_and_a_replay_rewrites_nothing(spark, warehouse, tmp_path):
     first, late, third = (datetime(2025, 6, day, 9) for day in (5, 10, 20))
     source_dir = write_extract(
