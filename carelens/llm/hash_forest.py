@@ -31,6 +31,7 @@ _HASH_BITS = 64
 _LOW_BITS = np.array([2**count - 1 for count in range(_HASH_BITS + 1)], np.uint64)
 _LEAST_BLOCK_QUERIES = 2**10
 _QUERIES_AT_ONCE = 2**10
+_ROWS_AT_ONCE = 2**10
 
 
 @dataclass(frozen=True)
@@ -106,9 +107,9 @@ class HashForest:
         self._hashes.sort(axis=1)
 
     def candidates(self, queries: np.ndarray, per_tree: int) -> Iterator[np.ndarray]:
-        """For each query, the rows under its longest prefix at which the median tree has `per_tree` rows.
+        """For each query, the rows under its longest prefix at which half the trees have `per_tree` rows.
 
-        Unlike the total, the median is not swayed by a few trees that run into a large group of copies.
+        Unlike a total, this rule is not swayed by a few trees that run into a large group of copies.
         """
         trees, size = self._rows.shape
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
@@ -128,28 +129,31 @@ class HashForest:
         return hashes
 
     def _climb(self, hashes: np.ndarray, per_tree: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's stretch of each sorted array, widened in all trees at once, one branching at a time."""
+        """Each query's stretch of each sorted array, widened from its longest match in all trees at once."""
         firsts = np.stack([np.searchsorted(tree, asked) for tree, asked in zip(self._hashes, hashes)])
         ends, climbing = firsts.copy(), np.arange(hashes.shape[1])
         while len(climbing):
-            free = self._beyond_longest_match(hashes[:, climbing], firsts[:, climbing], ends[:, climbing])
+            free = self._next_level(hashes[:, climbing], firsts[:, climbing], ends[:, climbing], per_tree)
             for number, (tree, asked) in enumerate(zip(self._hashes, hashes[:, climbing])):
                 firsts[number, climbing] = np.searchsorted(tree, asked & ~free)
                 ends[number, climbing] = np.searchsorted(tree, asked | free, "right")
-            climbing = climbing[np.median(ends[:, climbing] - firsts[:, climbing], axis=0) < per_tree]
+            filled = (ends[:, climbing] - firsts[:, climbing] >= per_tree).sum(axis=0)
+            climbing = climbing[2 * filled < len(hashes)]
         return firsts, ends
 
-    def _beyond_longest_match(self, hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Per query, a mask of the bits after its longest prefix match, in any tree, with a row not yet reached.
+    def _next_level(self, hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray, per_tree: int) -> np.ndarray:
+        """Per query, a mask of the bits after the longest prefix at which half the trees might be filled.
 
-        In a sorted array, that row lies right beside the stretch that has been reached.
+        A tree must find at least half of the rows that it lacks on one side of its stretch. The rows
+        that far out therefore tell how many levels the ascent can pass without stopping.
         """
-        last, mismatch = self._hashes.shape[1] - 1, _LOW_BITS[-1]
-        for beside in (firsts - 1, ends):
+        lacking, last = per_tree - (ends - firsts), self._hashes.shape[1] - 1
+        reach, mismatch = (lacking + 1) // 2, np.where(lacking > 0, _LOW_BITS[-1], _LOW_BITS[0])
+        for beside in (firsts - reach, ends - 1 + reach):
             differing = np.take_along_axis(self._hashes, beside.clip(0, last), axis=1) ^ hashes
-            exists = (beside >= 0) & (beside <= last)
-            mismatch = np.minimum(mismatch, differing.min(axis=0, where=exists, initial=_LOW_BITS[-1]))
-        return _LOW_BITS[np.searchsorted(_LOW_BITS, mismatch)]
+            np.minimum(mismatch, differing, out=mismatch, where=(beside >= 0) & (beside <= last))
+        middle = (len(hashes) - 1) // 2
+        return _LOW_BITS[np.searchsorted(_LOW_BITS, np.partition(mismatch, middle, axis=0)[middle])]
 
 
 class _Shard:
@@ -158,6 +162,7 @@ class _Shard:
     def __init__(self, members: pa.Table, search: ForestSearch) -> None:
         self._ids, self._vectors = _ids_and_vectors(members)
         self._forest, self._search = HashForest(self._vectors, search.trees, search.seed), search
+        self._rounded = _rounded(self._vectors)
 
     def nearest(self, ids: np.ndarray, queries: np.ndarray, per_tree: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids and scores of each query's best candidates. One that gets fewer than `k` climbs on."""
@@ -184,13 +189,24 @@ class _Shard:
     def _best(self, own_id: int, query: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows, k = rows[self._ids[rows] != own_id], self._search.k
         if len(rows) > k:
-            rough = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
-            rows = rows[~(rough < np.partition(rough, -k)[-k])]
+            rows = self._contenders(_rounded(query), rows)
         # Adding from left to right gives the same bits on every machine, and as in SQL.
         scores = np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
         best = np.argsort(-scores, kind="stable")[:k]
         return self._ids[rows[best]], scores[best]
 
+    def _contenders(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The candidates that may be among the best `k`, given the worst error of single precision."""
+        portions = (rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE))
+        rough = np.concatenate([self._rounded.take(portion, axis=0) @ query for portion in portions])
+        error = (len(query) + 2) * np.finfo(np.float32).eps * np.abs(query).sum()
+        return rows[rough >= np.partition(rough, -self._search.k)[-self._search.k] - 2 * error]
+
+
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """The values in single precision, scaled alike so that none exceeds 1."""
+    return (values / np.abs(values).max()).astype(np.float32)
+
 
 def _search_tile(search: ForestSearch, members: pa.Table, asked: pa.Table) -> pa.Table:
     if members.num_rows == 0 or asked.num_rows == 0:

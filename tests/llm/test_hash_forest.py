@@ -53,6 +53,26 @@ def test_clustered_vectors_need_few_candidates():
     assert all(np.sum(rows // 50 == cluster) >= 45 for cluster, rows in enumerate(offered))
 
 
+@pytest.mark.parametrize(("trees", "per_tree"), [(1, 1), (2, 5), (7, 40), (8, 299), (8, 1000)])
+def test_the_ascent_stops_where_one_of_single_bits_would(trees, per_tree):
+    vectors = made_up_vectors("a third are copies")[:300]
+    forest, queries = HashForest(vectors, trees, seed=0), vectors[:20]
+    hashes = forest._hash(queries / np.abs(queries).max(axis=1, keepdims=True), np.zeros(len(queries)))
+    for asked, offered in zip(hashes.T, forest.candidates(queries, per_tree), strict=True):
+        levels = ((forest._hashes ^ asked[:, None]) <= 2**free - 1 for free in range(65))
+        under = next(level for level in levels if 2 * np.sum(level.sum(axis=1) >= min(per_tree, 300)) >= trees)
+        assert offered.tolist() == np.unique(forest._rows[under]).tolist()
+
+
+def test_differences_below_single_precision_decide_the_order(spark):
+    rng = np.random.default_rng(10)
+    vectors = rng.normal(size=16) + 1e-7 * rng.normal(size=(200, 16))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"), ForestSearch(trees=4, target_recall=1))
+    scores = np.cumsum(vectors[1:] * vectors[0], axis=1)[:, -1]
+    assert [row.vec_id for row in sorted(found.collect())] == (1 + np.argsort(-scores)[:20]).tolist()
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 5.0]), (2, [9.0, 0.0]), (4, [-1.0, 0.0])]
