@@ -136,19 +136,19 @@ def stream_fact_upsert(
 ) -> DataFrame:
     """Keep the fact table current from versions that arrive late, twice or out of order.
 
-    Dimensions that the mart lacks are built first, and changes to the lookup lists are taken over.
+    Dimensions that the mart lacks are built first, and changes to patients and lookup lists are taken over.
     Returns the facts under their source ids.
     """
 
     def apply_batch(mart: Layer, batch: DataFrame) -> None:
         if every:
-            follow_source(mart, read_inputs(spark, source_dir), as_of)
+            follow_source(mart, source_dir, as_of)
         merge_appointments(mart, batch)
 
-    warehouse, inputs = Warehouse(spark, target), read_inputs(spark, source_dir)
+    warehouse = Warehouse(spark, target)
     mart = warehouse.mart()
-    follow_source(mart, inputs, as_of)
-    add_dimensions(mart, inputs, as_of)
+    follow_source(mart, source_dir, as_of)
+    add_dimensions(mart, read_inputs(spark, source_dir), as_of)
     publish_mart(mart)
     versions = stream_source(spark, source_dir, APPOINTMENTS)
     run_stream(versions, "fact_upsert", warehouse.mart, apply_batch, every, publish_mart)

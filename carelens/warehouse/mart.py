@@ -34,6 +34,9 @@ from carelens.warehouse.kpi_table import KPI_TABLE
 from carelens.warehouse.layout import Warehouse
 from carelens.warehouse.views import mart_kpi, publish_mart, publish_views, published_view, write_calendar
 
+# A digest of the source's patient files that the stored dimension is known to cover.
+PATIENT_FILES_NOTE = "patient_files"
+
 
 def write_dimension(mart: Layer, dimension: Dimension, source_rows: DataFrame) -> None:
     """Replace a dimension, giving out new surrogate keys. Stored facts would point astray, so none may exist."""
@@ -65,6 +68,7 @@ def clear_mart(mart: Layer) -> None:
     """Start the next release from nothing. A KPI table stays listed, empty, so that the new facts refill it."""
     keeps_kpi = mart.has(KPI_TABLE)
     mart.drop_all()
+    mart.notes.pop(PATIENT_FILES_NOTE, None)
     if keeps_kpi:
         mart.create(KPI_TABLE)
 
