@@ -6,7 +6,7 @@ A block *asks* about its distinct keys. The questions are grouped by the hash of
 block mentions it once. Records for the same group share one row, which spares Spark a row per word.
 
 All steps are lazy and read the same shuffle of the texts. A block's content and order follow from
-the data alone, so Spark can recompute any step after losing an executor.
+stored data alone, so Spark can recompute any step after losing an executor.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from carelens.llm.arrays import flat_bytes, offsets_of, run_starts, to_binaries
 from carelens.llm.columns import column, columns_except, map_texts
+from carelens.llm.repeated_rows import spread_repeats
 from carelens.session import shuffle_partitions
 
 BLOCK_BYTES = 2**23
@@ -120,7 +121,7 @@ class Block:
 
 
 class Blocks:
-    """A corpus dealt into blocks. Building this runs one job, which measures the texts."""
+    """A corpus dealt into blocks. Building this reads the texts once, to measure them."""
 
     def __init__(
         self,
@@ -134,22 +135,27 @@ class Blocks:
         """`prepare` is applied once to each text that is not null, before it is dealt."""
         self._zstd_level = zstd_level
         spark = docs.sparkSession
-        doc_id, text = column(id_column), column(text_column).cast("string")
-        size = docs.select(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 1
+        self._others = docs.select(*map(column, columns_except(docs, [text_column])))
+        rows = docs.select(
+            column(id_column).alias("id"),
+            column(text_column).cast("string").alias("text"),
+            F.struct(*map(column, self._others.columns)).alias("others"),
+        ).withColumn("row_hash", F.xxhash64("id", "text"))
+        row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW
+        rows, size = spread_repeats(rows, row_bytes, limit=block_bytes // 2)
         to_occupy_cores = min(2 * spark.sparkContext.defaultParallelism, size // _LEAST_BLOCK_BYTES)
-        self._count = max(math.ceil(size / block_bytes), to_occupy_cores)
+        self._count = max(math.ceil(size / block_bytes), to_occupy_cores, 1)
         self._tasks = min(self._count, max(shuffle_partitions(spark), self._count // _BLOCKS_PER_TASK))
 
         def pack(texts: pa.Array) -> pa.Array:
             compress = zstandard.ZstdCompressor(zstd_level).compress
             return pa.array([None if raw is None else compress(prepare(raw)) for raw in texts.to_pylist()], pa.binary())
 
-        self._others = docs.select(*map(column, columns_except(docs, [text_column])))
-        self._rows = docs.select(
-            F.pmod(F.xxhash64(doc_id, text), F.lit(self._count)).alias("address"),
-            F.coalesce(doc_id.cast("bigint"), F.lit(_LAST_IN_ORDER)).alias("corpus_order"),
-            map_texts(text, pack, "binary").alias("packed"),
-            F.struct(*map(column, self._others.columns)).alias("others"),
+        self._rows = rows.select(
+            F.pmod("row_hash", F.lit(self._count)).alias("address"),
+            F.coalesce(F.col("id").cast("bigint"), F.lit(_LAST_IN_ORDER)).alias("corpus_order"),
+            map_texts(F.col("text"), pack, "binary").alias("packed"),
+            "others",
         ).repartition(self._tasks, "address")
 
     def ask(self, step: Step, *received: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from carelens.llm.arrays import offsets_of, ranges, to_binaries, to_lists
 from carelens.llm.blocks import BLOCK_BYTES, Blocks
 from carelens.llm.chunk_table import broadcast_vocabulary, encode_by_chunks
 from carelens.llm.columns import column, columns_except
+from carelens.llm.repeated_rows import spread_repeats
 from carelens.llm.words import Words
 from carelens.session import materialize
 
@@ -29,6 +30,8 @@ SHARD_PIECES = 2**16
 
 _ID_BYTES = 4
 _SHARD_BYTES = 2**27
+# Repeats beyond this weight would distort the mix of lengths in their shard.
+_REPEAT_BYTES = _SHARD_BYTES // 64
 _WORDS_AT_ONCE = 2**10
 _SPACING_PROBE = " It's  two\twords,\n\nor 12 more.\r\n"
 
@@ -72,8 +75,9 @@ def pack_pieces(pieces: DataFrame, *, max_tokens: int = 2048, shard_pieces: int
 
     Rows are dealt by a hash into shards of about `shard_pieces`, fewer if they carry `token_bytes`.
     Every shard thus has the corpus's mix of lengths and is packed on its own. Repeated rows are packed
-    as often as they occur, and the hash orders rows of one length. A row whose length is null or not
-    from 1 to `max_tokens` gets nulls. Other columns are kept, unless a result column has their name.
+    as often as they occur, in all shards if they are many, and the hash orders rows of one length. A row
+    whose length is null or not from 1 to `max_tokens` gets nulls. Other columns are kept, unless a
+    result column has their name.
     """
     names = columns_except(pieces, ["sequence_id", "offset"])
     length = F.col("length").cast("bigint")
@@ -85,9 +89,10 @@ def pack_pieces(pieces: DataFrame, *, max_tokens: int = 2048, shard_pieces: int
             F.struct(*map(column, names)).alias("row"),
         )
     )
-    count, tokens = rows.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
-    carried_bytes = _ID_BYTES * tokens if "token_bytes" in names else 0
-    shards = max(-(-count // shard_pieces), carried_bytes // _SHARD_BYTES + 1)
+    carried_bytes = F.col("size") * (_ID_BYTES if "token_bytes" in names else 0)
+    weight = F.greatest(carried_bytes, F.lit(max(_SHARD_BYTES // shard_pieces, 1)))
+    rows, total = spread_repeats(rows, weight, limit=_REPEAT_BYTES)
+    shards = max(-(-total // _SHARD_BYTES), 1)
     schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:

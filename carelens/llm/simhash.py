@@ -104,8 +104,11 @@ def drop_near_duplicates(
     keeper = F.expr("min_by(identity, struct(doc_id IS NULL, doc_id, identity)) AS identity")
     keepers = groups.groupBy("component_fingerprint").agg(keeper)
     rows = docs.select(identity.alias("identity"), F.struct(*map(column, docs.columns)).alias("row"))
-    # Spark would move a semi join below the projection, and then shuffle the texts again to drop repeats.
-    return rows.join(keepers, "identity").dropDuplicates(["identity"]).select("row.*")
+    if not groups.groupBy("identity").count().where("count > 1").isEmpty():
+        # Repeats shrink to one per task before the shuffle, at the price of sorting the texts there.
+        rows = rows.dropDuplicates(["identity"])
+    # Spark would move a semi join below that step, and then shuffle the texts twice.
+    return rows.join(keepers, "identity").select("row.*")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

@@ -7,10 +7,11 @@ import subprocess
 import sys
 
 import numpy as np
+import pytest
 from pyspark import cloudpickle
 
 from carelens.llm.blocks import Blocks, Messages, Topic
-from carelens.llm.line_dedup import _post_prefixes
+from carelens.llm.line_dedup import _post_prefixes, remove_similar_lines
 from carelens.llm.packing import pack_pieces
 from carelens.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import edit, frame, numbered, prose
@@ -31,18 +32,27 @@ def test_columns_of_any_type_travel_with_their_rows(spark):
         assert result.select(expected.columns).orderBy("doc_id").collect() == expected.collect()
 
 
-def test_copies_spread_over_the_blocks(spark):
+@pytest.mark.parametrize("doc_id", ["id", "7", "bigint(NULL)"], ids=["own ids", "one id", "no id"])
+def test_copies_spread_over_the_blocks(spark, doc_id):
     sizes = Topic("sizes", np.dtype("i8"))
 
     def report_size(block):
         yield Messages(sizes, np.array([0]), np.array([len(block.order)]))
 
-    copies = spark.range(8000).selectExpr("id AS doc_id", "'the same text' AS text")
+    copies = spark.range(8000).selectExpr(f"{doc_id} AS doc_id", "'the same text' AS text")
     reports = Blocks(copies, "doc_id", "text", block_bytes=80_000).ask(report_size).collect()
     loads = [np.frombuffer(row.records, sizes.dtype)[0] for row in reports]
     assert sum(loads) == 8000 and max(loads) < 1200
 
 
+@pytest.mark.parametrize("remove", [remove_similar_lines, remove_repeated_passages])
+def test_a_row_repeated_in_every_block_stays_whole_exactly_once(spark, remove):
+    rng = random.Random(15)
+    text = "\n".join(prose(rng, 30) for _ in range(4))
+    rows = remove(frame(spark, [(3, text)] * 200), block_bytes=9000).collect()
+    assert sorted(row.kept_text for row in rows) == [""] * 199 + [text]
+
+
 def test_lost_shuffle_output_is_recomputed_to_the_same_result(spark):
     rng = random.Random(14)
     original = prose(rng, 200)

@@ -79,6 +79,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, vocabulary):
     assert len(gapless_sequences(rows, 2048)) == 1 and keeps_clutter(rows)
 
 
+def test_much_repeated_rows_are_mixed_in_every_shard(spark):
+    pieces = spark.range(12_000).selectExpr("IF(id % 2 = 0, 6, 4) AS length")
+    rows = pack_pieces(pieces, max_tokens=10, shard_pieces=1000).collect()
+    assert len(rows) == 12_000 and len(gapless_sequences(rows, 10)) < 1.03 * 6000
+
+
 def test_a_length_that_cannot_be_packed_gets_no_place(spark):
     pieces = spark.createDataFrame([(None,), (0,), (-3,), (11,), (10,)], "length int")
     rows = pack_pieces(pieces, max_tokens=10).collect()

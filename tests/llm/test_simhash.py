@@ -64,10 +64,13 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     assert keeps_clutter(rows) and rows[0].fingerprint == "fingerprint"
 
 
-def test_dropping_shuffles_the_texts_once(spark):
+@pytest.mark.parametrize("repeats", [1, 50])
+def test_dropping_shuffles_the_texts_once_and_shrinks_repeated_rows_first(spark, repeats):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = final_plan(drop_near_duplicates(frame(spark, [(1, "a"), (2, "a"), (3, "b")])))
+        plan = final_plan(drop_near_duplicates(frame(spark, [(1, "a"), (2, "a"), *[(3, "b")] * repeats])))
     assert "Exchange" not in plan[: plan.index("Join")], plan
+    assert plan.count("Exchange hashpartitioning(identity") == 2, plan
+    assert ("partial_first(row" in plan) == (repeats > 1), plan
 
 
 def test_result_columns_replace_their_namesakes(spark):
