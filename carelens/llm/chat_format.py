@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions import named
+from carelens.llm.call_order import call_depths
 from carelens.llm.json_schema import Schema, violations
 from carelens.operators.lookups import join_lookup
 from carelens.session import materialize
@@ -28,10 +29,13 @@ SEGMENT_TURNS = 64
 SEGMENT_MESSAGES = 1024
 
 _LAST_TURN = 2**63 - 1
+_CYCLE_DEPTH = 2**29
 # Wrapped in a struct, a null id equals itself in joins.
 _CONVERSATION = "struct(conv_id) AS conv"
 _TURN = f"coalesce(CAST(turn AS bigint), {_LAST_TURN}) AS turn"
 _IDENTIFIER = ["conv", "call_id"]
+# As part of a salt, this deals out even rows that are equal in every column.
+_BY_TASK = "spark_partition_id()"
 
 
 def format_chats(
@@ -47,7 +51,7 @@ def format_chats(
 
     The JSON has sorted keys and no spare white space, in the arguments too. A segment spans up to
     `segment_turns` turns, so most conversations have one. One with more than `segment_messages`
-    messages is split by turn, step and hash. Sorting by `first_turn`, `first_step` and `part` puts a
+    input rows is split by turn, step and hash. Sorting by `first_turn`, `first_step` and `part` puts a
     conversation's segments in order. `n_messages` and `n_calls` count what each holds.
 
     Nothing is dropped for being wrong. Instead `problems` pairs a `call_id` with `missing_id`,
@@ -65,38 +69,35 @@ def format_chats(
     spoken = messages.selectExpr(_CONVERSATION, _TURN, "string(role) AS role", "string(text) AS text").select(
         "conv", "turn", F.lit(0).alias("step"), _canonical(role=F.col("role"), content=F.col("text")).alias("json")
     )
-    events = spoken.unionByName(materialize(_link(calls, results, tools)), allowMissingColumns=True)
+    events = spoken.unionByName(_link(calls, results, tools), allowMissingColumns=True)
     return _serialise(events, segment_turns, segment_messages)
 
 
 def _link(calls: DataFrame, results: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """Calls and results with their turn, step, JSON and problems."""
-    calls = materialize(
-        calls.selectExpr(
-            _CONVERSATION,
-            _TURN,
-            *(f"string({name}) AS {name}" for name in ("call_id", "tool", "arguments")),
-            "CAST(needs AS array<string>) AS needs",
-        ).distinct()
+    calls = calls.selectExpr(
+        _CONVERSATION,
+        _TURN,
+        *(f"string({name}) AS {name}" for name in ("call_id", "tool", "arguments")),
+        "CAST(needs AS array<string>) AS needs",
     )
     results = results.selectExpr(_CONVERSATION, "string(call_id) AS call_id", "string(content) AS content")
-    results = materialize(results.distinct())
     both = _union(calls.withColumn("is_call", F.lit(True)), results.withColumn("is_call", F.lit(False)))
     # With one row per identifier on the hashed side, a much used id yields no pairs.
     identifiers = materialize(_describe_identifiers(calls, results)).hint("shuffle_hash")
-    linked = join_lookup(both, identifiers, _IDENTIFIER, "left", spread_by="turn, arguments, content")
+    linked = join_lookup(both, identifiers, _IDENTIFIER, "left", spread_by=f"turn, arguments, content, {_BY_TASK}")
     linked = linked.withColumn("parsed", F.try_parse_json("arguments"))
 
     is_call, tool, parsed = F.col("is_call"), F.col("tool"), F.col("parsed")
     by_schema = [F.when(tool == name, violations(parsed, schema)) for name, schema in tools.items()]
     of_call = _labels(
         missing_id="call_id IS NULL",
-        repeated_id="uses > 1",
+        repeated_id="calls_differ",
         malformed_arguments="parsed IS NULL",
         unmet_dependency="unmet",
-        cyclic_dependency="cyclic",
-        no_result="coalesce(answers, 0) = 0",
-        several_results="answers > 1",
+        cyclic_dependency=f"depth = {_CYCLE_DEPTH}",
+        no_result="results_differ IS NULL",
+        several_results="results_differ",
     )
     of_call = F.concat(of_call, F.coalesce(*by_schema, F.array(F.lit("unknown_tool"))))
     request = _sorted_struct(id=F.col("call_id"), name=tool, arguments=F.expr("coalesce(parsed, arguments::variant)"))
@@ -115,47 +116,35 @@ def _link(calls: DataFrame, results: DataFrame, tools: Mapping[str, Schema]) ->
 
 
 def _describe_identifiers(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """For each identifier: its first call, how often it is used and answered, and its place among dependencies."""
-    named_calls = calls.where("call_id IS NOT NULL")
-    made = named_calls.groupBy("conv", F.col("call_id").alias("need")).agg(F.min("turn").alias("made_in"))
-    needs = named_calls.selectExpr(*_IDENTIFIER, "turn", "explode(needs) AS need")
-    needs = materialize(join_lookup(needs, made, ["conv", "need"], "left", spread_by="call_id"))
+    """For each identifier: its first call, whether its calls or results differ, and its place among dependencies.
+
+    Arguments and contents take part only as hashes.
+    """
+    calls, results = (rows.where("call_id IS NOT NULL") for rows in (calls, results))
+    call_hash = "xxhash64(to_json(struct(turn, tool, arguments, needs))) AS call_hash"
+    calls = materialize(calls.selectExpr(*_IDENTIFIER, "turn", "tool", "needs", call_hash))
+    made = calls.groupBy("conv", F.col("call_id").alias("need")).agg(F.min("turn").alias("made_in"))
+    needs = calls.selectExpr(*_IDENTIFIER, "turn", "explode(needs) AS need")
+    needs = materialize(join_lookup(needs, made, ["conv", "need"], "left", spread_by=f"call_id, {_BY_TASK}"))
+    depths = call_depths(needs.where("made_in = turn").drop("made_in"))
     facts = _union(
-        named_calls.selectExpr(*_IDENTIFIER, "struct(turn, tool) AS call"),
-        results.where("call_id IS NOT NULL").selectExpr(*_IDENTIFIER, "true AS answer"),
+        calls.selectExpr(*_IDENTIFIER, "struct(turn, tool) AS call", "call_hash"),
+        results.selectExpr(*_IDENTIFIER, "xxhash64(content) AS result_hash"),
         needs.where("made_in IS NULL OR made_in > turn").selectExpr(*_IDENTIFIER, "true AS unmet"),
-        *_waiting_calls(needs.where("made_in = turn").select(*_IDENTIFIER, "need")),
+        depths.selectExpr(*_IDENTIFIER, f"coalesce(depth, {_CYCLE_DEPTH}) AS depth"),
     )
     return facts.groupBy(*_IDENTIFIER).agg(
         *named(
             called_in="min(call).turn",
             called_tool="min(call).tool",
-            uses="count(call)",
-            answers="count(answer)",
+            calls_differ="min(call_hash) < max(call_hash)",
+            results_differ="min(result_hash) < max(result_hash)",
             unmet="any(unmet)",
-            cyclic="any(cyclic)",
             depth="max(depth)",
         )
     )
 
 
-def _waiting_calls(edges: DataFrame) -> list[DataFrame]:
-    """Kahn's algorithm on all turns at once: for each depth from 1, the calls that still wait before it.
-
-    An edge stays only while the call that it needs is itself waiting. Edges that never go lie on or
-    behind a cycle. There is one pass per link of the longest chain, over ever fewer edges.
-    """
-    layers, count = [], edges.count()
-    while True:
-        waiting = edges.selectExpr("conv", "call_id AS need")
-        blocked = materialize(join_lookup(edges, waiting, ["conv", "need"], "semi", spread_by="call_id"))
-        left = blocked.count()
-        layers.append(edges.selectExpr(*_IDENTIFIER, f"{len(layers) + 1} AS depth", f"{left == count} AS cyclic"))
-        if left in (0, count):
-            return layers
-        edges, count = blocked, left
-
-
 def _serialise(events: DataFrame, segment_turns: int, segment_messages: int) -> DataFrame:
     """Gather the events into segments of bounded size. The texts are shuffled once."""
     events = events.selectExpr("*", f"turn div {segment_turns} - IF(turn % {segment_turns} < 0, 1, 0) AS segment")
