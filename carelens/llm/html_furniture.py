@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from itertools import accumulate
 
 from carelens.llm.html_blocks import HEADINGS, Element, Page
@@ -20,13 +22,15 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _STATE_CLASSES = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LETTERS = re.compile(r"[a-z]+")
+_LONGEST_SIGNATURE = 60
 
 
 def find_furniture(page: Page) -> set[Element]:
     """The elements that the page itself marks as something other than its article, and all inside them.
 
     A mark is disregarded on a wrapper: an element that holds most of the text, and either the headline
-    or main part, or else every paragraph of a page that has no article element.
+    or main part, or else every paragraph of a page that has no article element. Threads of reader
+    comments need no mark, as their shape gives them away.
     """
     text_before = [*accumulate((sum(len(run) for run, _ in block.runs) for block in page.blocks), initial=0)]
     paragraphs = [element for element in page.elements if element.tag == "p"]
@@ -41,7 +45,7 @@ def find_furniture(page: Page) -> set[Element]:
         most_of_page = 2 * (text_before[element.end] - text_before[element.first]) > text_before[-1]
         return most_of_page and (element in around_core or (all_prose and not has_landmark))
 
-    furniture, in_article = set(), set()
+    furniture, in_article = set(_comment_threads(page, text_before)), set()
     beside_prose = {paragraph.parent for paragraph in paragraphs} - {page.elements[0]}
     for element in page.elements[1:]:
         parent = element.parent
@@ -54,6 +58,38 @@ def find_furniture(page: Page) -> set[Element]:
     return furniture
 
 
+def _comment_threads(page: Page, text_before: list[int]) -> Iterator[Element]:
+    """Boxes that end their parent, after a headline and its text, and hold only a heading and like signed remarks."""
+    headline = next((element for element in page.elements if element.tag == "h1"), None)
+    alike = defaultdict(list)
+    for element in page.elements:
+        if headline and _is_signed_remark(page, element):
+            alike[element.parent, element.tag, element.attributes.get("class")].append(element)
+    for (box, *_), remarks in alike.items():
+        first, end = remarks[0].first, remarks[-1].end
+        if len(remarks) < 2 or sum(remark.end - remark.first for remark in remarks) < end - first:
+            continue
+        while box.parent and box.parent.first >= first - 1 and box.parent.end == end:
+            box = box.parent
+        if box.tag in ("div", "section") and box.first == first - 1 and box.parent.end == end:
+            follows_text = text_before[box.first] - text_before[headline.end] > _LONGEST_SIGNATURE
+            if follows_text and page.blocks[box.first].element.tag in HEADINGS - {"h1"}:
+                yield box
+
+
+def _is_signed_remark(page: Page, element: Element) -> bool:
+    """Whether a box opens with a short line that is neither heading nor paragraph, before a block of another kind."""
+    if element.tag not in ("article", "div", "li") or element.end - element.first < 2:
+        return False
+    (opener, runs), (sequel, _) = page.blocks[element.first : element.first + 2]
+    return (
+        opener.tag in ("article", "div", "footer", "header", "li")
+        and sequel.tag in ("div", "p")
+        and (opener.tag, opener.attributes) != (sequel.tag, sequel.attributes)
+        and sum(len(run.strip()) for run, _ in runs) <= _LONGEST_SIGNATURE
+    )
+
+
 def _is_marked(element: Element, heads_article: bool) -> bool:
     """Whether an element's tag or attributes set it apart. A header does so only if it heads the page."""
     attributes = element.attributes

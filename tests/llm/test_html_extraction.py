@@ -15,6 +15,7 @@ ARTICLE = f"Flood\n{FIRST}\n{SECOND}"
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "".join(f'<li><a href="/{name}">{name} of the day</a></li>' for name in ("News", "Sport", "Weather"))
 REMARK = "I was there, and it was worse than this, much worse. Who pays for it? Not the mayor, surely."
+SIGNED = f"<div><div>reader</div><p>{REMARK}</p></div>"
 
 LAYOUTS = {
     "landmarks": f"""<!DOCTYPE html><html><head><title>Site</title><style>p{{}}</style><script>a="</p>"</script></head>
@@ -44,6 +45,9 @@ LAYOUTS = {
         {f"<article><h2>Also</h2><p>{REMARK}</article>" * 3}""",
     "sections": f"<div><h1>Flood</h1><section><p>{FIRST}</section><section><p>{SECOND}</section></div><p>Imprint",
     "lesser heading over a box": f"""<div><h2>Today</h2></div><div><h2>Flood</h2><div class="k">{BODY}</div></div>""",
+    "unmarked thread": f"<div><h1>Flood</h1>{BODY}<section><h3>Readers say</h3>{SIGNED * 6}</section></div>",
+    "unmarked thread as a list": f"""<article><h1>Flood</h1>{BODY}<section><h3>Readers say</h3>
+        <ol>{f"<li><a href='/u'>reader</a> <time>2 May</time><p>{REMARK}" * 3}</ol></section></article>""",
     "line breaks": f"<div><h1>Flood</h1>{FIRST}<br><br>{SECOND}<p hidden>{REMARK}</div>",
 }
 
@@ -59,6 +63,21 @@ def test_a_short_article_after_a_lone_headline_outweighs_longer_remarks():
     assert main_text(page) == f"Flood\n{FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize(
+    "ending",
+    [
+        f"<section><h2>Voices</h2>{SIGNED * 2}</section><p>{FIRST}</p>",
+        f"<section><h2>Voices</h2><p>{FIRST}</p>{SIGNED * 2}</section>",
+        f"<section><h2>Voices</h2><ol>{f'<li><h3>Step</h3><p>{REMARK}' * 2}</ol></section>",
+        f"<section><h2>Voices</h2><dl>{f'<dt>Term<dd>{REMARK}' * 2}</dl></section>",
+    ],
+    ids=["before more text", "with its own text", "steps", "glossary"],
+)
+def test_sections_that_only_resemble_a_thread_stay(ending):
+    blocks = main_text(f"<article><h1>Flood</h1>{BODY}{ending}</article>").split("\n")
+    assert "Voices" in blocks and blocks.count(REMARK) == 2
+
+
 def test_the_heading_of_another_box_is_no_title():
     assert main_text(f"<div><h2>Weather</h2></div><div>{BODY}</div>") == f"{FIRST}\n{SECOND}"
 
