@@ -13,6 +13,7 @@ from carelens.crosscheck import crosscheck_queries
 from carelens.operators.packing import Packing
 from carelens.plans.star import TEXT_CODES
 from carelens.warehouse.mart import appointment_detail, star_schema_build
+from carelens.warehouse.rebuild import warehouse_restart_after_stop
 from carelens.warehouse.views import mart_detail
 from tests.support import assert_same_rows, run_sql, settings
 
@@ -76,3 +77,9 @@ def test_facts_are_built_and_exported_packed(spark, odd_extract, warehouse, larg
     carried = set().union(*shuffles(*written, detail))
     assert "_word_0" in carried and not carried & {"duration_mins", "wait_days", "booked_date_key", "is_no_show"}
     assert_same_rows(detail, appointment_detail(spark, odd_extract))
+
+
+def test_the_recovery_drill_shuffles_only_what_it_reports(spark, odd_extract, warehouse, large):
+    totals = warehouse_restart_after_stop(spark, odd_extract, warehouse.root, schema="drill")
+    assert {"patient_key", "_word_0"} in [columns - {"_salt"} for columns in shuffles(totals)]
+    assert_as_sql(totals, odd_extract, warehouse_restart_after_stop)
