@@ -12,8 +12,10 @@ from pyspark.errors import PySparkException
 from carelens.crosscheck import crosscheck_queries
 from carelens.operators.packing import Packing
 from carelens.plans.star import TEXT_CODES
+from carelens.warehouse.from_raw import warehouse_refresh_from_raw
 from carelens.warehouse.mart import appointment_detail, star_schema_build
 from carelens.warehouse.rebuild import warehouse_restart_after_stop
+from carelens.warehouse.staging import staged_inputs
 from carelens.warehouse.views import mart_detail
 from tests.support import assert_same_rows, run_sql, settings
 
@@ -83,3 +85,9 @@ def test_the_recovery_drill_shuffles_only_what_it_reports(spark, odd_extract, wa
     totals = warehouse_restart_after_stop(spark, odd_extract, warehouse.root, schema="drill")
     assert {"patient_key", "_word_0"} in [columns - {"_salt"} for columns in shuffles(totals)]
     assert_as_sql(totals, odd_extract, warehouse_restart_after_stop)
+
+
+def test_appended_appointments_can_be_probed_without_a_shuffle(spark, odd_extract, warehouse, large):
+    detail = warehouse_refresh_from_raw(spark, odd_extract, warehouse.root, schema="probed")
+    assert not shuffles(staged_inputs(warehouse.staging()).appointments)
+    assert_as_sql(detail, odd_extract, warehouse_refresh_from_raw)
