@@ -52,7 +52,7 @@ class Dimension:
         """The stored dimension. It keeps `created_at`, by which later merges recognise stale rows."""
         columns = {self.key: "bigint", **self.source.columns}
         ranges_of = self.id if self.is_versioned else None
-        return Table(f"dim_{self.subject}", columns, unique=(self.key, self.id), ranges_of=ranges_of)
+        return Table(f"dim_{self.subject}", columns, unique=(self.key, self.id), ranges_of=ranges_of, is_lookup=True)
 
     def current(self, source_rows: DataFrame) -> DataFrame:
         """The source's current row for each id."""

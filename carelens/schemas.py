@@ -32,6 +32,7 @@ class Table:
         month_of: Date column by whose month the stored table is partitioned.
         ranges_of: Id column by whose ranges it is partitioned instead.
         cluster_by: Columns by which rows are laid out in order within each month.
+        is_lookup: Whether joins broadcast the table as long as its files are small.
     """
 
     name: str
@@ -43,6 +44,7 @@ class Table:
     month_of: str | None = None
     ranges_of: str | None = None
     cluster_by: tuple[str, ...] = ()
+    is_lookup: bool = False
 
     @property
     def ddl(self) -> str:

@@ -28,6 +28,9 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Writer options for large tables. The second Parquet version stores ids and times as small differences.
+DENSE_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators.rules import require_new_keys, require_unique
 from carelens.schemas import Table
+from carelens.session import DENSE_PARQUET
 from carelens.sources.files import Folder, Journal
 
 Parts = dict[str, list[str]]
@@ -151,11 +152,13 @@ class Layer:
         """Write `rows` to a new folder, and return the relative folder of each part."""
         folder = f"{table.name}/{uuid.uuid4().hex[:16]}"
         path = f"{self.path}/{folder}"
+        # Denser files would make a lookup seem small enough to broadcast when it is not.
+        options = {} if table.is_lookup else DENSE_PARQUET
         if not table.part:
-            widen(rows).write.parquet(path)
+            widen(rows).write.options(**options).parquet(path)
             return {_UNPARTITIONED: folder}
         placed = rows.withColumn(table.part_column, F.expr(part or table.part))
-        _laid_out(table, placed, widen).write.partitionBy(table.part_column).parquet(path)
+        _laid_out(table, placed, widen).write.options(**options).partitionBy(table.part_column).parquet(path)
         return {child.rpartition("=")[2]: child for child in self._children(folder, f"{table.part_column}=*")}
 
     def _adopt(self, table: Table, written: dict[str, str], kept: Parts) -> None:

@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from carelens.crosscheck import crosscheck_queries
+from carelens.operators import sizes
 from carelens.operators.packing import Packing
 from carelens.plans.star import TEXT_CODES
+from carelens.schemas import Table
 from carelens.warehouse.from_raw import warehouse_refresh_from_raw
 from carelens.warehouse.mart import appointment_detail, star_schema_build
 from carelens.warehouse.rebuild import warehouse_restart_after_stop
@@ -91,3 +93,10 @@ def test_appended_appointments_can_be_probed_without_a_shuffle(spark, odd_extrac
     detail = warehouse_refresh_from_raw(spark, odd_extract, warehouse.root, schema="probed")
     assert not shuffles(staged_inputs(warehouse.staging()).appointments)
     assert_as_sql(detail, odd_extract, warehouse_refresh_from_raw)
+
+
+def test_rising_ids_are_stored_in_under_a_byte_each(spark, warehouse):
+    raw, table = warehouse.raw(), Table("ids", {"id": "bigint"})
+    raw.replace(table, spark.range(10**12, 10**12 + 100_000))
+    assert raw.read(table).count() == 100_000
+    assert sizes.estimated_bytes(raw.read(table)) < 100_000
