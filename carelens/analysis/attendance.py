@@ -17,6 +17,7 @@ from carelens.functions.measures import measures
 from carelens.functions.status import CANCELED, COMPLETED, NO_SHOW, outcome_flags
 from carelens.operators.lookups import join_lookup
 from carelens.operators.numbering import top_per_group
+from carelens.operators.sizes import tasks_for
 from carelens.operators.streaks import find_streaks
 from carelens.operators.versions import latest
 from carelens.plans.calendar import DEFAULT_AS_OF, Calendar
@@ -67,10 +68,11 @@ def patient_no_show_streaks(spark: SparkSession, source_dir: str, min_length: in
 
     Only a completed visit ends a run. Other statuses neither extend nor end it.
     """
-    due = current_visits(read_source(spark, source_dir, APPOINTMENTS)).where(WAS_DUE)
+    appointments = read_source(spark, source_dir, APPOINTMENTS)
+    due = current_visits(appointments).where(WAS_DUE)
     start = timeline_second("appointment_date", "start_second")
     events = due.select("patient_id", *named(event_id="appointment_id", second=start, is_hit="is_no_show"))
-    return find_streaks(events, "patient_id", min_length).select(
+    return find_streaks(events, "patient_id", min_length, tasks_for(spark, appointments.count())).select(
         "patient_id",
         *named(
             first_appointment_id="first_id",

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+from carelens.session import shuffle_partitions
+
+# So many narrow rows take a few hundred MB in a task that sorts and aggregates them.
+ROWS_PER_TASK = 500_000
 
 _BYTES_PER_BUSY_TASK = 2**18
 _BYTES_PER_ROW_GROUP = 2**27
@@ -19,6 +26,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def tasks_for(spark: SparkSession, row_count: float) -> int | None:
+    """How many tasks keep to `ROWS_PER_TASK`, or None if the session's own shuffles already do.
+
+    Those have a fixed greatest width and are merged by compressed size, which says little about memory.
+    """
+    tasks = math.ceil(row_count / ROWS_PER_TASK)
+    return tasks if tasks > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism) else None
+
+
+def deal(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Give the shuffle that a following step needs on `keys` so many tasks. Without a number, Spark decides."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def spread_out(rows: DataFrame) -> DataFrame:
     """Before costly work on each row, deal out an input that has too few row groups to occupy the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

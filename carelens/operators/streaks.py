@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from carelens.functions import named
+from carelens.operators.sizes import deal
 
 
-def find_streaks(events: DataFrame, group: str, min_length: int) -> DataFrame:
+def find_streaks(events: DataFrame, group: str, min_length: int, blocks: int | None = None) -> DataFrame:
     """The longest runs of hits in each group's events, ordered by `second` and then `event_id`.
 
     `events` has the columns `group`, `event_id`, `second` and `is_hit`. The result has one row per
@@ -18,9 +19,12 @@ def find_streaks(events: DataFrame, group: str, min_length: int) -> DataFrame:
 
     The events are cut into ranges of about equal size, so a large group spans many blocks. Runs
     are first found within each block. Those with a miss on both sides are settled there, which
-    leaves at most two pieces per block to be joined up across the group.
+    leaves at most two pieces per block to be joined up across the group. A task holds about one block
+    in memory, so the number of `blocks` should follow the events; by default Spark chooses it.
     """
-    singles = events.repartitionByRange(group, "second", "event_id").selectExpr(
+    order = (group, "second", "event_id")
+    ranges = events.repartitionByRange(blocks, *order) if blocks else events.repartitionByRange(*order)
+    singles = ranges.selectExpr(
         "*",
         "spark_partition_id() AS block",
         "NOT is_hit AS follows_miss",
@@ -30,22 +34,22 @@ def find_streaks(events: DataFrame, group: str, min_length: int) -> DataFrame:
         "IF(is_hit, second, NULL) AS last_second",
     )
     pieces = (
-        _join_pieces(singles, [group, "block"], "second, event_id")
+        _join_pieces(singles, [group, "block"], "second, event_id", blocks)
         .withColumnRenamed("run", "piece")
         .selectExpr("*", "follows_miss AND NOT reaches_end AS is_settled")
         .where(f"NOT is_settled OR length >= {min_length}")
         .selectExpr("*", "IF(is_settled, first_id, NULL) AS settled_id")
     )
-    runs = _join_pieces(pieces, [group, "settled_id"], "block, piece")
+    runs = _join_pieces(pieces, [group, "settled_id"], "block, piece", blocks)
     return runs.where(f"length >= {min_length}").selectExpr(
         group, "first_id", "first_second", "last_second", "length", "reaches_end AND settled_id IS NULL AS is_open"
     )
 
 
-def _join_pieces(pieces: DataFrame, scope: Sequence[str], order: str) -> DataFrame:
+def _join_pieces(pieces: DataFrame, scope: Sequence[str], order: str, tasks: int | None) -> DataFrame:
     """Within each `scope`, merge every piece into the one before unless a miss separates them."""
     window = f"PARTITION BY {', '.join(scope)} ORDER BY {order}"
-    placed = pieces.selectExpr(
+    placed = deal(pieces, tasks, *scope).selectExpr(
         "*",
         f"count_if(follows_miss) OVER ({window} ROWS UNBOUNDED PRECEDING) AS run",
         f"row_number() OVER ({window}) AS position",

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
+from carelens.analysis.attendance import patient_no_show_streaks
 from carelens.crosscheck import crosscheck_queries
 from carelens.operators import sizes
 from carelens.operators.packing import Packing
@@ -19,7 +20,7 @@ from carelens.warehouse.mart import appointment_detail, star_schema_build
 from carelens.warehouse.rebuild import warehouse_restart_after_stop
 from carelens.warehouse.staging import staged_inputs
 from carelens.warehouse.views import mart_detail
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import assert_same_rows, final_plan, run_sql, settings
 
 
 @pytest.fixture
@@ -38,6 +39,12 @@ def written(spark, monkeypatch):
     return frames
 
 
+@pytest.fixture
+def twenty_tasks(odd_extract, monkeypatch):
+    """The appointments of the odd extract fill twenty tasks."""
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", run_sql(odd_extract, "FROM appointments").num_rows / 19.5)
+
+
 def shuffles(*frames) -> list[set[str]]:
     """The columns that each planned shuffle carries."""
     explain = frames[0].sparkSession._jvm.PythonSQLUtils.explainString
@@ -45,6 +52,12 @@ def shuffles(*frames) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plans)]
 
 
+def fixed_widths(rows, keys: str) -> list[int]:
+    """The number of tasks of each shuffle on `keys` that Spark may not merge into fewer."""
+    plan = re.sub(r"#\d+L?", "", final_plan(rows))
+    return [int(tasks) for tasks in re.findall(rf"partitioning\({keys}, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+
 def assert_as_sql(rows, source_dir: str, job) -> None:
     assert_same_rows(rows, run_sql(source_dir, crosscheck_queries()[job.__name__]))
 
@@ -100,3 +113,9 @@ def test_rising_ids_are_stored_in_under_a_byte_each(spark, warehouse):
     raw.replace(table, spark.range(10**12, 10**12 + 100_000))
     assert raw.read(table).count() == 100_000
     assert sizes.estimated_bytes(raw.read(table)) < 100_000
+
+
+def test_streak_blocks_follow_the_number_of_appointments(spark, odd_extract, twenty_tasks):
+    streaks = patient_no_show_streaks(spark, odd_extract)
+    assert fixed_widths(streaks, "patient_id, block") == [20]
+    assert_as_sql(streaks, odd_extract, patient_no_show_streaks)
