@@ -16,6 +16,7 @@ from carelens.operators.packing import Packing
 from carelens.plans.star import TEXT_CODES
 from carelens.schemas import Table
 from carelens.warehouse.from_raw import warehouse_refresh_from_raw
+from carelens.warehouse.incremental import warehouse_apply_deliveries
 from carelens.warehouse.mart import appointment_detail, star_schema_build
 from carelens.warehouse.rebuild import warehouse_restart_after_stop
 from carelens.warehouse.staging import staged_inputs
@@ -119,3 +120,9 @@ def test_streak_blocks_follow_the_number_of_appointments(spark, odd_extract, twe
     streaks = patient_no_show_streaks(spark, odd_extract)
     assert fixed_widths(streaks, "patient_id, block") == [20]
     assert_as_sql(streaks, odd_extract, patient_no_show_streaks)
+
+
+def test_a_merge_gathers_the_rewritten_months_packed(spark, odd_extract, large, written):
+    assert_as_sql(warehouse_apply_deliveries(spark, odd_extract), odd_extract, warehouse_apply_deliveries)
+    *_, rewritten = (columns for columns in shuffles(*written) if "month_key" in columns)
+    assert "_word_0" in rewritten and "wait_days" not in rewritten
