@@ -16,7 +16,7 @@ from carelens.operators.packing import Packing
 from carelens.plans.star import TEXT_CODES
 from carelens.schemas import Table
 from carelens.warehouse.from_raw import warehouse_refresh_from_raw
-from carelens.warehouse.incremental import warehouse_apply_deliveries
+from carelens.warehouse.incremental import fact_appointment_upsert, warehouse_apply_deliveries
 from carelens.warehouse.mart import appointment_detail, star_schema_build
 from carelens.warehouse.rebuild import warehouse_restart_after_stop
 from carelens.warehouse.staging import staged_inputs
@@ -126,3 +126,9 @@ def test_a_merge_gathers_the_rewritten_months_packed(spark, odd_extract, large,
     assert_as_sql(warehouse_apply_deliveries(spark, odd_extract), odd_extract, warehouse_apply_deliveries)
     *_, rewritten = (columns for columns in shuffles(*written) if "month_key" in columns)
     assert "_word_0" in rewritten and "wait_days" not in rewritten
+
+
+def test_a_large_delivery_meets_the_stored_facts_packed(spark, odd_extract, large, written):
+    assert_as_sql(fact_appointment_upsert(spark, odd_extract), odd_extract, fact_appointment_upsert)
+    carried = set().union(*shuffles(*(rows for rows in written if "old" in rows.columns)))
+    assert "_word_0" in carried and "wait_days" not in carried
