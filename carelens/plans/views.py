@@ -11,13 +11,23 @@ from pyspark.sql import DataFrame
 from carelens.functions import named
 from carelens.functions.dates import WAIT_DAYS, date_parts
 from carelens.functions.measures import measure
-from carelens.functions.status import status_flags
-from carelens.operators.lookups import every_salt, salt
+from carelens.functions.status import outcome_code, outcome_flags
+from carelens.operators.lookups import HotKeys, every_salt, salt
+from carelens.operators.packing import Packing
 from carelens.plans.calendar import Calendar
-from carelens.plans.star import ALL_BUT_PATIENT, BOOKED_DATE, DIMENSIONS, FACT, Dimension, current_appointments
+from carelens.plans.star import (
+    ALL_BUT_PATIENT,
+    BOOKED_DATE,
+    DIMENSIONS,
+    FACT,
+    TEXT_CODES,
+    Dimension,
+    current_appointments,
+    packed_appointments,
+)
 from carelens.plans.visits import keep_known, kpi_visits
 from carelens.schemas import Table
-from carelens.session import staged
+from carelens.session import DENSE_PARQUET, staged
 from carelens.sources.extract import Inputs
 
 # KPI rows are grouped by these exact texts, so namesakes merge.
@@ -124,14 +134,33 @@ def detail_rows(inputs: Inputs, as_of: date) -> DataFrame:
 def both_views(inputs: Inputs, as_of: date) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The rows of the KPI view and of the detail view, from one joined pass that lasts while the block runs."""
     calendar = Calendar.around(as_of)
-    dated = current_appointments(inputs.appointments).where(calendar.covers("appointment_date"))
-    joined = keep_known(dated, inputs, *DETAIL_VIEW.columns).selectExpr("*", f"{WAIT_DAYS} AS wait_days")
-    with staged(joined.selectExpr(*DETAIL_VIEW.columns)) as rows:
-        kpi = group_kpis(rows.select("*", *named(**status_flags("status"))))
-        yield kpi, rows.where(calendar.covers("booked_date"))
+    current, unpack = packed_appointments(inputs.appointments, Packing(inputs.appointments, texts=TEXT_CODES))
+    dated = unpack.only(current, "appointment_date").where(calendar.covers("appointment_date"))
+    joined = unpack(keep_known(dated, inputs, *DETAIL_VIEW.columns, unpack=unpack))
+    details = joined.selectExpr("*", f"{WAIT_DAYS} AS wait_days").selectExpr(*DETAIL_VIEW.columns)
+    # Names that repeat from row to row cost next to nothing in the copy and in the KPI groups' shuffle.
+    order = ("clinic_name", "specialty", "provider_name", "appt_type_name", "appointment_date")
+    with staged(details.sortWithinPartitions(*order), **DENSE_PARQUET) as rows:
+        yield _kpis_of_sorted(rows), rows.where(calendar.covers("booked_date"))
 
 
 def with_details(current: DataFrame, inputs: Inputs, as_of: date) -> DataFrame:
     """Keep the `current` appointments that the detail view covers, and add the columns they lack of it."""
     covered = current.where(Calendar.around(as_of).covers("appointment_date", "booked_date"))
     return keep_known(covered, inputs, *DETAIL_VIEW.columns).selectExpr("*", f"{WAIT_DAYS} AS wait_days")
+
+
+def _kpis_of_sorted(details: DataFrame) -> DataFrame:
+    """KPI view rows from detail rows that are sorted by name.
+
+    A provider's rows at a clinic cross the shuffle side by side, so their names compress away. Pairs
+    that are too busy for one task are counted before the shuffle instead.
+    """
+    pair = ("clinic_name", "provider_name")
+    is_busy = f"{HotKeys(details, ', '.join(pair)).salts(', '.join(pair)) or 1} > 1"
+    visits = details.selectExpr(*KPI_NAMES, f"{outcome_code('status')} AS outcome", "appointment_date", "wait_days")
+    busy, others = (
+        group_kpis(rows.select("*", *named(**outcome_flags("outcome"))))
+        for rows in (visits.where(is_busy), visits.where(f"NOT {is_busy}").repartition(*pair))
+    )
+    return others.union(busy)

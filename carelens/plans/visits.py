@@ -23,6 +23,7 @@ from carelens.functions import named
 from carelens.functions.dates import WAIT_DAYS, second_of_day
 from carelens.functions.status import outcome_code, outcome_flags
 from carelens.operators.lookups import flag_missing, join_lookup
+from carelens.operators.packing import NOT_PACKED, Unpack
 from carelens.operators.versions import latest
 from carelens.plans.calendar import Calendar
 from carelens.plans.star import DIMENSIONS, Dimension, hot_ids
@@ -81,11 +82,16 @@ def detail_visits(
 
 
 def keep_known(
-    rows: DataFrame, inputs: Inputs, *attributes: str, dimensions: Sequence[Dimension] = DIMENSIONS
+    rows: DataFrame,
+    inputs: Inputs,
+    *attributes: str,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    unpack: Unpack = NOT_PACKED,
 ) -> DataFrame:
     """Keep the appointment `rows` whose ids exist, adding the dimension `attributes` asked for.
 
     A report that aggregates by an id can leave that one out of `dimensions` and join it afterwards.
+    Packed rows come with their `unpack`, and stay packed.
     """
     origin = hot_ids(inputs.appointments, dimensions)
     for dimension in dimensions:
@@ -93,6 +99,7 @@ def keep_known(
         wanted = [name for name in attributes if name in dimension.attributes]
         if wanted:
             lookup = dimension.current(lookup.selectExpr(dimension.id, *wanted, "created_at")).drop("created_at")
+        rows = unpack.only(rows, dimension.id)
         rows = join_lookup(rows, lookup, dimension.id, "inner" if wanted else "semi", origin=origin)
     return rows
 

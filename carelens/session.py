@@ -68,19 +68,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy is removed when the block ends, so a stream leaves none behind."""
-    copy, folder = _write_copy(rows)
+    copy, folder = _write_copy(rows, **options)
     try:
         yield copy
     finally:
         folder.remove()
 
 
-def _write_copy(rows: DataFrame) -> tuple[DataFrame, ScratchFolder]:
+def _write_copy(rows: DataFrame, **options: str) -> tuple[DataFrame, ScratchFolder]:
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark))
-    rows.write.parquet(folder.url)
+    rows.write.options(**options).parquet(folder.url)
     return spark.read.schema(rows.schema).parquet(folder.url), folder
 
 

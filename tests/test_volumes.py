@@ -13,15 +13,18 @@ from carelens.analysis.attendance import patient_no_show_streaks
 from carelens.crosscheck import crosscheck_queries
 from carelens.operators import sizes
 from carelens.operators.packing import Packing
+from carelens.plans.calendar import DEFAULT_AS_OF
 from carelens.plans.star import TEXT_CODES
+from carelens.plans.views import both_views
 from carelens.schemas import Table
+from carelens.sources.extract import read_inputs
 from carelens.warehouse.from_raw import warehouse_refresh_from_raw
 from carelens.warehouse.incremental import fact_appointment_upsert, warehouse_apply_deliveries
-from carelens.warehouse.mart import appointment_detail, star_schema_build
+from carelens.warehouse.mart import appointment_detail, appointment_kpi, star_schema_build
 from carelens.warehouse.rebuild import warehouse_restart_after_stop
 from carelens.warehouse.staging import staged_inputs
 from carelens.warehouse.views import mart_detail
-from tests.support import assert_same_rows, final_plan, run_sql, settings
+from tests.support import appointment, assert_same_rows, final_plan, provider, run_sql, settings, write_extract
 
 
 @pytest.fixture
@@ -132,3 +135,13 @@ def test_a_large_delivery_meets_the_stored_facts_packed(spark, odd_extract, larg
     assert_as_sql(fact_appointment_upsert(spark, odd_extract), odd_extract, fact_appointment_upsert)
     carried = set().union(*shuffles(*(rows for rows in written if "old" in rows.columns)))
     assert "_word_0" in carried and "wait_days" not in carried
+
+
+def test_dashboard_views_keep_quiet_providers_together_and_spread_busy_ones(spark, tmp_path, large, written):
+    visits = [appointment(n, provider_id=n % 3 and n % 200) for n in range(3000)]
+    source_dir = write_extract(tmp_path, appointments=visits, providers=[provider(n, f"Team {n}") for n in range(200)])
+    with both_views(read_inputs(spark, source_dir), DEFAULT_AS_OF) as (kpi, detail):
+        assert "duration_mins" not in set().union(*shuffles(*written))
+        assert sorted("outcome" in columns for columns in shuffles(kpi)) == [False, True]
+        assert_as_sql(kpi, source_dir, appointment_kpi)
+        assert_as_sql(detail, source_dir, appointment_detail)
