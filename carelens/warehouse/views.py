@@ -7,7 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from carelens.operators.lookups import HotKeys
+from carelens.functions import named
+from carelens.functions.dates import date_parts
+from carelens.operators.lookups import HotKeys, join_lookup
 from carelens.operators.sizes import fits_broadcast
 from carelens.plans.calendar import Calendar
 from carelens.plans.star import (
@@ -21,7 +23,7 @@ from carelens.plans.star import (
     Dimension,
     with_dimensions,
 )
-from carelens.plans.views import DETAIL_VIEW, KPI_VIEW, group_kpis, view_definitions
+from carelens.plans.views import DETAIL_VIEW, KPI_MEASURES, KPI_NAMES, KPI_VIEW, view_definitions
 from carelens.schemas import Table
 from carelens.session import run_together
 from carelens.sources.layer import Layer
@@ -47,10 +49,23 @@ def stored_calendar(mart: Layer) -> Calendar:
 
 
 def mart_kpi(mart: Layer, facts: DataFrame | None = None, calendar: Calendar | None = None) -> DataFrame:
-    """The KPI view's rows from the stored mart, or from only some of its `facts`, or for another calendar."""
+    """The KPI view's rows from the stored mart, or from only some of its `facts`, or for another calendar.
+
+    Namesakes are grouped under the least of their keys, so that the names need not be shuffled with the facts.
+    """
     in_calendar = (calendar or stored_calendar(mart)).covers("appointment_date")
     covered = (mart.read(FACT) if facts is None else facts).where(in_calendar)
-    return group_kpis(with_dimensions(covered, mart.read, *KPI_VIEW.columns, dimensions=ALL_BUT_PATIENT))
+    keys = [dimension.key for dimension in ALL_BUT_PATIENT]
+    rows, origin, names_by_key = covered, HotKeys(covered, *keys), {}
+    for dimension in ALL_BUT_PATIENT:
+        key, names = dimension.key, [name for name in KPI_NAMES if name in dimension.attributes]
+        names_by_key[key] = mart.read(dimension.table).selectExpr(key, *names)
+        namesakes = names_by_key[key].selectExpr(key, f"min({key}) OVER (PARTITION BY {', '.join(names)}) AS least_key")
+        rows = join_lookup(rows, namesakes, key, origin=origin).drop(key).withColumnRenamed("least_key", key)
+    groups = rows.groupBy("appointment_date", *keys).agg(*named(**KPI_MEASURES))
+    for key, lookup in names_by_key.items():
+        groups = groups.join(lookup, key)
+    return groups.select("*", *named(**date_parts("appointment_date"))).selectExpr(*KPI_VIEW.columns)
 
 
 def mart_detail(mart: Layer, calendar: Calendar | None = None) -> DataFrame:

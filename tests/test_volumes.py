@@ -23,7 +23,7 @@ from carelens.warehouse.incremental import fact_appointment_upsert, warehouse_ap
 from carelens.warehouse.mart import appointment_detail, appointment_kpi, star_schema_build
 from carelens.warehouse.rebuild import warehouse_restart_after_stop
 from carelens.warehouse.staging import staged_inputs
-from carelens.warehouse.views import mart_detail
+from carelens.warehouse.views import mart_detail, mart_kpi
 from tests.support import appointment, assert_same_rows, final_plan, provider, run_sql, settings, write_extract
 
 
@@ -145,3 +145,14 @@ def test_dashboard_views_keep_quiet_providers_together_and_spread_busy_ones(spar
         assert sorted("outcome" in columns for columns in shuffles(kpi)) == [False, True]
         assert_as_sql(kpi, source_dir, appointment_kpi)
         assert_as_sql(detail, source_dir, appointment_detail)
+
+
+def test_mart_kpis_merge_namesakes_without_shuffling_their_names(spark, warehouse, tmp_path):
+    visits = [appointment(n, provider_id=n) for n in (2, 3, 4)]
+    providers = [provider(n, specialty="Sleep" if n == 4 else "Allergy") for n in range(30)]
+    source_dir = write_extract(tmp_path / "source", appointments=visits, providers=providers)
+    star_schema_build(spark, source_dir, warehouse.root)
+    kpi = mart_kpi(warehouse.mart())
+    assert not any({"appointment_date", "provider_name"} <= columns for columns in shuffles(kpi))
+    assert sorted(row.appt_count for row in kpi.collect()) == [1, 2]
+    assert_as_sql(kpi, source_dir, appointment_kpi)
