@@ -15,9 +15,9 @@ from carelens.functions import named
 from carelens.functions.dates import timeline_second, timeline_timestamp
 from carelens.functions.measures import measures
 from carelens.functions.status import CANCELED, COMPLETED, NO_SHOW, outcome_flags
-from carelens.operators.lookups import join_lookup
+from carelens.operators.lookups import HotKeys, join_lookup, salt
 from carelens.operators.numbering import top_per_group
-from carelens.operators.sizes import tasks_for
+from carelens.operators.sizes import deal, tasks_for
 from carelens.operators.streaks import find_streaks
 from carelens.operators.versions import latest
 from carelens.plans.calendar import DEFAULT_AS_OF, Calendar
@@ -39,18 +39,22 @@ def patient_attendance_history(spark: SparkSession, source_dir: str) -> DataFram
     visits = shared_visits(appointments, "patient_id", "booked_date", "appointment_date").selectExpr("*", cutoff)
 
     # Each visit marks two days: the one it took place on, and the one for which it asks.
-    days = (
-        visits.selectExpr("*", "stack(2, appointment_date, true, day, false) AS (marked_day, took_place)")
-        .groupBy("patient_id", *named(day="marked_day"))
-        .agg(
-            *named(
-                visits="count_if(took_place)",
-                completed="count_if(took_place AND is_completed)",
-                no_shows="count_if(took_place AND is_no_show)",
-                is_asked_for="NOT min(took_place)",
-            )
-        )
-    )
+    both_days = "stack(2, appointment_date, true, day, false) AS (marked_day, took_place)"
+    hot = HotKeys(appointments.selectExpr("*", cutoff).selectExpr("patient_id", both_days), "patient_id, marked_day")
+    piece = salt("appointment_id", hot.salts("patient_id, marked_day") or "1")
+    marks = visits.selectExpr("*", both_days).selectExpr("*", f"{piece} AS piece")
+    counts = {
+        "visits": "count_if(took_place)",
+        "completed": "count_if(took_place AND is_completed)",
+        "no_shows": "count_if(took_place AND is_no_show)",
+        "askers": "count_if(NOT took_place)",
+    }
+    # Few marks share a day, so they are dealt out first: counting before the shuffle would hold them all in memory.
+    by_piece = ("patient_id", "marked_day", "piece")
+    pieces = deal(marks, hot.tasks, *by_piece).groupBy(*by_piece).agg(*named(**counts))
+    by_patient = pieces.repartition(hot.tasks, "patient_id") if hot.tasks else pieces.repartition("patient_id")
+    sums = named(**{name: f"sum({name})" for name in counts})
+    days = by_patient.groupBy("patient_id", *named(day="marked_day")).agg(*sums)
     before = f"OVER (PARTITION BY patient_id ORDER BY day {_PRECEDING_ROWS})"
     record = {
         "prior_count": f"coalesce(sum(visits) {before}, 0)",
@@ -58,7 +62,7 @@ def patient_attendance_history(spark: SparkSession, source_dir: str) -> DataFram
         "prior_no_shows": f"coalesce(sum(no_shows) {before}, 0)",
         "last_no_show_date": f"max(IF(no_shows > 0, day, NULL)) {before}",
     }
-    records = days.select("patient_id", "day", "is_asked_for", *named(**record)).where("is_asked_for")
+    records = days.select("patient_id", "day", "askers", *named(**record)).where("askers > 0")
     joined = join_lookup(visits, records, ["patient_id", "day"], origin=appointments.selectExpr("*", cutoff))
     return joined.selectExpr("appointment_id", "patient_id", *record)
 

@@ -7,10 +7,10 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from carelens.operators.sizes import estimated_bytes, fits_broadcast
+from carelens.operators.sizes import deal, estimated_bytes, fits_broadcast, tasks_for
 from carelens.session import shuffle_partitions
 
 # A key outside the busiest 256 holds at most about 1/256 of the rows.
@@ -24,7 +24,7 @@ _LEAST_PROBE_FRACTION = 1e-4
 class HotKeys:
     """The values that hold a real share of some rows, for any number of keys, from one small random probe.
 
-    The probe runs when it is first needed. It steers the salting, never the result.
+    The probe runs when it is first needed. It steers the salting and the number of tasks, never the result.
     """
 
     def __init__(self, rows: DataFrame, *keys: str) -> None:
@@ -38,9 +38,15 @@ class HotKeys:
         cases = " ".join(f"WHEN xxhash64({key}) IN ({', '.join(values)}) THEN {pieces}" for pieces, values in groups)
         return f"CASE {cases} ELSE 1 END" if cases else None
 
+    @property
+    def tasks(self) -> int | None:
+        """How many tasks a shuffle of the rows needs, or None if Spark's own choice will do."""
+        top, fraction = self._probe
+        return tasks_for(self.rows.sparkSession, top[0]["count"] / fraction) if top else None
+
     @cached_property
-    def _values_by_pieces(self) -> list[dict[int, list[str]]]:
-        """Per key, the hashes of its hot values. Pieces come in powers of two, so a row meets few tests."""
+    def _probe(self) -> tuple[list[Row], float]:
+        """The sample's most frequent values, led by a row that counts all of it, and the fraction sampled."""
         hashes = [f"xxhash64({key})" for key in self._keys]
         size = max(estimated_bytes(self.rows.selectExpr(hashes[0])), 1)
         fraction = min(1.0, max(_LEAST_PROBE_FRACTION, _PROBE_BYTES / size))
@@ -48,8 +54,14 @@ class HotKeys:
         sample = self.rows.selectExpr(f"array({', '.join(hashes)}, 0) AS hashes").sample(fraction, seed=0)
         counts = sample.selectExpr("posexplode(hashes) AS (key, value)").groupBy("key", "value").count()
         top = counts.where("count > 1").orderBy(F.desc("count"), F.desc("key"), "value").take(SALTED_KEYS * len(hashes))
-        all_pieces = _PIECES_PER_TASK * shuffle_partitions(self.rows.sparkSession)
-        found = [defaultdict(list) for _ in hashes]
+        return top, fraction
+
+    @cached_property
+    def _values_by_pieces(self) -> list[dict[int, list[str]]]:
+        """Per key, the hashes of its hot values. Pieces come in powers of two, so a row meets few tests."""
+        top, _ = self._probe
+        all_pieces = _PIECES_PER_TASK * max(shuffle_partitions(self.rows.sparkSession), self.tasks or 1)
+        found = [defaultdict(list) for _ in self._keys]
         for key, value, count in top[1:]:
             if (needed := all_pieces * count / top[0]["count"]) > 1:
                 found[key][2 ** math.ceil(math.log2(needed))].append(f"{value}L")
@@ -123,7 +135,8 @@ def _salted_join(
     """
     salts = hot.salts(", ".join(keys))
     if not salts:
-        return rows.join(lookup, keys, how)
+        return deal(rows, hot.tasks, *keys).join(deal(lookup, hot.tasks, *keys), keys, how)
     dealt = rows.selectExpr("*", f"{salt(spread_by, salts)} AS _salt")
     repeated = lookup.selectExpr("*", f"{every_salt(salts)} AS _salt")
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    on = [*keys, "_salt"]
+    return deal(dealt, hot.tasks, *on).join(deal(repeated, hot.tasks, *on), on, how).drop("_salt")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
-from carelens.analysis.attendance import patient_no_show_streaks
+from carelens.analysis.attendance import patient_attendance_history, patient_no_show_streaks
 from carelens.crosscheck import crosscheck_queries
 from carelens.operators import sizes
 from carelens.operators.packing import Packing
@@ -156,3 +156,10 @@ def test_mart_kpis_merge_namesakes_without_shuffling_their_names(spark, warehous
     assert not any({"appointment_date", "provider_name"} <= columns for columns in shuffles(kpi))
     assert sorted(row.appt_count for row in kpi.collect()) == [1, 2]
     assert_as_sql(kpi, source_dir, appointment_kpi)
+
+
+def test_history_tasks_follow_the_number_of_appointments(spark, odd_extract, large, twenty_tasks):
+    history = patient_attendance_history(spark, odd_extract)
+    assert fixed_widths(history, "patient_id") == [39]
+    assert fixed_widths(history, "patient_id, day(?:, _salt)?") == [20, 20]
+    assert_as_sql(history, odd_extract, patient_attendance_history)
