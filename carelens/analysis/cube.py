@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelens.functions import named
 from carelens.functions.measures import OUTCOME_RATES, measures, rolled_up
+from carelens.operators.sizes import deal, tasks_for
 from carelens.plans.calendar import DEFAULT_AS_OF
 from carelens.plans.visits import kpi_visits
 from carelens.sources.extract import read_inputs
@@ -30,10 +31,11 @@ def kpi_cube(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF)
     A column that is summed over reads '(all)'. `rollup_code` has one bit per such column, which
     tells a subtotal from a value that happens to be spelled that way.
     """
-    visits = kpi_visits(read_inputs(spark, source_dir), as_of, *AXES)
+    inputs = read_inputs(spark, source_dir)
+    patient_cells = kpi_visits(inputs, as_of, *AXES).groupBy(*AXES, "patient_id").agg(*measures(*_COUNTS))
     patients_by_code = f"array({', '.join(f'sum({mark})' for mark in _MARKS)})"
     return (
-        _mark_first_rows(visits.groupBy(*AXES, "patient_id").agg(*measures(*_COUNTS)))
+        _mark_first_rows(deal(patient_cells, tasks_for(spark, inputs.appointments.count()), "patient_id"))
         .groupBy(*AXES)
         .agg(*rolled_up(*_COUNTS, **{mark: f"count_if({mark})" for mark in _MARKS}))
         .cube(*AXES)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from carelens.analysis.attendance import patient_attendance_history, patient_no_show_streaks
+from carelens.analysis.cube import kpi_cube
 from carelens.crosscheck import crosscheck_queries
 from carelens.operators import sizes
 from carelens.operators.packing import Packing
@@ -163,3 +164,9 @@ def test_history_tasks_follow_the_number_of_appointments(spark, odd_extract, lar
     assert fixed_widths(history, "patient_id") == [39]
     assert fixed_widths(history, "patient_id, day(?:, _salt)?") == [20, 20]
     assert_as_sql(history, odd_extract, patient_attendance_history)
+
+
+def test_cube_tasks_follow_the_number_of_appointments(spark, odd_extract, twenty_tasks):
+    cube = kpi_cube(spark, odd_extract)
+    assert fixed_widths(cube, "patient_id") == [20]
+    assert_as_sql(cube, odd_extract, kpi_cube)
