@@ -209,7 +209,8 @@ def with_dimensions(
 def facts_by_source_id(read: Callable[[Table], DataFrame]) -> DataFrame:
     """The stored fact table with the source system's ids in place of the surrogate keys."""
     ids = {dimension.key: dimension.id for dimension in DIMENSIONS}
-    return with_dimensions(read(FACT), read).selectExpr(*(ids.get(name, name) for name in FACT_COLUMNS))
+    facts = read(FACT).selectExpr(*FACT_COLUMNS)
+    return with_dimensions(facts, read).selectExpr(*(ids.get(name, name) for name in FACT_COLUMNS))
 
 
 def as_versions(facts: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:

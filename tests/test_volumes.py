@@ -19,6 +19,7 @@ from carelens.plans.star import TEXT_CODES
 from carelens.plans.views import both_views
 from carelens.schemas import Table
 from carelens.sources.extract import read_inputs
+from carelens.streaming.loads import stream_fact_upsert
 from carelens.warehouse.from_raw import warehouse_refresh_from_raw
 from carelens.warehouse.incremental import fact_appointment_upsert, warehouse_apply_deliveries
 from carelens.warehouse.mart import appointment_detail, appointment_kpi, star_schema_build
@@ -170,3 +171,11 @@ def test_cube_tasks_follow_the_number_of_appointments(spark, odd_extract, twenty
     cube = kpi_cube(spark, odd_extract)
     assert fixed_widths(cube, "patient_id") == [20]
     assert_as_sql(cube, odd_extract, kpi_cube)
+
+
+def test_a_streamed_backlog_is_stored_and_read_back_packed(spark, odd_extract, large):
+    facts = stream_fact_upsert(spark, odd_extract)
+    carried = set().union(*shuffles(facts))
+    assert "_word_0" in carried and "wait_days" not in carried
+    assert "appointment_date" not in final_plan(facts)
+    assert_as_sql(facts, odd_extract, stream_fact_upsert)
