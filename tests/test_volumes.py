@@ -104,7 +104,8 @@ def test_facts_are_built_and_exported_packed(spark, odd_extract, warehouse, larg
 
 def test_the_recovery_drill_shuffles_only_what_it_reports(spark, odd_extract, warehouse, large):
     totals = warehouse_restart_after_stop(spark, odd_extract, warehouse.root, schema="drill")
-    assert {"patient_key", "_word_0"} in [columns - {"_salt"} for columns in shuffles(totals)]
+    # These appointment ids lie too far apart to be packed.
+    assert {"appointment_id", "patient_key", "_word_0"} in [columns - {"_salt"} for columns in shuffles(totals)]
     assert_as_sql(totals, odd_extract, warehouse_restart_after_stop)
 
 
